@@ -1,0 +1,257 @@
+"""What one task does in half a round of alternating least squares.
+
+A task owns one block of users or of movies. It receives the other side's vectors that its ratings refer to, solves its
+own vectors and addresses them to the blocks that need them next. Spark's shuffle delivers these messages.
+
+A hot user or movie has too many ratings for one block. Its ratings stay with the blocks of the other side, each of
+which sends a partial sum of its normal equations instead of vectors.
+"""
+
+from __future__ import annotations
+
+import io
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from reelwise.kernels.arrays import from_matrix, to_matrix
+from reelwise.kernels.nnls import CELL, normal_equations, solve_equations, solve_ratings
+
+USER, MOVIE = "user", "movie"
+LAYOUT, VECTORS, EQUATIONS, GUESS = "layout", "vectors", "equations", "guess"
+
+# ``side`` names the side whose next step takes the message. Kept factors have a ``round_no``, and are only passed on.
+MESSAGE = pa.schema(
+    [
+        ("slot", pa.int32()),
+        ("side", pa.string()),
+        ("kind", pa.string()),
+        ("fit", pa.int32()),
+        ("round_no", pa.int32()),
+        ("payload", pa.binary()),
+    ]
+)
+
+
+class Fit(NamedTuple):
+    """One model to train, on the cells whose ``part`` is in ``parts``."""
+
+    rank: int
+    reg_param: float
+    parts: tuple[int, ...] = (0,)
+
+
+class Placement(NamedTuple):
+    """Which task does what. Slot ``lane * blocks + block`` trains the fits of one lane on one block."""
+
+    fits: tuple[Fit, ...]
+    lanes: tuple[tuple[int, ...], ...]
+    blocks: int
+
+    @property
+    def slots(self) -> int:
+        return len(self.lanes) * self.blocks
+
+
+class Layout(NamedTuple):
+    """The ratings of one block, indexed once for all rounds."""
+
+    member_ids: np.ndarray
+    other_ids: np.ndarray
+    other_blocks: np.ndarray
+    cells: np.ndarray
+    cells_of_hot_others: np.ndarray
+    route_blocks: np.ndarray
+    route_members: np.ndarray
+
+
+def index_block(placement: Placement, rows: pa.Table) -> pa.Table:
+    """Pack the ratings of one side's block into a :class:`Layout`, addressed to that block in every lane."""
+    column = {name: rows[name].to_numpy() for name in rows.column_names if name != "side"}
+    member_ids, member = np.unique(column["id"], return_inverse=True)
+    other_ids, first, other = np.unique(column["other_id"], return_index=True, return_inverse=True)
+
+    def cells(owner, fixed, chosen):
+        fields = (owner, fixed, column["part"], column["rating"], column["weight"])
+        order = np.lexsort((column["part"], fixed, owner))
+        return np.rec.fromarrays([field[order[chosen[order]]] for field in fields], dtype=CELL)
+
+    direct = ~column["is_hot"] & ~column["other_is_hot"]
+    routes = np.unique(column["other_block"][direct].astype(np.int64) * len(member_ids) + member[direct])
+    layout = Layout(
+        member_ids,
+        other_ids,
+        column["other_block"][first],
+        cells(member, other, ~column["is_hot"]),
+        cells(other, member, column["other_is_hot"]),
+        *(part.astype(np.int32) for part in np.divmod(routes, len(member_ids))),
+    )
+    packed = io.BytesIO()
+    for array in layout:
+        np.save(packed, array)
+    slots = range(column["block"][0], placement.slots, placement.blocks)
+    return pa.Table.from_batches([_messages(slots, rows["side"][0].as_py(), LAYOUT, [packed.getvalue()] * len(slots))])
+
+
+def deliver_start(placement: Placement, rows: pa.Table) -> pa.Table:
+    """Address the starting movie vectors ``block, id, features`` of one user block to every fit."""
+    block, vectors = rows["block"][0].as_py(), to_matrix(rows["features"])
+    payload = _factor_records(rows["id"].to_numpy(), 0, vectors).tobytes()
+    return pa.Table.from_batches(
+        _messages([lane_no * placement.blocks + block], USER, VECTORS, [payload], fit_no)
+        for lane_no, lane in enumerate(placement.lanes)
+        for fit_no in lane
+    )
+
+
+class HalfRound(NamedTuple):
+    """Solves one side's block. With a ``seed`` it starts from random vectors; with a ``round_no`` it keeps its own."""
+
+    placement: Placement
+    side: str
+    seed: int | None
+    round_no: int | None
+
+    def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn the messages of one slot into the messages for the next half round."""
+        inbox, hot_sums, slot = defaultdict(list), {}, None
+        for batch in batches:
+            passed_on, labels = [], batch.drop_columns("payload").to_pydict().values()
+            for row, (slot, side, kind, fit_no, round_no) in enumerate(zip(*labels)):
+                is_input = side == self.side and round_no is None
+                if kind == LAYOUT or not is_input:
+                    passed_on.append(row)
+                if is_input and kind == EQUATIONS:
+                    arrived = np.frombuffer(batch["payload"][row].as_buffer(), _equation_type(self._rank(fit_no)))
+                    hot_sums[fit_no] = _add_equations(hot_sums.get(fit_no, arrived[:0]), arrived)
+                elif is_input:
+                    inbox[kind, fit_no].append(batch["payload"][row].as_buffer())
+            if passed_on:
+                yield batch.take(passed_on)
+        layout = _load_layout(inbox[LAYOUT, None])
+        for fit_no in () if slot is None else self.placement.lanes[slot // self.placement.blocks]:
+            received = (b"".join(inbox.pop((kind, fit_no), ())) for kind in (VECTORS, GUESS))
+            yield from self._solve(slot, fit_no, layout, *received, hot_sums.get(fit_no))
+
+    def _rank(self, fit_no: int) -> int:
+        return self.placement.fits[fit_no].rank
+
+    def _solve(self, slot, fit_no, layout, vectors, guess, hot_sums) -> Iterator[pa.RecordBatch]:
+        fit, blocks, size = self.placement.fits[fit_no], self.placement.blocks, len(layout.member_ids)
+        first_slot, other_side = slot - slot % blocks, MOVIE if self.side == USER else USER
+        if self.seed is None:
+            fixed = np.zeros((len(layout.other_ids), fit.rank), np.float32)
+            _fill(fixed, layout.other_ids, np.frombuffer(vectors, _factor_type(fit.rank)))
+        else:
+            fixed = _random_vectors(layout.other_ids, fit.rank, self.seed)
+        is_zero = np.unpackbits(np.frombuffer(guess or b"\0", np.uint8), count=size * fit.rank)
+
+        cells = _in_parts(layout.cells, fit.parts)
+        counts = np.bincount(cells["owner"], cells["weight"], size)
+        solved = solve_ratings(cells, fixed, fit.reg_param * counts, is_zero.reshape(size, fit.rank) == 0)
+        records = _factor_records(layout.member_ids, counts, solved)
+        routed = counts[layout.route_members] > 0
+        addresses = first_slot + layout.route_blocks[routed]
+        yield _scatter(addresses, other_side, VECTORS, records.take(layout.route_members[routed]), fit_no)
+        yield _messages([slot], self.side, GUESS, [np.packbits(solved == 0).tobytes()], fit_no)
+
+        hot = records[:0]
+        if hot_sums is not None:
+            hot_vectors = solve_equations(hot_sums["sums"], fit.reg_param * hot_sums["n_ratings"])
+            hot = _factor_records(hot_sums["id"], hot_sums["n_ratings"], hot_vectors)
+            _fill(solved, layout.member_ids, hot)
+            everywhere = range(first_slot, first_slot + blocks)
+            yield _messages(everywhere, other_side, VECTORS, [hot.tobytes()] * blocks, fit_no)
+        if self.round_no is not None:
+            kept = records[counts > 0].tobytes() + hot.tobytes()
+            yield _messages([slot], self.side, VECTORS, [kept], fit_no, self.round_no)
+
+        cells = _in_parts(layout.cells_of_hot_others, fit.parts)
+        counts = np.bincount(cells["owner"], cells["weight"])
+        for others, sums in normal_equations(cells, solved):
+            partial = np.rec.fromarrays([layout.other_ids[others], counts[others], sums], _equation_type(fit.rank))
+            yield _scatter(first_slot + layout.other_blocks[others], other_side, EQUATIONS, partial, fit_no)
+
+
+def unpack_factors(fits: tuple[Fit, ...], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn kept blocks into rows of ``fit, round_no, side, id, n_ratings, features``."""
+    for batch in batches:
+        for message in batch.to_pylist():
+            records = np.frombuffer(message["payload"], _factor_type(fits[message["fit"]].rank))
+            labels = {
+                name: pa.repeat(pa.scalar(message[name], MESSAGE.field(name).type), len(records))
+                for name in ("fit", "round_no", "side")
+            }
+            values = {name: records[name] for name in ("id", "n_ratings")}
+            yield pa.record_batch({**labels, **values, "features": from_matrix(records["features"])})
+
+
+def _factor_type(rank: int) -> np.dtype:
+    return np.dtype([("id", "i8"), ("n_ratings", "i8"), ("features", "f4", (rank,))])
+
+
+def _equation_type(rank: int) -> np.dtype:
+    return np.dtype([("id", "i8"), ("n_ratings", "i8"), ("sums", "f8", (rank, rank + 1))])
+
+
+def _factor_records(ids: np.ndarray, counts: np.ndarray | int, vectors: np.ndarray) -> np.ndarray:
+    records = np.empty(len(ids), _factor_type(vectors.shape[1]))
+    records["id"], records["n_ratings"], records["features"] = ids, counts, vectors
+    return records
+
+
+def _load_layout(payloads: list) -> Layout:
+    """A block whose members are all hot, or that has none, gets no layout."""
+    if not payloads:
+        nothing, no_cells = np.zeros(0, np.int64), np.zeros(0, CELL)
+        return Layout(nothing, nothing, nothing, no_cells, no_cells, nothing, nothing)
+    packed = io.BytesIO(payloads[0])
+    return Layout(*(np.load(packed) for _ in Layout._fields))
+
+
+def _in_parts(cells: np.ndarray, parts: tuple[int, ...]) -> np.ndarray:
+    return cells.compress(np.isin(cells["part"], parts))
+
+
+def _fill(matrix: np.ndarray, sorted_ids: np.ndarray, records: np.ndarray) -> None:
+    """Copy each record's vector to the row of its id, if there is one."""
+    if len(sorted_ids):
+        rows = np.searchsorted(sorted_ids, records["id"]).clip(max=len(sorted_ids) - 1)
+        known = sorted_ids[rows] == records["id"]
+        matrix[rows[known]] = records["features"][known]
+
+
+def _add_equations(earlier: np.ndarray, arrived: np.ndarray) -> np.ndarray:
+    """Sum two sets of records with distinct ids each, so that memory does not grow with the number of senders."""
+    ids = np.union1d(earlier["id"], arrived["id"])
+    total = np.zeros(len(ids), arrived.dtype)
+    total["id"] = ids
+    for records in (earlier, arrived):
+        rows = np.searchsorted(ids, records["id"])
+        total["n_ratings"][rows] += records["n_ratings"]
+        total["sums"][rows] += records["sums"]
+    return total
+
+
+def _random_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
+    """Positive unit vectors that depend only on the id and the seed, so every block draws the same one for a movie."""
+    offsets, *multipliers = np.random.default_rng(seed).integers(2**64, size=(3, rank), dtype=np.uint64) | 1
+    bits = ids.astype(np.uint64)[:, None] + offsets
+    for multiplier in multipliers:
+        bits = (bits ^ (bits >> 32)) * multiplier
+    vectors = (bits >> 40) + 1.0
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _scatter(slots: np.ndarray, side: str, kind: str, records: np.ndarray, fit_no: int) -> pa.RecordBatch:
+    """One message for each run of records that go to the same slot."""
+    starts = np.flatnonzero(np.diff(slots, prepend=-1))
+    return _messages(slots[starts], side, kind, [run.tobytes() for run in np.split(records, starts)[1:]], fit_no)
+
+
+def _messages(slots, side, kind, payloads, fit_no=None, round_no=None) -> pa.RecordBatch:
+    labels = ([value] * len(payloads) for value in (side, kind, fit_no, round_no))
+    return pa.record_batch([list(slots), *labels, payloads], schema=MESSAGE)

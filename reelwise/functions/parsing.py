@@ -23,11 +23,17 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(rf"\A *{DECIMAL} *\z") & is_finite(number), number)
 
 
-def csv_field(line: Column | str, index: int) -> Column:
-    """The field at a zero-based position, splitting at commas outside double quotes; empty if there is none."""
-    return F.regexp_extract(line, rf"\A(?:{CSV_FIELD},){{{index}}}({CSV_FIELD})", 1)
+def csv_fields(line: Column, count: int) -> Column:
+    """An array that starts with the first ``count`` fields of a line, split at commas outside double quotes."""
+    quoted = [F.regexp_extract(line, rf"\A(?:{CSV_FIELD},){{{index}}}({CSV_FIELD})", 1) for index in range(count)]
+    return F.when(line.contains('"'), F.array(*quoted)).otherwise(F.split(line, ",", count + 1))
 
 
-def unquote(field: Column | str) -> Column:
+def unquote(field: Column) -> Column:
     """A field without the pair of double quotes that encloses it, if any."""
-    return F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")
+    return F.when(field.startswith('"'), F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")).otherwise(field)
+
+
+def computed_once(*columns: Column) -> Column:
+    """Selects named columns so that later filters use their values. Spark would otherwise repeat their expressions."""
+    return F.inline(F.array(F.struct(*columns)))

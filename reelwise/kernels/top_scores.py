@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reelwise.kernels.arrays import to_matrix
 
@@ -18,14 +19,14 @@ BEST = pa.schema([("query_id", pa.int64()), ("matches", pa.list_(MATCH))])
 def best_in_tile(k: int, decimals: int | None, tile: pa.Table) -> pa.Table:
     """Each query's ``k`` best items by dot product, best first. Ties go to the lower id.
 
-    ``tile`` has rows of ``role, query_id, item_id, features``: queries, items and pairs that must not be listed.
+    ``tile`` has rows of ``role, id, features, excluded``: queries, items, and lists of items that a query must not get.
     With ``decimals``, scores are compared after rounding but reported as they are.
     """
     role = tile["role"].to_numpy()
-    queries, items = tile.filter(role == QUERY).sort_by("query_id"), tile.filter(role == ITEM).sort_by("item_id")
+    queries, items = tile.filter(role == QUERY).sort_by("id"), tile.filter(role == ITEM).sort_by("id")
     if not len(queries) or not len(items):
         return BEST.empty_table()
-    query_ids, item_ids = queries["query_id"].to_numpy(), items["item_id"].to_numpy()
+    query_ids, item_ids = queries["id"].to_numpy(), items["id"].to_numpy()
     excluded = _flat_positions(tile.filter(role == EXCLUDED), query_ids, item_ids)
     passes = _best_per_pass(to_matrix(queries["features"]), to_matrix(items["features"]), excluded, k, decimals)
     columns, scores = map(np.concatenate, zip(*passes))
@@ -35,9 +36,10 @@ def best_in_tile(k: int, decimals: int | None, tile: pa.Table) -> pa.Table:
     return pa.table([query_ids, pa.ListArray.from_arrays(offsets, matches)], schema=BEST)
 
 
-def _flat_positions(pairs: pa.Table, query_ids: np.ndarray, item_ids: np.ndarray) -> np.ndarray:
-    """The ascending positions of pairs in the flattened score matrix. Pairs with an unknown id have none."""
-    queries, items = pairs["query_id"].to_numpy(), pairs["item_id"].to_numpy()
+def _flat_positions(lists: pa.Table, query_ids: np.ndarray, item_ids: np.ndarray) -> np.ndarray:
+    """The ascending positions of excluded pairs in the flattened score matrix. Unknown ids have none."""
+    queries = np.repeat(lists["id"].to_numpy(), pc.list_value_length(lists["excluded"]).to_numpy())
+    items = pc.list_flatten(lists["excluded"]).to_numpy()
     known = np.isin(queries, query_ids) & np.isin(items, item_ids)
     return np.sort(np.searchsorted(query_ids, queries[known]) * len(item_ids) + np.searchsorted(item_ids, items[known]))
 

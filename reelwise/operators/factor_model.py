@@ -63,7 +63,7 @@ class FactorModel:
 
     def recommend(self, k: int = defaults.LIST_LENGTH, seen: DataFrame | None = None) -> DataFrame:
         """``user_id, recommendations``: each user's ``k`` best movies, best first, apart from the pairs in ``seen``."""
-        excluded = _distinct_pairs(seen, "user_id", "movie_id")
+        excluded = _excluded_pairs(seen, "user_id", "movie_id")
         best = top_matches(*self._search_tables("user_id", "movie_id"), k, excluded)
         return best.selectExpr("query_id AS user_id", RECOMMENDATIONS)
 
@@ -74,7 +74,7 @@ class FactorModel:
 
     def likely_fans(self, k: int = defaults.PAGE_LENGTH, seen: DataFrame | None = None) -> DataFrame:
         """``movie_id, position, user_id, score``: each movie's ``k`` best users, apart from the pairs in ``seen``."""
-        excluded = _distinct_pairs(seen, "movie_id", "user_id")
+        excluded = _excluded_pairs(seen, "movie_id", "user_id")
         best = top_matches(*self._search_tables("movie_id", "user_id"), k, excluded)
         return flatten_matches(best).toDF("movie_id", "position", "user_id", "score")
 
@@ -84,7 +84,7 @@ class FactorModel:
         return queries, tables[item].selectExpr(f"{item} AS item_id", "features")
 
 
-def _distinct_pairs(seen: DataFrame | None, query: str, item: str) -> DataFrame | None:
+def _excluded_pairs(seen: DataFrame | None, query: str, item: str) -> DataFrame | None:
     if seen is None:
         return None
-    return seen.where(has_ids()).selectExpr(f"{query} AS query_id", f"{item} AS item_id").distinct()
+    return seen.where(has_ids()).selectExpr(f"{query} AS query_id", f"{item} AS item_id")

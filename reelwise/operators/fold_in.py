@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.kernels.arrays import from_matrix, to_matrix
-from reelwise.kernels.nnls import solve_equations
+from reelwise.kernels.nnls import CELL, normal_equations, solve_equations
 from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.factorization import Setting
 from reelwise.operators.skew import attach
@@ -34,12 +34,27 @@ def solve_vectors(
     with a penalty of ``anchor_weight * |x - anchor|²`` on the summed squared errors. The normal equations are added up
     within each task before the shuffle, so a hot key costs one small row per task.
     """
-    terms = "flatten(transform(features, x -> transform(array_append(features, rating), y -> x * y)))"
-    sums = rated.groupBy(key).agg(
-        F.count("*").alias("n_ratings"),
-        F.expr("sum(rating * rating) AS total_sq"),
-        vector_to_array(Summarizer.sum(array_to_vector(F.expr(terms)))).alias("equations"),
-        F.expr("max(size(features)) AS rank"),
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, owner, counts = np.unique(batch[key].to_numpy(), return_inverse=True, return_counts=True)
+            ratings, size = batch["rating"].to_numpy(), len(batch)
+            cells = np.rec.fromarrays([owner, np.arange(size), np.zeros(size), ratings, np.ones(size)], CELL)
+            total_sq = np.bincount(owner, ratings**2)
+            for rows, equations in normal_equations(cells, to_matrix(batch["features"])):
+                columns = ids[rows], counts[rows], total_sq[rows], from_matrix(equations.reshape(len(rows), -1))
+                yield pa.record_batch(list(columns), [key, "n_ratings", "total_sq", "equations"])
+
+    sums = (
+        rated.select(key, "rating", "features")
+        .sortWithinPartitions(key)
+        .mapInArrow(partial_sums, f"{key} bigint, n_ratings bigint, total_sq double, equations array<double>")
+        .groupBy(key)
+        .agg(
+            F.sum("n_ratings").alias("n_ratings"),
+            F.sum("total_sq").alias("total_sq"),
+            vector_to_array(Summarizer.sum(array_to_vector("equations"))).alias("equations"),
+        )
     )
     if anchors is None:
         sums = sums.withColumn("features", F.lit(None).cast("array<float>"))
@@ -47,7 +62,7 @@ def solve_vectors(
         sums = sums.join(anchors.select(key, "features"), key, "left")
     problems = sums.selectExpr(
         "*",
-        "nvl(features, array_repeat(0F, rank)) AS anchor",
+        "nvl(features, array_repeat(0F, int(sqrt(size(equations))))) AS anchor",
         f"IF(features IS NULL, n_ratings * {reg_param}D, {anchor_weight}D) AS ridge",
     )
 

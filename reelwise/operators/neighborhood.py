@@ -12,7 +12,7 @@ from reelwise.functions.predicates import is_liked
 from reelwise.operators.ordering import by_rounded_score, top_per_group
 from reelwise.operators.ratings import PAIR, rating_cells
 from reelwise.operators.similarity import MOVIE_PAIR
-from reelwise.operators.skew import TILE_SIDE, attach, tiled_join
+from reelwise.operators.skew import TILE_SIDE, attach, key_sizes, tiled_join
 
 
 def predict_from_neighbors(
@@ -23,21 +23,22 @@ def predict_from_neighbors(
     The prediction is the similarity-weighted mean of the user's ``ratings`` of the ``k`` most similar movies, ties
     included. Only movies with a higher id count as neighbours, unless ``both_ways`` is set.
     """
-    candidates = neighbor_candidates(targets, rating_cells(ratings), similarities, both_ways)
+    candidates = neighbor_candidates(targets, ratings, similarities, both_ways)
     predictions = weighted_means(neighbor_weight_sums(nearest_candidates(candidates, k)))
     return attach(targets, predictions, PAIR, "left")
 
 
 def neighbor_candidates(
-    targets: DataFrame, history: DataFrame, similarities: DataFrame, both_ways: bool = False, tile_side: int = TILE_SIDE
+    targets: DataFrame, ratings: DataFrame, similarities: DataFrame, both_ways: bool = False, tile_side: int = TILE_SIDE
 ) -> DataFrame:
-    """For each distinct target, the movies in its user's history that have a similarity with it, as ``neighbor_id``.
+    """For each distinct target, the cells of its user's ratings that have a similarity with it, as ``neighbor_id``.
 
-    ``history`` has one row per user and movie. Its other columns and those of ``similarities`` come along. The history
-    is joined first, because a user has rated far fewer movies than a movie has neighbours.
+    The other columns of ``similarities`` come along. The ratings are joined first, because a user has rated far fewer
+    movies than a movie has neighbours.
     """
-    rated = history.withColumnRenamed("movie_id", "neighbor_id")
-    pairs = tiled_join(targets.select(*PAIR).distinct(), rated, "user_id", "movie_id", "neighbor_id", tile_side)
+    rated = rating_cells(ratings).withColumnRenamed("movie_id", "neighbor_id")
+    sizes = key_sizes(targets, ratings, "user_id")
+    pairs = tiled_join(targets.select(*PAIR).distinct(), rated, "user_id", "movie_id", "neighbor_id", sizes, tile_side)
     pairs = pairs.where("movie_id <> neighbor_id" if both_ways else "movie_id < neighbor_id").selectExpr(
         "*", "least(movie_id, neighbor_id) AS movie_a", "greatest(movie_id, neighbor_id) AS movie_b"
     )
@@ -60,13 +61,14 @@ def count_copies(similarities: DataFrame, k: int = defaults.NEIGHBORS) -> DataFr
 def nearest_candidates(candidates: DataFrame, k: int = defaults.NEIGHBORS, variant: Sequence[str] = ()) -> DataFrame:
     """The candidates with fewer than ``k`` strictly more similar ratings, and their ``rank``.
 
-    A candidate stands for ``n`` ratings. The first cut ignores that, which keeps too many but lets Spark apply it
-    before the shuffle. Candidates that differ in the ``variant`` columns are ranked apart.
+    A candidate stands for ``n`` ratings, so it takes that many places while it is ranked; more than ``k`` would make no
+    difference. Candidates that differ in the ``variant`` columns are ranked apart.
     """
-    nearest_first = Window.partitionBy(*PAIR, *variant).orderBy(F.desc("similarity"))
-    more_similar = F.sum("n").over(nearest_first) - F.sum("n").over(nearest_first.rangeBetween(0, 0))
-    shortlist = candidates.withColumn("rank", F.rank().over(nearest_first)).where(f"rank <= {k}")
-    return shortlist.withColumn("rank", more_similar + 1).where(f"rank <= {k}")
+    # A target's candidates lie scattered, so cutting them before the shuffle would cost a sort and save nothing.
+    # They are at most one per movie, and the hash in front of their key lets the sort tell targets apart at once.
+    places = candidates.repartition(*PAIR).withColumn("place", F.expr(f"explode(sequence(1, least(n, {k})))"))
+    nearest_first = Window.partitionBy(F.xxhash64(*PAIR, *variant), *PAIR, *variant).orderBy(F.desc("similarity"))
+    return places.withColumn("rank", F.rank().over(nearest_first)).where(f"rank <= {k} AND place = 1").drop("place")
 
 
 def neighbor_weight_sums(neighbors: DataFrame, variant: Sequence[str] = ()) -> DataFrame:
@@ -93,7 +95,7 @@ def neighbor_ratings(neighbors: DataFrame, ratings: DataFrame) -> DataFrame:
         "similarity",
         "neighbor_rating",
         "similarity * neighbor_rating AS weighted",
-        "int(rank) AS rank",
+        "rank",
     )
 
 

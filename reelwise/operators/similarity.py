@@ -14,7 +14,7 @@ from reelwise import defaults
 from reelwise.functions.metrics import cosine
 from reelwise.operators.ordering import top_per_group
 from reelwise.operators.ratings import PAIR, rating_cells
-from reelwise.operators.skew import TILE_SIDE, attach, tiled_join
+from reelwise.operators.skew import TILE_SIDE, attach, key_sizes, tiled_join
 
 MOVIE_PAIR = ["movie_a", "movie_b"]
 CELL_SUMS = ("n", "total", "total_sq")
@@ -28,6 +28,13 @@ MOMENT_TERMS = {
     "n_pairs": "n_a * n_b",
 }
 
+# What a rating adds to its cell before and after a change, given as the nullable columns old and new.
+HISTORY_TERMS = {
+    f"{age}_{name}": term
+    for age in ("old", "new")
+    for name, term in zip(CELL_SUMS, (f"bigint({age} IS NOT NULL)", f"nvl({age}, 0)", f"nvl({age} * {age}, 0)"))
+}
+
 
 def cosine_similarity(ratings: DataFrame) -> DataFrame:
     """``movie_a, movie_b, similarity, n_pairs`` for every co-rated pair, the lower id first.
@@ -39,7 +46,7 @@ def cosine_similarity(ratings: DataFrame) -> DataFrame:
 
 def co_rating_moments(ratings: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
     """``sum_xx, sum_yy, sum_xy, n_pairs`` for every co-rated pair. The sums of disjoint sets of users add up."""
-    return co_rated_cells(rating_cells(ratings), tile_side).groupBy(*MOVIE_PAIR).agg(*moment_sums())
+    return co_rated_cells(rating_cells(ratings), ratings, tile_side).groupBy(*MOVIE_PAIR).agg(*moment_sums())
 
 
 def with_cosine(moments: DataFrame) -> DataFrame:
@@ -52,9 +59,13 @@ def moment_sums(weight: str = "1") -> list[Column]:
     return [F.expr(f"sum({weight} * {term}) AS {name}") for name, term in MOMENT_TERMS.items()]
 
 
-def co_rated_cells(cells: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
-    """Each two cells of one user side by side, with ``movie_a < movie_b``. Aggregate this; do not store it."""
-    joined = tiled_join(as_side(cells, "a"), as_side(cells, "b"), "user_id", *MOVIE_PAIR, tile_side)
+def co_rated_cells(cells: DataFrame, ratings: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
+    """Each two cells of one user side by side, with ``movie_a < movie_b``. Aggregate this; do not store it.
+
+    The heavy users are found from the ``ratings`` behind the cells, which takes only one of their columns.
+    """
+    sizes = key_sizes(ratings, ratings, "user_id")
+    joined = tiled_join(as_side(cells, "a"), as_side(cells, "b"), "user_id", *MOVIE_PAIR, sizes, tile_side)
     return joined.where("movie_a < movie_b")
 
 
@@ -79,7 +90,7 @@ def pearson_similarity(ratings: DataFrame) -> DataFrame:
         *PAIR, "n", "n * (mean - level) AS total", "n * (variance + pow(mean - level, 2)) AS total_sq", "low", "high"
     )
     sums = (
-        co_rated_cells(shifted)
+        co_rated_cells(shifted, ratings)
         .groupBy(*MOVIE_PAIR)
         .agg(
             *moment_sums(),
@@ -101,7 +112,8 @@ def adjusted_cosine_similarity(ratings: DataFrame) -> DataFrame:
     """The cosine similarity after each user's mean is subtracted from that user's ratings."""
     means = ratings.groupBy("user_id").agg(F.avg("rating").alias("mean"))
     centred = attach(ratings, means, "user_id").selectExpr(*PAIR, "rating - mean AS rating")
-    return cosine_similarity(centred).withColumn("similarity", _denoised(F.col("similarity")))
+    sums = co_rated_cells(rating_cells(centred), ratings).groupBy(*MOVIE_PAIR).agg(*moment_sums())
+    return sums.select(*MOVIE_PAIR, _denoised(cosine("sum_xx", "sum_yy", "sum_xy")).alias("similarity"), "n_pairs")
 
 
 def recent_history(ratings: DataFrame, length: int) -> DataFrame:
@@ -110,23 +122,23 @@ def recent_history(ratings: DataFrame, length: int) -> DataFrame:
     return top_per_group(ratings, "user_id", latest_first, length).drop("position")
 
 
-def moment_changes(cells: DataFrame, changes: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
-    """What the pair sums gain when ``changes`` are added to ``cells``. A change is negative for a withdrawn rating.
+def changed_histories(counted: DataFrame, added: DataFrame) -> DataFrame:
+    """The cells of the users who have ``added`` ratings, with their sums before (``old_``) and after (``new_``)."""
+    touched = attach(counted, added.select("user_id").distinct(), "user_id", "left_semi")
+    rows = touched.selectExpr(*PAIR, "rating AS old", "rating AS new").union(added.selectExpr(*PAIR, "NULL", "rating"))
+    return rows.groupBy(*PAIR).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in HISTORY_TERMS.items()))
+
+
+def moment_changes(histories: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
+    """What the pair sums gain from stored :func:`changed_histories`. A withdrawn rating makes the gain negative.
 
     Each term is a product of two cells, and ``(a + da)(b + db) - ab = da (b + db) + a db``. So only the changed cells
     are paired with their users' histories, and untouched users and untouched co-ratings are never visited.
     """
-    touched = attach(cells, changes.select("user_id").distinct(), "user_id", "left_semi")
-    histories = (
-        touched.withColumn("is_old", F.lit(True))
-        .unionByName(changes.withColumn("is_old", F.lit(False)))
-        .groupBy("user_id", F.col("movie_id").alias("other_id"))
-        .agg(
-            *(F.expr(f"sum(IF(is_old, {name}, 0)) AS old_{name}") for name in CELL_SUMS),
-            *(F.expr(f"sum({name}) AS new_{name}") for name in CELL_SUMS),
-        )
-    )
-    joined = tiled_join(changes, histories, "user_id", "movie_id", "other_id", tile_side)
+    differences = histories.selectExpr(*PAIR, *(f"new_{name} - old_{name} AS {name}" for name in CELL_SUMS))
+    changes = differences.where("n <> 0 OR total <> 0 OR total_sq <> 0")
+    others = histories.withColumnRenamed("movie_id", "other_id")
+    joined = tiled_join(changes, others, "user_id", "movie_id", "other_id", tile_side=tile_side)
     return (
         joined.where("movie_id < other_id AND new_n > 0 OR movie_id > other_id AND old_n > 0")
         .selectExpr(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,54 +11,73 @@ from pyspark.sql import functions as F
 from reelwise.session import shuffle_partitions
 
 TILE_SIDE = 256
+TILES_PER_TASK = 16
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` on integer keys, in a form whose hot keys adaptive execution can split.
+    """The equi-join of ``rows`` and a ``lookup``, in a form whose hot keys adaptive execution can split.
 
     Spark splits a skewed join only if it shuffles both sides for that join alone. It gives up when a side is already
-    grouped by the key, or when the next step would reuse the join's partitioning. Joining on the complement of the key
-    matches the same rows and rules out both cases. A lookup that turns out to be small is still broadcast.
+    grouped by the key, or when the next step would reuse the join's partitioning. Shuffling by a hash of the keys, with
+    a seed of this join's own, rules out both cases, and one integer sorts much faster than several columns. A lookup
+    that turns out to be small is still broadcast.
     """
-    first, *others = [keys] if isinstance(keys, str) else keys
-    complement = F.bitwise_not(first)
-    right = lookup.withColumn("complement", complement).drop(first)
-    return rows.withColumn("complement", complement).join(right, ["complement", *others], how).drop("complement")
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    seed = zlib.crc32(repr((rows.columns, lookup.columns, how)).encode())
+    twins = {key: f"lookup_{key}" for key in keys}
+    same_hash = f"xxhash64({seed}, {', '.join(twins)}) = xxhash64({seed}, {', '.join(twins.values())})"
+    condition = " AND ".join([same_hash, *(_equal_unkeyed(*pair) for pair in twins.items())])
+    return rows.join(lookup.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, left_item: str, right_item: str, tile_side: int = TILE_SIDE
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_item: str,
+    right_item: str,
+    sizes: DataFrame | None = None,
+    tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """The many-to-many inner join on ``key``, with each large key spread over many tasks.
 
-    The shuffle has a fixed width, because adaptive execution sizes partitions by their input and cannot see how much
-    a join fans out.
+    ``sizes`` are the :func:`key_sizes` of the two sides. They only steer the work, so rough ones from cheaper tables
+    will do. The shuffle has a fixed width, because adaptive execution sizes partitions by their input and cannot see
+    how much a join fans out.
     """
     width = shuffle_partitions(left.sparkSession)
-    left, right = assign_tiles(left, right, key, left_item, right_item, tile_side)
-    left, right = (side.repartition(width, key, "tile") for side in (left, right))
-    return left.join(right.hint("merge"), [key, "tile"]).drop("tile")
+    sizes = key_sizes(left, right, key) if sizes is None else sizes
+    # Once a key's tiles are enough to even out all tasks, smaller ones would only mean more copies of its rows.
+    enough = TILES_PER_TASK * width
+    side = f"greatest({tile_side}, sqrt(n_left / {enough} * n_right), greatest(n_left, n_right) / {enough})"
+    left, right = (
+        rows.withColumn("tile", F.expr(f"xxhash64({key}) ^ tile")).repartition(width, "tile")
+        for rows in assign_tiles(left, right, key, left_item, right_item, sizes, side)
+    )
+    joined = left.join(right.withColumnRenamed(key, "right_key").hint("merge"), "tile")
+    return joined.where(_equal_unkeyed(key, "right_key")).drop("tile", "right_key")
+
+
+def key_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Each key's numbers of rows ``n_left`` and ``n_right``."""
+    if left is right:
+        return left.groupBy(key).count().selectExpr(key, "count AS n_left", "count AS n_right")
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    return sides.groupBy(key).agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
 
 
 def assign_tiles(
-    left: DataFrame, right: DataFrame, key: str, left_item: str, right_item: str, tile_side: int
+    left: DataFrame, right: DataFrame, key: str, left_item: str, right_item: str, sizes: DataFrame, side: int | str
 ) -> tuple[DataFrame, DataFrame]:
-    """Add a ``tile`` to both sides, so that any left and right row of one key meet in exactly one tile.
+    """Add a ``tile`` to both tables, so that any left and right row of one key meet in exactly one tile.
 
-    A key with more than ``tile_side`` rows on a side has that side cut into strips by the hash of its item column, and
-    each row is copied once per strip of the other side. A tile thus holds about ``tile_side`` rows of each side, and
-    the rows of all other keys are left as they are.
+    A key with more than ``side`` rows in a table has them cut into strips by the hash of the item column, and each row
+    is copied once per strip of the other table. A tile thus holds about ``side`` rows of each, and the rows of all
+    other keys are left as they are.
     """
-    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
-    strips = (
-        sides.groupBy(key)
-        .agg(
-            F.expr(f"ceil(count_if(is_left) / {tile_side}) AS left_strips"),
-            F.expr(f"ceil(count_if(NOT is_left) / {tile_side}) AS right_strips"),
-        )
-        .where("left_strips * right_strips > 1")
-    )
-    left, right = (attach(side, strips, key, "left") for side in (left, right))
+    counts = (f"greatest(ceil(n_{name} / {side}), 1) AS {name}_strips" for name in ("left", "right"))
+    large = sizes.where(f"greatest(n_left, n_right) > {side}").selectExpr(key, *counts)
+    left, right = (attach(rows, large, key, "left") for rows in (left, right))
     left, right = grid_tiles(left, right, left_item, right_item, "nvl(left_strips, 1)", "nvl(right_strips, 1)")
     return left.drop("left_strips", "right_strips"), right.drop("left_strips", "right_strips")
 
@@ -66,8 +86,18 @@ def grid_tiles(
     left: DataFrame, right: DataFrame, left_item: str, right_item: str, left_strips: int | str, right_strips: int | str
 ) -> tuple[DataFrame, DataFrame]:
     """Copy each row to the tiles of its strip in a grid. The strip counts are numbers or SQL expressions."""
-    row_start = f"pmod(xxhash64({left_item}), {left_strips}) * {right_strips}"
-    column = f"pmod(xxhash64({right_item}), {right_strips})"
-    along_row = f"sequence({row_start}, {row_start} + {right_strips} - 1)"
-    along_column = f"sequence({column}, bigint({left_strips}) * {right_strips} - 1, {right_strips})"
-    return left.selectExpr("*", f"explode({along_row}) AS tile"), right.selectExpr("*", f"explode({along_column}) AS tile")
+    row_start = f"{strip_of(left_item, left_strips)} * {right_strips}"
+    last_tile = f"bigint({left_strips}) * {right_strips} - 1"
+    along_row = f"explode(sequence({row_start}, {row_start} + {right_strips} - 1)) AS tile"
+    along_column = f"explode(sequence({strip_of(right_item, right_strips)}, {last_tile}, {right_strips})) AS tile"
+    return left.selectExpr("*", along_row), right.selectExpr("*", along_column)
+
+
+def strip_of(item: str, strips: int | str) -> str:
+    """The SQL expression for the strip that an item belongs to."""
+    return f"pmod(xxhash64({item}), {strips})"
+
+
+def _equal_unkeyed(left: str, right: str) -> str:
+    """Equality in a form that Spark checks on the joined rows, instead of adding it to the shuffle key."""
+    return f"{left} <= {right} AND {left} >= {right}"

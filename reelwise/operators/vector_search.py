@@ -18,7 +18,7 @@ from reelwise import defaults
 from reelwise.functions.vectors import norm
 from reelwise.kernels.top_scores import BEST, EXCLUDED, ITEM, QUERY, best_in_tile
 from reelwise.operators.ordering import top_per_group
-from reelwise.operators.skew import assign_tiles, grid_tiles
+from reelwise.operators.skew import assign_tiles, grid_tiles, key_sizes, strip_of
 from reelwise.session import cores, shuffle_partitions
 from reelwise.sources.storage import materialize
 
@@ -34,7 +34,7 @@ def top_matches(
     decimals: int | None = None,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Each query's exact ``k`` best items, leaving out the distinct ``query_id, item_id`` pairs of ``excluded``.
+    """Each query's exact ``k`` best items, leaving out the ``query_id, item_id`` pairs of ``excluded``.
 
     With ``decimals``, scores are ordered as rounded to that many places.
     """
@@ -49,8 +49,9 @@ def top_matches(
     queries, items = grid_tiles(queries, items, "query_id", "item_id", query_blocks, item_blocks)
     rows = _tile_rows(queries, items)
     if excluded is not None:
-        tile = f"pmod(xxhash64(query_id), {query_blocks}) * {item_blocks} + pmod(xxhash64(item_id), {item_blocks})"
-        rows = rows.unionByName(excluded.selectExpr("*", f"{tile} AS tile", f"{EXCLUDED} AS role"), True)
+        tile = f"{strip_of('query_id', query_blocks)} * {item_blocks} + {strip_of('item_id', item_blocks)} AS tile"
+        lists = excluded.groupBy("query_id", F.expr(tile)).agg(F.collect_set("item_id").alias("excluded"))
+        rows = rows.unionByName(lists.selectExpr("tile", f"{EXCLUDED} role", "query_id id", "array() features", "excluded"))
     width = min(tiles, max(cores(spark), shuffle_partitions(spark)))
     rows = rows.withColumn("tile", F.expr("int(tile)")).repartitionById(width, "tile")
     best = _best_per_tile(rows, ["tile"], k, decimals)
@@ -111,7 +112,8 @@ def probed_nearest_by_cosine(
         .join(pivots.selectExpr("id", "id AS own_region"), "id", "left")
         .selectExpr("id AS item_id", "features", "nvl(own_region, regions[0]) AS region")
     )
-    rows = _tile_rows(*assign_tiles(queries, items, "region", "query_id", "item_id", block_rows))
+    sizes = key_sizes(queries, items, "region")
+    rows = _tile_rows(*assign_tiles(queries, items, "region", "query_id", "item_id", sizes, block_rows))
     rows = rows.repartition(shuffle_partitions(rows.sparkSession), "region", "tile")
     found = flatten_matches(_best_per_tile(rows, ["region", "tile"], k + 1, None)).where("query_id <> item_id")
     return top_per_group(found, "query_id", [F.desc("score"), "item_id"], k)
@@ -136,7 +138,9 @@ def _as_items(vectors: DataFrame) -> DataFrame:
 
 
 def _tile_rows(queries: DataFrame, items: DataFrame) -> DataFrame:
-    return queries.withColumn("role", F.lit(QUERY)).unionByName(items.withColumn("role", F.lit(ITEM)), True)
+    queries = queries.withColumnRenamed("query_id", "id").withColumn("role", F.lit(QUERY))
+    items = items.withColumnRenamed("item_id", "id").withColumn("role", F.lit(ITEM))
+    return queries.unionByName(items).withColumn("excluded", F.expr("CAST(array() AS array<bigint>)"))
 
 
 def _best_per_tile(rows: DataFrame, tile: list[str], k: int, decimals: int | None) -> DataFrame:

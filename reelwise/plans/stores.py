@@ -9,8 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.operators.ordering import number_rows
-from reelwise.operators.ratings import PAIR, latest_ratings, rating_cells, rating_changes
-from reelwise.operators.similarity import MOMENT_TERMS, MOVIE_PAIR, co_rating_moments, moment_changes, with_cosine
+from reelwise.operators.ratings import PAIR, latest_ratings, rating_changes
+from reelwise.operators.similarity import (
+    MOMENT_TERMS,
+    MOVIE_PAIR,
+    changed_histories,
+    co_rating_moments,
+    moment_changes,
+    with_cosine,
+)
+from reelwise.operators.skew import attach
+from reelwise.sources.storage import materialize
 from reelwise.sources.tables import KeyedTable, Table, VersionedTable
 
 MOMENT_SCHEMA = (
@@ -77,7 +86,7 @@ class MomentStore:
 
         Returns the touched pairs, with their ``old_similarity`` and the number of co-ratings ``n_added``.
         """
-        changes = moment_changes(rating_cells(counted), rating_cells(new))
+        changes = moment_changes(materialize(changed_histories(counted, new), "histories"))
         self.table.upsert(add_moments(self.read(), changes), label)
         return self.table.written_by(label)
 
@@ -87,31 +96,32 @@ class MomentStore:
 
 
 class SimilarityStore:
-    """One similarity per movie pair, with the ``change`` that last touched it and its ``old_similarity``."""
+    """One similarity per movie pair, with the ``change`` that the last merge made and the ``old_similarity``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "movie_a bigint, movie_b bigint, similarity double, n_pairs bigint, old_similarity double, batch string"
-        self.table = KeyedTable(spark, path, schema, MOVIE_PAIR)
-
-    def replace(self, similarities: DataFrame, label: str | None = None) -> None:
-        """Replace the table with similarities that have one row per pair."""
-        self.table.replace(similarities, label)
+        values = "similarity double, n_pairs bigint, old_similarity double, change string"
+        self.table = Table(spark, path, f"movie_a bigint, movie_b bigint, {values}")
 
     def merge(self, fresh: DataFrame, label: str) -> DataFrame:
-        """Upsert fresh similarities. Returns the table with a ``change``: 'inserted', 'replaced' or 'kept'."""
-        earlier = self.table.read().selectExpr(*MOVIE_PAIR, "similarity AS old_similarity")
-        self.table.upsert(fresh.join(earlier, MOVIE_PAIR, "left").withColumn("batch", F.lit(label)), label)
-        return self.table.read().selectExpr(
+        """Upsert similarities with one row per pair. Returns the table, each pair 'inserted', 'replaced' or 'kept'.
+
+        A fresh computation touches nearly every pair, so the table is written anew and not as a set of changes.
+        """
+        stored = self.table.read().selectExpr(*MOVIE_PAIR, "similarity AS old_similarity", "n_pairs AS old_n_pairs")
+        merged = fresh.join(stored, MOVIE_PAIR, "full").selectExpr(
             *MOVIE_PAIR,
-            "similarity",
-            "n_pairs",
-            f"IF(batch = '{label}', old_similarity, similarity) AS old_similarity",
-            f"IF(batch = '{label}', IF(old_similarity IS NULL, 'inserted', 'replaced'), 'kept') AS change",
+            "nvl(similarity, old_similarity) AS similarity",
+            "nvl(n_pairs, old_n_pairs) AS n_pairs",
+            "old_similarity",
+            "CASE WHEN old_n_pairs IS NULL THEN 'inserted' WHEN n_pairs IS NULL THEN 'kept' ELSE 'replaced' END change",
         )
+        self.table.replace(merged, label)
+        return self.table.read()
 
 
 def add_moments(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The new sums of the changed pairs. Their stored columns come along with the prefix ``old_``."""
     earlier = stored.toDF(*(name if name in MOVIE_PAIR else f"old_{name}" for name in stored.columns))
     sums = {name: F.expr(f"nvl(old_{name}, 0) + {name}") for name in MOMENT_TERMS}
-    return with_cosine(changes.join(earlier, MOVIE_PAIR, "left").withColumns({"n_added": F.col("n_pairs"), **sums}))
+    joined = attach(changes, earlier, MOVIE_PAIR, "left")
+    return with_cosine(joined.withColumns({"n_added": F.col("n_pairs"), **sums}))

@@ -52,7 +52,7 @@ def similarity_incremental_update(spark: SparkSession, data_dir: str) -> DataFra
 def similarity_store_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imported similarities after fresh ones are upserted, with what happened to each pair."""
     store = SimilarityStore(spark, scratch_path(spark, "similarities"))
-    store.replace(inputs.stored_similarities(spark, data_dir))
+    store.merge(inputs.stored_similarities(spark, data_dir), "import")
     return store.merge(item_cosine_similarity(spark, data_dir), "history")
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.operators.ratings import PAIR
-from reelwise.operators.similarity import MOVIE_PAIR, moment_changes, moments_of_pairs, with_cosine
+from reelwise.operators.ratings import PAIR, rating_cells
+from reelwise.operators.similarity import HISTORY_TERMS, MOVIE_PAIR, moment_changes, moments_of_pairs, with_cosine
 from reelwise.plans.stores import MOMENT_SCHEMA, RatingStore, add_moments
 from reelwise.sources.storage import materialize
 from reelwise.sources.tables import KeyedTable
@@ -39,7 +39,7 @@ class LiveSimilarities(StreamingJob):
         sums = materialize(sums, "sums")
         worn = sums.where("is_worn")
         if not worn.isEmpty():
-            fresh = with_cosine(moments_of_pairs(_as_cells(self.ratings.current()), worn))
+            fresh = with_cosine(moments_of_pairs(rating_cells(self.ratings.current()), worn))
             fresh = fresh.withColumn("peak", F.greatest("sum_xx", "sum_yy"))
             sums = sums.where("NOT is_worn").drop("is_worn").unionByName(fresh)
         self.pairs.upsert(sums, label)
@@ -53,16 +53,5 @@ class LiveSimilarities(StreamingJob):
         users = self.ratings.table.written_by(label).select("user_id").distinct()
         before = self.ratings.current(before=label, among=users).selectExpr(*PAIR, "rating AS old")
         after = self.ratings.current(among=users).selectExpr(*PAIR, "rating AS new")
-        both = materialize(before.join(after, PAIR, "full"), "histories")
-        changes = both.where("NOT old <=> new").selectExpr(
-            *PAIR,
-            "bigint(new IS NOT NULL) - bigint(old IS NOT NULL) AS n",
-            "nvl(new, 0) - nvl(old, 0) AS total",
-            "nvl(new * new, 0) - nvl(old * old, 0) AS total_sq",
-        )
-        return moment_changes(_as_cells(both.where("old IS NOT NULL").withColumnRenamed("old", "rating")), changes)
-
-
-def _as_cells(current: DataFrame) -> DataFrame:
-    """Current ratings have one row per user and movie, so each is a cell already."""
-    return current.selectExpr(*PAIR, "1L AS n", "rating AS total", "rating * rating AS total_sq")
+        sums = (f"{term} AS {name}" for name, term in HISTORY_TERMS.items())
+        return moment_changes(materialize(before.join(after, PAIR, "full").selectExpr(*PAIR, *sums), "histories"))

@@ -37,7 +37,7 @@ MESSAGE = pa.schema(
 
 
 class Fit(NamedTuple):
-    """One model to train, on the cells whose ``part`` is in ``parts``."""
+    """One model to train, on the ratings whose ``part`` is in ``parts``."""
 
     rank: int
     reg_param: float
@@ -57,9 +57,10 @@ class Placement(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """The ratings of one block, indexed once for all rounds."""
+    """The ratings of one block, indexed once for all rounds. A route sends a member's vector to a block."""
 
     member_ids: np.ndarray
+    member_is_hot: np.ndarray
     other_ids: np.ndarray
     other_blocks: np.ndarray
     cells: np.ndarray
@@ -71,20 +72,21 @@ class Layout(NamedTuple):
 def index_block(placement: Placement, rows: pa.Table) -> pa.Table:
     """Pack the ratings of one side's block into a :class:`Layout`, addressed to that block in every lane."""
     column = {name: rows[name].to_numpy() for name in rows.column_names if name != "side"}
-    member_ids, member = np.unique(column["id"], return_inverse=True)
-    other_ids, first, other = np.unique(column["other_id"], return_index=True, return_inverse=True)
+    member_ids, member_row, member = np.unique(column["id"], return_index=True, return_inverse=True)
+    other_ids, other_row, other = np.unique(column["other_id"], return_index=True, return_inverse=True)
 
     def cells(owner, fixed, chosen):
         fields = (owner, fixed, column["part"], column["rating"], column["weight"])
         order = np.lexsort((column["part"], fixed, owner))
-        return np.rec.fromarrays([field[order[chosen[order]]] for field in fields], dtype=CELL)
+        return np.rec.fromarrays(fields, CELL).take(order[chosen[order]])
 
     direct = ~column["is_hot"] & ~column["other_is_hot"]
     routes = np.unique(column["other_block"][direct].astype(np.int64) * len(member_ids) + member[direct])
     layout = Layout(
         member_ids,
+        column["is_hot"][member_row],
         other_ids,
-        column["other_block"][first],
+        column["other_block"][other_row],
         cells(member, other, ~column["is_hot"]),
         cells(other, member, column["other_is_hot"]),
         *(part.astype(np.int32) for part in np.divmod(routes, len(member_ids))),
@@ -97,82 +99,68 @@ def index_block(placement: Placement, rows: pa.Table) -> pa.Table:
 
 
 def deliver_start(placement: Placement, rows: pa.Table) -> pa.Table:
-    """Address the starting movie vectors ``block, id, features`` of one user block to every fit."""
-    block, vectors = rows["block"][0].as_py(), to_matrix(rows["features"])
-    payload = _factor_records(rows["id"].to_numpy(), 0, vectors).tobytes()
+    """Address one block's starting movie vectors ``block, id, features`` to every fit."""
+    block = rows["block"][0].as_py()
+    payload = _factor_records(rows["id"].to_numpy(), 0, to_matrix(rows["features"])).tobytes()
     return pa.Table.from_batches(
-        _messages([lane_no * placement.blocks + block], USER, VECTORS, [payload], fit_no)
+        _messages([lane_no * placement.blocks + block], MOVIE, VECTORS, [payload], fit_no)
         for lane_no, lane in enumerate(placement.lanes)
         for fit_no in lane
     )
 
 
 class HalfRound(NamedTuple):
-    """Solves one side's block. With a ``seed`` it starts from random vectors; with a ``round_no`` it keeps its own."""
+    """One side's step. In round 0 it solves nothing, but sends out random vectors or, without a seed, given ones."""
 
     placement: Placement
     side: str
-    seed: int | None
-    round_no: int | None
+    round_no: int
+    is_kept: bool = False
+    seed: int | None = None
 
     def run(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn the messages of one slot into the messages for the next half round."""
-        inbox, hot_sums, slot = defaultdict(list), {}, None
+        inbox, hot_sums = defaultdict(list), {}
         for batch in batches:
             passed_on, labels = [], batch.drop_columns("payload").to_pydict().values()
             for row, (slot, side, kind, fit_no, round_no) in enumerate(zip(*labels)):
-                is_input = side == self.side and round_no is None
+                is_input, payload = side == self.side and round_no is None, batch["payload"][row].as_buffer()
                 if kind == LAYOUT or not is_input:
                     passed_on.append(row)
                 if is_input and kind == EQUATIONS:
-                    arrived = np.frombuffer(batch["payload"][row].as_buffer(), _equation_type(self._rank(fit_no)))
+                    arrived = np.frombuffer(payload, _equation_type(self.placement.fits[fit_no].rank))
                     hot_sums[fit_no] = _add_equations(hot_sums.get(fit_no, arrived[:0]), arrived)
                 elif is_input:
-                    inbox[kind, fit_no].append(batch["payload"][row].as_buffer())
+                    inbox[kind, fit_no].append(payload)
             if passed_on:
                 yield batch.take(passed_on)
-        layout = _load_layout(inbox[LAYOUT, None])
-        for fit_no in () if slot is None else self.placement.lanes[slot // self.placement.blocks]:
-            received = (b"".join(inbox.pop((kind, fit_no), ())) for kind in (VECTORS, GUESS))
-            yield from self._solve(slot, fit_no, layout, *received, hot_sums.get(fit_no))
-
-    def _rank(self, fit_no: int) -> int:
-        return self.placement.fits[fit_no].rank
-
-    def _solve(self, slot, fit_no, layout, vectors, guess, hot_sums) -> Iterator[pa.RecordBatch]:
-        fit, blocks, size = self.placement.fits[fit_no], self.placement.blocks, len(layout.member_ids)
-        first_slot, other_side = slot - slot % blocks, MOVIE if self.side == USER else USER
-        if self.seed is None:
-            fixed = np.zeros((len(layout.other_ids), fit.rank), np.float32)
-            _fill(fixed, layout.other_ids, np.frombuffer(vectors, _factor_type(fit.rank)))
-        else:
-            fixed = _random_vectors(layout.other_ids, fit.rank, self.seed)
-        is_zero = np.unpackbits(np.frombuffer(guess or b"\0", np.uint8), count=size * fit.rank)
-
-        cells = _in_parts(layout.cells, fit.parts)
-        counts = np.bincount(cells["owner"], cells["weight"], size)
-        solved = solve_ratings(cells, fixed, fit.reg_param * counts, is_zero.reshape(size, fit.rank) == 0)
-        records = _factor_records(layout.member_ids, counts, solved)
-        routed = counts[layout.route_members] > 0
+        for packed in map(io.BytesIO, inbox[LAYOUT, None]):
+            layout = Layout(*(np.load(packed) for _ in Layout._fields))
+            for fit_no in self.placement.lanes[slot // self.placement.blocks]:
+                fit = self.placement.fits[fit_no]
+                received = np.frombuffer(b"".join(inbox[VECTORS, fit_no]), _factor_type(fit.rank))
+                if self.round_no == 0:
+                    records = _start(fit, layout, received, self.seed)
+                else:
+                    records = _solve(fit, layout, received, b"".join(inbox[GUESS, fit_no]), hot_sums.get(fit_no))
+                yield from self._send(slot, fit_no, layout, records)
+
+    def _send(self, slot: int, fit_no: int, layout: Layout, records: np.ndarray) -> Iterator[pa.RecordBatch]:
+        blocks, other_side = self.placement.blocks, MOVIE if self.side == USER else USER
+        first_slot, is_rated = slot - slot % blocks, records["n_ratings"] > 0
+        routed = is_rated[layout.route_members]
         addresses = first_slot + layout.route_blocks[routed]
         yield _scatter(addresses, other_side, VECTORS, records.take(layout.route_members[routed]), fit_no)
-        yield _messages([slot], self.side, GUESS, [np.packbits(solved == 0).tobytes()], fit_no)
-
-        hot = records[:0]
-        if hot_sums is not None:
-            hot_vectors = solve_equations(hot_sums["sums"], fit.reg_param * hot_sums["n_ratings"])
-            hot = _factor_records(hot_sums["id"], hot_sums["n_ratings"], hot_vectors)
-            _fill(solved, layout.member_ids, hot)
-            everywhere = range(first_slot, first_slot + blocks)
-            yield _messages(everywhere, other_side, VECTORS, [hot.tobytes()] * blocks, fit_no)
-        if self.round_no is not None:
-            kept = records[counts > 0].tobytes() + hot.tobytes()
-            yield _messages([slot], self.side, VECTORS, [kept], fit_no, self.round_no)
-
-        cells = _in_parts(layout.cells_of_hot_others, fit.parts)
+        yield _messages([slot], self.side, GUESS, [np.packbits(records["features"] == 0).tobytes()], fit_no)
+        if hot := records[is_rated & layout.member_is_hot].tobytes():
+            yield _messages(range(first_slot, first_slot + blocks), other_side, VECTORS, [hot] * blocks, fit_no)
+        if self.is_kept:
+            yield _messages([slot], self.side, VECTORS, [records[is_rated].tobytes()], fit_no, self.round_no)
+
+        cells = _in_parts(layout.cells_of_hot_others, self.placement.fits[fit_no].parts)
         counts = np.bincount(cells["owner"], cells["weight"])
-        for others, sums in normal_equations(cells, solved):
-            partial = np.rec.fromarrays([layout.other_ids[others], counts[others], sums], _equation_type(fit.rank))
+        for others, sums in normal_equations(cells, records["features"]):
+            partial = np.rec.fromarrays([layout.other_ids[others], counts[others], sums], _equation_type(sums.shape[1]))
             yield _scatter(first_slot + layout.other_blocks[others], other_side, EQUATIONS, partial, fit_no)
 
 
@@ -189,6 +177,24 @@ def unpack_factors(fits: tuple[Fit, ...], batches: Iterable[pa.RecordBatch]) ->
             yield pa.record_batch({**labels, **values, "features": from_matrix(records["features"])})
 
 
+def _start(fit: Fit, layout: Layout, given: np.ndarray, seed: int | None) -> np.ndarray:
+    ids = layout.member_ids
+    return _factor_records(ids, 1, _vectors_of(ids, given) if seed is None else _random_vectors(ids, fit.rank, seed))
+
+
+def _solve(fit: Fit, layout: Layout, received: np.ndarray, guess: bytes, hot_sums: np.ndarray | None) -> np.ndarray:
+    """The members' new vectors. ``guess`` has a bit for each component that was zero in the round before."""
+    cells, size = _in_parts(layout.cells, fit.parts), len(layout.member_ids)
+    counts = np.bincount(cells["owner"], cells["weight"], size)
+    was_zero = np.unpackbits(np.frombuffer(guess or b"\0", np.uint8), count=size * fit.rank).reshape(size, fit.rank)
+    solved = solve_ratings(cells, _vectors_of(layout.other_ids, received), fit.reg_param * counts, was_zero == 0)
+    if hot_sums is not None:
+        hot = np.searchsorted(layout.member_ids, hot_sums["id"])
+        counts[hot] = hot_sums["n_ratings"]
+        solved[hot] = solve_equations(hot_sums["sums"], fit.reg_param * counts[hot], was_zero[hot] == 0)
+    return _factor_records(layout.member_ids, counts, solved)
+
+
 def _factor_type(rank: int) -> np.dtype:
     return np.dtype([("id", "i8"), ("n_ratings", "i8"), ("features", "f4", (rank,))])
 
@@ -203,25 +209,17 @@ def _factor_records(ids: np.ndarray, counts: np.ndarray | int, vectors: np.ndarr
     return records
 
 
-def _load_layout(payloads: list) -> Layout:
-    """A block whose members are all hot, or that has none, gets no layout."""
-    if not payloads:
-        nothing, no_cells = np.zeros(0, np.int64), np.zeros(0, CELL)
-        return Layout(nothing, nothing, nothing, no_cells, no_cells, nothing, nothing)
-    packed = io.BytesIO(payloads[0])
-    return Layout(*(np.load(packed) for _ in Layout._fields))
-
-
 def _in_parts(cells: np.ndarray, parts: tuple[int, ...]) -> np.ndarray:
     return cells.compress(np.isin(cells["part"], parts))
 
 
-def _fill(matrix: np.ndarray, sorted_ids: np.ndarray, records: np.ndarray) -> None:
-    """Copy each record's vector to the row of its id, if there is one."""
-    if len(sorted_ids):
-        rows = np.searchsorted(sorted_ids, records["id"]).clip(max=len(sorted_ids) - 1)
-        known = sorted_ids[rows] == records["id"]
-        matrix[rows[known]] = records["features"][known]
+def _vectors_of(sorted_ids: np.ndarray, records: np.ndarray) -> np.ndarray:
+    """A matrix with a row for each id: the vector of its record, or zeros."""
+    matrix = np.zeros((len(sorted_ids), records["features"].shape[1]), np.float32)
+    rows = np.searchsorted(sorted_ids, records["id"]).clip(max=len(sorted_ids) - 1)
+    known = sorted_ids[rows] == records["id"]
+    matrix[rows[known]] = records["features"][known]
+    return matrix
 
 
 def _add_equations(earlier: np.ndarray, arrived: np.ndarray) -> np.ndarray:
@@ -237,7 +235,7 @@ def _add_equations(earlier: np.ndarray, arrived: np.ndarray) -> np.ndarray:
 
 
 def _random_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
-    """Positive unit vectors that depend only on the id and the seed, so every block draws the same one for a movie."""
+    """Positive unit vectors that depend only on the id and the seed, so that a fit does not depend on its blocks."""
     offsets, *multipliers = np.random.default_rng(seed).integers(2**64, size=(3, rank), dtype=np.uint64) | 1
     bits = ids.astype(np.uint64)[:, None] + offsets
     for multiplier in multipliers:

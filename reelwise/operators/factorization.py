@@ -14,6 +14,7 @@ import hashlib
 import math
 from collections.abc import Collection, Sequence
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,7 +35,7 @@ from reelwise.kernels.als_blocks import (
 )
 from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.ratings import PAIR
-from reelwise.operators.skew import attach
+from reelwise.operators.skew import attach, strip_of
 from reelwise.session import ADAPTIVE_EXECUTION, cores, session_options
 from reelwise.sources.storage import materialize, scratch_path, scratch_scope
 from reelwise.sources.tables import Table
@@ -42,6 +43,8 @@ from reelwise.sources.tables import Table
 MESSAGE_SCHEMA = from_arrow_schema(MESSAGE)
 FACTOR_SCHEMA = "fit int, round_no int, side string, id bigint, n_ratings bigint, features array<float>"
 ROUNDS_PER_CHECKPOINT = 10
+HOT_SHARE_OF_BLOCK = 0.125
+VALUES_PER_RATING = 10
 
 # The rounds have a fixed layout, so replanning between their stages gains nothing, and their shuffle files are of no
 # use once a checkpoint is written.
@@ -57,12 +60,10 @@ class Setting(NamedTuple):
 
 
 class BlockSizes(NamedTuple):
-    """How much a task takes on. A rating costs each fit ``rank + cell_overhead`` values."""
+    """How much a task takes on. A rating costs each fit its rank plus ``VALUES_PER_RATING``."""
 
     min_values: int = 400_000
     max_values: int = 40_000_000
-    cell_overhead: int = 10
-    hot_share_of_block: float = 0.125
 
 
 def fit_model(
@@ -97,29 +98,37 @@ def train_factors(
     folder = folder or scratch_path(spark, "training")
     with scratch_scope(spark):
         cells, summary = _summarized_cells(ratings)
-        start_checksum = None if start is None else start.selectExpr("bit_xor(xxhash64(movie_id, features))").first()[0]
-        run = hashlib.sha256(repr((summary, start_checksum, fits, sorted(kept_rounds), seed)).encode()).hexdigest()
-        layouts, checkpoints = (Table(spark, f"{folder}/{run[:16]}/{name}", MESSAGE_SCHEMA) for name in ("layout", "rounds"))
+        origin = seed if start is None else start.selectExpr("bit_xor(xxhash64(movie_id, features))").first()[0]
+        fingerprint = hashlib.sha256(repr((summary, origin, fits, sorted(kept_rounds))).encode()).hexdigest()[:16]
+        layouts = Table(spark, f"{folder}/{fingerprint}/layout", MESSAGE_SCHEMA)
         if not layouts.commits():
             blocks, lanes = _choose_grid(spark, fits, summary["size"], sizes)
-            hot_above = max(1, summary["size"] / blocks * sizes.hot_share_of_block)
+            hot_above = max(1, summary["size"] / blocks * HOT_SHARE_OF_BLOCK)
             layouts.append(_lay_out(cells, _place(fits, blocks, lanes), hot_above, start), f"{blocks}-{lanes}")
+    # The grid is read back from the layout, because a resumed run may have a cluster of another size.
     placement = _place(fits, *map(int, layouts.commits()[0].label.split("-")))
 
-    last_round = min(max(kept_rounds), stop_after or math.inf)
-    done = max((int(commit.label) for commit in checkpoints.commits()), default=0)
-    while done < last_round:
-        messages = checkpoints.written_by(str(done)).where("round_no IS NULL") if done else layouts.read()
-        for done in range(done + 1, min(done + ROUNDS_PER_CHECKPOINT, last_round) + 1):
-            kept = done if done in kept_rounds else None
-            first_seed = seed if done == 1 and start is None else None
-            for step in (HalfRound(placement, USER, first_seed, kept), HalfRound(placement, MOVIE, None, kept)):
-                messages = messages.repartitionById(placement.slots, "slot").mapInArrow(step.run, MESSAGE_SCHEMA)
+    checkpoints = Table(spark, f"{folder}/{fingerprint}/rounds", MESSAGE_SCHEMA)
+    resume_at = max((int(commit.label) for commit in checkpoints.commits()), default=0)
+    last_round = min(max(kept_rounds), math.inf if stop_after is None else stop_after)
+    for done in range(resume_at, last_round, ROUNDS_PER_CHECKPOINT):
+        if done:
+            messages = checkpoints.written_by(str(done)).where("round_no IS NULL")
+        else:
+            messages = _exchange(layouts.read(), HalfRound(placement, MOVIE, 0, seed=seed if start is None else None))
+        rounds = range(done + 1, min(done + ROUNDS_PER_CHECKPOINT, last_round) + 1)
+        for round_no, side in product(rounds, (USER, MOVIE)):
+            messages = _exchange(messages, HalfRound(placement, side, round_no, round_no in kept_rounds))
         with session_options(spark, ROUND_OPTIONS):
-            checkpoints.append(messages, str(done))
+            checkpoints.append(messages, str(rounds[-1]))
     return checkpoints.read().where("round_no IS NOT NULL").mapInArrow(partial(unpack_factors, fits), FACTOR_SCHEMA)
 
 
+def _exchange(messages: DataFrame, step: HalfRound) -> DataFrame:
+    """Shuffle the messages to their slots, one task each, and run a step there."""
+    return messages.repartitionById(step.placement.slots, "slot").mapInArrow(step.run, MESSAGE_SCHEMA)
+
+
 def _summarized_cells(ratings: DataFrame) -> tuple[DataFrame, dict]:
     """One weighted row per user, movie and part, and the size and checksum that tell this input from any other."""
     cells = ratings.groupBy(*PAIR, "part").agg(F.count("*").alias("weight"), F.expr("float(avg(rating)) AS rating"))
@@ -134,7 +143,7 @@ def _choose_grid(spark: SparkSession, fits: Sequence[Fit], n_cells: int, sizes:
     Every further block means more copies of each vector, whereas fits in different lanes exchange nothing. So the
     cluster is filled with lanes first, and blocks are added as memory or idle cores call for them.
     """
-    values = [n_cells * (fit.rank + sizes.cell_overhead) for fit in fits]
+    values = [n_cells * (fit.rank + VALUES_PER_RATING) for fit in fits]
     tasks = min(cores(spark), math.ceil(sum(values) / sizes.min_values))
     blocks = max(2, math.ceil(max(values) / sizes.max_values), tasks // len(fits))
     lanes_per_wave = max(1, tasks // blocks)
@@ -146,33 +155,36 @@ def _place(fits: tuple[Fit, ...], blocks: int, n_lanes: int) -> Placement:
     """Deal the fits to the lanes, each to the lane with the least work so far, the largest first."""
     lanes = [[] for _ in range(n_lanes)]
     for fit_no in sorted(range(len(fits)), key=lambda number: -fits[number].rank):
-        min(lanes, key=lambda lane: sum(fits[number].rank + BlockSizes().cell_overhead for number in lane)).append(fit_no)
+        min(lanes, key=lambda lane: sum(fits[number].rank + VALUES_PER_RATING for number in lane)).append(fit_no)
     return Placement(fits, tuple(map(tuple, lanes)), blocks)
 
 
 def _lay_out(cells: DataFrame, placement: Placement, hot_above: float, start: DataFrame | None) -> DataFrame:
     """The messages that training starts from: each block's indexed ratings and any given movie vectors."""
-    for side in (USER, MOVIE):
-        hot = cells.groupBy(f"{side}_id").count().where(f"count > {hot_above}")
-        cells = attach(cells, hot, f"{side}_id", "left").selectExpr(
-            "* EXCEPT (count)",
-            f"count IS NOT NULL AS {side}_is_hot",
-            f"int(pmod(xxhash64({side}_id), {placement.blocks})) AS {side}_block",
-        )
-    views = ", ".join(
-        f"""struct('{own}' AS side, {own}_block AS block, {own}_id AS id, {own}_is_hot AS is_hot,
-                   {other}_block AS other_block, {other}_id AS other_id, {other}_is_hot AS other_is_hot)"""
-        for own, other in ((USER, MOVIE), (MOVIE, USER))
+    sides, marked = ((USER, MOVIE), (MOVIE, USER)), cells
+    for own, other in sides:
+        # Of its ratings with ordinary partners, a hot id's own block gets just one, as a witness that the id exists.
+        sizes = cells.groupBy(f"{own}_id").agg(F.count("*").alias("size"), F.min(f"{other}_id").alias(f"{own}_witness"))
+        marked = attach(marked, sizes.where(f"size > {hot_above}").drop("size"), f"{own}_id", "left")
+    both_sides = ", ".join(
+        f"""struct('{own}' AS side, {_block_of(f"{own}_id", placement)} AS block, {own}_id AS id,
+                   {_block_of(f"{other}_id", placement)} AS other_block, {other}_id AS other_id,
+                   {own}_witness AS witness, {other}_witness IS NOT NULL AS other_is_hot)"""
+        for own, other in sides
     )
     messages = (
-        cells.selectExpr(f"inline(array({views}))", "part", "rating", "weight")
-        .where("NOT is_hot OR other_is_hot")
+        marked.selectExpr(f"inline(array({both_sides}))", "part", "rating", "weight")
+        .where("witness IS NULL OR witness = other_id OR other_is_hot")
+        .selectExpr("* EXCEPT (witness)", "witness IS NOT NULL AS is_hot")
         .repartitionById(placement.blocks, "block")
         .groupBy("block", "side")
         .applyInArrow(lambda rows: index_block(placement, rows), MESSAGE_SCHEMA)
     )
     if start is None:
         return messages
-    needed = cells.selectExpr("user_block AS block", "movie_id AS id").distinct()
-    vectors = attach(needed, start.selectExpr("movie_id AS id", "features"), "id")
-    return messages.union(vectors.groupBy("block").applyInArrow(lambda rows: deliver_start(placement, rows), MESSAGE_SCHEMA))
+    given = start.selectExpr(f"{_block_of('movie_id', placement)} AS block", "movie_id AS id", "features").groupBy("block")
+    return messages.union(given.applyInArrow(lambda rows: deliver_start(placement, rows), MESSAGE_SCHEMA))
+
+
+def _block_of(column: str, placement: Placement) -> str:
+    return f"int({strip_of(column, placement.blocks)})"

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from reelwise.session import shuffle_partitions
 
@@ -25,7 +26,10 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: s
     keys = [keys] if isinstance(keys, str) else list(keys)
     seed = zlib.crc32(repr((rows.columns, lookup.columns, how)).encode())
     twins = {key: f"lookup_{key}" for key in keys}
-    same_hash = f"xxhash64({seed}, {', '.join(twins)}) = xxhash64({seed}, {', '.join(twins.values())})"
+    # Equal values hash alike only in the same type, so each key is widened to the type that it shares with its twin.
+    own = ", ".join(_widened(key, lookup.schema[key].dataType) for key in keys)
+    other = ", ".join(_widened(twins[key], rows.schema[key].dataType) for key in keys)
+    same_hash = f"xxhash64({seed}, {own}) = xxhash64({seed}, {other})"
     condition = " AND ".join([same_hash, *(_equal_unkeyed(*pair) for pair in twins.items())])
     return rows.join(lookup.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
@@ -39,7 +43,7 @@ def tiled_join(
     sizes: DataFrame | None = None,
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
-    """The many-to-many inner join on ``key``, with each large key spread over many tasks.
+    """The many-to-many inner join on an integer ``key``, with each large key dealt out in tiles over the tasks.
 
     ``sizes`` are the :func:`key_sizes` of the two sides. They only steer the work, so rough ones from cheaper tables
     will do. The shuffle has a fixed width, because adaptive execution sizes partitions by their input and cannot see
@@ -50,12 +54,14 @@ def tiled_join(
     # Once a key's tiles are enough to even out all tasks, smaller ones would only mean more copies of its rows.
     enough = TILES_PER_TASK * width
     side = f"greatest({tile_side}, sqrt(n_left / {enough} * n_right), greatest(n_left, n_right) / {enough})"
+    key_hash = f"xxhash64(bigint({key}))"
+    dealt = {"task": F.expr(f"int(pmod({key_hash} % {width} + tile, {width}))"), "tile": F.expr(f"{key_hash} ^ tile")}
     left, right = (
-        rows.withColumn("tile", F.expr(f"xxhash64({key}) ^ tile")).repartition(width, "tile")
+        rows.withColumns(dealt).repartitionById(width, "task")
         for rows in assign_tiles(left, right, key, left_item, right_item, sizes, side)
     )
-    joined = left.join(right.withColumnRenamed(key, "right_key").hint("merge"), "tile")
-    return joined.where(_equal_unkeyed(key, "right_key")).drop("tile", "right_key")
+    joined = left.join(right.withColumnRenamed(key, "right_key").hint("merge"), ["tile", "task"])
+    return joined.where(_equal_unkeyed(key, "right_key")).drop("tile", "task", "right_key")
 
 
 def key_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -95,7 +101,11 @@ def grid_tiles(
 
 def strip_of(item: str, strips: int | str) -> str:
     """The SQL expression for the strip that an item belongs to."""
-    return f"pmod(xxhash64({item}), {strips})"
+    return f"pmod(xxhash64(bigint({item})), {strips})"
+
+
+def _widened(column: str, other_type: DataType) -> str:
+    return f"coalesce({column}, CAST(NULL AS {other_type.simpleString()}))"
 
 
 def _equal_unkeyed(left: str, right: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,11 @@ ERRORS = ("n_scored AS n_rows", "rmse", "mae")
 
 
 def run_all_jobs(
-    spark: SparkSession, ratings_path: str, output_path: str, setting: Setting = Setting(), last_stage: str = STAGES[-1]
+    spark: SparkSession,
+    ratings_path: str,
+    output_path: str,
+    grid: Sequence[Setting] = (Setting(),),
+    last_stage: str = STAGES[-1],
 ) -> DataFrame:
     """Run the unfinished stages up to ``last_stage``, and return ``stage, n_rows, rmse, mae, output`` for the finished.
 
@@ -40,11 +45,11 @@ def run_all_jobs(
         return spark.read.text(folder).select(F.count("*").alias("n_rows"), F.lit(folder).alias("output"))
 
     def als(folder: str) -> DataFrame:
-        report = run_als_job(spark, ratings_path, [setting], folder, f"{output_path}/checkpoints")
+        report = run_als_job(spark, ratings_path, grid, folder, f"{output_path}/checkpoints")
         return report.selectExpr(*ERRORS).withColumn("output", F.lit(folder))
 
     def hybrid(_folder: str) -> DataFrame:
-        model = FactorModel.load(spark, output_of("als"), setting.rank)
+        model = FactorModel.load(spark, output_of("als"))
         similarities = read_similarity_text(spark, output_of("similarity"))
         return evaluate_blend(*read_split(spark, ratings_path), model, similarities).selectExpr(*ERRORS)
 

@@ -210,16 +210,17 @@ def _factor_records(ids: np.ndarray, counts: np.ndarray | int, vectors: np.ndarr
 
 
 def _in_parts(cells: np.ndarray, parts: tuple[int, ...]) -> np.ndarray:
-    return cells.compress(np.isin(cells["part"], parts))
+    return cells.compress(np.isin(cells["part"], parts, kind="sort"))
 
 
 def _vectors_of(sorted_ids: np.ndarray, records: np.ndarray) -> np.ndarray:
     """A matrix with a row for each id: the vector of its record, or zeros."""
-    matrix = np.zeros((len(sorted_ids), records["features"].shape[1]), np.float32)
-    rows = np.searchsorted(sorted_ids, records["id"]).clip(max=len(sorted_ids) - 1)
-    known = sorted_ids[rows] == records["id"]
-    matrix[rows[known]] = records["features"][known]
-    return matrix
+    rows = np.searchsorted(sorted_ids, records["id"])
+    # Records of other ids land in a spare last row.
+    rows[sorted_ids.take(rows, mode="clip") != records["id"]] = -1
+    matrix = np.zeros((len(sorted_ids) + 1, records["features"].shape[1]), np.float32)
+    matrix[rows] = records["features"]
+    return matrix[:-1]
 
 
 def _add_equations(earlier: np.ndarray, arrived: np.ndarray) -> np.ndarray:
@@ -247,7 +248,9 @@ def _random_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
 def _scatter(slots: np.ndarray, side: str, kind: str, records: np.ndarray, fit_no: int) -> pa.RecordBatch:
     """One message for each run of records that go to the same slot."""
     starts = np.flatnonzero(np.diff(slots, prepend=-1))
-    return _messages(slots[starts], side, kind, [run.tobytes() for run in np.split(records, starts)[1:]], fit_no)
+    offsets = pa.array(np.append(starts, len(records)) * records.itemsize, pa.int32()).buffers()[1]
+    payloads = pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(records.view(np.uint8))])
+    return _messages(slots[starts], side, kind, payloads, fit_no)
 
 
 def _messages(slots, side, kind, payloads, fit_no=None, round_no=None) -> pa.RecordBatch:

@@ -26,42 +26,48 @@ MAX_PADDING = 1.4
 def solve_ratings(cells: np.ndarray, vectors: np.ndarray, ridge: np.ndarray, guess: np.ndarray) -> np.ndarray:
     """The vector of every owner in ``cells``. ``ridge`` and ``guess`` have a row per owner; absent owners get zeros."""
     solved = np.zeros(guess.shape, np.float32)
-    for owners, fixed, weight, rating in _batches(cells, vectors):
+    for owners, fixed, rating in _batches(cells, vectors):
         if fixed.shape[1] < fixed.shape[2]:
-            solved[owners] = _solve_per_rating(fixed, weight, rating, ridge[owners], guess[owners])
+            solved[owners] = _solve_per_rating(fixed, rating, ridge[owners], guess[owners])
         else:
-            solved[owners] = solve_equations(_equations(fixed, weight, rating), ridge[owners], guess[owners])
+            solved[owners] = _solve_per_component(*_sums(fixed, rating), ridge[owners], guess[owners])
     return solved
 
 
 def normal_equations(cells: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of owners with their matrices ``[sum(v v') | sum(rating * v)]``, which add up across sets of ratings."""
-    for owners, fixed, weight, rating in _batches(cells, vectors):
-        yield owners, _equations(fixed, weight, rating)
+    for owners, fixed, rating in _batches(cells, vectors):
+        yield owners, np.dstack(_sums(fixed, rating))
 
 
 def solve_equations(equations: np.ndarray, ridge: np.ndarray, guess: np.ndarray | None = None) -> np.ndarray:
     """The vectors that belong to a stack of summed :func:`normal_equations`."""
     gram, target = equations[:, :, :-1], equations[:, :, -1]
+    return _solve_per_component(gram, target, ridge, np.ones(target.shape, bool) if guess is None else guess)
+
+
+def _solve_per_component(gram: np.ndarray, target: np.ndarray, ridge: np.ndarray, guess: np.ndarray) -> np.ndarray:
     curvature = _diagonal(gram) + ridge[:, None]
 
     def attempt(rows, free):
-        system = gram[rows] * (free[:, :, None] & free[:, None, :])
-        x = _solve(system, ridge[rows, None], target[rows] * free)
-        pull = target[rows] - (gram[rows] @ x[:, :, None])[:, :, 0]
-        return np.where(free, x, pull / curvature[rows])
+        chosen, held = gram[rows], np.nonzero(~free)
+        system = chosen.copy()
+        system[held] = system.mT[held] = 0
+        x = _solve(system, ridge[rows], target[rows] * free)
+        x[held] = (target[rows][held] - np.vecdot(chosen[held], x[held[0]])) / curvature[rows][held]
+        return x
 
-    return _pivot(attempt, np.ones(target.shape, bool) if guess is None else guess)
+    return _pivot(attempt, guess)
 
 
-def _solve_per_rating(fixed, weight, rating, ridge, guess) -> np.ndarray:
+def _solve_per_rating(fixed: np.ndarray, rating: np.ndarray, ridge: np.ndarray, guess: np.ndarray) -> np.ndarray:
     """The same minimum through one unknown per rating, which is the smaller system for owners with few ratings."""
-    damping = ridge[:, None] / weight
 
     def attempt(rows, free):
         chosen = fixed[rows]
-        system = (chosen * free[:, None, :].astype(float)) @ chosen.transpose(0, 2, 1)
-        return (_solve(system, damping[rows], rating[rows])[:, None, :] @ chosen)[:, 0]
+        masked = chosen.copy()
+        masked.mT[np.divmod(np.flatnonzero(~free), free.shape[1])] = 0
+        return (_solve(masked @ chosen.mT, ridge[rows], rating[rows])[:, None, :] @ chosen)[:, 0]
 
     return _pivot(attempt, guess)
 
@@ -73,10 +79,10 @@ def _pivot(attempt: Callable[..., np.ndarray], guess: np.ndarray) -> np.ndarray:
     rows, free, trial = np.arange(count), guess, values
     fewest, retries = np.full(count, rank + 1), np.zeros(count, int)
     for _ in range(MAX_PIVOTS_PER_COMPONENT * rank):
-        wrong = np.where(free, trial < -SIGN_TOLERANCE, trial > SIGN_TOLERANCE)
-        unsettled = np.flatnonzero(wrong.any(axis=1))
-        if not len(unsettled):
+        wrong = free & (trial < -SIGN_TOLERANCE) | ~free & (trial > SIGN_TOLERANCE)
+        if not wrong.any():
             break
+        unsettled = np.flatnonzero(wrong.any(axis=1))
         rows, wrong = rows[unsettled], wrong[unsettled]
         n_wrong = wrong.sum(axis=1)
         retries = np.where(n_wrong < fewest[unsettled], 0, retries[unsettled] + 1)
@@ -86,13 +92,13 @@ def _pivot(attempt: Callable[..., np.ndarray], guess: np.ndarray) -> np.ndarray:
         wrong[cycling] &= wrong[cycling].cumsum(axis=1) == 1
         free = free[unsettled] ^ wrong
         values[rows] = trial = attempt(rows, free)
-    return np.maximum(values, 0)
+    return np.maximum(values, 0, out=values)
 
 
-def _solve(system: np.ndarray, damping: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Solve damped systems. The relative term keeps them regular when huge ratings swamp the damping."""
+def _solve(system: np.ndarray, ridge: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Add the ridge in place and solve. The relative term keeps a system regular when huge ratings swamp the ridge."""
     diagonal = _diagonal(system)
-    diagonal += damping + MIN_RELATIVE_RIDGE * diagonal
+    diagonal += ridge[:, None] + MIN_RELATIVE_RIDGE * diagonal
     if system.shape[1] == 1:
         return target / diagonal
     return np.linalg.solve(system, target[:, :, None])[:, :, 0]
@@ -102,25 +108,28 @@ def _diagonal(matrices: np.ndarray) -> np.ndarray:
     return np.einsum("nii->ni", matrices)
 
 
-def _equations(fixed: np.ndarray, weight: np.ndarray, rating: np.ndarray) -> np.ndarray:
-    weighted = (fixed * weight[:, :, None]).transpose(0, 2, 1)
-    return np.concatenate([weighted @ fixed, weighted @ rating[:, :, None]], axis=2)
+def _sums(fixed: np.ndarray, rating: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return fixed.mT @ fixed, (rating[:, None, :] @ fixed)[:, 0]
+
 
+def _batches(cells: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Stacks of owners with about as many ratings: their fixed vectors and ratings, scaled by the root of the weight.
 
-def _batches(cells: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Stack owners with about as many ratings, padded with zero vectors, so that NumPy handles them in one call."""
-    degree = np.bincount(cells["owner"])
+    Padding with zeros gives the owners of a stack one shape, so that NumPy handles them in a single call.
+    """
+    degree, rank = np.bincount(cells["owner"]), vectors.shape[1]
     start = np.cumsum(degree) - degree
-    padded = np.vstack([vectors, np.zeros(vectors.shape[1])])
-    other = np.append(cells["other"], len(vectors))
-    weight, rating = np.append(cells["weight"], [1.0]), np.append(cells["rating"], [0.0])
+    padded, other = np.vstack([vectors, np.zeros(rank)]), np.append(cells["other"], len(vectors))
+    scale = np.sqrt(np.append(cells["weight"], 1.0))
+    rating = np.append(cells["rating"], 0.0) * scale
     queue = np.argsort(degree, kind="stable")[np.count_nonzero(degree == 0) :]
     sizes, at = degree[queue], 0
     while at < len(queue):
         widest = int(sizes[at] * MAX_PADDING)
-        room = max(1, VALUES_PER_BATCH // (widest * vectors.shape[1]))
-        end = min(np.searchsorted(sizes, widest, side="right"), at + room)
+        end = min(np.searchsorted(sizes, widest, side="right"), at + max(1, VALUES_PER_BATCH // (widest * rank)))
         owners, offset = queue[at:end], np.arange(sizes[end - 1])
         cell = np.where(offset < degree[owners, None], start[owners, None] + offset, -1)
-        yield owners, padded.take(other[cell], axis=0), weight[cell], rating[cell]
+        fixed, repeated = padded.take(other[cell], axis=0), np.nonzero(scale[cell] != 1)
+        fixed[repeated] *= scale[cell[repeated], None]
+        yield owners, fixed, rating[cell]
         at = end

@@ -22,7 +22,7 @@ def errors_by_activity(
 ) -> DataFrame:
     """RMSE and MAE by ``user_band`` and ``movie_band``, which class ids by their numbers of ratings, and over 'all'."""
     errors = prediction_errors(ratings, model)
-    band = f"CASE WHEN count(*) >= {heavy_from} THEN 'heavy' WHEN count(*) >= {medium_from} THEN 'medium' ELSE 'light' END"
+    band = f"IF(count(*) >= {heavy_from}, 'heavy', IF(count(*) >= {medium_from}, 'medium', 'light'))"
     for side in ("user", "movie"):
         errors = attach(errors, ratings.groupBy(f"{side}_id").agg(F.expr(f"{band} AS {side}_band")), f"{side}_id")
     sums = errors.groupBy("user_band", "movie_band").agg(
@@ -60,7 +60,8 @@ def rmse_interval(errors: DataFrame, confidence: float = 0.95) -> DataFrame:
         "sum(double(n) * n) AS nn",
     )
     spread = "sqrt(greatest(ss - 2 * mse * sn + mse * mse * nn, 0))"
-    half_width = f"{NormalDist().inv_cdf((1 + confidence) / 2)}D * nvl(try_divide({spread}, 2 * n_scored * sqrt(mse)), 0)"
+    standard_error = f"nvl(try_divide({spread}, 2 * n_scored * sqrt(mse)), 0)"
+    half_width = f"{NormalDist().inv_cdf((1 + confidence) / 2)}D * {standard_error}"
     return totals.selectExpr(
         "n_scored",
         "n_users",

@@ -182,8 +182,9 @@ def _lay_out(cells: DataFrame, placement: Placement, hot_above: float, start: Da
     )
     if start is None:
         return messages
-    given = start.selectExpr(f"{_block_of('movie_id', placement)} AS block", "movie_id AS id", "features").groupBy("block")
-    return messages.union(given.applyInArrow(lambda rows: deliver_start(placement, rows), MESSAGE_SCHEMA))
+    placed = start.selectExpr(f"{_block_of('movie_id', placement)} AS block", "movie_id AS id", "features")
+    given = placed.groupBy("block").applyInArrow(lambda rows: deliver_start(placement, rows), MESSAGE_SCHEMA)
+    return messages.union(given)
 
 
 def _block_of(column: str, placement: Placement) -> str:

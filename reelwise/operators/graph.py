@@ -46,7 +46,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_star_forest(links: DataFrame) -> bool:
     """In a star, a movie that links to a lower one has no other link."""
     ends = links.selectExpr("stack(2, high, true, low, false) AS (movie_id, is_high)")
-    return ends.groupBy("movie_id").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS is_inner")).where("is_inner").isEmpty()
+    movies = ends.groupBy("movie_id").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS is_inner"))
+    return movies.where("is_inner").isEmpty()
 
 
 def page_rank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:

@@ -16,7 +16,11 @@ from reelwise.operators.skew import TILE_SIDE, attach, key_sizes, tiled_join
 
 
 def predict_from_neighbors(
-    targets: DataFrame, ratings: DataFrame, similarities: DataFrame, k: int = defaults.NEIGHBORS, both_ways: bool = False
+    targets: DataFrame,
+    ratings: DataFrame,
+    similarities: DataFrame,
+    k: int = defaults.NEIGHBORS,
+    both_ways: bool = False,
 ) -> DataFrame:
     """Add ``cf_prediction`` and ``n_neighbors`` to rows with a ``user_id`` and a ``movie_id``; null where unscored.
 
@@ -102,7 +106,7 @@ def neighbor_ratings(neighbors: DataFrame, ratings: DataFrame) -> DataFrame:
 def recommend_from_neighbors(
     ratings: DataFrame, nearest: DataFrame, k: int = defaults.PAGE_LENGTH, liked_above: float = defaults.LIKED_ABOVE
 ) -> DataFrame:
-    """Each user's ``k`` best unseen movies. A liked rating gives its movie's ``nearest`` a vote of similarity times it."""
+    """Each user's ``k`` best unseen movies. A liked rating votes similarity times rating for each ``nearest`` one."""
     liked = rating_cells(ratings.where(is_liked("rating", liked_above)))
     votes = (
         attach(liked, nearest.select("movie_id", "neighbor_id", "similarity"), "movie_id")

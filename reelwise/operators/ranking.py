@@ -76,7 +76,7 @@ def held_out_precision(
 
 
 def metrics_at_k(lists: DataFrame, relevant: DataFrame, lengths: Sequence[int] = (5, 10, 20, 100)) -> DataFrame:
-    """Mean precision, recall, hit rate and NDCG at each length ``k``, over the lists whose user has a relevant movie."""
+    """Mean precision, recall, hit rate and NDCG at each length ``k``, over lists whose user has a relevant movie."""
     per_list = (
         _hit_positions(lists.withColumn("movies", F.col("recommendations.movie_id")), relevant, "list_id")
         .select("n_relevant", "hits", F.explode(F.lit(list(lengths))).alias("k"))

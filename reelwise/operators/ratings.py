@@ -11,7 +11,9 @@ from reelwise.functions.predicates import has_ids, is_finite, is_liked
 PAIR = ["user_id", "movie_id"]
 
 
-def project_ratings(rows: DataFrame, user: str = "user_id", movie: str = "movie_id", rating: str = "rating") -> DataFrame:
+def project_ratings(
+    rows: DataFrame, user: str = "user_id", movie: str = "movie_id", rating: str = "rating"
+) -> DataFrame:
     """The usable ``user_id, movie_id, rating`` rows of a table that has its own column names and types."""
     return usable_ratings(
         rows.select(

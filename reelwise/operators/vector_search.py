@@ -51,7 +51,8 @@ def top_matches(
     if excluded is not None:
         tile = f"{strip_of('query_id', query_blocks)} * {item_blocks} + {strip_of('item_id', item_blocks)} AS tile"
         lists = excluded.groupBy("query_id", F.expr(tile)).agg(F.collect_set("item_id").alias("excluded"))
-        rows = rows.unionByName(lists.selectExpr("tile", f"{EXCLUDED} role", "query_id id", "array() features", "excluded"))
+        lists = lists.selectExpr("tile", f"{EXCLUDED} AS role", "query_id AS id", "array() AS features", "excluded")
+        rows = rows.unionByName(lists)
     width = min(tiles, max(cores(spark), shuffle_partitions(spark)))
     rows = rows.withColumn("tile", F.expr("int(tile)")).repartitionById(width, "tile")
     best = _best_per_tile(rows, ["tile"], k, decimals)
@@ -105,7 +106,8 @@ def probed_nearest_by_cosine(
     n_pivots = max(probes, math.isqrt(members.count()))
     pivots = materialize(members.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(n_pivots), "pivots")
     closest = top_matches(_as_queries(units), _as_items(pivots), probes, block_rows=block_rows)
-    placed = materialize(units.join(closest.selectExpr("query_id AS id", "matches.item_id AS regions"), "id"), "regions")
+    regions = closest.selectExpr("query_id AS id", "matches.item_id AS regions")
+    placed = materialize(units.join(regions, "id"), "regions")
     queries = placed.selectExpr("id AS query_id", "features", "explode(regions) AS region")
     items = (
         placed.join(members, "id", "left_semi")

@@ -68,7 +68,8 @@ class IdIndex:
         shifts = sides.agg(F.expr("count(idx) - min(number) AS shift"))
         idx = F.expr("nvl(try_cast(number + shift AS int), raise_error('Too many ids for a 32-bit index.'))")
         # One row per side.
-        self.table.append(numbered.join(F.broadcast(shifts), "side").withColumns({"idx": idx, "batch": F.lit(label)}), label)
+        shifted = numbered.join(F.broadcast(shifts), "side")
+        self.table.append(shifted.withColumns({"idx": idx, "batch": F.lit(label)}), label)
 
 
 class MomentStore:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions import metrics
+from reelwise.functions.predicates import is_liked
 from reelwise.operators import ranking
 from reelwise.operators.evaluation import error_quantiles, errors_by_activity, prediction_errors, rmse_interval
 from reelwise.operators.ratings import liked_pairs, rate_events
 from reelwise.queries import inputs
+from reelwise.sources.storage import materialize
 
 
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +46,22 @@ def model_mean_average_precision(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def relevance_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out pairs of user and movie that were rated above 2.0: the ground truth of the ranking metrics."""
+    """The held-out ratings above 2.0: the ground truth of the ranking metrics."""
     _, test = inputs.held_out(spark, data_dir)
-    return liked_pairs(test)
+    return test.where(is_liked("rating")).drop("fold")
 
 
 def relevant_movie_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's held-out liked movies as one sorted list."""
-    return ranking.relevant_lists(relevance_threshold(spark, data_dir))
+    _, test = inputs.held_out(spark, data_dir)
+    return ranking.relevant_lists(liked_pairs(test))
+
+
+def ranking_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's recommended list beside the held-out liked movies, for users who have both."""
+    relevant = materialize(relevant_movie_lists(spark, data_dir), "relevant")
+    lists = ranking.confident_lists(inputs.stored_model(spark, data_dir).for_users(relevant).recommend())
+    return lists.join(relevant, "user_id").selectExpr("user_id", "recommendations.movie_id AS recommended", "relevant")
 
 
 def recommendations_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the queries in :mod:`reelwise.queries.evaluation` return."""
 
 from reelwise.queries.inputs_sql import CATALOG, ERRORS, HISTORY, RATE_EVENTS, SCORE, SHOWN_ENTRIES, SPLIT
-from reelwise.queries.scoring_sql import TOP_100
+from reelwise.queries.scoring_sql import TOP_100, TOP_LISTS
 
 HISTORY_ERRORS = f"""{HISTORY},
 errors AS (
@@ -53,12 +53,15 @@ SELECT avg(average_precision) AS mean_ap, count(*) AS n_users
 FROM {_average_precision_of("(SELECT * FROM top_100 WHERE score > 2)", "user_id")}
 """
 
-RELEVANT_PAIRS = f"WITH {SPLIT} SELECT DISTINCT user_id, movie_id FROM test WHERE rating > 2"
+RELEVANT_RATINGS = f"WITH {SPLIT} SELECT * FROM test WHERE rating > 2"
 
 RELEVANT_LISTS = f"""
-SELECT user_id, list(movie_id ORDER BY movie_id) AS relevant, count(*) AS n_relevant FROM ({RELEVANT_PAIRS}) GROUP BY 1
+SELECT user_id, list(DISTINCT movie_id ORDER BY movie_id) AS relevant, count(DISTINCT movie_id) AS n_relevant
+FROM ({RELEVANT_RATINGS}) GROUP BY 1
 """
 
+LISTS_WITH_LABELS = f"SELECT user_id, recommended, relevant FROM ({TOP_LISTS}) JOIN ({RELEVANT_LISTS}) USING (user_id)"
+
 CONFIDENT_ENTRIES = f"""
 WITH {SHOWN_ENTRIES}
 SELECT list_id, position, user_id, movie_id, score FROM entries

@@ -2,4 +2,6 @@
 
 from reelwise.queries.inputs_sql import RATING_FILES, moments_of
 
-FILE_SIMILARITIES = f"WITH {RATING_FILES} SELECT movie_a, movie_b, similarity, n_pairs FROM {moments_of('file_ratings')}"
+FILE_SIMILARITIES = f"""
+WITH {RATING_FILES} SELECT movie_a, movie_b, similarity, n_pairs FROM {moments_of("file_ratings")}
+"""

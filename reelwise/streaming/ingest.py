@@ -17,9 +17,8 @@ class RatingFileTotals(StreamingJob):
     def __init__(self, spark: SparkSession, output_path: str):
         super().__init__(spark, output_path)
         self.ratings = Table(spark, f"{output_path}/ratings", "user_id bigint, movie_id bigint, rating double")
-        self.totals = TotalsTable(
-            spark, f"{output_path}/totals", "movie_id bigint, n_ratings bigint, n_liked bigint, total double", ["movie_id"]
-        )
+        totals = "movie_id bigint, n_ratings bigint, n_liked bigint, total double"
+        self.totals = TotalsTable(spark, f"{output_path}/totals", totals, ["movie_id"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self.ratings.append(batch, label)

@@ -39,7 +39,9 @@ class TrendingMovies(StreamingJob):
         self.late = Table(spark, f"{output_path}/late", f"{events}, rated_at timestamp_ntz, logged_at timestamp_ntz")
         self.likes = TotalsTable(spark, f"{output_path}/likes", counts, ["window_start", "movie_id"])
         # Counts only grow, so a new chart is never shorter than the one whose positions it replaces.
-        self.charts = KeyedTable(spark, f"{output_path}/charts", f"{counts}, position int", ["window_start", "position"])
+        self.charts = KeyedTable(
+            spark, f"{output_path}/charts", f"{counts}, position int", ["window_start", "position"]
+        )
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return distinct_rate_events(events.where("rated_at IS NOT NULL"))
@@ -47,8 +49,9 @@ class TrendingMovies(StreamingJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         is_late = F.expr(f"logged_at > rated_at + INTERVAL {self.late_after}")
         self.late.append(batch.where(is_late), label)
-        likes = batch.where(~is_late & is_liked("rating")).select(F.window("rated_at", self.window, self.slide), "movie_id")
-        self.likes.upsert(likes.groupBy("window.start", "movie_id").count().toDF("window_start", "movie_id", "n_liked"), label)
+        likes = batch.where(~is_late & is_liked("rating"))
+        counts = likes.groupBy(F.window("rated_at", self.window, self.slide), "movie_id").count()
+        self.likes.upsert(counts.selectExpr("window.start AS window_start", "movie_id", "count AS n_liked"), label)
         touched = self.likes.written_by(label).select("window_start").distinct()
         totals = self.likes.read(among=touched)
         self.charts.upsert(top_per_group(totals, "window_start", [F.desc("n_liked"), "movie_id"], self.length), label)

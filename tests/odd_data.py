@@ -135,7 +135,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return rng.choice(BAD_RATINGS if rng.random() < 0.05 else RATINGS)
 
     def moment():
-        return START + timedelta(hours=rng.choice([0, 2, 6]) + 24 * rng.randrange(12), microseconds=rng.choice([0, 0, 1]))
+        hours = rng.choice([0, 2, 6]) + 24 * rng.randrange(12)
+        return START + timedelta(hours=hours, microseconds=rng.choice([0, 0, 1]))
 
     def vector():
         return [rng.choice([0, 0, 16, 32, 48, 64, 96]) / 64 for _ in range(8)]
@@ -145,7 +146,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return sometimes_null(listed)
 
     ratings = [(user(), movie(), rating(), sometimes_null(moment())) for _ in range(900)]
-    ratings += rng.sample(ratings, 60) + [(3, 9, 4.0, START)] * 150 + [(100 + i, 200 + i % 20, 3.0, None) for i in range(30)]
+    ratings += rng.sample(ratings, 60) + [(3, 9, 4.0, START)] * 150
+    ratings += [(100 + i, 200 + i % 20, 3.0, None) for i in range(30)]
     kinds = ["rate"] * 12 + ["retract"] * 4 + ["RATE", "skip", None]
     events = [(i, user(), movie(), rng.choice(kinds), rating(), sometimes_null(moment()), moment()) for i in range(900)]
     events += rng.sample(events, 80) + [(900, 500, 600, "rate", 3.0, START, START)]

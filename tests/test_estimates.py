@@ -68,7 +68,8 @@ def test_estimated_similarities(spark, data_dir):
 
 
 def test_popular_pairs_are_estimated_from_a_sample(spark):
-    ratings = spark.range(60_000).selectExpr("id DIV 6 user_id", "id % 6 movie_id", "double(pmod(hash(id), 5) + 1) rating")
+    noise = "double(pmod(hash(id), 5) + 1) AS rating"
+    ratings = spark.range(60_000).selectExpr("id DIV 6 AS user_id", "id % 6 AS movie_id", noise)
     estimates = sampled_cosine_similarity(ratings).toPandas()
     assert_close_estimates(estimates, cosine_similarity(ratings).toPandas())
     assert (estimates.n_pairs != 10_000).any()

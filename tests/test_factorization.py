@@ -1,6 +1,5 @@
 import random
 from datetime import date, datetime
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -43,7 +42,7 @@ def test_rounds_over_many_blocks_with_hot_users_and_movies_are_exact(spark):
         small_table(spark, triples, "user_id bigint, movie_id bigint, rating double").withColumn("part", F.lit(0)),
         [Fit(3, 0.05)],
         [3],
-        start=small_table(spark, [(key, list(value)) for key, value in start.items()], "movie_id long, features array<float>"),
+        start=small_table(spark, [(key, list(start[key])) for key in start], "movie_id bigint, features array<float>"),
         sizes=TINY_BLOCKS,
     )
 
@@ -75,7 +74,7 @@ def test_a_paused_fit_resumes_from_its_last_complete_checkpoint(spark, odd_dir,
     torn.unlink()
     resumed = users(ratings, folder=str(tmp_path), sizes=TINY_BLOCKS)
 
-    assert sorted(Path(marker).parent.name.split(".")[2] for marker in tmp_path.glob("*/rounds/*/_SUCCESS")) == ["2", "4"]
+    assert sorted(marker.parent.name.split(".")[2] for marker in tmp_path.glob("*/rounds/*/_SUCCESS")) == ["2", "4"]
     assert_same_vectors(resumed, vectors_of(users(ratings)), tolerance=1e-6)
     assert users(ratings.where("user_id = 3"), folder=str(tmp_path)).count() == 1
 
@@ -87,7 +86,8 @@ def test_fit_reaches_the_loss_that_mllib_reaches(spark, small_dir):
     triples = rows(train, *RATING)
 
     narrow = train.select(F.hash("user_id").alias("user"), F.col("movie_id").alias("item"), "rating")
-    other = ALS(rank=10, maxIter=20, regParam=0.1, nonnegative=True, numUserBlocks=2, numItemBlocks=2, seed=1).fit(narrow)
+    estimator = ALS(rank=10, maxIter=20, regParam=0.1, nonnegative=True, numUserBlocks=2, numItemBlocks=2, seed=1)
+    other = estimator.fit(narrow)
     other_loss = loss(rows(narrow), vectors_of(other.userFactors), vectors_of(other.itemFactors), 0.1)
 
     assert all(len(vector) == 10 and vector.min() >= 0 for vector in [*users.values(), *movies.values()])
@@ -144,7 +144,8 @@ def test_loss_falls_in_every_round_across_the_restart(spark, odd_dir):
     assert all(later.loss <= earlier.loss * 1.00001 for earlier, later in zip(trace, trace[1:]))
     held_out_errors = model_errors(model, test)
     final_loss = loss(rows(train, *RATING), vectors_of(model.users), vectors_of(model.movies), 0.1)
-    expected = (20, train.count(), len(held_out_errors), final_loss, rms(model_errors(model, train)), rms(held_out_errors))
+    train_rmse = rms(model_errors(model, train))
+    expected = (20, train.count(), len(held_out_errors), final_loss, train_rmse, rms(held_out_errors))
     assert tuple(trace[-1]) == pytest.approx(expected)
 
 

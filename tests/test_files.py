@@ -58,7 +58,8 @@ def test_the_last_catalogue_line_wins_across_splits_and_pieces(spark, tmp_path):
     lines = spark.range(-300, 900).selectExpr("id AS line_no", "concat(pmod(id, 3), '|Title ', id) AS line")
     restore_text_file(lines.repartition(4), "line_no", f"{tmp_path}/catalog", lines_per_piece=500)
     with session_options(spark, SMALL_SPLITS):
-        assert rows(read_catalog(spark, f"{tmp_path}/catalog")) == [(0, "Title 897"), (1, "Title 898"), (2, "Title 899")]
+        titles = rows(read_catalog(spark, f"{tmp_path}/catalog"))
+        assert titles == [(0, "Title 897"), (1, "Title 898"), (2, "Title 899")]
 
 
 def test_catalogue_load_drops_other_encodings_and_quarantines(spark, tmp_path):
@@ -77,7 +78,11 @@ def test_similarity_text_round_trip_is_exact(spark, tmp_path):
 
 
 def test_rejected_similarity_lines_get_a_reason(spark, tmp_path):
-    rejected = [("((1, 2), (1e999, 1))", "out_of_range"), ("((2, 1), (0.5, 1))", "ids_not_ascending"), ("(1", "malformed")]
+    rejected = [
+        ("((1, 2), (1e999, 1))", "out_of_range"),
+        ("((2, 1), (0.5, 1))", "ids_not_ascending"),
+        ("(1", "malformed"),
+    ]
     lines = small_table(spark, [*rejected, ("((1,2),(0,1))", None)], QUARANTINE).drop("reason")
     assert rows(load_similarities(lines, str(tmp_path))) == [(1, 2, 0.0, 1)]
     assert rows(Table(spark, f"{tmp_path}/quarantine", QUARANTINE).read()) == rejected

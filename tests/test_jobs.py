@@ -54,7 +54,8 @@ def test_als_job_reports_the_metrics_of_its_saved_model(spark, run, ratings_path
 
     precisions = []
     for user, vector in users.items():
-        listed = sorted((movie for movie in movies if vector @ movies[movie] > 2), key=lambda m: (-vector @ movies[m], m))
+        ranked = sorted((-vector @ features, movie) for movie, features in movies.items())
+        listed = [movie for negated_score, movie in ranked if -negated_score > 2]
         liked = {movie for rater, movie, rating in test if rater == user and rating > 2}
         if listed and liked:
             hits = [position for position, movie in enumerate(listed[:100], start=1) if movie in liked]

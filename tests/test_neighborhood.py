@@ -72,7 +72,7 @@ def test_weighted_mean_of_the_nearest(spark, options, expected):
 @pytest.mark.parametrize(
     ("history", "similarities", "expected"),
     [
-        pytest.param([(1, 5), (2, 1), (3, 1), (4, 5)], [(1, 1), (2, 0.5), (3, 0.5), (4, 0.25)], (3.0, 3), id="ties stay"),
+        pytest.param([(1, 5), (2, 1), (3, 1), (4, 5)], [(1, 1), (2, 0.5), (3, 0.5), (4, 0.25)], (3.0, 3), id="ties"),
         pytest.param([(1, 5), (1, 3), (2, 1)], [(1, 1), (2, 0.5)], (4.0, 2), id="repeated ratings take places"),
         pytest.param([(1, 5), (2, 1)], [(1, 1), (1, 1), (1, 1), (2, 0.5)], (5.0, 3), id="repeated pairs take places"),
         pytest.param([(1, 5), (2, 2)], [(1, 1), (1, 0.25), (1, 0.125), (2, 0.5)], (4.0, 2), id="values of one pair"),

@@ -32,13 +32,15 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_attach_is_an_ordinary_equi_join(spark, how):
-    left = small_table(spark, [(1, "a", 1), (1, "a", 2), (1, "b", 3), (None, "a", 4), (2, None, 5)], "k long, s string, x int")
+    records = [(1, "a", 1), (1, "a", 2), (1, "b", 3), (None, "a", 4), (2, None, 5)]
+    left = small_table(spark, records, "k bigint, s string, x int")
     right = small_table(spark, [(1, "a", 6), (1, "a", 7), (None, "a", 8), (2, None, 9)], "k int, s string, y int")
     assert rows(attach(left, right, ["k", "s"], how)) == rows(left.join(right, ["k", "s"], how))
 
 
 def test_attach_lets_spark_split_a_hot_key_between_two_groupings(spark, plan_of):
-    ratings = spark.range(200_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 5000) AS key", "rand(1) AS value")
+    skewed_key = "IF(id % 3 = 0, 0, id % 5000) AS key"
+    ratings = spark.range(200_000, numPartitions=8).selectExpr(skewed_key, "rand(1) AS value")
     means = ratings.groupBy("key").agg(F.avg("value").alias("mean"))
     with session_options(spark, NO_BROADCAST | SMALL_PARTITIONS):
         spread = attach(ratings, means, "key").groupBy("key").agg(F.expr("sum(abs(value - mean))"))
@@ -94,4 +96,5 @@ def test_similarity_reads_only_its_columns_and_filters_at_the_scan(spark, small_
 
 
 def test_a_long_history_is_cut_before_it_is_shuffled(spark, small_dir, plan_of):
-    assert re.search(r"WindowGroupLimit .* 100, Partial", plan_of(similarity.similarity_capped_history(spark, small_dir)))
+    plan = plan_of(similarity.similarity_capped_history(spark, small_dir))
+    assert re.search(r"WindowGroupLimit .* 100, Partial", plan)

@@ -49,7 +49,7 @@ def deliver_changes(job, *changes):
     ],
     ids=["current", "trending", "similarities", "errors", "next"],
 )
-def test_a_crash_inside_a_batch_loses_and_doubles_nothing(spark, odd_dir, tmp_path, monkeypatch, kind, extra, statement):
+def test_a_crash_mid_batch_loses_and_doubles_nothing(spark, odd_dir, tmp_path, monkeypatch, kind, extra, statement):
     def new_job():
         return kind(spark, str(tmp_path), *(read(spark, odd_dir) for read in extra))
 
@@ -70,14 +70,16 @@ def test_a_crash_inside_a_batch_loses_and_doubles_nothing(spark, odd_dir, tmp_pa
 def test_hits_are_found_when_ratings_arrive_before_their_lists(spark, odd_dir, tmp_path):
     backwards = F.expr("TIMESTAMP_NTZ '2030-01-01' - (shown_at - TIMESTAMP_NTZ '2020-01-01')")
     lists = inputs.shown_lists(spark, odd_dir).withColumn("arrived_at", backwards)
-    hits = replay(RecommendationHits(spark, str(tmp_path)), (lists, "arrived_at"), (inputs.feed(spark, odd_dir), "rated_at"))
+    job = RecommendationHits(spark, str(tmp_path))
+    hits = replay(job, (lists, "arrived_at"), (inputs.feed(spark, odd_dir), "rated_at"))
     assert_matches_sql(hits, streams_sql.RECOMMENDATION_HITS, odd_dir)
 
 
 def test_only_events_logged_over_a_day_late_are_set_aside(spark, tmp_path):
     delays = [timedelta(days=-3), timedelta(days=1), timedelta(days=1, microseconds=1)]
     job = TrendingMovies(spark, str(tmp_path))
-    deliver(job, small_table(spark, [(i, i, 5, "rate", 4, START, START + delay) for i, delay in enumerate(delays)], EVENTS))
+    events = [(number, number, 5, "rate", 4, START, START + delay) for number, delay in enumerate(delays)]
+    deliver(job, small_table(spark, events, EVENTS))
 
     assert rows(job.late.read(), "event_id") == [(2,)]
     assert rows(job.result()) == [(START - timedelta(hours=hours), 1, 5, 2) for hours in (18, 12, 6, 0)]

@@ -38,14 +38,14 @@ def test_a_label_cannot_name_another_folder(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("kind", "options", "expected", "first_key_before_last"),
+    ("kind", "options", "expected", "earlier_value"),
     [
         (KeyedTable, {}, [(1, 3), (2, 7), (3, 1), (4, 4)], 2),
         (VersionedTable, {"version": ["value"]}, [(1, 9), (2, 7), (3, 1), (4, 4)], 9),
         (TotalsTable, {}, [(1, 19), (2, 12), (3, 1), (4, 4)], 16),
     ],
 )
-def test_repeats_and_compaction_change_nothing(spark, tmp_path, monkeypatch, kind, options, expected, first_key_before_last):
+def test_repeats_and_compaction_change_nothing(spark, tmp_path, monkeypatch, kind, options, expected, earlier_value):
     monkeypatch.setattr(tables, "MAX_UNMERGED_COMMITS", 3)
     table = kind(spark, str(tmp_path), SCHEMA, ["key"], **options)
     for number in (0, 1, 1, 2, 3, 0, 4):
@@ -54,7 +54,7 @@ def test_repeats_and_compaction_change_nothing(spark, tmp_path, monkeypatch, kin
     assert [commit.kind for commit in table.commits()].count(tables.SNAPSHOT) == 1
     assert rows(table.read()) == expected
     first_key = small_table(spark, [(1,)], "key bigint")
-    assert rows(table.read(before="batch-4", among=first_key)) == [(1, first_key_before_last)]
+    assert rows(table.read(before="batch-4", among=first_key)) == [(1, earlier_value)]
 
 
 def test_the_feed_merges_alike_in_any_order_and_twice(spark, odd_dir, tmp_path):

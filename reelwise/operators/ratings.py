@@ -59,8 +59,11 @@ def rate_events(events: DataFrame) -> DataFrame:
 
 
 def distinct_rate_events(events: DataFrame) -> DataFrame:
-    """The feed's events that set a usable rating, each once."""
-    return rate_events(events).dropDuplicates(["event_id"])
+    """The feed's events that set a usable rating, each once.
+
+    Copies of an event share its ``logged_at``, so a watermark on that column lets a stream forget old events.
+    """
+    return rate_events(events).dropDuplicates(["event_id", "logged_at"])
 
 
 def rating_changes(events: DataFrame) -> DataFrame:

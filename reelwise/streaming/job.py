@@ -13,8 +13,8 @@ class StreamingJob:
     """A stream whose micro-batches update tables under ``output_path``.
 
     After a failure Spark repeats the last batch under the same label, and the tables skip labels that they have seen,
-    so nothing is lost or doubled. No job drops an event for arriving late. To bound the state that is kept for this,
-    put a watermark on the input stream.
+    so nothing is lost or doubled. No job drops an event for arriving late, so the jobs that count each event once
+    remember every event id. A watermark on the feed's ``logged_at`` bounds that state, at the price of later arrivals.
     """
 
     output_mode = "append"

@@ -32,8 +32,3 @@ def csv_fields(line: Column, count: int) -> Column:
 def unquote(field: Column) -> Column:
     """A field without the pair of double quotes that encloses it, if any."""
     return F.when(field.startswith('"'), F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")).otherwise(field)
-
-
-def computed_once(*columns: Column) -> Column:
-    """Selects named columns so that later filters use their values. Spark would otherwise repeat their expressions."""
-    return F.inline(F.array(F.struct(*columns)))

@@ -77,11 +77,12 @@ def index_block(placement: Placement, rows: pa.Table) -> pa.Table:
 
     def cells(owner, fixed, chosen):
         fields = (owner, fixed, column["part"], column["rating"], column["weight"])
-        order = np.lexsort((column["part"], fixed, owner))
-        return np.rec.fromarrays(fields, CELL).take(order[chosen[order]])
+        order = np.argsort((owner * len(rows) + fixed)[chosen])
+        return np.rec.fromarrays([field[chosen] for field in fields], CELL).take(order)
 
     direct = ~column["is_hot"] & ~column["other_is_hot"]
-    routes = np.unique(column["other_block"][direct].astype(np.int64) * len(member_ids) + member[direct])
+    routes = np.sort(column["other_block"][direct].astype(np.int64) * len(member_ids) + member[direct])
+    routes = routes[np.diff(routes, prepend=-1) > 0]
     layout = Layout(
         member_ids,
         column["is_hot"][member_row],

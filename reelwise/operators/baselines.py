@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise import defaults
-from reelwise.functions.predicates import is_liked
-from reelwise.operators.ordering import first_unseen, number_rows
-from reelwise.operators.ratings import PAIR, rating_cells
+from reelwise.operators.ratings import rating_cells
 from reelwise.operators.skew import attach
 from reelwise.sources.storage import materialize
 
@@ -39,14 +36,3 @@ def predict_from_offsets(train: DataFrame, targets: DataFrame, rounds: int = 10,
     scored = attach(targets, users.withColumnRenamed("offset", "user_offset"), "user_id", "left")
     prediction = mean + F.expr("nvl(user_offset, 0) + nvl(offset, 0)")
     return attach(scored, movies, "movie_id", "left").select(*targets.columns, prediction.alias("prediction"))
-
-
-def recommend_popular(
-    ratings: DataFrame, k: int = defaults.PAGE_LENGTH, liked_above: float = defaults.LIKED_ABOVE
-) -> DataFrame:
-    """For each user, the ``k`` unrated movies with the most distinct fans, however many popular ones the user rated."""
-    seen = ratings.groupBy(*PAIR).agg(F.bool_or(is_liked("rating", liked_above)).alias("is_fan"))
-    fans = seen.where("is_fan").groupBy("movie_id").agg(F.count("*").alias("n_fans"))
-    chart = number_rows(fans, [F.desc("n_fans"), "movie_id"], "place", start=1).withColumn("chart_id", F.lit(0))
-    readers = seen.groupBy("user_id").agg(F.count("*").alias("n_seen")).withColumn("chart_id", F.lit(0))
-    return first_unseen(readers, chart, seen, k).select("user_id", "position", "movie_id", "n_fans")

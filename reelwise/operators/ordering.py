@@ -8,7 +8,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.operators.skew import attach
 from reelwise.sources.storage import materialize
 
 ROW_BITS = 33
@@ -43,16 +42,3 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
     listed = ", ".join(f"{offset}L" for offset in offsets)
     return placed.withColumn(name, F.expr(f"array({listed})[{range_no}] + {row_in_range}")).drop("row_id")
-
-
-def first_unseen(readers: DataFrame, charts: DataFrame, seen: DataFrame, k: int) -> DataFrame:
-    """For each user, the first ``k`` movies of that user's chart that the user has not seen, with a ``position``.
-
-    ``readers`` has one ``user_id, chart_id, n_seen`` per user, ``charts`` has ``chart_id, place, movie_id`` with
-    places from 1, and ``seen`` has ``user_id, movie_id``. The answer lies within the first ``n_seen + k`` places, so
-    only those are looked up and the work grows with the number of ratings, not with users times movies.
-    """
-    places = readers.selectExpr("user_id", "chart_id", f"explode(sequence(1L, n_seen + {k})) AS place")
-    listed = attach(places, charts, ["place", "chart_id"])
-    unseen = listed.join(seen.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-    return top_per_group(unseen, "user_id", ["place"], k).drop("place")

@@ -17,6 +17,10 @@ from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.ratings import PAIR, liked_pairs
 from reelwise.operators.skew import attach
 from reelwise.session import small_table
+from reelwise.sources.storage import materialize
+
+DISTINCT_MOVIES = "array_distinct(recommendations.movie_id) AS movies"
+AVERAGE_PRECISION = "aggregate(transform(hits, (position, i) -> (i + 1) / position), 0D, (a, b) -> a + b) / n_relevant"
 
 
 def list_entries(lists: DataFrame) -> DataFrame:
@@ -45,40 +49,47 @@ def relevant_lists(relevant: DataFrame) -> DataFrame:
     )
 
 
-def average_precision(lists: DataFrame, relevant: DataFrame, key: str = "user_id") -> DataFrame:
-    """``key, n_recommended, n_relevant, n_hits, average_precision`` for each list whose user has a relevant movie.
+def average_precision(lists: DataFrame, relevant: DataFrame) -> DataFrame:
+    """``list_id, n_recommended, n_relevant, n_hits, average_precision`` for each list whose user has a relevant movie.
 
     Repeats within a list are removed and the rest renumbered. The precision at each hit is summed and divided by the
     number of relevant movies, even if the list is shorter than that.
     """
-    numbered = lists.withColumn("movies", F.expr("array_distinct(recommendations.movie_id)"))
-    precisions = "aggregate(transform(hits, (position, i) -> (i + 1) / position), 0D, (total, x) -> total + x)"
-    return _hit_positions(numbered, relevant, key).selectExpr(
-        key,
+    return _hit_positions(lists.selectExpr("*", DISTINCT_MOVIES), relevant).selectExpr(
+        "list_id",
         "n_recommended",
         "n_relevant",
         "bigint(size(hits)) AS n_hits",
-        f"{precisions} / n_relevant AS average_precision",
+        f"{AVERAGE_PRECISION} AS average_precision",
     )
 
 
 def mean_average_precision(lists: DataFrame, relevant: DataFrame) -> DataFrame:
-    """One row ``mean_ap, n_users`` over one list per user. Users who lack either side are left out, not scored 0."""
-    return average_precision(lists, relevant).selectExpr("avg(average_precision) AS mean_ap", "count(*) AS n_users")
+    """One row ``mean_ap, n_users`` over one list per user. Users who lack either side are left out, not scored 0.
+
+    With a single list per user, each relevant movie is looked up in that list, and the lists need not be flattened.
+    """
+    users = (
+        attach(relevant, lists.selectExpr("user_id", DISTINCT_MOVIES), "user_id")
+        .selectExpr("user_id", "nullif(array_position(movies, movie_id), 0) AS position")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n_relevant"), F.sort_array(F.collect_list("position")).alias("hits"))
+    )
+    return users.selectExpr(f"avg({AVERAGE_PRECISION}) AS mean_ap", "count(*) AS n_users")
 
 
 def held_out_precision(
     model: FactorModel, test: DataFrame, k: int = defaults.LIST_LENGTH, above: float = defaults.LIKED_ABOVE
 ) -> DataFrame:
     """The :func:`mean_average_precision` of the confident part of a model's top ``k`` against liked test movies."""
-    relevant = liked_pairs(test, above)
+    relevant = materialize(liked_pairs(test, above), "relevant")
     return mean_average_precision(confident_lists(model.for_users(relevant).recommend(k), above), relevant)
 
 
 def metrics_at_k(lists: DataFrame, relevant: DataFrame, lengths: Sequence[int] = (5, 10, 20, 100)) -> DataFrame:
     """Mean precision, recall, hit rate and NDCG at each length ``k``, over lists whose user has a relevant movie."""
     per_list = (
-        _hit_positions(lists.withColumn("movies", F.col("recommendations.movie_id")), relevant, "list_id")
+        _hit_positions(lists.withColumn("movies", F.col("recommendations.movie_id")), relevant)
         .select("n_relevant", "hits", F.explode(F.lit(list(lengths))).alias("k"))
         .withColumn("hits", F.expr("filter(hits, position -> position <= k)"))
         .selectExpr(
@@ -124,17 +135,17 @@ def catalog_coverage(lists: DataFrame, catalog: DataFrame, lengths: Sequence[int
     )
 
 
-def _hit_positions(lists: DataFrame, relevant: DataFrame, key: str) -> DataFrame:
+def _hit_positions(lists: DataFrame, relevant: DataFrame) -> DataFrame:
     """Per list of ``movies``: its length, ``n_relevant``, and as ``hits`` the first position of each relevant movie."""
     sizes = relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant"))
     entries = attach(lists, sizes, "user_id").selectExpr(
-        f"{key} AS list_key", "user_id", "n_relevant", "posexplode_outer(movies) AS (pos, movie_id)"
+        "list_id", "user_id", "n_relevant", "posexplode_outer(movies) AS (pos, movie_id)"
     )
     marked = attach(entries, relevant.selectExpr(*PAIR, "true AS is_hit"), PAIR, "left")
     return (
-        marked.groupBy("list_key", "n_relevant", F.expr("IF(is_hit, movie_id, NULL) AS hit_id"))
+        marked.groupBy("list_id", "n_relevant", F.expr("IF(is_hit, movie_id, NULL) AS hit_id"))
         .agg(F.expr("min(pos) + 1 AS position"), F.count("pos").alias("n"))
-        .groupBy(F.col("list_key").alias(key), "n_relevant")
+        .groupBy("list_id", "n_relevant")
         .agg(
             F.sum("n").alias("n_recommended"),
             F.expr("sort_array(collect_list(IF(hit_id IS NULL, NULL, position))) AS hits"),

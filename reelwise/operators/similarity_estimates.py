@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise import defaults
+from reelwise.operators.ordering import top_per_group
 from reelwise.operators.ratings import PAIR, rating_cells
-from reelwise.operators.similarity import CELL_SUMS, MOVIE_PAIR, as_side, moment_sums, with_cosine
-from reelwise.operators.skew import attach, tiled_join
+from reelwise.operators.similarity import CELL_SUMS, MOVIE_PAIR, as_side, moment_sums, moments_of_pairs, with_cosine
+from reelwise.operators.skew import attach, key_sizes, tiled_join
+from reelwise.session import shuffle_partitions
 from reelwise.sources.storage import materialize
 
-SIGNATURE_LENGTH = 80
-BAND_STRIDES = (1, 2)
+SKETCH_LENGTH = 256
+LINKED_RATERS = 48
+MIN_SHARE_OF_EXPECTED = 0.6
 ORDERED_PAIR = ("least(movie_a, movie_b) AS movie_a", "greatest(movie_a, movie_b) AS movie_b")
 
 
@@ -26,30 +31,24 @@ def sampled_cosine_similarity(
     cost of a pair stops growing with the number of users, while pairs with a rarely rated movie stay exact. A thousand
     co-ratings give the similarity a standard error of 0.006 when the ratings are pure noise, and less otherwise.
     """
-    cells = rating_cells(ratings)
-    histories = (
-        cells.groupBy("user_id")
-        .agg(F.expr("count(*) - 1 AS partners"), F.expr("max(n) AS most_copies"))
-        .where("partners > 0")
-    )
-    cells = attach(cells, histories, "user_id")
-    movies = materialize(
-        cells.groupBy("movie_id").agg(
-            F.expr("sum(double(partners)) AS reach"), F.expr("sum(double(n) * most_copies) AS most_pairs")
-        ),
-        "reach",
+    cells = materialize(rating_cells(ratings), "cells")
+    repeaters = cells.where("n > 1").groupBy("user_id").agg(F.max("n").alias("most_copies"))
+    # A cell adds at most this many co-ratings to any one pair.
+    weighted = attach(cells, repeaters, "user_id", "left").withColumn("weight", F.expr("n * nvl(most_copies, 1D)"))
+    movies = weighted.groupBy("movie_id").agg(F.count("*").alias("raters"), F.sum("weight").alias("most_pairs"))
+    # Two movies with unrelated audiences share about raters_a * raters_b / n_users raters.
+    rate = sample_size * cells.selectExpr("approx_count_distinct(user_id)").scalar() / F.pow("raters", 2)
+    movies = materialize(movies.where(f"most_pairs >= {min_pairs}").withColumn("rate", rate), "rates")
+    drawn = (
+        attach(weighted, movies, "movie_id")
+        .selectExpr(*PAIR, *CELL_SUMS, "raters", "least(rate * weight, 1) AS chance")
+        .where(f"shiftrightunsigned(xxhash64(user_id, movie_id, {seed}), 11) / pow(2, 53) < chance")
     )
-    # Two movies with unrelated audiences share about reach_a * reach_b / (total reach) raters.
-    rate = sample_size * movies.selectExpr("sum(reach)").scalar() / F.pow("reach", 2)
-    cells = attach(cells, movies.where(f"most_pairs >= {min_pairs}").withColumn("rate", rate), "movie_id")
-    # Users with repeated rows weigh more in the sums, so they are drawn more often.
-    drawn = cells.selectExpr(*PAIR, *CELL_SUMS, "reach", "least(rate * n * most_copies, 1) AS chance").where(
-        f"shiftrightunsigned(xxhash64(user_id, movie_id, {seed}), 11) / pow(2, 53) < chance"
-    )
-    partners = cells.select(*PAIR, *CELL_SUMS, "reach")
+    partners = attach(cells, movies.select("movie_id", "raters"), "movie_id")
+    sizes = key_sizes(cells, cells, "user_id")
     estimates = (
-        tiled_join(as_side(drawn, "a"), as_side(partners, "b"), "user_id", *MOVIE_PAIR)
-        .where("reach_a < reach_b OR reach_a = reach_b AND movie_a < movie_b")
+        tiled_join(as_side(drawn, "a"), as_side(partners, "b"), "user_id", *MOVIE_PAIR, sizes)
+        .where("raters_a < raters_b OR raters_a = raters_b AND movie_a < movie_b")
         .groupBy(*MOVIE_PAIR)
         .agg(*moment_sums(weight="1 / chance_a"))
         .where(f"n_pairs >= {min_pairs} / 2")
@@ -62,37 +61,57 @@ def overlapping_audiences(
 ) -> DataFrame:
     """Pairs whose sets of raters have a Jaccard index of at least ``min_jaccard``, with its exact value.
 
-    MinHash signatures propose the candidates, and only those are checked against the ratings. No wrong pair appears.
-    About one pair in a thousand is missed at an index of 0.3, fewer above it and more below.
+    Each audience is reduced to a MinHash sketch: its raters with the lowest hashes. The sketches propose candidates and
+    settle those that they hold whole. Only promising pairs of larger audiences are counted from the ratings. No wrong
+    pair appears, and a pair is missed only if its sketches are a very unlucky sample.
     """
-    audiences = ratings.select(*PAIR).distinct()
-    candidates = materialize(_minhash_candidates(audiences, min_jaccard, min_audience, seed), "candidates")
-    smaller = attach(as_side(audiences, "a"), candidates.select("movie_a").distinct(), "movie_a", "left_semi")
+    audiences = materialize(ratings.select(*PAIR).distinct(), "audiences")
+    hashed = audiences.selectExpr("movie_id", f"xxhash64({seed}, user_id) AS rater")
+    lowest = top_per_group(hashed, "movie_id", ["rater"], SKETCH_LENGTH).groupBy("movie_id")
+    sizes = audiences.groupBy("movie_id").agg(F.count("*").alias("size"))
+    sketches = lowest.agg(F.expr("sort_array(collect_list(rater)) AS sketch")).join(sizes, "movie_id")
+    sketches = materialize(sketches.where(f"size >= {min_audience}"), "sketches")
+
+    pairs = _linked_pairs(sketches, min_jaccard, min_audience)
+    for side in "ab":
+        own = sketches.selectExpr(f"movie_id AS movie_{side}", f"sketch AS sketch_{side}")
+        pairs = attach(pairs, own, f"movie_{side}")
+    needed = f"{min_jaccard / (1 + min_jaccard)}D * (size_a + size_b)"
+    promising = materialize(
+        pairs.selectExpr(*MOVIE_PAIR, "size_a", "size_b", "size(array_intersect(sketch_a, sketch_b)) AS shared").where(
+            f"shared >= {MIN_SHARE_OF_EXPECTED} * {needed} * least({SKETCH_LENGTH} / size_b, 1)"
+        ),
+        "candidates",
+    )
+    unit_cells = audiences.withColumns(dict.fromkeys(CELL_SUMS, F.lit(1)))
+    counted = moments_of_pairs(unit_cells, promising.where(f"size_b > {SKETCH_LENGTH}"))
     return (
-        tiled_join(candidates, smaller, "movie_a", "movie_b", "user_id")
-        .join(as_side(audiences, "b"), ["user_id", "movie_b"])
-        .groupBy(*MOVIE_PAIR, "size_a", "size_b")
-        .agg(F.count("*").alias("n_common"))
+        promising.join(counted, MOVIE_PAIR, "left")
+        .withColumn("n_common", F.coalesce("n_pairs", "shared"))
         .selectExpr(*ORDERED_PAIR, "n_common", "n_common / (size_a + size_b - n_common) AS jaccard")
         .where(F.col("jaccard") >= min_jaccard)
     )
 
 
-def _minhash_candidates(audiences: DataFrame, min_jaccard: float, min_audience: int, seed: int) -> DataFrame:
-    """Pairs that agree on a band of two signature values and whose sizes allow the overlap, the smaller movie first."""
-    minima = ", ".join(f"min(xxhash64({seed}, {i}, user_id))" for i in range(SIGNATURE_LENGTH))
-    signatures = audiences.groupBy("movie_id").agg(F.expr("count(*) AS size"), F.expr(f"array({minima}) AS minima"))
-    bands = (
-        materialize(signatures.where(f"size >= {min_audience}"), "signatures")
-        .selectExpr("*", f"explode(array{BAND_STRIDES}) AS stride")
-        .selectExpr("*", "posexplode(minima) AS (i, minimum)")
-        .selectExpr("movie_id", "size", f"xxhash64(minimum, minima[(i + stride) % {SIGNATURE_LENGTH}]) AS band")
+def _linked_pairs(sketches: DataFrame, min_jaccard: float, min_audience: int) -> DataFrame:
+    """Pairs of comparable size, the smaller first, whose sketches hold the same two raters close together.
+
+    Sharing one rater means little, since a heavy user links most movies. But a qualifying pair shares so many that two
+    of them must lie within ``reach`` places of each other in both sketches. A reach of 0 links by single raters.
+    """
+    fewest_common = math.ceil(round(2 * min_audience * min_jaccard / (1 + min_jaccard), 9))
+    reach = math.ceil((fewest_common / min_jaccard - 1) / (fewest_common - 1)) if fewest_common > 1 else 0
+    links = (
+        sketches.selectExpr("*", f"posexplode(slice(sketch, 1, {LINKED_RATERS})) AS (place, rater)")
+        .selectExpr("*", f"explode(slice(sketch, place + {2 if reach else 1}, {max(reach, 1)})) AS next_rater")
+        .selectExpr("movie_id", "size", "xxhash64(rater, next_rater) AS link")
     )
-    left, right = (bands.toDF(f"movie_{side}", f"size_{side}", "band") for side in "ab")
+    left, right = (links.toDF(f"movie_{side}", f"size_{side}", "link") for side in "ab")
     return (
-        tiled_join(left, right, "band", *MOVIE_PAIR)
+        tiled_join(left, right, "link", *MOVIE_PAIR, key_sizes(links, links, "link"))
         .where("size_a < size_b OR size_a = size_b AND movie_a < movie_b")
         .where(F.expr("size_a / size_b") >= min_jaccard)
-        .drop("band")
+        .drop("link")
+        .repartition(shuffle_partitions(sketches.sparkSession), *MOVIE_PAIR)
         .distinct()
     )

@@ -16,7 +16,7 @@ TILES_PER_TASK = 16
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """The equi-join of ``rows`` and a ``lookup``, in a form whose hot keys adaptive execution can split.
+    """The inner or left equi-join of ``rows`` and a ``lookup``, in a form whose hot keys adaptive execution can split.
 
     Spark splits a skewed join only if it shuffles both sides for that join alone. It gives up when a side is already
     grouped by the key, or when the next step would reuse the join's partitioning. Shuffling by a hash of the keys, with
@@ -24,7 +24,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: s
     that turns out to be small is still broadcast.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    seed = zlib.crc32(repr((rows.columns, lookup.columns, how)).encode())
+    seed = zlib.crc32(repr((len(rows.columns), lookup.columns, how)).encode())
     twins = {key: f"lookup_{key}" for key in keys}
     # Equal values hash alike only in the same type, so each key is widened to the type that it shares with its twin.
     own = ", ".join(_widened(key, lookup.schema[key].dataType) for key in keys)
@@ -50,16 +50,15 @@ def tiled_join(
     how much a join fans out.
     """
     width = shuffle_partitions(left.sparkSession)
-    sizes = key_sizes(left, right, key) if sizes is None else sizes
     # Once a key's tiles are enough to even out all tasks, smaller ones would only mean more copies of its rows.
     enough = TILES_PER_TASK * width
     side = f"greatest({tile_side}, sqrt(n_left / {enough} * n_right), greatest(n_left, n_right) / {enough})"
+    grids = strip_counts(key_sizes(left, right, key) if sizes is None else sizes, key, side)
+    tiled = assign_tiles(attach(left, grids, key, "left"), attach(right, grids, key, "left"), left_item, right_item)
+
     key_hash = f"xxhash64(bigint({key}))"
     dealt = {"task": F.expr(f"int(pmod({key_hash} % {width} + tile, {width}))"), "tile": F.expr(f"{key_hash} ^ tile")}
-    left, right = (
-        rows.withColumns(dealt).repartitionById(width, "task")
-        for rows in assign_tiles(left, right, key, left_item, right_item, sizes, side)
-    )
+    left, right = (rows.withColumns(dealt).repartitionById(width, "task") for rows in tiled)
     joined = left.join(right.withColumnRenamed(key, "right_key").hint("merge"), ["tile", "task"])
     return joined.where(_equal_unkeyed(key, "right_key")).drop("tile", "task", "right_key")
 
@@ -72,35 +71,28 @@ def key_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return sides.groupBy(key).agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
 
 
-def assign_tiles(
-    left: DataFrame, right: DataFrame, key: str, left_item: str, right_item: str, sizes: DataFrame, side: int | str
-) -> tuple[DataFrame, DataFrame]:
-    """Add a ``tile`` to both tables, so that any left and right row of one key meet in exactly one tile.
-
-    A key with more than ``side`` rows in a table has them cut into strips by the hash of the item column, and each row
-    is copied once per strip of the other table. A tile thus holds about ``side`` rows of each, and the rows of all
-    other keys are left as they are.
-    """
+def strip_counts(sizes: DataFrame, key: str, side: int | str) -> DataFrame:
+    """``left_strips`` and ``right_strips`` of about ``side`` rows each, for the keys that need more than one."""
     counts = (f"greatest(ceil(n_{name} / {side}), 1) AS {name}_strips" for name in ("left", "right"))
-    large = sizes.where(f"greatest(n_left, n_right) > {side}").selectExpr(key, *counts)
-    left, right = (attach(rows, large, key, "left") for rows in (left, right))
-    left, right = grid_tiles(left, right, left_item, right_item, "nvl(left_strips, 1)", "nvl(right_strips, 1)")
-    return left.drop("left_strips", "right_strips"), right.drop("left_strips", "right_strips")
+    return sizes.where(f"greatest(n_left, n_right) > {side}").selectExpr(key, *counts)
 
 
-def grid_tiles(
-    left: DataFrame, right: DataFrame, left_item: str, right_item: str, left_strips: int | str, right_strips: int | str
-) -> tuple[DataFrame, DataFrame]:
-    """Copy each row to the tiles of its strip in a grid. The strip counts are numbers or SQL expressions."""
-    row_start = f"{strip_of(left_item, left_strips)} * {right_strips}"
-    last_tile = f"bigint({left_strips}) * {right_strips} - 1"
-    along_row = f"explode(sequence({row_start}, {row_start} + {right_strips} - 1)) AS tile"
-    along_column = f"explode(sequence({strip_of(right_item, right_strips)}, {last_tile}, {right_strips})) AS tile"
-    return left.selectExpr("*", along_row), right.selectExpr("*", along_column)
+def assign_tiles(left: DataFrame, right: DataFrame, left_item: str, right_item: str) -> tuple[DataFrame, DataFrame]:
+    """Replace each row's :func:`strip_counts`, where null means 1, by a ``tile`` in that grid.
+
+    A row belongs to a strip by the hash of its item column, and is copied once per strip of the other table. So any
+    left and right row of one grid meet in exactly one tile.
+    """
+    height, width = "nvl(left_strips, 1L)", "nvl(right_strips, 1L)"
+    row_start = f"{strip_of(left_item, height)} * {width}"
+    along_row = f"explode(sequence({row_start}, {row_start} + {width} - 1)) AS tile"
+    along_column = f"explode(sequence({strip_of(right_item, width)}, {height} * {width} - 1, {width})) AS tile"
+    others = "* EXCEPT (left_strips, right_strips)"
+    return left.selectExpr(others, along_row), right.selectExpr(others, along_column)
 
 
 def strip_of(item: str, strips: int | str) -> str:
-    """The SQL expression for the strip that an item belongs to."""
+    """The SQL expression for the strip that an integer item belongs to."""
     return f"pmod(xxhash64(bigint({item})), {strips})"
 
 

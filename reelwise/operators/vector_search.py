@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelwise import defaults
+from reelwise.functions.columns import computed_once
 from reelwise.functions.vectors import norm
 from reelwise.kernels.top_scores import BEST, EXCLUDED, ITEM, QUERY, best_in_tile
 from reelwise.operators.ordering import top_per_group
-from reelwise.operators.skew import assign_tiles, grid_tiles, key_sizes, strip_of
+from reelwise.operators.skew import assign_tiles, attach, key_sizes, strip_counts, strip_of
 from reelwise.session import cores, shuffle_partitions
 from reelwise.sources.storage import materialize
 
@@ -41,13 +42,13 @@ def top_matches(
     spark, n_queries, n_items = queries.sparkSession, queries.count(), items.count()
     tasks = min(cores(spark), math.ceil(n_queries * n_items / MIN_SCORES_PER_TASK))
     item_blocks = max(1, math.ceil(n_items / block_rows))
-    query_blocks = max(1, math.ceil(n_queries / block_rows), tasks // item_blocks)
+    query_blocks = max(1, math.ceil(n_queries / block_rows), math.ceil(tasks / item_blocks))
     tiles = query_blocks * item_blocks
     if tiles > cores(spark):
         # A small table may arrive in one partition, whose task would make all its copies alone.
         queries, items = (side.repartition(shuffle_partitions(spark), side.columns[0]) for side in (queries, items))
-    queries, items = grid_tiles(queries, items, "query_id", "item_id", query_blocks, item_blocks)
-    rows = _tile_rows(queries, items)
+    grid = {"left_strips": F.lit(query_blocks), "right_strips": F.lit(item_blocks)}
+    rows = _tile_rows(queries.withColumns(grid), items.withColumns(grid))
     if excluded is not None:
         tile = f"{strip_of('query_id', query_blocks)} * {item_blocks} + {strip_of('item_id', item_blocks)} AS tile"
         lists = excluded.groupBy("query_id", F.expr(tile)).agg(F.collect_set("item_id").alias("excluded"))
@@ -91,34 +92,33 @@ def nearest_by_cosine(vectors: DataFrame, k: int, decimals: int | None = None) -
 
 
 def probed_nearest_by_cosine(
-    vectors: DataFrame, k: int, probes: int = 12, seed: int = defaults.SEED, block_rows: int = BLOCK_ROWS
+    vectors: DataFrame, k: int, probes: int = 6, seed: int = defaults.SEED, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Like :func:`nearest_by_cosine`, but each vector is compared only with those in the ``probes`` closest regions.
 
-    About √n sampled vectors serve as pivots, and every vector lives in the region of its nearest pivot. A pivot lives
-    in its own region and more than ``k`` regions are probed, so each vector finds its ``k`` neighbours.
+    About √n sampled vectors serve as pivots, and every other vector lives in the region of its nearest pivot. A
+    vector's nearest pivots count as candidates too, so it finds ``k`` neighbours even if its regions are empty.
     """
-    units = _unit_vectors(vectors)
+    units = materialize(_unit_vectors(vectors), "units")
     # Among equal directions, only the first k + 1 can ever be listed. So a crowd of copies never swells a region.
-    directions = units.selectExpr("*", "transform(features, x -> float(x)) AS direction")
+    directions = units.selectExpr("*", "xxhash64(CAST(features AS array<float>)) AS direction")
     members = materialize(top_per_group(directions, "direction", ["id"], k + 1).select("id", "features"), "members")
-    probes = max(probes, k + 1)
-    n_pivots = max(probes, math.isqrt(members.count()))
+    n_pivots = max(k + 1, math.isqrt(members.count()))
     pivots = materialize(members.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(n_pivots), "pivots")
-    closest = top_matches(_as_queries(units), _as_items(pivots), probes, block_rows=block_rows)
-    regions = closest.selectExpr("query_id AS id", "matches.item_id AS regions")
-    placed = materialize(units.join(regions, "id"), "regions")
-    queries = placed.selectExpr("id AS query_id", "features", "explode(regions) AS region")
+    closest = top_matches(_as_queries(units), _as_items(pivots), max(probes, k + 1), block_rows=block_rows)
+    placed = materialize(_as_queries(units).join(closest, "query_id"), "regions")
+
+    queries = placed.selectExpr("query_id", "features", f"explode(slice(matches.item_id, 1, {probes})) AS region")
     items = (
-        placed.join(members, "id", "left_semi")
-        .join(pivots.selectExpr("id", "id AS own_region"), "id", "left")
-        .selectExpr("id AS item_id", "features", "nvl(own_region, regions[0]) AS region")
+        placed.selectExpr("query_id AS id", "features", "matches[0].item_id AS region")
+        .join(members.join(pivots, "id", "left_anti"), "id", "left_semi")
+        .withColumnRenamed("id", "item_id")
     )
-    sizes = key_sizes(queries, items, "region")
-    rows = _tile_rows(*assign_tiles(queries, items, "region", "query_id", "item_id", sizes, block_rows))
+    grids = strip_counts(key_sizes(queries, items, "region"), "region", block_rows)
+    rows = _tile_rows(*(attach(side, grids, "region", "left") for side in (queries, items)))
     rows = rows.repartition(shuffle_partitions(rows.sparkSession), "region", "tile")
-    found = flatten_matches(_best_per_tile(rows, ["region", "tile"], k + 1, None)).where("query_id <> item_id")
-    return top_per_group(found, "query_id", [F.desc("score"), "item_id"], k)
+    found = flatten_matches(_best_per_tile(rows, ["region", "tile"], k + 1, None)).union(flatten_matches(placed))
+    return top_per_group(found.where("query_id <> item_id"), "query_id", [F.desc("score"), "item_id"], k)
 
 
 def flatten_matches(best: DataFrame) -> DataFrame:
@@ -127,8 +127,8 @@ def flatten_matches(best: DataFrame) -> DataFrame:
 
 
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
-    sized = vectors.toDF("id", "features").withColumn("length", norm("features")).where("length > 0")
-    return sized.selectExpr("id", "transform(features, x -> try_divide(x, length)) AS features")
+    sized = vectors.toDF("id", "features").select("*", computed_once(norm("features").alias("length")))
+    return sized.where("length > 0").selectExpr("id", "transform(features, x -> x / length) AS features")
 
 
 def _as_queries(vectors: DataFrame) -> DataFrame:
@@ -140,6 +140,7 @@ def _as_items(vectors: DataFrame) -> DataFrame:
 
 
 def _tile_rows(queries: DataFrame, items: DataFrame) -> DataFrame:
+    queries, items = assign_tiles(queries, items, "query_id", "item_id")
     queries = queries.withColumnRenamed("query_id", "id").withColumn("role", F.lit(QUERY))
     items = items.withColumnRenamed("item_id", "id").withColumn("role", F.lit(ITEM))
     return queries.unionByName(items).withColumn("excluded", F.expr("CAST(array() AS array<bigint>)"))

@@ -73,7 +73,7 @@ def recommendations_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average precision of each shown list against the movies that its user liked in the feed."""
     lists = ranking.confident_lists(inputs.shown_lists(spark, data_dir))
-    return ranking.average_precision(lists, _liked_in_feed(spark, data_dir), key="list_id")
+    return ranking.average_precision(lists, _liked_in_feed(spark, data_dir))
 
 
 def ranking_metrics_at_k(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,17 +14,18 @@ _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """This application's folder under ``spark.checkpoint.dir``, or else under the context's checkpoint folder.
 
-    Only a local session may leave the setting out. It then gets a temporary folder, which all its tasks can reach.
+    Only a local session may have neither. It then gets a temporary folder, which all its tasks can reach.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="reelwise-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp())
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/reelwise-{context.applicationId}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from reelwise.operators.similarity import cosine_similarity
-from reelwise.operators.similarity_estimates import sampled_cosine_similarity
+from reelwise.operators.similarity_estimates import overlapping_audiences, sampled_cosine_similarity
 from reelwise.operators.vector_search import flatten_matches, probed_nearest_by_cosine, top_matches
 from reelwise.queries import (
     evaluation,
@@ -82,6 +82,18 @@ def test_audience_overlaps_are_exact_and_nearly_complete(spark, data_dir):
     assert len(found) == len(set(found)) >= 0.97 * len(exact) > 0
 
 
+def test_overlaps_of_audiences_larger_than_a_sketch_are_counted_exactly(spark):
+    audiences = {1: range(6500), 2: range(3500, 10_000), 3: range(6600, 13_000), 4: range(1950), 5: range(1900)}
+    records = [(user, movie, 3.0) for movie, users in audiences.items() for user in users]
+    ratings = small_table(spark, records + records[:99], "user_id bigint, movie_id bigint, rating double")
+    assert rows(overlapping_audiences(ratings)) == [
+        (1, 2, 3000, 0.3),
+        (1, 4, 1950, 0.3),
+        (2, 3, 3400, 3400 / 9500),
+        (4, 5, 1900, 1900 / 1950),
+    ]
+
+
 def test_blocked_search_equals_a_full_sort(spark):
     rng = np.random.default_rng(2)
     queries, items = (rng.integers(-1, 3, (count, 3)).astype(float) for count in (30, 50))

@@ -17,7 +17,7 @@ from functools import partial
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -97,18 +97,18 @@ def train_factors(
     spark, fits = ratings.sparkSession, tuple(fits)
     folder = folder or scratch_path(spark, "training")
     with scratch_scope(spark):
-        cells, summary = _summarized_cells(ratings)
-        origin = seed if start is None else start.selectExpr("bit_xor(xxhash64(movie_id, features))").first()[0]
-        fingerprint = hashlib.sha256(repr((summary, origin, fits, sorted(kept_rounds))).encode()).hexdigest()[:16]
-        layouts = Table(spark, f"{folder}/{fingerprint}/layout", MESSAGE_SCHEMA)
+        cells = materialize(_weighted_cells(ratings), "cells")
+        n_cells, checksum = _size_and_checksum(cells)
+        origin = seed if start is None else _size_and_checksum(start)
+        run = f"{folder}/{_fingerprint(n_cells, checksum, origin, fits, sorted(kept_rounds))}"
+        layouts, checkpoints = (Table(spark, f"{run}/{name}", MESSAGE_SCHEMA) for name in ("layout", "rounds"))
         if not layouts.commits():
-            blocks, lanes = _choose_grid(spark, fits, summary["size"], sizes)
-            hot_above = max(1, summary["size"] / blocks * HOT_SHARE_OF_BLOCK)
+            blocks, lanes = _choose_grid(spark, fits, n_cells, sizes)
+            hot_above = max(1, n_cells / blocks * HOT_SHARE_OF_BLOCK)
             layouts.append(_lay_out(cells, _place(fits, blocks, lanes), hot_above, start), f"{blocks}-{lanes}")
     # The grid is read back from the layout, because a resumed run may have a cluster of another size.
     placement = _place(fits, *map(int, layouts.commits()[0].label.split("-")))
 
-    checkpoints = Table(spark, f"{folder}/{fingerprint}/rounds", MESSAGE_SCHEMA)
     resume_at = max((int(commit.label) for commit in checkpoints.commits()), default=0)
     last_round = min(max(kept_rounds), math.inf if stop_after is None else stop_after)
     for done in range(resume_at, last_round, ROUNDS_PER_CHECKPOINT):
@@ -129,12 +129,18 @@ def _exchange(messages: DataFrame, step: HalfRound) -> DataFrame:
     return messages.repartitionById(step.placement.slots, "slot").mapInArrow(step.run, MESSAGE_SCHEMA)
 
 
-def _summarized_cells(ratings: DataFrame) -> tuple[DataFrame, dict]:
-    """One weighted row per user, movie and part, and the size and checksum that tell this input from any other."""
-    cells = ratings.groupBy(*PAIR, "part").agg(F.count("*").alias("weight"), F.expr("float(avg(rating)) AS rating"))
-    summary = Observation()
-    checksum = F.expr("bit_xor(xxhash64(user_id, movie_id, part, weight, rating)) AS checksum")
-    return materialize(cells.observe(summary, F.count("*").alias("size"), checksum), "cells"), summary.get
+def _weighted_cells(ratings: DataFrame) -> DataFrame:
+    """Repeated rows act on the loss like one row with their mean rating and their number as its weight."""
+    return ratings.groupBy(*PAIR, "part").agg(F.count("*").alias("weight"), F.expr("float(avg(rating)) AS rating"))
+
+
+def _size_and_checksum(rows: DataFrame) -> tuple[int, int | None]:
+    return tuple(rows.selectExpr("count(*)", "bit_xor(xxhash64(*))").first())
+
+
+def _fingerprint(*inputs) -> str:
+    """A folder name that keeps a run from resuming the checkpoints of other data or other models."""
+    return hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
 
 
 def _choose_grid(spark: SparkSession, fits: Sequence[Fit], n_cells: int, sizes: BlockSizes) -> tuple[int, int]:

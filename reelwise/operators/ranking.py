@@ -6,7 +6,8 @@ ground truth, called ``relevant`` here, is a table of distinct ``user_id, movie_
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from reelwise.functions.predicates import is_liked
 from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.ratings import PAIR, liked_pairs
 from reelwise.operators.skew import attach
+from reelwise.operators.vector_search import unit_vectors
 from reelwise.session import small_table
 from reelwise.sources.storage import materialize
 
@@ -135,6 +137,52 @@ def catalog_coverage(lists: DataFrame, catalog: DataFrame, lengths: Sequence[int
     )
 
 
+def list_diversity(lists: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per list: its distinct ``n_movies`` with a vector, and ``diversity``, 1 minus their mean cosine to each other.
+
+    The cosines of all pairs add up to the squared length of the summed unit vectors, less one per movie, so no pairs
+    are formed. A list with fewer than two such movies gets no row.
+    """
+    entries = lists.selectExpr("list_id", "explode(array_distinct(recommendations.movie_id)) AS id")
+    sums = (
+        attach(entries, unit_vectors(movies), "id")
+        .selectExpr("list_id", "posexplode(features)")
+        .groupBy("list_id", "pos")
+        .agg(F.count("*").alias("n_movies"), F.sum("col").alias("total"))
+        .where("n_movies > 1")
+    )
+    mean_cosine = "(sum(total * total) - n_movies) / (n_movies * (n_movies - 1))"
+    return sums.groupBy("list_id", "n_movies").agg(F.expr(f"1 - {mean_cosine} AS diversity"))
+
+
+def list_churn(before: DataFrame, after: DataFrame) -> DataFrame:
+    """For two tables with one list per user: the ``n_users`` whose new list drops ``n_replaced`` of the old movies."""
+    old, new = (
+        lists.selectExpr("user_id", f"recommendations.movie_id AS {name}")
+        for name, lists in (("old", before), ("new", after))
+    )
+    replaced = F.size(F.array_except("old", "new")).alias("n_replaced")
+    return old.join(new, "user_id").groupBy(replaced).agg(F.count("*").alias("n_users"))
+
+
+def hit_rates(entries: Mapping[str, DataFrame], held_out: DataFrame) -> DataFrame:
+    """``recommender, n_users, hit_rate, mean_reciprocal_rank`` against one held-out movie per user.
+
+    ``entries`` holds each recommender's rows of ``user_id, position, movie_id``. A user without a list is a miss.
+    """
+    wanted = held_out.select(*PAIR).distinct()
+    reports = (
+        wanted.join(listed, PAIR, "left").select(
+            F.lit(name).alias("recommender"),
+            F.expr("count(*) AS n_users"),
+            F.expr("try_divide(count(position), count(*)) AS hit_rate"),
+            F.expr("avg(nvl(1 / position, 0)) AS mean_reciprocal_rank"),
+        )
+        for name, listed in entries.items()
+    )
+    return reduce(DataFrame.union, reports)
+
+
 def _hit_positions(lists: DataFrame, relevant: DataFrame) -> DataFrame:
     """Per list of ``movies``: its length, ``n_relevant``, and as ``hits`` the first position of each relevant movie."""
     sizes = relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant"))

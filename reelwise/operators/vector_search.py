@@ -86,7 +86,7 @@ def shortlisted_matches(
 
 def nearest_by_cosine(vectors: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
     """For rows of ``id, features``: each non-zero vector's exact ``k`` nearest other ones, flattened."""
-    units = _unit_vectors(vectors)
+    units = unit_vectors(vectors)
     itself = units.selectExpr("id AS query_id", "id AS item_id")
     return flatten_matches(top_matches(_as_queries(units), _as_items(units), k, itself, decimals))
 
@@ -99,7 +99,7 @@ def probed_nearest_by_cosine(
     About √n sampled vectors serve as pivots, and every other vector lives in the region of its nearest pivot. A
     vector's nearest pivots count as candidates too, so it finds ``k`` neighbours even if its regions are empty.
     """
-    units = materialize(_unit_vectors(vectors), "units")
+    units = materialize(unit_vectors(vectors), "units")
     # Among equal directions, only the first k + 1 can ever be listed. So a crowd of copies never swells a region.
     directions = units.selectExpr("*", "xxhash64(CAST(features AS array<float>)) AS direction")
     members = materialize(top_per_group(directions, "direction", ["id"], k + 1).select("id", "features"), "members")
@@ -126,9 +126,10 @@ def flatten_matches(best: DataFrame) -> DataFrame:
     return best.selectExpr("query_id", "posexplode(matches)").selectExpr("query_id", "pos + 1 AS position", "col.*")
 
 
-def _unit_vectors(vectors: DataFrame) -> DataFrame:
+def unit_vectors(vectors: DataFrame) -> DataFrame:
+    """A table of ids and vectors as ``id, features`` of length 1. Zero vectors drop out."""
     sized = vectors.toDF("id", "features").select("*", computed_once(norm("features").alias("length")))
-    return sized.where("length > 0").selectExpr("id", "transform(features, x -> x / length) AS features")
+    return sized.where("length > 0").selectExpr("id", "transform(features, x -> try_divide(x, length)) AS features")
 
 
 def _as_queries(vectors: DataFrame) -> DataFrame:

@@ -1,15 +1,21 @@
-"""How good the stored model's predictions and the shown lists are."""
+"""How good predictions and recommendation lists are."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise import defaults
 from reelwise.functions import metrics
 from reelwise.functions.predicates import is_liked
 from reelwise.operators import ranking
+from reelwise.operators.charts import recommend_popular
 from reelwise.operators.evaluation import error_quantiles, errors_by_activity, prediction_errors, rmse_interval
+from reelwise.operators.factorization import fit_model
+from reelwise.operators.neighborhood import recommend_from_neighbors
 from reelwise.operators.ratings import liked_pairs, rate_events
+from reelwise.operators.similarity import cosine_similarity, nearest_movies
+from reelwise.operators.splits import leave_last_out, train_and_test
 from reelwise.queries import inputs
 from reelwise.sources.storage import materialize
 
@@ -86,6 +92,22 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.catalog_coverage(inputs.shown_lists(spark, data_dir), inputs.catalog(spark, data_dir))
 
 
+def list_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unlike each other the movies of each shown list are, by the stored movie vectors."""
+    return ranking.list_diversity(inputs.shown_lists(spark, data_dir), inputs.stored_model(spark, data_dir).movies)
+
+
+def next_movie_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often ten suggestions by popularity, neighbours or factors hold the movie that a user rated next."""
+    train, test = train_and_test(materialize(leave_last_out(inputs.history(spark, data_dir)), "split"))
+    entries = {
+        "popular": recommend_popular(train),
+        "neighbors": recommend_from_neighbors(train, nearest_movies(cosine_similarity(train))),
+        "factors": ranking.list_entries(fit_model(train).recommend(defaults.PAGE_LENGTH, seen=train)),
+    }
+    return ranking.hit_rates(entries, test)
+
+
 def _history_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction_errors(inputs.history(spark, data_dir), inputs.stored_model(spark, data_dir))
 

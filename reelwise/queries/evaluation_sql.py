@@ -114,3 +114,13 @@ SELECT k, count(*) FILTER (exposure > 0) AS n_covered,
        sum((2 * i - n - 1) * exposure) / nullif(max(n) * sum(exposure), 0) AS gini
 FROM lengths LEFT JOIN ranked USING (k) GROUP BY k
 """
+
+LIST_DIVERSITY = f"""
+WITH {SHOWN_ENTRIES},
+listed AS (
+    SELECT DISTINCT list_id, movie_id, features::DOUBLE[] AS v FROM entries JOIN movie_factors USING (movie_id)
+    WHERE list_dot_product(v, v) > 0
+)
+SELECT a.list_id, count(DISTINCT a.movie_id) AS n_movies, 1 - avg(list_cosine_similarity(a.v, b.v)) AS diversity
+FROM listed a JOIN listed b ON a.list_id = b.list_id AND a.movie_id <> b.movie_id GROUP BY 1
+"""

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwise.operators.skew import attach
 from reelwise.sources.storage import finished_folders
 
 SNAPSHOT, DELTA = "snapshot", "delta"
@@ -38,7 +39,10 @@ Scan = Callable[[Sequence[Commit]], DataFrame]
 
 
 class Table:
-    """A table whose rows are appended or replaced as a whole."""
+    """A table whose rows are appended or replaced as a whole.
+
+    Written rows are matched to the schema by name: other columns are dropped, and missing ones become null.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark, self.path = spark, path
@@ -114,7 +118,7 @@ class MergedTable(Table):
 
         def scan(chosen: Sequence[Commit]) -> DataFrame:
             rows = self._scan(chosen)
-            return rows if among is None else rows.join(among, among.columns, "left_semi").select(*rows.columns)
+            return rows if among is None else attach(rows, among, among.columns, "left_semi")
 
         return self._merge(commits, scan) if len(commits) > 1 else scan(commits)
 

@@ -1,7 +1,7 @@
 """Small cases of the similarity, neighbourhood and blending rules that can be worked out by hand."""
 
 import pytest
-from pyspark.ml.evaluation import RankingEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from reelwise.functions.metrics import error_metrics
@@ -9,7 +9,6 @@ from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.graph import connected_components
 from reelwise.operators.hybrid import blend_predictions
 from reelwise.operators.neighborhood import count_copies, predict_from_neighbors
-from reelwise.operators.ranking import mean_average_precision
 from reelwise.operators.similarity import adjusted_cosine_similarity, cosine_similarity, pearson_similarity
 from reelwise.queries import inputs
 from reelwise.session import small_table
@@ -96,20 +95,6 @@ def test_blend_and_its_errors_agree_with_mllib(spark):
     assert list(table.agg(*error_metrics(F.expr("prediction - rating"))).first()) == pytest.approx([2, *expected])
 
 
-def test_mean_average_precision_agrees_with_mllib(spark):
-    cases = [([3, 9, 4, 8], [3, 4, 5]), ([7, 2], [2, 6, 8, 9]), ([5], [6])]
-    lists = [(user, [{"movie_id": movie} for movie in listed]) for user, (listed, _) in enumerate([*cases, ([1], [])])]
-    relevant = [(user, movie) for user, (_, liked) in enumerate(cases) for movie in liked]
-
-    report = mean_average_precision(
-        small_table(spark, lists, "user_id bigint, recommendations array<struct<movie_id: bigint>>"),
-        small_table(spark, [*relevant, (9, 1)], "user_id bigint, movie_id bigint"),
-    )
-
-    expected = RankingEvaluator().evaluate(small_table(spark, cases, "prediction array<double>, label array<double>"))
-    assert rows(report) == [(pytest.approx(expected), 3)]
-
-
 def test_a_long_chain_is_one_component(spark):
     chain = [(step * 37) % 211 for step in range(211)]
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(501, 500)]

@@ -1,6 +1,7 @@
 """Properties that decide whether the plans hold up on large, skewed data."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from reelwise.operators.ordering import number_rows
 from reelwise.operators.similarity import co_rating_moments, with_cosine
 from reelwise.operators.skew import attach, tiled_join
-from reelwise.queries import evaluation, history, hybrid, inputs, neighborhood, similarity, similarity_sql
+from reelwise.queries import evaluation, history, hybrid, inputs, neighborhood, similarity, similarity_sql, training
 from reelwise.session import session_options, small_table
-from tests.comparison import assert_matches_sql, rows
+from tests.comparison import assert_matches_sql, assert_same_table, rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_PARTITIONS = {
@@ -98,3 +99,16 @@ def test_similarity_reads_only_its_columns_and_filters_at_the_scan(spark, small_
 def test_a_long_history_is_cut_before_it_is_shuffled(spark, small_dir, plan_of):
     plan = plan_of(similarity.similarity_capped_history(spark, small_dir))
     assert re.search(r"WindowGroupLimit .* 100, Partial", plan)
+
+
+@pytest.mark.parametrize("query", [training.als_warm_start, history.dense_id_index, neighborhood.item_cf_predict])
+def test_results_survive_the_loss_of_all_shuffle_output(spark, small_dir, query):
+    """Making Spark forget where its shuffle output lies has the same effect as losing the executors that hold it."""
+    expected = query(spark, small_dir).toArrow()
+    outputs = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(lambda: query(spark, small_dir).toArrow())
+        for _ in range(3):
+            wait([running], timeout=0.8)
+            outputs.removeOutputsOnHost(spark.conf.get("spark.driver.host"))
+        assert_same_table(running.result(), expected)

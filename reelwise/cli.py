@@ -19,14 +19,28 @@ from reelwise.plans.als_job import run_als_job
 from reelwise.plans.hybrid_job import run_hybrid_job
 from reelwise.plans.loads import LEDGER_COUNTS, RatingFileLoad, load_catalog
 from reelwise.plans.similarity_job import run_similarity_job
+from reelwise.sources.dataset import SCHEMAS
 from reelwise.sources.rating_files import read_ratings
 from reelwise.sources.storage import scratch_scope
 from reelwise.sources.tables import publish
+from reelwise.streaming.ingest import CurrentRatings
+from reelwise.streaming.model_refresh import ModelRefresh
+from reelwise.streaming.monitors import AudienceSizes, DailyModelError, TrendingMovies
+from reelwise.streaming.similarity import LiveSimilarities
+
+FEED_JOBS = {
+    "ratings": CurrentRatings,
+    "trending": TrendingMovies,
+    "similarities": LiveSimilarities,
+    "audiences": AudienceSizes,
+}
+FEED_JOBS_WITH_MODEL = {"errors": DailyModelError, "factors": ModelRefresh}
 
 PATH_HELP = {
     "ratings": "a rating CSV file, or a folder of them",
     "similarities": "a text folder written by the similarity command",
     "catalog": "the catalogue file",
+    "feed": "the folder in which Parquet files of rating events arrive",
     "model": "a model folder written by the als command",
     "output": "the folder to write to",
 }
@@ -72,6 +86,22 @@ def load_movies(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_catalog(spark, args.catalog, args.output, args.separator).selectExpr("count(*) AS n_movies")
 
 
+def follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring a streaming job's tables up to date with the feed, continuing where its last run stopped."""
+    if args.job in FEED_JOBS:
+        job = FEED_JOBS[args.job](spark, args.output)
+    elif args.model:
+        job = FEED_JOBS_WITH_MODEL[args.job](spark, args.output, FactorModel.load(spark, args.model))
+    else:
+        raise SystemExit(f"The job '{args.job}' needs --model.")
+    feed = spark.readStream.schema(SCHEMAS["rating_events"]).parquet(args.feed)
+    if args.every:
+        job.start(feed, processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up(feed)
+    return job.result().selectExpr("count(*) AS n_rows")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="reelwise", description="Collaborative filtering of movie ratings.")
@@ -98,6 +128,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(recommend, "model", "ratings", "output").add_argument("--length", type=int, default=defaults.PAGE_LENGTH)
     add(load_ratings, "ratings", "output")
     add(load_movies, "catalog", "output").add_argument("--separator", default="|")
+    feed_command = add(follow, "feed", "output")
+    feed_command.add_argument("--job", required=True, choices=[*FEED_JOBS, *FEED_JOBS_WITH_MODEL])
+    feed_command.add_argument("--model", help=PATH_HELP["model"])
+    feed_command.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
     return parser
 
 

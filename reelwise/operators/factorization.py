@@ -182,8 +182,9 @@ def _lay_out(cells: DataFrame, placement: Placement, hot_above: float, start: Da
         marked.selectExpr(f"inline(array({both_sides}))", "part", "rating", "weight")
         .where("witness IS NULL OR witness = other_id OR other_is_hot")
         .selectExpr("* EXCEPT (witness)", "witness IS NOT NULL AS is_hot")
-        .repartitionById(placement.blocks, "block")
-        .groupBy("block", "side")
+        .withColumn("task", F.expr(f"2 * block + int(side = '{MOVIE}')"))
+        .repartitionById(2 * placement.blocks, "task")
+        .groupBy("task")
         .applyInArrow(lambda rows: index_block(placement, rows), MESSAGE_SCHEMA)
     )
     if start is None:

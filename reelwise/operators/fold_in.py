@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.kernels.arrays import from_matrix, to_matrix
-from reelwise.kernels.nnls import CELL, normal_equations, solve_equations
+from reelwise.kernels.fold_in import PARTIAL_SUMS, SOLUTIONS, solve_anchored, sum_equations
 from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.factorization import Setting
 from reelwise.operators.skew import attach
@@ -34,22 +29,11 @@ def solve_vectors(
     with a penalty of ``anchor_weight * |x - anchor|²`` on the summed squared errors. The normal equations are added up
     within each task before the shuffle, so a hot key costs one small row per task.
     """
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, owner, counts = np.unique(batch[key].to_numpy(), return_inverse=True, return_counts=True)
-            ratings, size = batch["rating"].to_numpy(), len(batch)
-            cells = np.rec.fromarrays([owner, np.arange(size), np.zeros(size), ratings, np.ones(size)], CELL)
-            total_sq = np.bincount(owner, ratings**2)
-            for rows, equations in normal_equations(cells, to_matrix(batch["features"])):
-                columns = ids[rows], counts[rows], total_sq[rows], from_matrix(equations.reshape(len(rows), -1))
-                yield pa.record_batch(list(columns), [key, "n_ratings", "total_sq", "equations"])
-
     sums = (
-        rated.select(key, "rating", "features")
-        .sortWithinPartitions(key)
-        .mapInArrow(partial_sums, f"{key} bigint, n_ratings bigint, total_sq double, equations array<double>")
-        .groupBy(key)
+        rated.selectExpr(f"bigint({key}) AS id", "rating", "features")
+        .sortWithinPartitions("id")
+        .mapInArrow(sum_equations, PARTIAL_SUMS)
+        .groupBy("id")
         .agg(
             F.sum("n_ratings").alias("n_ratings"),
             F.sum("total_sq").alias("total_sq"),
@@ -57,25 +41,13 @@ def solve_vectors(
         )
     )
     if anchors is None:
-        sums = sums.withColumn("features", F.lit(None).cast("array<float>"))
+        sums = sums.withColumn("given", F.lit(None).cast("array<float>"))
     else:
-        sums = sums.join(anchors.select(key, "features"), key, "left")
+        sums = sums.join(anchors.selectExpr(f"{key} AS id", "features AS given"), "id", "left")
+    # The equations of rank r have r * (r + 1) values.
     problems = sums.selectExpr(
-        "*",
-        "nvl(features, array_repeat(0F, int(sqrt(size(equations))))) AS anchor",
-        f"IF(features IS NULL, n_ratings * {reg_param}D, {anchor_weight}D) AS ridge",
+        "* EXCEPT (given)",
+        "nvl(given, array_repeat(0F, int(sqrt(size(equations))))) AS anchor",
+        f"IF(given IS NULL, n_ratings * {reg_param}D, {anchor_weight}D) AS ridge",
     )
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            anchor, ridge = to_matrix(batch["anchor"]), batch["ridge"].to_numpy()
-            equations = to_matrix(batch["equations"]).reshape(*anchor.shape, -1)
-            equations[:, :, -1] += ridge[:, None] * anchor
-            vectors = solve_equations(equations, ridge)
-            at_zero = batch["total_sq"].to_numpy() + ridge * np.sum(anchor**2, axis=1)
-            loss = (at_zero - np.sum(vectors * equations[:, :, -1], axis=1)) / batch["n_ratings"].to_numpy()
-            yield pa.record_batch(
-                {key: batch[key], "n_ratings": batch["n_ratings"], "features": from_matrix(vectors), "loss": loss}
-            )
-
-    return problems.mapInArrow(solve, f"{key} bigint, n_ratings bigint, features array<double>, loss double")
+    return problems.mapInArrow(solve_anchored, SOLUTIONS).withColumnRenamed("id", key)

@@ -12,7 +12,7 @@ from reelwise.functions.predicates import is_liked
 from reelwise.operators.ordering import by_rounded_score, top_per_group
 from reelwise.operators.ratings import PAIR, rating_cells
 from reelwise.operators.similarity import MOVIE_PAIR
-from reelwise.operators.skew import TILE_SIDE, attach, key_sizes, tiled_join
+from reelwise.operators.skew import attach, key_sizes, tiled_join
 
 
 def predict_from_neighbors(
@@ -33,16 +33,16 @@ def predict_from_neighbors(
 
 
 def neighbor_candidates(
-    targets: DataFrame, ratings: DataFrame, similarities: DataFrame, both_ways: bool = False, tile_side: int = TILE_SIDE
+    targets: DataFrame, ratings: DataFrame, similarities: DataFrame, both_ways: bool = False
 ) -> DataFrame:
     """For each distinct target, the cells of its user's ratings that have a similarity with it, as ``neighbor_id``.
 
-    The other columns of ``similarities`` come along. The ratings are joined first, because a user has rated far fewer
-    movies than a movie has neighbours.
+    The other columns of ``similarities`` come along, and those from :func:`count_copies` count once per copy. The
+    ratings are joined first, because a user has rated far fewer movies than a movie has neighbours.
     """
     rated = rating_cells(ratings).withColumnRenamed("movie_id", "neighbor_id")
     sizes = key_sizes(targets, ratings, "user_id")
-    pairs = tiled_join(targets.select(*PAIR).distinct(), rated, "user_id", "movie_id", "neighbor_id", sizes, tile_side)
+    pairs = tiled_join(targets.select(*PAIR).distinct(), rated, "user_id", "movie_id", "neighbor_id", sizes)
     pairs = pairs.where("movie_id <> neighbor_id" if both_ways else "movie_id < neighbor_id").selectExpr(
         "*", "least(movie_id, neighbor_id) AS movie_a", "greatest(movie_id, neighbor_id) AS movie_b"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelwise import defaults
 from reelwise.functions.predicates import has_ids, is_finite, is_liked
 from reelwise.operators.ratings import PAIR
+from reelwise.sources.storage import materialize
 
 
 def quality_report(raw_ratings: DataFrame) -> DataFrame:
@@ -86,5 +87,6 @@ def user_profiles(ratings: DataFrame) -> DataFrame:
             F.expr("(sum(wide) * sum(wide) - sum(wide * wide)) DIV 2 AS n_coratings"),
         )
     )
+    profiles = materialize(profiles, "profiles")
     total = profiles.selectExpr("sum(double(n_coratings))").scalar()
     return profiles.withColumn("corating_share", F.try_divide("n_coratings", total))

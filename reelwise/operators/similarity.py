@@ -17,15 +17,16 @@ from reelwise.operators.ratings import PAIR, rating_cells
 from reelwise.operators.skew import TILE_SIDE, attach, key_sizes, tiled_join
 
 MOVIE_PAIR = ["movie_a", "movie_b"]
+ORDERED_PAIR = ("least(movie_a, movie_b) AS movie_a", "greatest(movie_a, movie_b) AS movie_b")
 CELL_SUMS = ("n", "total", "total_sq")
 NOISE_LEVEL = 1e-9
 
-# What a user's two cells, suffixed _a and _b, add to each of the pair's sums.
+# A user adds to each of a pair's sums the product of these two cell sums, of movie_a and of movie_b.
 MOMENT_TERMS = {
-    "sum_xx": "total_sq_a * n_b",
-    "sum_yy": "total_sq_b * n_a",
-    "sum_xy": "total_a * total_b",
-    "n_pairs": "n_a * n_b",
+    "sum_xx": ("total_sq", "n"),
+    "sum_yy": ("n", "total_sq"),
+    "sum_xy": ("total", "total"),
+    "n_pairs": ("n", "n"),
 }
 
 # What a rating adds to its cell before and after a change, given as the nullable columns old and new.
@@ -56,7 +57,7 @@ def with_cosine(moments: DataFrame) -> DataFrame:
 
 def moment_sums(weight: str = "1") -> list[Column]:
     """The aggregates that fold :func:`co_rated_cells` into a pair's sums."""
-    return [F.expr(f"sum({weight} * {term}) AS {name}") for name, term in MOMENT_TERMS.items()]
+    return [F.expr(f"sum({weight} * {x}_a * {y}_b) AS {name}") for name, (x, y) in MOMENT_TERMS.items()]
 
 
 def co_rated_cells(cells: DataFrame, ratings: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -129,26 +130,24 @@ def changed_histories(counted: DataFrame, added: DataFrame) -> DataFrame:
     return rows.groupBy(*PAIR).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in HISTORY_TERMS.items()))
 
 
-def moment_changes(histories: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
+def moment_changes(histories: DataFrame) -> DataFrame:
     """What the pair sums gain from stored :func:`changed_histories`. A withdrawn rating makes the gain negative.
 
-    Each term is a product of two cells, and ``(a + da)(b + db) - ab = da (b + db) + a db``. So only the changed cells
-    are paired with their users' histories, and untouched users and untouched co-ratings are never visited.
+    Only the changed cells are paired with their users' histories, so untouched co-ratings are never visited.
     """
-    differences = histories.selectExpr(*PAIR, *(f"new_{name} - old_{name} AS {name}" for name in CELL_SUMS))
-    changes = differences.where("n <> 0 OR total <> 0 OR total_sq <> 0")
-    others = histories.withColumnRenamed("movie_id", "other_id")
-    joined = tiled_join(changes, others, "user_id", "movie_id", "other_id", tile_side=tile_side)
+    marked = histories.withColumn("is_changed", F.expr(" OR ".join(f"old_{name} <> new_{name}" for name in CELL_SUMS)))
+    gains = (f"new_{x}_a * new_{y}_b - old_{x}_a * old_{y}_b AS {name}" for name, (x, y) in MOMENT_TERMS.items())
     return (
-        joined.where("movie_id < other_id AND new_n > 0 OR movie_id > other_id AND old_n > 0")
-        .selectExpr(
-            "least(movie_id, other_id) AS movie_a",
-            "greatest(movie_id, other_id) AS movie_b",
-            *(f"IF(movie_id < other_id, {name}, old_{name}) AS {name}_a" for name in CELL_SUMS),
-            *(f"IF(movie_id < other_id, new_{name}, {name}) AS {name}_b" for name in CELL_SUMS),
-        )
+        tiled_join(as_side(marked.where("is_changed"), "a"), as_side(marked, "b"), "user_id", *MOVIE_PAIR)
+        .where("movie_a < movie_b OR NOT is_changed_b")
+        .selectExpr(*ORDERED_PAIR, "movie_a < movie_b AS in_order", *gains)
         .groupBy(*MOVIE_PAIR)
-        .agg(*moment_sums())
+        .agg(
+            F.expr("sum(IF(in_order, sum_xx, sum_yy)) AS sum_xx"),
+            F.expr("sum(IF(in_order, sum_yy, sum_xx)) AS sum_yy"),
+            F.expr("sum(sum_xy) AS sum_xy"),
+            F.expr("sum(n_pairs) AS n_pairs"),
+        )
     )
 
 

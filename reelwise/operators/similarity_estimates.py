@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from reelwise import defaults
 from reelwise.operators.ordering import top_per_group
 from reelwise.operators.ratings import PAIR, rating_cells
-from reelwise.operators.similarity import CELL_SUMS, MOVIE_PAIR, as_side, moment_sums, moments_of_pairs, with_cosine
+from reelwise.operators.similarity import (
+    CELL_SUMS,
+    MOVIE_PAIR,
+    ORDERED_PAIR,
+    as_side,
+    moment_sums,
+    moments_of_pairs,
+    with_cosine,
+)
 from reelwise.operators.skew import attach, key_sizes, tiled_join
 from reelwise.session import shuffle_partitions
 from reelwise.sources.storage import materialize
@@ -18,7 +26,6 @@ from reelwise.sources.storage import materialize
 SKETCH_LENGTH = 256
 LINKED_RATERS = 48
 MIN_SHARE_OF_EXPECTED = 0.6
-ORDERED_PAIR = ("least(movie_a, movie_b) AS movie_a", "greatest(movie_a, movie_b) AS movie_b")
 
 
 def sampled_cosine_similarity(

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.factorization import Setting
-from reelwise.plans.als_job import read_split, run_als_job
+from reelwise.plans.als_job import run_als_job
 from reelwise.plans.hybrid_job import evaluate_blend
 from reelwise.plans.similarity_job import run_similarity_job
+from reelwise.plans.steps import read_split
 from reelwise.sources.similarity_text import read_similarity_text
 from reelwise.sources.storage import scratch_scope
 from reelwise.sources.tables import Table

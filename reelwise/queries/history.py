@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.operators.profiles import movie_summary, quality_report, user_profiles
 from reelwise.operators.ratings import latest_ratings, project_ratings
 from reelwise.operators.splits import cold_start_status, leave_last_out
-from reelwise.plans.als_job import write_split
+from reelwise.plans.steps import write_split
 from reelwise.plans.stores import IdIndex, RatingStore
 from reelwise.queries import inputs
 from reelwise.sources.dataset import read_table

@@ -57,10 +57,11 @@ def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists."""
+def require_unused(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that exists, so that a job fails before its work and not after it."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    if file_system.exists(location):
+        raise FileExistsError(f"The output folder {path} already exists.")
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:

@@ -50,11 +50,7 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        found = []
-        for folder in finished_folders(self.spark, self.path):
-            number, kind, label, _attempt = folder.split(".")
-            found.append(Commit(int(number), kind, label, f"{self.path}/{folder}"))
-        return sorted(found)
+        return _commits(self.spark, self.path)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
@@ -165,6 +161,22 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that were last given to :func:`publish` for this path."""
+    commits = _commits(spark, path)
+    if not commits:
+        raise FileNotFoundError(f"Nothing has been published to {path}.")
+    return spark.read.parquet(commits[-1].path)
+
+
+def _commits(spark: SparkSession, path: str) -> list[Commit]:
+    found = []
+    for folder in finished_folders(spark, path):
+        number, kind, label, _attempt = folder.split(".")
+        found.append(Commit(int(number), kind, label, f"{path}/{folder}"))
+    return sorted(found)
+
+
 def _greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """A key has at most one row per commit here, so no window grows large."""
     greatest_first = Window.partitionBy(*key).orderBy(*map(F.desc, order))

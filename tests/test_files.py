@@ -2,8 +2,8 @@
 
 import pytest
 
-from reelwise.plans.als_job import write_split
 from reelwise.plans.loads import RatingFileLoad, load_catalog, load_similarities
+from reelwise.plans.steps import write_split
 from reelwise.queries import files_sql, inputs
 from reelwise.session import session_options, small_table
 from reelwise.sources.archive import restore_rating_files, restore_text_file
@@ -11,12 +11,11 @@ from reelwise.sources.catalog import read_catalog
 from reelwise.sources.dataset import read_table
 from reelwise.sources.rating_files import read_ratings, scan_ratings
 from reelwise.sources.similarity_text import read_similarity_text, write_similarity_text
-from reelwise.sources.tables import Table
+from reelwise.sources.tables import read_published
 from tests.comparison import assert_matches_sql, rows
 from tests.odd_data import ODD_RATING_LINES
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}
-QUARANTINE = "line string, reason string"
 
 
 def test_a_file_read_in_many_splits_loses_only_its_header(spark, tmp_path):
@@ -65,8 +64,8 @@ def test_the_last_catalogue_line_wins_across_splits_and_pieces(spark, tmp_path):
 def test_catalogue_load_drops_other_encodings_and_quarantines(spark, tmp_path):
     (tmp_path / "movies.txt").write_bytes("1;Zoé (1999);Drama\nno separator\nx;Bad id\n".encode("latin-1"))
     assert rows(load_catalog(spark, f"{tmp_path}/movies.txt", f"{tmp_path}/out", separator=";")) == [(1, "Zo (1999)")]
-    quarantine = Table(spark, f"{tmp_path}/out/quarantine", QUARANTINE)
-    assert rows(quarantine.read()) == [("no separator", "no_separator"), ("x;Bad id", "bad_id")]
+    quarantine = read_published(spark, f"{tmp_path}/out/quarantine")
+    assert rows(quarantine) == [("no separator", "no_separator"), ("x;Bad id", "bad_id")]
 
 
 def test_similarity_text_round_trip_is_exact(spark, tmp_path):
@@ -83,9 +82,9 @@ def test_rejected_similarity_lines_get_a_reason(spark, tmp_path):
         ("((2, 1), (0.5, 1))", "ids_not_ascending"),
         ("(1", "malformed"),
     ]
-    lines = small_table(spark, [*rejected, ("((1,2),(0,1))", None)], QUARANTINE).drop("reason")
+    lines = small_table(spark, [*rejected, ("((1,2),(0,1))", None)], "line string, reason string").drop("reason")
     assert rows(load_similarities(lines, str(tmp_path))) == [(1, 2, 0.0, 1)]
-    assert rows(Table(spark, f"{tmp_path}/quarantine", QUARANTINE).read()) == rejected
+    assert rows(read_published(spark, f"{tmp_path}/quarantine")) == rejected
 
 
 def test_each_side_of_a_stored_split_can_be_read_alone(spark, small_dir, tmp_path):

@@ -1,6 +1,7 @@
 """The whole jobs, run through the command line on files."""
 
 import json
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -8,8 +9,8 @@ import pytest
 
 from reelwise.cli import main
 from reelwise.operators.factor_model import FactorModel
-from reelwise.plans.als_job import read_split
-from reelwise.queries import inputs, jobs, jobs_sql
+from reelwise.plans.steps import read_split
+from reelwise.queries import inputs, jobs, jobs_sql, streams_sql
 from reelwise.sources.similarity_text import read_similarity_text
 from tests.brute_force import errors, rms, vectors_of
 from tests.comparison import rows, run_sql
@@ -132,3 +133,13 @@ def test_load_commands(run, tmp_path):
 
     assert (totals["n_files"], totals["n_loaded"], totals["n_bad_rating"]) == (1, 1, 1)
     assert run("load-movies", tmp_path / "movies.txt", tmp_path / "catalog") == [{"n_movies": 2}]
+
+
+def test_follow_command_catches_up_with_a_feed(run, odd_dir, tmp_path):
+    (tmp_path / "feed").mkdir()
+    shutil.copy(f"{odd_dir}/rating_events.parquet", tmp_path / "feed")
+    command = ("follow", tmp_path / "feed", tmp_path / "errors", "--job", "errors")
+
+    assert run(*command, "--model", odd_dir) == [{"n_rows": len(run_sql(streams_sql.DAILY_ERRORS, odd_dir))}]
+    with pytest.raises(SystemExit, match="--model"):
+        run(*command)

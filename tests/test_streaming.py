@@ -92,6 +92,14 @@ def test_a_withdrawn_huge_rating_leaves_no_trace(spark, tmp_path):
     assert rows(job.result()) == [(10, 20, 1.0, 1), (20, 30, 1.0, 1)]
 
 
+def test_a_huge_rating_does_not_touch_a_pair_that_starts_as_it_is_withdrawn(spark, tmp_path):
+    job = LiveSimilarities(spark, str(tmp_path))
+    deliver_changes(job, (1, 0, 10, 1e15))
+    others = [(10 * user + movie, user, 10 * movie, 1) for user in range(1, 65) for movie in (1, 2)]
+    deliver_changes(job, (2, 0, 10, None), (3, 0, 20, 4), *others)
+    assert rows(job.pairs.read(), "sum_xx", "sum_yy", "sum_xy", "n_pairs") == [(64, 64, 64, 64)]
+
+
 def test_refreshed_vectors_return_to_the_base_when_ratings_are_withdrawn(spark, odd_dir, tmp_path):
     base = inputs.stored_model(spark, odd_dir)
     job = ModelRefresh(spark, str(tmp_path), base)

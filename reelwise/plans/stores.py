@@ -67,7 +67,7 @@ class IdIndex:
         sides = known.select("side", "idx").unionByName(numbered, allowMissingColumns=True).groupBy("side")
         shifts = sides.agg(F.expr("count(idx) - min(number) AS shift"))
         idx = F.expr("nvl(try_cast(number + shift AS int), raise_error('Too many ids for a 32-bit index.'))")
-        # One row per side.
+        # There are two shifts at most, one per side.
         shifted = numbered.join(F.broadcast(shifts), "side")
         self.table.append(shifted.withColumns({"idx": idx, "batch": F.lit(label)}), label)
 

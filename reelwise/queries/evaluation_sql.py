@@ -15,7 +15,7 @@ def _relevant_in(ratings: str) -> str:
     SELECT *, count(*) OVER (PARTITION BY user_id) AS n_relevant
     FROM (SELECT DISTINCT user_id, movie_id FROM {ratings} WHERE rating > 2)
 ),
-judged_users AS (SELECT DISTINCT user_id, n_relevant FROM relevant)"""
+users_with_likes AS (SELECT DISTINCT user_id, n_relevant FROM relevant)"""
 
 
 def _average_precision_of(entries: str, key: str) -> str:
@@ -25,7 +25,7 @@ def _average_precision_of(entries: str, key: str) -> str:
     FROM (
         SELECT e.{key}, position, j.n_relevant, r.movie_id AS hit,
                count(r.movie_id) OVER (PARTITION BY e.{key} ORDER BY position) AS hits_so_far
-        FROM {entries} e JOIN judged_users j ON j.user_id = e.user_id
+        FROM {entries} e JOIN users_with_likes j ON j.user_id = e.user_id
         LEFT JOIN relevant r ON r.user_id = e.user_id AND r.movie_id = e.movie_id
     ) GROUP BY {key}, n_relevant
 )"""
@@ -87,7 +87,7 @@ hits AS (
 per_list AS (
     SELECT k, n_relevant, count(position) AS n_hits, coalesce(sum(1 / log2(position + 1)), 0) AS gain,
            list_sum([1 / log2(place + 1) FOR place IN generate_series(1, least(k, n_relevant))]) AS best_gain
-    FROM (SELECT list_id, n_relevant, k FROM shown_lists JOIN judged_users USING (user_id), lengths) l
+    FROM (SELECT list_id, n_relevant, k FROM shown_lists JOIN users_with_likes USING (user_id), lengths) l
     LEFT JOIN hits ON hits.list_id = l.list_id AND position <= k
     GROUP BY l.list_id, k, n_relevant
 )

@@ -17,8 +17,8 @@ def mutual_links(edges: DataFrame) -> DataFrame:
     return links.groupBy("high", "low").count().where("count = 2").drop("count")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``movie_id, component_id, component_size`` for links ``high, low``. A component is named after its lowest id.
+def connected_components(links: DataFrame, node: str = "movie_id") -> DataFrame:
+    """Each ``node`` of the links ``high, low`` with its ``component_id``, the lowest id in it, and ``component_size``.
 
     The links are rewired until each component is a star around that id (Kiveris et al., "Connected Components in
     MapReduce and Beyond", 2014). The number of rounds grows with the logarithm of a chain's length.
@@ -27,27 +27,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _is_star_forest(links):
         links = materialize(_small_star(_large_star(links)), "links")
     sizes = links.groupBy("low").agg(F.expr("count(*) + 1 AS component_size"))
-    members = attach(links, sizes, "low").selectExpr("high AS movie_id", "low AS component_id", "component_size")
+    members = attach(links, sizes, "low").selectExpr(f"high AS {node}", "low AS component_id", "component_size")
     return members.union(sizes.select("low", "low", "component_size"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Every movie hands its higher neighbours to its lowest neighbour."""
+    """Every node hands its higher neighbours to its lowest neighbour."""
     lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
     return attach(links, lowest, "low", "left").selectExpr("high", "nvl(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Every movie keeps only the link to its lowest neighbour, and hands its other lower neighbours to that one."""
+    """Every node keeps only the link to its lowest neighbour, and hands its other lower neighbours to that one."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     return attach(links, lowest, "high").selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:
-    """In a star, a movie that links to a lower one has no other link."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (movie_id, is_high)")
-    movies = ends.groupBy("movie_id").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS is_inner"))
-    return movies.where("is_inner").isEmpty()
+    """In a star, a node that links to a lower one has no other link."""
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS is_inner"))
+    return nodes.where("is_inner").isEmpty()
 
 
 def page_rank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from reelwise.llm.kernels.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
+from reelwise.llm.kernels.shingle_sets import shingle_sets
 from reelwise.llm.kernels.words import ALPHANUMERIC, GOLDEN, Words, spread
 
 WINDOW_WORDS, STRIDE_WORDS = 32, 24
@@ -22,9 +23,12 @@ FEATURE_BITS = 19
 EMBEDDING_SIZE, HIDDEN_SIZE = 4, 8
 N_INPUTS = 2 * EMBEDDING_SIZE + 3
 WINDOWS_PER_PASS = 256
+COPY_SHINGLE_WORDS = 5
 
 N_FOLDS, N_EPOCHS, STEPS_PER_EPOCH, BATCH_WINDOWS = 10, 3, 80, 64
-NETWORK_RATE, EMBEDDING_RATE = 0.02, 0.2
+NETWORK_RATE, EMBEDDING_RATE = 0.02, 0.05
+# The chance that a text is labelled positive although no window shows it. Such texts are then not learned by heart.
+UNEXPLAINED_SHARE = 0.05
 
 
 class Classifier(NamedTuple):
@@ -114,7 +118,7 @@ def fit_classifier(texts: Sequence[bytes | None], labels: Sequence[int], seed: i
     The loss is that of each text's highest window, which is chosen anew in every epoch, and at first by its evidence.
     A text is always shown with the evidence of the other folds, which is as reliable as it will be for new texts.
     """
-    random, labels = np.random.default_rng(seed), np.array(labels, np.int64)
+    random, (texts, labels) = np.random.default_rng(seed), _without_copies(texts, labels)
     embeddings = np.zeros((1 << FEATURE_BITS, EMBEDDING_SIZE), np.float32)
     model = Classifier(initial_weights(N_INPUTS, HIDDEN_SIZE, random), embeddings, np.zeros(len(embeddings), np.float32))
     class_sizes = np.bincount(labels, minlength=2)
@@ -146,12 +150,20 @@ def fit_classifier(texts: Sequence[bytes | None], labels: Sequence[int], seed: i
     return model._replace(evidence=_evidence(total, class_sizes))
 
 
+def _without_copies(texts: Sequence[bytes | None], labels: Sequence[int]) -> tuple[list[bytes | None], np.ndarray]:
+    """One text per label and lowest shingle hash. Otherwise all words of a much copied text would look like evidence."""
+    kept = {(label, *shingle_sets([text], COPY_SHINGLE_WORDS)[0][:1]): text for text, label in zip(texts, labels)}
+    return list(kept.values()), np.array([label for label, *_ in kept], np.int64)
+
+
 def _learn(model: Classifier, optimizer: Adam, reading: Reading, windows: np.ndarray, labels: np.ndarray, pace: float):
     """One step down the cross-entropy of a batch of windows, for the network and the embeddings that they use."""
     words = np.unique(windows[windows >= 0])
     places = np.where(windows.T >= 0, np.searchsorted(words, windows.T), -1)
     run = Pass(model.network, reading.inputs(model, words)[places])
-    by_weights, by_inputs = run.gradients(((sigmoid(run.logits) - labels) / len(labels)).astype(np.float32))
+    shown = sigmoid(run.logits)
+    explained = labels * shown / (shown + UNEXPLAINED_SHARE * (1 - shown))
+    by_weights, by_inputs = run.gradients(((shown - explained) / len(labels)).astype(np.float32))
     optimizer.update(by_weights, pace * NETWORK_RATE)
 
     change = np.zeros((len(words) + 1, 2 * EMBEDDING_SIZE), np.float32)

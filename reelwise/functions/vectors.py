@@ -9,13 +9,17 @@ MAX_UNROLLED_RANK = 32
 
 
 def dot(left: str, right: str, rank: int | None = None) -> Column:
-    """The dot product of two array columns, or null if either is null.
+    """The dot product of two array columns, or null if either is null. Any other length than ``rank`` is an error.
 
     Where the length is known and short, the sum is spelled out, which keeps it inside whole-stage code generation.
     """
     if rank and rank <= MAX_UNROLLED_RANK:
-        return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(rank)))
-    return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> double(x) * y), 0D, (total, x) -> total + x)")
+        total = " + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(rank))
+    else:
+        total = f"aggregate(zip_with({left}, {right}, (x, y) -> double(x) * y), 0D, (total, x) -> total + x)"
+    lengths = [f"array_size({left})", f"array_size({right})", *([str(rank)] if rank else [])]
+    is_wrong = f"least({', '.join(lengths)}) < greatest({', '.join(lengths)})"
+    return F.expr(f"IF({is_wrong}, raise_error('A vector has the wrong length.'), {total})")
 
 
 def norm(vector: str) -> Column:

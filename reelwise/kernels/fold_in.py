@@ -19,7 +19,7 @@ def sum_equations(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         ids, owner, counts = np.unique(batch["id"].to_numpy(), return_inverse=True, return_counts=True)
         ratings, size = batch["rating"].to_numpy(), len(batch)
-        cells = np.rec.fromarrays([owner, np.arange(size), np.zeros(size), ratings, np.ones(size)], CELL)
+        cells = np.rec.fromarrays([owner, np.arange(size), ratings, np.ones(size)], CELL)
         total_sq = np.bincount(owner, ratings**2)
         for rows, equations in normal_equations(cells, to_matrix(batch["features"])):
             sums = {"total_sq": total_sq[rows], "equations": from_matrix(equations.reshape(len(rows), -1))}

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 
 # The ratings of many problems, ordered by ``owner``; ``other`` is a row of the matrix of fixed vectors.
-CELL = np.dtype([("owner", "i4"), ("other", "i4"), ("part", "i4"), ("rating", "f4"), ("weight", "f8")])
+CELL = np.dtype([("owner", "i4"), ("other", "i4"), ("rating", "f4"), ("weight", "f8")])
 
 SIGN_TOLERANCE = 1e-9
 MIN_RELATIVE_RIDGE = 1e-12
@@ -79,9 +79,10 @@ def _pivot(attempt: Callable[..., np.ndarray], guess: np.ndarray) -> np.ndarray:
     rows, free, trial = np.arange(count), guess, values
     fewest, retries = np.full(count, rank + 1), np.zeros(count, int)
     for _ in range(MAX_PIVOTS_PER_COMPONENT * rank):
-        wrong = free & (trial < -SIGN_TOLERANCE) | ~free & (trial > SIGN_TOLERANCE)
+        noise = SIGN_TOLERANCE * np.maximum(trial.max(axis=1, keepdims=True), 1)
+        wrong = free & (trial < -noise) | ~free & (trial > noise)
         if not wrong.any():
-            break
+            return np.maximum(values, 0, out=values)
         unsettled = np.flatnonzero(wrong.any(axis=1))
         rows, wrong = rows[unsettled], wrong[unsettled]
         n_wrong = wrong.sum(axis=1)
@@ -92,7 +93,7 @@ def _pivot(attempt: Callable[..., np.ndarray], guess: np.ndarray) -> np.ndarray:
         wrong[cycling] &= wrong[cycling].cumsum(axis=1) == 1
         free = free[unsettled] ^ wrong
         values[rows] = trial = attempt(rows, free)
-    return np.maximum(values, 0, out=values)
+    raise ArithmeticError(f"{len(rows)} non-negative least-squares problems did not settle. Raise the regularisation.")
 
 
 def _solve(system: np.ndarray, ridge: np.ndarray, target: np.ndarray) -> np.ndarray:

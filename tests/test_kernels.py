@@ -3,6 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelwise.kernels import nnls
 from reelwise.kernels.nnls import CELL, normal_equations, solve_equations, solve_ratings
 from tests.brute_force import best_vector
 
@@ -11,7 +12,7 @@ def random_cells(rng, owners, others):
     owner = np.repeat(np.arange(owners), rng.integers(0, 12, owners))
     size = len(owner)
     ratings, weights = rng.integers(-4, 11, size) / 2, rng.integers(1, 4, size)
-    return np.rec.fromarrays([owner, rng.integers(0, others, size), np.zeros(size), ratings, weights], CELL)
+    return np.rec.fromarrays([owner, rng.integers(0, others, size), ratings, weights], CELL)
 
 
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
@@ -45,6 +46,12 @@ def test_equations_of_two_halves_add_up_to_the_whole():
 
 
 def test_huge_equal_vectors_do_not_make_a_system_singular():
-    cells = np.rec.fromarrays([[0, 0], [0, 1], [0, 0], [1e30, 1e30], [1, 1]], CELL)
+    cells = np.rec.fromarrays([[0, 0], [0, 1], [1e30, 1e30], [1, 1]], CELL)
     solved = solve_ratings(cells, np.full((2, 3), 1e15), np.array([0.2]), np.ones((1, 3), bool))
     assert solved.sum() * 1e15 == pytest.approx(1e30, rel=1e-3)
+
+
+def test_a_solve_that_does_not_settle_is_an_error(monkeypatch):
+    monkeypatch.setattr(nnls, "SIGN_TOLERANCE", -10.0)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        solve_equations(np.array([[[1.0, 0.0, 1.0], [0.0, 1.0, -1.0]]]), np.array([0.1]))

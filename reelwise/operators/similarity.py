@@ -50,6 +50,11 @@ def co_rating_moments(ratings: DataFrame, tile_side: int = TILE_SIDE) -> DataFra
     return co_rated_cells(rating_cells(ratings), ratings, tile_side).groupBy(*MOVIE_PAIR).agg(*moment_sums())
 
 
+def cell_moments(cells: DataFrame) -> DataFrame:
+    """The :func:`co_rating_moments` of ratings that are already stored as cells."""
+    return co_rated_cells(cells, cells).groupBy(*MOVIE_PAIR).agg(*moment_sums())
+
+
 def with_cosine(moments: DataFrame) -> DataFrame:
     """Add the ``similarity`` that follows from a pair's sums."""
     return moments.withColumn("similarity", cosine("sum_xx", "sum_yy", "sum_xy"))
@@ -124,10 +129,13 @@ def recent_history(ratings: DataFrame, length: int) -> DataFrame:
 
 
 def changed_histories(counted: DataFrame, added: DataFrame) -> DataFrame:
-    """The cells of the users who have ``added`` ratings, with their sums before (``old_``) and after (``new_``)."""
-    touched = attach(counted, added.select("user_id").distinct(), "user_id", "left_semi")
-    rows = touched.selectExpr(*PAIR, "rating AS old", "rating AS new").union(added.selectExpr(*PAIR, "NULL", "rating"))
-    return rows.groupBy(*PAIR).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in HISTORY_TERMS.items()))
+    """The sums of some users' cells before (``old_``) and after (``new_``) those ``added`` join those ``counted``."""
+    earlier = counted.selectExpr(*PAIR, *(f"{name} AS old_{name}" for name in CELL_SUMS))
+    return earlier.join(added, PAIR, "full").selectExpr(
+        *PAIR,
+        *(f"nvl(old_{name}, 0) AS old_{name}" for name in CELL_SUMS),
+        *(f"nvl(old_{name}, 0) + nvl({name}, 0) AS new_{name}" for name in CELL_SUMS),
+    )
 
 
 def moment_changes(histories: DataFrame) -> DataFrame:

@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.operators.ordering import number_rows
-from reelwise.operators.ratings import PAIR, latest_ratings, rating_changes
+from reelwise.operators.ratings import PAIR, latest_ratings, rating_cells, rating_changes
 from reelwise.operators.similarity import (
     MOMENT_TERMS,
     MOVIE_PAIR,
+    cell_moments,
     changed_histories,
-    co_rating_moments,
     moment_changes,
     with_cosine,
 )
-from reelwise.operators.skew import attach
+from reelwise.sources.bucketed import KeyedTable, TotalsTable, VersionedTable
 from reelwise.sources.storage import materialize
-from reelwise.sources.tables import KeyedTable, Table, VersionedTable
+from reelwise.sources.tables import Table
 
 MOMENT_SCHEMA = (
     "movie_a bigint, movie_b bigint, sum_xx double, sum_yy double, sum_xy double, n_pairs bigint, similarity double"
@@ -32,11 +32,12 @@ class RatingStore:
 
     The latest ``rated_at`` wins whenever it arrives, so a batch is written without reading the table. A retraction is
     kept as a row without a rating, which stops an older rating that arrives later from bringing the pair back.
+    Ratings can be looked up by the id ``bucket_by``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, bucket_by: str = "user_id"):
         schema = "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz, event_id bigint"
-        self.table = VersionedTable(spark, path, schema, PAIR, ["rated_at", "event_id", "rating"])
+        self.table = VersionedTable(spark, path, schema, PAIR, ["rated_at", "event_id", "rating"], [bucket_by])
 
     def add_history(self, ratings: DataFrame, label: str = "history") -> None:
         """Merge in usable rows of the rating history. They lose to an event of the same time."""
@@ -47,7 +48,7 @@ class RatingStore:
         self.table.upsert(rating_changes(events), label)
 
     def current(self, before: str | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The ratings in force, now or before a batch; all of them, or those of the users or movies in ``among``."""
+        """The ratings in force, now or before a batch; all of them, or those of the ids in ``among``."""
         return self.table.read(before, among).where("rating IS NOT NULL")
 
 
@@ -73,27 +74,38 @@ class IdIndex:
 
 
 class MomentStore:
-    """The co-rating sums and cosine similarity of every movie pair."""
+    """The co-rating sums and cosine similarity of every movie pair, and by user the cells that they cover.
+
+    An update reads the buckets of its own users and of the pairs that it changes, and nothing else.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, f"{MOMENT_SCHEMA}, old_similarity double, n_added bigint", MOVIE_PAIR)
+        pairs = f"{MOMENT_SCHEMA}, old_similarity double, n_added bigint"
+        cells = "user_id bigint, movie_id bigint, n bigint, total double, total_sq double"
+        self.table = KeyedTable(spark, f"{path}/pairs", pairs, MOVIE_PAIR)
+        self.cells = TotalsTable(spark, f"{path}/cells", cells, PAIR, ["user_id"])
 
     def rebuild(self, ratings: DataFrame, label: str | None = None) -> None:
-        """Replace the table with the sums of these ratings."""
-        self.table.replace(with_cosine(co_rating_moments(ratings)), label)
+        """Replace the store with the sums of these ratings. Repeat a rebuild that was cut off before adding to it."""
+        self.cells.replace(rating_cells(ratings), label)
+        self.table.replace(with_cosine(cell_moments(self.cells.read())), label)
 
-    def add_ratings(self, counted: DataFrame, new: DataFrame, label: str) -> DataFrame:
-        """Add the ratings ``new`` to the sums, which so far cover the ratings ``counted``.
+    def add_ratings(self, new: DataFrame, label: str) -> DataFrame:
+        """Add ratings to the sums.
 
         Returns the touched pairs, with their ``old_similarity`` and the number of co-ratings ``n_added``.
         """
-        changes = moment_changes(materialize(changed_histories(counted, new), "histories"))
-        self.table.upsert(add_moments(self.read(), changes), label)
+        self.cells.upsert(rating_cells(new), label)
+        if not self.table.has(label):
+            added = self.cells.written_by(label)
+            histories = materialize(changed_histories(self.cells.read(label, among=added), added), "histories")
+            changes = materialize(moment_changes(histories), "changes")
+            self.table.upsert(add_moments(self.read(among=changes), changes), label)
         return self.table.written_by(label)
 
-    def read(self) -> DataFrame:
-        """The current sums and similarity of every pair."""
-        return self.table.read().drop("old_similarity", "n_added")
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current sums and similarity of every pair, or of those in ``among``."""
+        return self.table.read(among=among).drop("old_similarity", "n_added")
 
 
 class SimilarityStore:
@@ -124,5 +136,5 @@ def add_moments(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The new sums of the changed pairs. Their stored columns come along with the prefix ``old_``."""
     earlier = stored.toDF(*(name if name in MOVIE_PAIR else f"old_{name}" for name in stored.columns))
     sums = {name: F.expr(f"nvl(old_{name}, 0) + {name}") for name in MOMENT_TERMS}
-    joined = attach(changes, earlier, MOVIE_PAIR, "left")
+    joined = changes.join(earlier, MOVIE_PAIR, "left")
     return with_cosine(joined.withColumns({"n_added": F.col("n_pairs"), **sums}))

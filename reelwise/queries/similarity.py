@@ -43,9 +43,9 @@ def similar_movies_titled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similarity_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs whose stored sums change when the feed's ratings are added, with their old and new similarity."""
-    history, store = inputs.history(spark, data_dir), MomentStore(spark, scratch_path(spark, "moments"))
-    store.rebuild(history)
-    touched = store.add_ratings(history, distinct_rate_events(inputs.feed(spark, data_dir)), "feed")
+    store = MomentStore(spark, scratch_path(spark, "moments"))
+    store.rebuild(inputs.history(spark, data_dir))
+    touched = store.add_ratings(distinct_rate_events(inputs.feed(spark, data_dir)), "feed")
     return touched.select(*MOVIE_PAIR, "old_similarity", "similarity", "n_pairs", "n_added")
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -16,14 +16,14 @@ _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 def shared_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, or else under the context's checkpoint folder.
 
-    Only a local session may have neither. It then gets a temporary folder, which all its tasks can reach.
+    Only a local session may have neither. It then uses its own working folder, which Spark removes when it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp())
+        context.setCheckpointDir(SparkFiles.getRootDirectory())
         folder = context.getCheckpointDir()
     return f"{folder.rstrip('/')}/reelwise-{context.applicationId}"
 
@@ -59,18 +59,43 @@ def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def require_unused(spark: SparkSession, path: str) -> None:
     """Refuse an output path that exists, so that a job fails before its work and not after it."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
+    if exists(spark, path):
         raise FileExistsError(f"The output folder {path} already exists.")
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent`` whose write ran to its end."""
-    file_system, markers = _locate(spark, f"{parent}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, or none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    children = file_system.listStatus(location) if file_system.exists(location) else []
+    return [child.getPath().getName() for child in children]
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if it does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears only once it is complete."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"Another writer has created {path}.")
 
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,29 +1,25 @@
 """Parquet tables that change in all-or-nothing steps.
 
-Every write goes to a new folder and counts only once Spark has marked that folder as finished. Nothing is renamed,
-overwritten or removed, so a stopped write leaves the table as it was, on object stores too. Each write carries a
-label, and a label that the table has seen is skipped, which makes it safe to repeat a batch. A table has one writer
-at a time.
+Every write goes to a new folder and counts only once a small numbered file in the table's ``_log`` names that folder.
+No data is overwritten or removed, so a stopped write leaves the table as it was. Each write carries a label, and a
+label that the table has seen is skipped, which makes it safe to repeat a batch. Writing never lists the table, so it
+costs no more as the table ages. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from functools import reduce
-from itertools import takewhile
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelwise.operators.skew import attach
-from reelwise.sources.storage import finished_folders
+from reelwise.sources.storage import child_names, exists, read_text, write_text
 
 SNAPSHOT, DELTA = "snapshot", "delta"
-MAX_UNMERGED_COMMITS = 16
 
 
 class Commit(NamedTuple):
@@ -32,10 +28,8 @@ class Commit(NamedTuple):
     number: int
     kind: str
     label: str
-    path: str
-
-
-Scan = Callable[[Sequence[Commit]], DataFrame]
+    folder: str
+    layout: dict | None = None
 
 
 class Table:
@@ -47,14 +41,21 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark, self.path = spark, path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        return _commits(self.spark, self.path)
+        self._known_commits = 0
+
+    def latest(self) -> Commit | None:
+        """The last finished write, which is found by probing onwards in growing strides."""
+        stride = 1
+        while stride:
+            if exists(self.spark, self._log_file(self._known_commits + stride - 1)):
+                self._known_commits, stride = self._known_commits + stride, 2 * stride
+            else:
+                stride //= 2
+        return self._logged(self._known_commits - 1)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
+        return self._labelled(label) is not None
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless a write with this label has finished."""
@@ -64,94 +65,70 @@ class Table:
         """Make these rows the whole table. Readers see the earlier rows until the new ones are complete."""
         self._commit(rows, SNAPSHOT, label or uuid.uuid4().hex)
 
+    def start_with(self, rows: DataFrame) -> None:
+        """Make these rows the table, unless it has ever been written."""
+        if self.latest() is None:
+            self.replace(rows)
+
     def read(self, before: str | None = None) -> DataFrame:
         """The table's rows, or its rows as they were before the write labelled ``before``."""
-        return self._scan(self._live(before))
+        return self._scan(self._live_folders(self._version(before)))
 
     def written_by(self, label: str) -> DataFrame:
         """The rows of one write."""
-        return self._scan([commit for commit in self.commits() if commit.label == label])
-
-    def _live(self, before: str | None = None) -> list[Commit]:
-        commits = list(takewhile(lambda commit: commit.label != before, self.commits()))
-        return commits[max((i for i, commit in enumerate(commits) if commit.kind == SNAPSHOT), default=0) :]
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
-            return self.spark.read.schema(self.schema).parquet().limit(0)
-        return self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
-
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        if not re.fullmatch(r"[\w-]+", label, re.ASCII):
-            raise ValueError(f"A label may hold only letters, digits, '_' and '-', not {label!r}.")
-        commits = self.commits()
-        if any(commit.label == label for commit in commits):
+        commit = self._labelled(label)
+        return self._scan([commit.folder] if commit else [])
+
+    def unused_folders(self) -> list[str]:
+        """The folders that neither a read nor a repeat of the last write needs. Ask while no write is under way."""
+        latest = self.latest()
+        if latest is None:
+            return []
+        earlier = self._logged(latest.number - 1)
+        folders = ["_log", latest.folder, *self._live_folders(latest), *self._live_folders(earlier)]
+        needed = {folder.split("/")[0] for folder in folders}
+        return [f"{self.path}/{name}" for name in child_names(self.spark, self.path) if name not in needed]
+
+    def _version(self, before: str | None) -> Commit | None:
+        later = before and self._labelled(before)
+        return self._logged(later.number - 1) if later else self.latest()
+
+    def _live_folders(self, commit: Commit | None) -> list[str]:
+        folders = []
+        while commit:
+            folders.append(commit.folder)
+            commit = None if commit.kind == SNAPSHOT else self._logged(commit.number - 1)
+        return folders
+
+    def _scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        reader = self.spark.read.schema(schema or self.schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return rows if folders else rows.limit(0)
+
+    def _commit(self, rows: DataFrame, kind: str, label: str, **options) -> None:
+        if not re.fullmatch(r"[A-Za-z0-9][\w-]*", label, re.ASCII):
+            raise ValueError(f"A label may hold only letters and digits, and '_' and '-' after those, not {label!r}.")
+        if self.has(label):
             return
-        number = commits[-1].number + 1 if commits else 0
-        folder = f"{self.path}/{number:08d}.{kind}.{label}.{uuid.uuid4().hex}"
-        rows.to(self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-
-
-class MergedTable(Table):
-    """A table with one row per key. A change writes only its own rows, and reading merges them into the rest."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Merge in rows with distinct keys. Piled-up changes are folded into a snapshot first, to keep reads cheap."""
-        if len(self._live()) >= MAX_UNMERGED_COMMITS:
-            self.replace(self.read())
-        self.append(rows, label)
-
-    def read(self, before: str | None = None, among: DataFrame | None = None) -> DataFrame:
-        """One row per key, now or as it was before the write labelled ``before``.
-
-        ``among`` holds distinct values of some key columns. Only the rows that match one are merged and returned.
-        """
-        commits = self._live(before)
-
-        def scan(chosen: Sequence[Commit]) -> DataFrame:
-            rows = self._scan(chosen)
-            return rows if among is None else attach(rows, among, among.columns, "left_semi")
-
-        return self._merge(commits, scan) if len(commits) > 1 else scan(commits)
+        number = latest.number + 1 if (latest := self.latest()) else 0
+        commit = Commit(number, kind, label, f"{label}/{number}.{uuid.uuid4().hex}")
+        commit = self._write(rows.to(self.schema), commit, **options)
+        write_text(self.spark, self._log_file(number), json.dumps(commit._asdict()))
 
-    def _merge(self, commits: Sequence[Commit], scan: Scan) -> DataFrame:
-        raise NotImplementedError
+    def _write(self, rows: DataFrame, commit: Commit) -> Commit:
+        rows.write.parquet(f"{self.path}/{commit.folder}")
+        return commit
 
+    def _labelled(self, label: str) -> Commit | None:
+        attempts = (self._logged(int(name.split(".")[0])) for name in child_names(self.spark, f"{self.path}/{label}"))
+        return next((commit for commit in attempts if commit and commit.label == label), None)
 
-class KeyedTable(MergedTable):
-    """A table in which the row written last for a key replaces the earlier ones."""
+    def _logged(self, number: int) -> Commit | None:
+        text = read_text(self.spark, self._log_file(number)) if number >= 0 else None
+        return Commit(**json.loads(text)) if text else None
 
-    def _merge(self, commits: Sequence[Commit], scan: Scan) -> DataFrame:
-        bulk, *later = commits
-        changes = reduce(DataFrame.union, (scan([one]).withColumn("commit", F.lit(one.number)) for one in later))
-        newest = (_greatest_per_key(changes, self.key, ["commit"]) if len(later) > 1 else changes).drop("commit")
-        # The first commit holds most of the table, so it is filtered by the changed keys instead of regrouped.
-        return newest.unionByName(scan([bulk]).join(changes.select(*self.key), self.key, "left_anti"))
-
-
-class VersionedTable(MergedTable):
-    """A table in which the row with the greatest ``version`` columns wins, whenever it was written. Null is least."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], version: Sequence[str]
-    ):
-        super().__init__(spark, path, schema, key)
-        self.version = list(version)
-
-    def _merge(self, commits: Sequence[Commit], scan: Scan) -> DataFrame:
-        return _greatest_per_key(scan(commits), self.key, self.version)
-
-
-class TotalsTable(MergedTable):
-    """A table in which the rows written for a key add up."""
-
-    def _merge(self, commits: Sequence[Commit], scan: Scan) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.key)
-        return scan(commits).groupBy(*self.key).agg(*sums)
+    def _log_file(self, number: int) -> str:
+        return f"{self.path}/_log/{number:010d}.json"
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -163,21 +140,7 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The rows that were last given to :func:`publish` for this path."""
-    commits = _commits(spark, path)
-    if not commits:
+    latest = Table(spark, path, StructType()).latest()
+    if latest is None:
         raise FileNotFoundError(f"Nothing has been published to {path}.")
-    return spark.read.parquet(commits[-1].path)
-
-
-def _commits(spark: SparkSession, path: str) -> list[Commit]:
-    found = []
-    for folder in finished_folders(spark, path):
-        number, kind, label, _attempt = folder.split(".")
-        found.append(Commit(int(number), kind, label, f"{path}/{folder}"))
-    return sorted(found)
-
-
-def _greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """A key has at most one row per commit here, so no window grows large."""
-    greatest_first = Window.partitionBy(*key).orderBy(*map(F.desc, order))
-    return rows.withColumn("age", F.row_number().over(greatest_first)).where("age = 1").drop("age")
+    return spark.read.parquet(f"{path}/{latest.folder}")

@@ -1,5 +1,7 @@
+import json
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -10,9 +12,10 @@ from reelwise.operators.similarity import co_rating_moments, with_cosine
 from reelwise.plans.stores import MomentStore, RatingStore
 from reelwise.queries import history_sql, inputs
 from reelwise.session import small_table
-from reelwise.sources import tables
+from reelwise.sources import bucketed, tables
+from reelwise.sources.bucketed import KeyedTable, TotalsTable, VersionedTable
 from reelwise.sources.storage import materialize, scratch_scope, shared_root
-from reelwise.sources.tables import KeyedTable, Table, TotalsTable, VersionedTable
+from reelwise.sources.tables import Table
 from tests.comparison import assert_matches_sql, assert_same_table, rows
 
 SCHEMA = "key bigint, value bigint"
@@ -46,12 +49,12 @@ def test_a_label_cannot_name_another_folder(spark, tmp_path):
     ],
 )
 def test_repeats_and_compaction_change_nothing(spark, tmp_path, monkeypatch, kind, options, expected, earlier_value):
-    monkeypatch.setattr(tables, "MAX_UNMERGED_COMMITS", 3)
+    monkeypatch.setattr(bucketed, "FOLD_AT", 2)
     table = kind(spark, str(tmp_path), SCHEMA, ["key"], **options)
     for number in (0, 1, 1, 2, 3, 0, 4):
         table.upsert(small_table(spark, BATCHES[number], SCHEMA), f"batch-{number}")
 
-    assert [commit.kind for commit in table.commits()].count(tables.SNAPSHOT) == 1
+    assert list(tmp_path.glob("fold-*"))
     assert rows(table.read()) == expected
     first_key = small_table(spark, [(1,)], "key bigint")
     assert rows(table.read(before="batch-4", among=first_key)) == [(1, earlier_value)]
@@ -70,8 +73,8 @@ def test_updated_sums_equal_a_full_recomputation(spark, odd_dir, tmp_path):
     store, history = MomentStore(spark, str(tmp_path)), inputs.history(spark, odd_dir)
     new = distinct_rate_events(inputs.feed(spark, odd_dir)).select(*history.columns)
     store.rebuild(history)
-    store.add_ratings(history, new, "feed")
-    store.add_ratings(history, new, "feed")
+    store.add_ratings(new, "feed")
+    store.add_ratings(new, "feed")
     assert_same_table(store.read().toArrow(), with_cosine(co_rating_moments(history.union(new))).toArrow())
 
 
@@ -88,3 +91,31 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_the_buckets_that_keep_changing_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bucketed, "FOLD_AT", 2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.replace(spark.range(100).selectExpr("id AS key", "0L AS value"), "all")
+    for number in range(4):
+        table.upsert(small_table(spark, [(7, number)], SCHEMA), f"batch-{number}")
+
+    assert rows(spark.read.parquet(*map(str, tmp_path.glob("fold-*/*"))), "key", "value") == [(7, 1)]
+    assert sorted(Path(folder).name for folder in table.unused_folders()) == ["batch-0", "batch-1"]
+    assert rows(table.read()) == [(key, 3 * (key == 7)) for key in range(100)]
+
+
+def test_a_write_to_an_old_table_looks_at_few_of_its_commits(spark, tmp_path, monkeypatch):
+    (tmp_path / "_log").mkdir()
+    for number in range(3000):
+        commit = tables.Commit(number, tables.DELTA, f"batch-{number}", f"batch-{number}/{number}.0")
+        (tmp_path / f"_log/{number:010d}.json").write_text(json.dumps(commit._asdict()))
+    spies = {name: Mock(wraps=getattr(tables, name)) for name in ("exists", "read_text", "child_names")}
+    for name, spy in spies.items():
+        monkeypatch.setattr(tables, name, spy)
+
+    Table(spark, str(tmp_path), SCHEMA).append(small_table(spark, [(1, 1)], SCHEMA), "new")
+
+    assert (tmp_path / "_log/0000003000.json").exists()
+    assert sum(spy.call_count for spy in spies.values()) < 50
+    assert [call.args[1] for call in spies["child_names"].call_args_list] == [f"{tmp_path}/new"]

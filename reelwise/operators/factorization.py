@@ -2,7 +2,7 @@
 
 The loss is the mean over all ratings of ``(rating - u.v)² + reg_param * (|u|² + |v|²)``, as in Zhou et al.,
 "Large-Scale Parallel Collaborative Filtering for the Netflix Prize", 2008. A round solves every user's vector exactly
-and then every movie's. Users and movies are hashed into blocks, and half a round is one shuffle between those blocks.
+and then every movie's.
 
 MLlib's ALS minimises the same loss. It is not used because these jobs need what it lacks: 64-bit ids, splitting of hot
 users and movies, a given start, resuming after a stop, and many models with several kept rounds from one run.
@@ -11,44 +11,23 @@ users and movies, a given start, resuming after a stop, and many models with sev
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Collection, Sequence
-from functools import partial
-from itertools import product
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelwise import defaults
-from reelwise.kernels.als_blocks import (
-    MESSAGE,
-    MOVIE,
-    USER,
-    Fit,
-    HalfRound,
-    Placement,
-    deliver_start,
-    index_block,
-    unpack_factors,
-)
+from reelwise.operators.blocked_ratings import SIDES, BlockedRatings, BlockSizes, Fit
 from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.ratings import PAIR
-from reelwise.operators.skew import attach, strip_of
-from reelwise.session import ADAPTIVE_EXECUTION, cores, session_options
+from reelwise.session import DROP_FINISHED_SHUFFLES, session_options
 from reelwise.sources.storage import materialize, scratch_path, scratch_scope
 from reelwise.sources.tables import Table
 
-MESSAGE_SCHEMA = from_arrow_schema(MESSAGE)
 FACTOR_SCHEMA = "fit int, round_no int, side string, id bigint, n_ratings bigint, features array<float>"
 ROUNDS_PER_CHECKPOINT = 10
-HOT_SHARE_OF_BLOCK = 0.125
-VALUES_PER_RATING = 10
-
-# The rounds have a fixed layout, so replanning between their stages gains nothing, and their shuffle files are of no
-# use once a checkpoint is written.
-ROUND_OPTIONS = {ADAPTIVE_EXECUTION: "false", "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Setting(NamedTuple):
@@ -59,13 +38,6 @@ class Setting(NamedTuple):
     rank: int = 10
 
 
-class BlockSizes(NamedTuple):
-    """How much a task takes on. A rating costs each fit its rank plus ``VALUES_PER_RATING``."""
-
-    min_values: int = 400_000
-    max_values: int = 40_000_000
-
-
 def fit_model(
     ratings: DataFrame, setting: Setting = Setting(), start: DataFrame | None = None, folder: str | None = None
 ) -> FactorModel:
@@ -91,108 +63,45 @@ def train_factors(
     ``fit, round_no, side, id, n_ratings, features``, where ``fit`` is a position in ``fits``.
 
     Training begins from the movie vectors ``start``, which must cover every rated movie, or else from seeded random
-    ones. It is checkpointed to ``folder`` every ten rounds. A later call with the same ratings and arguments continues
-    from the last complete checkpoint there, after a failure or after a pause asked for with ``stop_after``.
+    ones. The factors are checkpointed to ``folder`` after every tenth and every kept round. A later call with the same
+    ratings and arguments continues from the last complete checkpoint there, after a failure or after a pause asked for
+    with ``stop_after``.
     """
-    spark, fits = ratings.sparkSession, tuple(fits)
+    spark = ratings.sparkSession
     folder = folder or scratch_path(spark, "training")
+    last_round = max(kept_rounds) if stop_after is None else min(max(kept_rounds), stop_after)
     with scratch_scope(spark):
         cells = materialize(_weighted_cells(ratings), "cells")
-        n_cells, checksum = _size_and_checksum(cells)
-        origin = seed if start is None else _size_and_checksum(start)
-        run = f"{folder}/{_fingerprint(n_cells, checksum, origin, fits, sorted(kept_rounds))}"
-        layouts, checkpoints = (Table(spark, f"{run}/{name}", MESSAGE_SCHEMA) for name in ("layout", "rounds"))
-        if not layouts.commits():
-            blocks, lanes = _choose_grid(spark, fits, n_cells, sizes)
-            hot_above = max(1, n_cells / blocks * HOT_SHARE_OF_BLOCK)
-            layouts.append(_lay_out(cells, _place(fits, blocks, lanes), hot_above, start), f"{blocks}-{lanes}")
-    # The grid is read back from the layout, because a resumed run may have a cluster of another size.
-    placement = _place(fits, *map(int, layouts.commits()[0].label.split("-")))
-
-    resume_at = max((int(commit.label) for commit in checkpoints.commits()), default=0)
-    last_round = min(max(kept_rounds), math.inf if stop_after is None else stop_after)
-    for done in range(resume_at, last_round, ROUNDS_PER_CHECKPOINT):
-        if done:
-            messages = checkpoints.written_by(str(done)).where("round_no IS NULL")
-        else:
-            messages = _exchange(layouts.read(), HalfRound(placement, MOVIE, 0, seed=seed if start is None else None))
-        rounds = range(done + 1, min(done + ROUNDS_PER_CHECKPOINT, last_round) + 1)
-        for round_no, side in product(rounds, (USER, MOVIE)):
-            messages = _exchange(messages, HalfRound(placement, side, round_no, round_no in kept_rounds))
-        with session_options(spark, ROUND_OPTIONS):
-            checkpoints.append(messages, str(rounds[-1]))
-    return checkpoints.read().where("round_no IS NOT NULL").mapInArrow(partial(unpack_factors, fits), FACTOR_SCHEMA)
-
-
-def _exchange(messages: DataFrame, step: HalfRound) -> DataFrame:
-    """Shuffle the messages to their slots, one task each, and run a step there."""
-    return messages.repartitionById(step.placement.slots, "slot").mapInArrow(step.run, MESSAGE_SCHEMA)
+        origin = seed if start is None else _checksum(start)
+        run = _fingerprint(_checksum(cells), origin, tuple(fits), sorted(kept_rounds))
+        checkpoints = Table(spark, f"{folder}/{run}", FACTOR_SCHEMA)
+        done = int(latest.label) if (latest := checkpoints.latest()) else 0
+        stops = {*range(0, last_round, ROUNDS_PER_CHECKPOINT), *kept_rounds, last_round}
+        if done < last_round:
+            with BlockedRatings(cells, fits, sizes) as blocked:
+                for stop in sorted(stop for stop in stops if done < stop <= last_round):
+                    if done:
+                        vectors = blocked.resume(checkpoints.written_by(str(done)))
+                    else:
+                        vectors = blocked.random_start(seed) if start is None else blocked.given_start(start)
+                    for side in SIDES * (stop - done):
+                        vectors = blocked.solve(side, vectors)
+                    with session_options(spark, {DROP_FINISHED_SHUFFLES: "true"}):
+                        checkpoints.append(vectors.withColumn("round_no", F.lit(stop)), str(stop))
+                    done = stop
+    return reduce(DataFrame.union, (checkpoints.written_by(str(round_no)) for round_no in kept_rounds))
 
 
 def _weighted_cells(ratings: DataFrame) -> DataFrame:
     """Repeated rows act on the loss like one row with their mean rating and their number as its weight."""
-    return ratings.groupBy(*PAIR, "part").agg(F.count("*").alias("weight"), F.expr("float(avg(rating)) AS rating"))
+    cells = ratings.groupBy(*PAIR, "part").agg(F.count("*").alias("n"), F.expr("float(avg(rating)) AS rating"))
+    return cells.withColumn("weight", F.col("n"))
 
 
-def _size_and_checksum(rows: DataFrame) -> tuple[int, int | None]:
+def _checksum(rows: DataFrame) -> tuple[int, int | None]:
     return tuple(rows.selectExpr("count(*)", "bit_xor(xxhash64(*))").first())
 
 
 def _fingerprint(*inputs) -> str:
     """A folder name that keeps a run from resuming the checkpoints of other data or other models."""
     return hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
-
-
-def _choose_grid(spark: SparkSession, fits: Sequence[Fit], n_cells: int, sizes: BlockSizes) -> tuple[int, int]:
-    """The numbers of blocks and lanes.
-
-    Every further block means more copies of each vector, whereas fits in different lanes exchange nothing. So the
-    cluster is filled with lanes first, and blocks are added as memory or idle cores call for them.
-    """
-    values = [n_cells * (fit.rank + VALUES_PER_RATING) for fit in fits]
-    tasks = min(cores(spark), math.ceil(sum(values) / sizes.min_values))
-    blocks = max(2, math.ceil(max(values) / sizes.max_values), tasks // len(fits))
-    lanes_per_wave = max(1, tasks // blocks)
-    waves = max(1, math.ceil(sum(values) / sizes.max_values / blocks / lanes_per_wave))
-    return blocks, min(len(fits), waves * lanes_per_wave)
-
-
-def _place(fits: tuple[Fit, ...], blocks: int, n_lanes: int) -> Placement:
-    """Deal the fits to the lanes, each to the lane with the least work so far, the largest first."""
-    lanes = [[] for _ in range(n_lanes)]
-    for fit_no in sorted(range(len(fits)), key=lambda number: -fits[number].rank):
-        min(lanes, key=lambda lane: sum(fits[number].rank + VALUES_PER_RATING for number in lane)).append(fit_no)
-    return Placement(fits, tuple(map(tuple, lanes)), blocks)
-
-
-def _lay_out(cells: DataFrame, placement: Placement, hot_above: float, start: DataFrame | None) -> DataFrame:
-    """The messages that training starts from: each block's indexed ratings and any given movie vectors."""
-    sides, marked = ((USER, MOVIE), (MOVIE, USER)), cells
-    for own, other in sides:
-        # Of its ratings with ordinary partners, a hot id's own block gets just one, as a witness that the id exists.
-        sizes = cells.groupBy(f"{own}_id").agg(F.count("*").alias("size"), F.min(f"{other}_id").alias(f"{own}_witness"))
-        marked = attach(marked, sizes.where(f"size > {hot_above}").drop("size"), f"{own}_id", "left")
-    both_sides = ", ".join(
-        f"""struct('{own}' AS side, {_block_of(f"{own}_id", placement)} AS block, {own}_id AS id,
-                   {_block_of(f"{other}_id", placement)} AS other_block, {other}_id AS other_id,
-                   {own}_witness AS witness, {other}_witness IS NOT NULL AS other_is_hot)"""
-        for own, other in sides
-    )
-    messages = (
-        marked.selectExpr(f"inline(array({both_sides}))", "part", "rating", "weight")
-        .where("witness IS NULL OR witness = other_id OR other_is_hot")
-        .selectExpr("* EXCEPT (witness)", "witness IS NOT NULL AS is_hot")
-        .withColumn("task", F.expr(f"2 * block + int(side = '{MOVIE}')"))
-        .repartitionById(2 * placement.blocks, "task")
-        .groupBy("task")
-        .applyInArrow(lambda rows: index_block(placement, rows), MESSAGE_SCHEMA)
-    )
-    if start is None:
-        return messages
-    placed = start.selectExpr(f"{_block_of('movie_id', placement)} AS block", "movie_id AS id", "features")
-    given = placed.groupBy("block").applyInArrow(lambda rows: deliver_start(placement, rows), MESSAGE_SCHEMA)
-    return messages.union(given)
-
-
-def _block_of(column: str, placement: Placement) -> str:
-    return f"int({strip_of(column, placement.blocks)})"

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
+DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 

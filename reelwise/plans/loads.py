@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.sources.catalog import latest_titles, parse_catalog_lines, read_catalog_lines
-from reelwise.sources.rating_files import parse_lines, read_lines
+from reelwise.sources.rating_files import read_rating_lines
 from reelwise.sources.similarity_text import parse_similarity_lines
-from reelwise.sources.storage import materialize
 from reelwise.sources.tables import Table, publish
-from reelwise.streaming.job import StreamingJob
+from reelwise.streaming.job import StreamingJob, batched_reader
 
 REASONS = {"bad_user": "user_id", "bad_movie": "movie_id", "bad_rating": "rating"}
 LEDGER_COUNTS = ("n_lines", "n_skipped", "n_loaded", *(f"n_{reason}" for reason in REASONS))
@@ -34,14 +33,13 @@ class RatingFileLoad(StreamingJob):
 
     def load(self, ratings_path: str) -> DataFrame:
         """Load the files that are new in the folder, and return the ledger."""
-        self.catch_up(read_lines(self.spark.readStream, ratings_path))
+        self.catch_up(read_rating_lines(batched_reader(self.spark), ratings_path))
         return self.result()
 
     def apply(self, batch: DataFrame, label: str) -> None:
         first_bad = " ".join(f"WHEN {field} IS NULL THEN '{reason}'" for reason, field in REASONS.items())
         outcome = F.expr(f"CASE WHEN is_skipped THEN 'skipped' {first_bad} ELSE 'loaded' END")
-        lines = parse_lines(batch).withColumn("reason", outcome)
-        lines = materialize(lines.withColumn("line", F.expr("IF(reason = 'loaded', NULL, line)")), "lines")
+        lines = batch.withColumn("reason", outcome)
         self.ratings.append(lines.where("reason = 'loaded'"), label)
         self.quarantine.append(lines.where(F.col("reason").isin(*REASONS)), label)
         ledger = lines.groupBy("file_name").agg(

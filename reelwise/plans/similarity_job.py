@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.operators.similarity import cosine_similarity
 from reelwise.sources.rating_files import read_ratings
 from reelwise.sources.similarity_text import read_similarity_text, write_similarity_text
-from reelwise.sources.storage import require_unused
+from reelwise.sources.storage import materialize, require_unused, scratch_scope
 
 
 def run_similarity_job(spark: SparkSession, ratings_path: str, output_path: str) -> DataFrame:
     """Write the similarity of every co-rated pair to a new folder, and return the rows as read from there."""
     require_unused(spark, output_path)
-    write_similarity_text(cosine_similarity(read_ratings(spark.read, ratings_path)), output_path)
+    with scratch_scope(spark):
+        ratings = materialize(read_ratings(spark.read, ratings_path), "ratings")
+        write_similarity_text(cosine_similarity(ratings), output_path)
     return read_similarity_text(spark, output_path)

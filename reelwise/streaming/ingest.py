@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.predicates import is_liked
 from reelwise.plans.stores import RatingStore
-from reelwise.sources.tables import Table, TotalsTable
+from reelwise.sources.bucketed import TotalsTable
+from reelwise.sources.tables import Table
 from reelwise.streaming.job import StreamingJob
 
 

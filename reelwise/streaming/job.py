@@ -1,29 +1,35 @@
-"""What the streaming jobs share: a checkpoint beside their tables, and batches that are safe to repeat."""
+"""What the streaming jobs share: batches of a bounded size, a checkpoint beside their tables, and safe repeats."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from reelwise.session import ADAPTIVE_EXECUTION, session_options
 from reelwise.sources.storage import scratch_scope
 
+BATCH_SIZE_OPTION = "spark.reelwise.stream.maxBatchBytes"
+DEFAULT_BATCH_BYTES = 16 << 30
+
+
+def batched_reader(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that works off a backlog of files in batches of ``spark.reelwise.stream.maxBatchBytes``."""
+    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_SIZE_OPTION, str(DEFAULT_BATCH_BYTES)))
+
 
 class StreamingJob:
     """A stream whose micro-batches update tables under ``output_path``.
 
     After a failure Spark repeats the last batch under the same label, and the tables skip labels that they have seen,
-    so nothing is lost or doubled. No job drops an event for arriving late, so the jobs that count each event once
-    remember every event id. A watermark on the feed's ``logged_at`` bounds that state, at the price of later arrivals.
+    so nothing is lost or doubled. No job drops an event for arriving late. What a job must remember is therefore kept
+    in bucketed tables, of which a batch reads only its own buckets, and never in the executors' memory.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, output_path: str):
         self.spark, self.output_path = spark, output_path
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs as a streaming query, with its state."""
+        """The part of the work that looks at one row at a time."""
         return stream
 
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -36,7 +42,7 @@ class StreamingJob:
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint. ``trigger`` is passed to Spark's writer."""
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
+        writer = self.prepare(*streams).writeStream.foreachBatch(self._run_batch)
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.option("checkpointLocation", f"{self.output_path}/checkpoint").start()
 
@@ -45,12 +51,10 @@ class StreamingJob:
         self.start(*streams, availableNow=True).awaitTermination()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off for stateful queries, but the batch's joins need it to split hot keys.
+        # Spark may turn adaptive execution off in a stream's session, but the batch's joins need it to split hot keys.
         with session_options(batch.sparkSession, {ADAPTIVE_EXECUTION: "true"}), scratch_scope(self.spark):
             batch.persist()
             try:
-                # Running the batch commits the stream's state, which must happen even if the tables skip the batch.
-                batch.count()
                 self.apply(batch, f"batch-{batch_id}")
             finally:
                 batch.unpersist()

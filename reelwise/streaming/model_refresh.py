@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.metrics import rmse
+from reelwise.operators.blocked_ratings import MOVIE, SIDES, USER
 from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.factorization import Setting
 from reelwise.operators.fold_in import solve_vectors
 from reelwise.operators.skew import attach
 from reelwise.plans.stores import RatingStore
+from reelwise.sources.bucketed import KeyedTable
 from reelwise.sources.storage import materialize
-from reelwise.sources.tables import KeyedTable, Table
+from reelwise.sources.tables import Table
 from reelwise.streaming.job import StreamingJob
 
+FACTOR_SCHEMA = "side string, id bigint, features array<float>, anchor array<float>"
 VERSION_SCHEMA = (
     "version string, n_users_updated bigint, n_movies_updated bigint, n_ratings bigint, "
     "n_scored_before bigint, rmse_before double, n_scored_after bigint, rmse_after double"
@@ -24,9 +27,10 @@ VERSION_SCHEMA = (
 class ModelRefresh(StreamingJob):
     """After each batch, refits the vectors of the batch's users and then of its movies, and publishes a version.
 
-    A vector is solved from its current feed ratings. The ``base`` model stands for all earlier ratings, so a vector
-    that it has is held near that one with ``anchor_weight``, and returns to it when its feed ratings are withdrawn.
-    New users and movies are folded in as in training. A version stores only the vectors that it changes.
+    A vector is solved from its current feed ratings. The ``base`` model, which is stored on the first batch, stands for
+    all earlier ratings. So a vector that it has is held near that one with ``anchor_weight``, and returns to it when
+    its feed ratings are withdrawn. New users and movies are folded in as in training. The ratings are kept both by user
+    and by movie, a batch reads only the ratings and vectors that it needs, and a version stores only what it changes.
     """
 
     def __init__(
@@ -39,49 +43,67 @@ class ModelRefresh(StreamingJob):
     ):
         super().__init__(spark, output_path)
         self.base, self.anchor_weight, self.reg_param = base, anchor_weight, reg_param
-        self.ratings = RatingStore(spark, f"{output_path}/ratings")
-        self.factors = KeyedTable(
-            spark, f"{output_path}/factors", "side string, id bigint, features array<float>", ["side", "id"]
-        )
+        self.ratings = {side: RatingStore(spark, f"{output_path}/ratings-by-{side}", f"{side}_id") for side in SIDES}
+        self.factors = KeyedTable(spark, f"{output_path}/factors", FACTOR_SCHEMA, ["side", "id"])
         self.versions = Table(spark, f"{output_path}/versions", VERSION_SCHEMA)
 
     def model(self, before: str | None = None) -> FactorModel:
         """The latest published model, or the one that was in force before a version."""
-        return FactorModel.from_factors(self.factors.read(before).where("features IS NOT NULL"), self.base.rank)
+        return self._as_model(self.factors.read(before))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.factors.replace(self.base.factors(), "base")
-        self.ratings.apply_events(batch, label)
-        changed, earlier = self.ratings.table.written_by(label), self.model(before=label)
+        self.factors.start_with(self.base.factors().withColumn("anchor", F.col("features")))
+        for store in self.ratings.values():
+            store.apply_events(batch, label)
+        changed = self.ratings[USER].table.written_by(label)
+        by_user, by_movie = (self.ratings[side].current(among=changed).withColumn("of", F.lit(side)) for side in SIDES)
+        rated = materialize(by_user.union(by_movie), "rated")
+        ids = rated.unionByName(changed, allowMissingColumns=True).selectExpr(
+            f"stack(2, '{USER}', user_id, '{MOVIE}', movie_id) AS (side, id)"
+        )
+        earlier = materialize(self.factors.read(before=label, among=ids), "earlier")
         if not self.factors.has(label):
-            users = materialize(self._refit(changed, self.base.users, earlier.movies), "users")
-            all_users = earlier.users.join(users, "user_id", "left_anti").unionByName(users.dropna())
-            self.factors.upsert(FactorModel(users, self._refit(changed, self.base.movies, all_users)).factors(), label)
+            users = materialize(self._refit(USER, changed, rated, earlier, self._as_model(earlier).movies), "users")
+            movies = self._refit(MOVIE, changed, rated, earlier, self._as_model(_updated(earlier, users)).users)
+            self.factors.upsert(users.union(movies), label)
         self.versions.append(self._describe(changed.where("rating IS NOT NULL"), earlier, label), label)
 
     def result(self) -> DataFrame:
         """One row per version: what it changed, and the errors on its batch before and after it learned from it."""
         return self.versions.read()
 
-    def _refit(self, changed: DataFrame, anchors: DataFrame, fixed: DataFrame) -> DataFrame:
-        """New vectors for one side's changed ids; null for an id with neither ratings nor an anchor."""
-        key, other_key = anchors.columns[0], fixed.columns[0]
-        touched = changed.select(key).distinct()
-        rated = attach(self.ratings.current(among=touched), fixed, other_key)
-        solved = solve_vectors(rated, key, self.reg_param, anchors, self.anchor_weight)
+    def _as_model(self, factors: DataFrame) -> FactorModel:
+        return FactorModel.from_factors(factors.where("features IS NOT NULL").drop("anchor"), self.base.rank)
+
+    def _refit(
+        self, side: str, changed: DataFrame, rated: DataFrame, earlier: DataFrame, fixed: DataFrame
+    ) -> DataFrame:
+        """New factor rows for one side's changed ids. An id with neither ratings nor an anchor has no features."""
+        key, other_key = f"{side}_id", fixed.columns[0]
+        anchors = earlier.where(F.col("side") == side).selectExpr(f"id AS {key}", "anchor AS features")
+        own = attach(rated.where(F.col("of") == side), fixed, other_key)
+        solved = solve_vectors(own, key, self.reg_param, anchors, self.anchor_weight)
         return (
-            touched.join(solved.selectExpr(key, "CAST(features AS array<float>) AS solved"), key, "left")
+            changed.select(key)
+            .distinct()
+            .join(solved.selectExpr(key, "CAST(features AS array<float>) AS solved"), key, "left")
             .join(anchors, key, "left")
-            .selectExpr(key, "nvl(solved, features) AS features")
+            .selectExpr(f"'{side}' AS side", f"{key} AS id", "nvl(solved, features) AS features", "features AS anchor")
         )
 
-    def _describe(self, ratings: DataFrame, earlier: FactorModel, label: str) -> DataFrame:
-        before = earlier.score(ratings, keep_cold=True).withColumnRenamed("als_prediction", "before")
-        scored = self.model().score(before, keep_cold=True).selectExpr("rating", "before", "als_prediction AS after")
-        return scored.unionByName(self.factors.written_by(label).select("side"), allowMissingColumns=True).agg(
+    def _describe(self, ratings: DataFrame, earlier: DataFrame, label: str) -> DataFrame:
+        written = self.factors.written_by(label)
+        scored = ratings
+        for moment, factors in (("before", earlier), ("after", _updated(earlier, written))):
+            scored = self._as_model(factors).score(scored, keep_cold=True).withColumnRenamed("als_prediction", moment)
+        return scored.unionByName(written.select("side"), allowMissingColumns=True).agg(
             F.lit(label).alias("version"),
-            *(F.expr(f"count_if(side = '{side}') AS n_{side}s_updated") for side in ("user", "movie")),
+            *(F.expr(f"count_if(side = '{side}') AS n_{side}s_updated") for side in SIDES),
             F.count("rating").alias("n_ratings"),
             *(F.count(moment).alias(f"n_scored_{moment}") for moment in ("before", "after")),
             *(rmse(F.expr(f"{moment} - rating")).alias(f"rmse_{moment}") for moment in ("before", "after")),
         )
+
+
+def _updated(factors: DataFrame, newer: DataFrame) -> DataFrame:
+    return factors.join(newer, ["side", "id"], "left_anti").unionByName(newer)

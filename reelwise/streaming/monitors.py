@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise import defaults
+from reelwise.functions.distinct_counts import distinct_estimate, level_of, register_of
 from reelwise.functions.predicates import is_liked
 from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.ordering import top_per_group
-from reelwise.operators.ratings import distinct_rate_events, rate_events
-from reelwise.sources.tables import KeyedTable, Table, TotalsTable
+from reelwise.operators.ratings import rate_events
+from reelwise.sources.bucketed import KeyedTable, TotalsTable, VersionedTable
+from reelwise.sources.tables import Table
+from reelwise.streaming.deliveries import EVENTS, FirstDeliveries
 from reelwise.streaming.job import StreamingJob
 
-SKETCH_BITS = 14
-
 
 class TrendingMovies(StreamingJob):
     """Keeps a chart of the most liked movies for each sliding window of event time.
@@ -34,26 +35,27 @@ class TrendingMovies(StreamingJob):
     ):
         super().__init__(spark, output_path)
         self.window, self.slide, self.late_after, self.length = window, slide, late_after, length
-        events = "event_id bigint, user_id bigint, movie_id bigint, rating double"
         counts = "window_start timestamp_ntz, movie_id bigint, n_liked bigint"
-        self.late = Table(spark, f"{output_path}/late", f"{events}, rated_at timestamp_ntz, logged_at timestamp_ntz")
-        self.likes = TotalsTable(spark, f"{output_path}/likes", counts, ["window_start", "movie_id"])
+        by_window = ["window_start"]
+        self.events = FirstDeliveries(spark, f"{output_path}/events")
+        self.late = Table(spark, f"{output_path}/late", EVENTS)
+        self.likes = TotalsTable(spark, f"{output_path}/likes", counts, [*by_window, "movie_id"], by_window)
         # Counts only grow, so a new chart is never shorter than the one whose positions it replaces.
         self.charts = KeyedTable(
-            spark, f"{output_path}/charts", f"{counts}, position int", ["window_start", "position"]
+            spark, f"{output_path}/charts", f"{counts}, position int", [*by_window, "position"], by_window
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return distinct_rate_events(events.where("rated_at IS NOT NULL"))
+        return rate_events(events.where("rated_at IS NOT NULL"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
         is_late = F.expr(f"logged_at > rated_at + INTERVAL {self.late_after}")
-        self.late.append(batch.where(is_late), label)
-        likes = batch.where(~is_late & is_liked("rating"))
+        events = self.events.admit(batch, label)
+        self.late.append(events.where(is_late), label)
+        likes = events.where(~is_late & is_liked("rating"))
         counts = likes.groupBy(F.window("rated_at", self.window, self.slide), "movie_id").count()
         self.likes.upsert(counts.selectExpr("window.start AS window_start", "movie_id", "count AS n_liked"), label)
-        touched = self.likes.written_by(label).select("window_start").distinct()
-        totals = self.likes.read(among=touched)
+        totals = self.likes.read(among=self.likes.written_by(label))
         self.charts.upsert(top_per_group(totals, "window_start", [F.desc("n_liked"), "movie_id"], self.length), label)
 
     def result(self) -> DataFrame:
@@ -62,20 +64,22 @@ class TrendingMovies(StreamingJob):
 
 
 class AudienceSizes(StreamingJob):
-    """Estimates each movie's distinct raters to about 1%. The state is one HyperLogLog sketch per movie."""
-
-    output_mode = "update"
+    """Estimates each movie's distinct raters to about 1%, from at most 16,384 HyperLogLog registers per movie."""
 
     def __init__(self, spark: SparkSession, output_path: str):
         super().__init__(spark, output_path)
+        schema, key = "movie_id bigint, register int, level int", ["movie_id", "register"]
+        self.registers = VersionedTable(spark, f"{output_path}/registers", schema, key, ["level"], ["movie_id"])
         self.sizes = KeyedTable(spark, f"{output_path}/sizes", "movie_id bigint, n_users bigint", ["movie_id"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS))
-        return rate_events(events).groupBy("movie_id").agg(estimate.alias("n_users"))
+        return rate_events(events).select("movie_id", "user_id")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.sizes.upsert(batch, label)
+        registers = batch.groupBy("movie_id", register_of("user_id").alias("register"))
+        self.registers.upsert(registers.agg(F.max(level_of("user_id")).alias("level")), label)
+        sizes = self.registers.read(among=batch).groupBy("movie_id").agg(distinct_estimate("level").alias("n_users"))
+        self.sizes.upsert(sizes, label)
 
     def result(self) -> DataFrame:
         """``movie_id, n_users``."""
@@ -87,15 +91,15 @@ class DailyModelError(StreamingJob):
 
     def __init__(self, spark: SparkSession, output_path: str, model: FactorModel):
         super().__init__(spark, output_path)
-        self.model = model
+        self.model, self.events = model, FirstDeliveries(spark, f"{output_path}/events")
         schema = "rated_on date, n_events bigint, n_scored bigint, squared double, absolute double"
         self.sums = TotalsTable(spark, f"{output_path}/sums", schema, ["rated_on"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return distinct_rate_events(events.where("rated_at IS NOT NULL"))
+        return rate_events(events.where("rated_at IS NOT NULL"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        scored = self.model.score(batch, keep_cold=True)
+        scored = self.model.score(self.events.admit(batch, label), keep_cold=True)
         sums = scored.groupBy(F.expr("date(rated_at) AS rated_on")).agg(
             F.expr("count(*) AS n_events"),
             F.expr("count(als_prediction) AS n_scored"),

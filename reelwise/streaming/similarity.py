@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reelwise.operators.ratings import PAIR, rating_cells
 from reelwise.operators.similarity import HISTORY_TERMS, MOVIE_PAIR, moment_changes, moments_of_pairs, with_cosine
 from reelwise.plans.stores import MOMENT_SCHEMA, RatingStore, add_moments
+from reelwise.sources.bucketed import KeyedTable
 from reelwise.sources.storage import materialize
-from reelwise.sources.tables import KeyedTable
 from reelwise.streaming.job import StreamingJob
 
 MAX_CANCELLATION = 1e4
@@ -18,8 +18,9 @@ MAX_CANCELLATION = 1e4
 class LiveSimilarities(StreamingJob):
     """Keeps the co-rating sums of the current ratings, adding and subtracting only what each batch changes.
 
-    Subtracting leaves rounding residue, which matters once a sum has shrunk to a small part of its peak. Such pairs are
-    summed afresh from the current ratings, so withdrawn ratings leave no trace.
+    A batch reads the buckets of its own users and of the pairs that it changes. Subtracting leaves rounding residue,
+    which matters once a sum has shrunk to a ten-thousandth of its peak. Only such a pair is summed afresh from all
+    current ratings, so withdrawn ratings leave no trace.
     """
 
     def __init__(self, spark: SparkSession, output_path: str):
@@ -31,7 +32,8 @@ class LiveSimilarities(StreamingJob):
         self.ratings.apply_events(batch, label)
         if self.pairs.has(label):
             return
-        sums = add_moments(self.pairs.read().where("n_pairs > 0"), self._changes(label)).selectExpr(
+        changes = materialize(self._changes(label), "changes")
+        sums = add_moments(self.pairs.read(among=changes).where("n_pairs > 0"), changes).selectExpr(
             *self.pairs.schema.names[:-1],
             "greatest(old_peak, sum_xx, sum_yy) AS peak",
             f"n_pairs > 0 AND nvl(old_peak, 0) > {MAX_CANCELLATION} * least(sum_xx, sum_yy) AS is_worn",
@@ -50,7 +52,7 @@ class LiveSimilarities(StreamingJob):
 
     def _changes(self, label: str) -> DataFrame:
         """What a batch adds to the sums, from its users' ratings before and after it."""
-        users = self.ratings.table.written_by(label).select("user_id").distinct()
+        users = self.ratings.table.written_by(label)
         before = self.ratings.current(before=label, among=users).selectExpr(*PAIR, "rating AS old")
         after = self.ratings.current(among=users).selectExpr(*PAIR, "rating AS new")
         sums = (f"{term} AS {name}" for name, term in HISTORY_TERMS.items())

@@ -1,20 +1,25 @@
 """Streams give the batch answer however events are ordered, and wherever a run is cut off."""
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reelwise.queries import inputs, streams, streams_sql
-from reelwise.session import small_table
+from reelwise.session import session_options, small_table
+from reelwise.sources import bucketed, tables
 from reelwise.sources.dataset import SCHEMAS
+from reelwise.sources.rating_files import read_ratings
 from reelwise.sources.tables import Table
-from reelwise.streaming.ingest import CurrentRatings
+from reelwise.streaming.ingest import CurrentRatings, RatingFileTotals
+from reelwise.streaming.job import BATCH_SIZE_OPTION, batched_reader
 from reelwise.streaming.model_refresh import ModelRefresh
-from reelwise.streaming.monitors import DailyModelError, TrendingMovies
+from reelwise.streaming.monitors import AudienceSizes, DailyModelError, TrendingMovies
 from reelwise.streaming.replay import replay
-from reelwise.streaming.serving import NextMovies, RecommendationHits
+from reelwise.streaming.serving import BlendedScores, NextMovies, RecommendationHits
 from reelwise.streaming.similarity import LiveSimilarities
 from tests.brute_force import vectors_of
 from tests.comparison import assert_matches_sql, rows
@@ -29,6 +34,17 @@ def deliver(job, events):
     job.catch_up(job.spark.readStream.schema(EVENTS).parquet(inbox))
 
 
+@contextmanager
+def crash_after_the_first_write():
+    def append_then_crash(table, batch, label, append=Table.append):
+        append(table, batch, label)
+        raise ConnectionError("cut off for the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="cut off"):
+        patch.setattr(Table, "append", append_then_crash)
+        yield
+
+
 def deliver_changes(job, *changes):
     """Deliver ``(event_id, user, movie, rating)`` changes. Ids give the order, and no rating means a retraction."""
     events = [
@@ -46,21 +62,21 @@ def deliver_changes(job, *changes):
         (LiveSimilarities, [], streams_sql.CURRENT_SIMILARITIES),
         (DailyModelError, [inputs.stored_model], streams_sql.DAILY_ERRORS),
         (NextMovies, [inputs.stored_similarities], streams_sql.NEXT_MOVIES),
+        (
+            BlendedScores,
+            [inputs.stored_model, inputs.history, inputs.stored_similarities],
+            streams_sql.EVENT_PREDICTIONS,
+        ),
     ],
-    ids=["current", "trending", "similarities", "errors", "next"],
+    ids=["current", "trending", "similarities", "errors", "next", "scores"],
 )
-def test_a_crash_mid_batch_loses_and_doubles_nothing(spark, odd_dir, tmp_path, monkeypatch, kind, extra, statement):
+def test_a_crash_mid_batch_loses_and_doubles_nothing(spark, odd_dir, tmp_path, kind, extra, statement):
     def new_job():
         return kind(spark, str(tmp_path), *(read(spark, odd_dir) for read in extra))
 
-    def append_then_crash(table, batch, label, append=Table.append):
-        append(table, batch, label)
-        raise ConnectionError("cut off for the test")
-
     feed = inputs.feed(spark, odd_dir)
     deliver(new_job(), feed.where("event_id >= 600"))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="cut off"):
-        patch.setattr(Table, "append", append_then_crash)
+    with crash_after_the_first_write():
         deliver(new_job(), feed.where("event_id < 300"))
     deliver(new_job(), feed.where("event_id BETWEEN 200 AND 700"))
 
@@ -104,7 +120,9 @@ def test_refreshed_vectors_return_to_the_base_when_ratings_are_withdrawn(spark,
     base = inputs.stored_model(spark, odd_dir)
     job = ModelRefresh(spark, str(tmp_path), base)
     deliver_changes(job, (1, 10, 10, 5), (2, 777, 10, 1))
-    deliver_changes(job, (3, 10, 10, None), (4, 777, 10, None))
+    with crash_after_the_first_write():
+        deliver_changes(job, (3, 10, 10, None), (4, 777, 10, None))
+    job.catch_up(spark.readStream.schema(EVENTS).parquet(f"{tmp_path}/inbox"))
 
     learned, stored = vectors_of(job.model(before="batch-1").users), vectors_of(base.users)
     assert {user for user in learned if user not in stored or (learned[user] != stored[user]).any()} == {10, 777}
@@ -115,3 +133,75 @@ def test_each_model_version_fits_its_batch_better_and_covers_more(spark, small_d
     versions = streams.stream_model_refresh(spark, small_dir).collect()
     assert len(versions) == 2
     assert all(row.rmse_after < row.rmse_before and row.n_scored_after > row.n_scored_before for row in versions)
+
+
+def test_hits_survive_a_crash_mid_batch(spark, odd_dir, tmp_path):
+    def deliver_both(third):
+        feeds = []
+        for table, key in ((inputs.shown_lists(spark, odd_dir), "list_id"), (inputs.feed(spark, odd_dir), "event_id")):
+            table.where(f"pmod({key}, 3) = {third}").coalesce(1).write.mode("append").parquet(f"{tmp_path}/{key}")
+            feeds.append(spark.readStream.schema(table.schema).parquet(f"{tmp_path}/{key}"))
+        job.catch_up(*feeds)
+
+    job = RecommendationHits(spark, f"{tmp_path}/job")
+    deliver_both(0)
+    with crash_after_the_first_write():
+        deliver_both(1)
+    deliver_both(2)
+    assert_matches_sql(job.result(), streams_sql.RECOMMENDATION_HITS, odd_dir)
+
+
+def test_a_backlog_of_files_runs_as_several_batches_and_survives_a_crash(spark, tmp_path):
+    job, inbox = RatingFileTotals(spark, f"{tmp_path}/job"), tmp_path / "inbox"
+    inbox.mkdir()
+    for number, header in enumerate(["user,movie,rating", "", "1,10,0.5"]):
+        (inbox / f"{number}.csv").write_text(f"{header}\n1,10,{number + 2}\n")
+    with session_options(spark, {BATCH_SIZE_OPTION: "20"}):
+        files = read_ratings(batched_reader(spark), str(inbox))
+    with crash_after_the_first_write():
+        job.catch_up(files)
+    job.catch_up(files)
+
+    assert job.totals.latest().label == "batch-2"
+    assert rows(job.result()) == [(10, 3, 2, 3.0)] and job.ratings.read().count() == 3
+
+
+def test_audience_sizes_ignore_batching_redelivery_and_a_crash(spark, tmp_path):
+    ids = ("id AS event_id", "id AS user_id", "bigint(log(4, id + 1)) AS movie_id")
+    events = spark.range(120_000).selectExpr(*ids, "'rate' AS event_kind", "3F AS rating")
+    at_once, in_parts = (AudienceSizes(spark, f"{tmp_path}/{name}") for name in ("once", "parts"))
+    deliver(at_once, events)
+    deliver(in_parts, events.where("event_id % 3 = 0"))
+    with crash_after_the_first_write():
+        deliver(in_parts, events.where("event_id % 3 > 0"))
+    deliver(in_parts, events.where("event_id % 2 = 0"))
+
+    assert rows(in_parts.result()) == rows(at_once.result())
+    assert dict(rows(at_once.result())) == pytest.approx(dict(rows(events.groupBy("movie_id").count())), rel=0.03)
+
+
+def test_the_base_model_is_not_published_again_after_a_clean_up(spark, odd_dir, tmp_path, monkeypatch):
+    job = ModelRefresh(spark, str(tmp_path), inputs.stored_model(spark, odd_dir))
+    deliver_changes(job, (1, 777, 10, 5))
+
+    def only_batches(session, folder, listing=tables.child_names):
+        return listing(session, folder) if Path(folder).name.startswith("batch") else []
+
+    monkeypatch.setattr(tables, "child_names", only_batches)
+    deliver_changes(job, (2, 778, 10, 1))
+    assert {777, 778} <= vectors_of(job.model().users).keys()
+
+
+def test_a_batch_of_one_event_reads_only_its_own_buckets(spark, tmp_path, monkeypatch):
+    def recording(table, folders, schema=None, scan=Table._scan):
+        opened.update((Path(table.path).name, folder) for folder in folders if folder.startswith("batch-0"))
+        return scan(table, folders, schema)
+
+    job, opened = LiveSimilarities(spark, str(tmp_path)), set()
+    with session_options(spark, {bucketed.BUCKETS_OPTION: "8"}):
+        deliver_changes(job, *((movie, movie // 2, movie, 1) for movie in range(200)))
+    monkeypatch.setattr(Table, "_scan", recording)
+    deliver_changes(job, (200, 0, 1, 5))
+
+    assert len(list(tmp_path.glob("*/batch-0/*/bucket=*"))) == 16
+    assert sorted(table for table, folder in opened if "bucket=" in folder) == ["pairs", "ratings"] and len(opened) == 2

@@ -11,8 +11,13 @@ from reelwise import defaults
 from reelwise.functions.predicates import is_liked
 from reelwise.operators.ordering import by_rounded_score, top_per_group
 from reelwise.operators.ratings import PAIR, rating_cells
-from reelwise.operators.similarity import MOVIE_PAIR
+from reelwise.operators.similarity import MOVIE_PAIR, cell_moments, similarity_edges, with_cosine
 from reelwise.operators.skew import attach, key_sizes, tiled_join
+from reelwise.operators.splits import assign_split, train_and_test
+from reelwise.session import shuffle_partitions
+from reelwise.sources.storage import materialize
+
+TARGETS_PER_EDGE_COPY = 2048
 
 
 def predict_from_neighbors(
@@ -28,8 +33,12 @@ def predict_from_neighbors(
     included. Only movies with a higher id count as neighbours, unless ``both_ways`` is set.
     """
     candidates = neighbor_candidates(targets, ratings, similarities, both_ways)
-    predictions = weighted_means(neighbor_weight_sums(nearest_candidates(candidates, k)))
-    return attach(targets, predictions, PAIR, "left")
+    return with_predictions(targets, nearest_candidates(candidates, k))
+
+
+def with_predictions(targets: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """Add the ``cf_prediction`` and ``n_neighbors`` that follow from the targets' :func:`nearest_candidates`."""
+    return attach(targets, weighted_means(neighbor_weight_sums(neighbors)), PAIR, "left")
 
 
 def neighbor_candidates(
@@ -37,16 +46,50 @@ def neighbor_candidates(
 ) -> DataFrame:
     """For each distinct target, the cells of its user's ratings that have a similarity with it, as ``neighbor_id``.
 
-    The other columns of ``similarities`` come along, and those from :func:`count_copies` count once per copy. The
-    ratings are joined first, because a user has rated far fewer movies than a movie has neighbours.
+    The other columns of ``similarities`` come along, and those from :func:`count_copies` count once per copy.
+    """
+    distinct = materialize(targets.select(*PAIR).distinct(), "targets")
+    sizes = key_sizes(distinct, ratings, "user_id")
+    return _candidates(distinct, rating_cells(ratings), sizes, similarities, both_ways)
+
+
+def held_out_candidates(history: DataFrame) -> DataFrame:
+    """The :func:`neighbor_candidates` of a history's test pairs among its train rows, by the similarities of all rows.
+
+    The history is read and split once. Targets, histories and similarities all come from its stored cells.
+    """
+    cells = materialize(assign_split(rating_cells(history)).drop("fold"), "cells")
+    train, test = train_and_test(cells)
+    similarities = with_cosine(cell_moments(cells.drop("split"))).select(*MOVIE_PAIR, "similarity")
+    return _candidates(test.select(*PAIR), train, key_sizes(test, train, "user_id"), similarities, both_ways=False)
+
+
+def _candidates(
+    targets: DataFrame, cells: DataFrame, sizes: DataFrame, similarities: DataFrame, both_ways: bool
+) -> DataFrame:
+    """The ratings are joined first, because a user has rated far fewer movies than a movie has neighbours.
+
+    These rows then cross one shuffle, to the ``home`` task of their target movie, where they meet its edges and stay
+    to be ranked. A movie with many targets is spread over several tasks by user, and its edges are copied to each.
     """
-    rated = rating_cells(ratings).withColumnRenamed("movie_id", "neighbor_id")
-    sizes = key_sizes(targets, ratings, "user_id")
-    pairs = tiled_join(targets.select(*PAIR).distinct(), rated, "user_id", "movie_id", "neighbor_id", sizes)
-    pairs = pairs.where("movie_id <> neighbor_id" if both_ways else "movie_id < neighbor_id").selectExpr(
-        "*", "least(movie_id, neighbor_id) AS movie_a", "greatest(movie_id, neighbor_id) AS movie_b"
+    width = shuffle_partitions(targets.sparkSession)
+    copies = F.expr(f"int(least(ceil(count(*) / {TARGETS_PER_EDGE_COPY}), {width})) AS n_tasks")
+    movies = materialize(targets.groupBy("movie_id").agg(copies), "target-movies")
+    home = F.expr(f"int(pmod(xxhash64(bigint(movie_id)) % {width} + salt, {width}))")
+
+    salted = attach(targets, movies, "movie_id").withColumn("salt", F.expr("pmod(xxhash64(user_id), n_tasks)"))
+    rated = cells.withColumnRenamed("movie_id", "neighbor_id")
+    pairs = tiled_join(salted.select(*PAIR, home.alias("home")), rated, "user_id", "movie_id", "neighbor_id", sizes)
+    pairs = pairs.where("movie_id <> neighbor_id" if both_ways else "movie_id < neighbor_id")
+    edges = attach(similarity_edges(similarities, both_ways), movies, "movie_id")
+    edges = edges.withColumn("salt", F.expr("explode(sequence(0, n_tasks - 1))")).withColumn("home", home)
+
+    # The hash in front of the key lets the sort tell edges apart at once.
+    edge = F.expr("xxhash64(bigint(movie_id), bigint(neighbor_id))")
+    pairs, edges = (
+        rows.drop("salt", "n_tasks").repartitionById(width, "home").withColumn("edge", edge) for rows in (pairs, edges)
     )
-    candidates = attach(pairs, similarities, MOVIE_PAIR).drop(*MOVIE_PAIR)
+    candidates = pairs.join(edges, ["edge", "movie_id", "neighbor_id", "home"]).drop("edge")
     if "copies" in similarities.columns:
         return candidates.withColumns({"n": F.expr("n * copies"), "total": F.expr("total * copies")})
     return candidates
@@ -68,10 +111,10 @@ def nearest_candidates(candidates: DataFrame, k: int = defaults.NEIGHBORS, varia
     A candidate stands for ``n`` ratings, so it takes that many places while it is ranked; more than ``k`` would make no
     difference. Candidates that differ in the ``variant`` columns are ranked apart.
     """
-    # A target's candidates lie scattered, so cutting them before the shuffle would cost a sort and save nothing.
-    # They are at most one per movie, and the hash in front of their key lets the sort tell targets apart at once.
-    places = candidates.repartition(*PAIR).withColumn("place", F.expr(f"explode(sequence(1, least(n, {k})))"))
-    nearest_first = Window.partitionBy(F.xxhash64(*PAIR, *variant), *PAIR, *variant).orderBy(F.desc("similarity"))
+    # The candidates are at most one per movie, and already lie in their target's task.
+    places = candidates.withColumn("place", F.expr(f"explode(sequence(1, least(n, {k})))"))
+    target = [*PAIR, *variant]
+    nearest_first = Window.partitionBy(F.xxhash64(*target), "home", *target).orderBy(F.desc("similarity"))
     return places.withColumn("rank", F.rank().over(nearest_first)).where(f"rank <= {k} AND place = 1").drop("place")
 
 
@@ -123,5 +166,5 @@ def explain_recommendations(entries: DataFrame, liked: DataFrame, similarities:
     linked = similarities.selectExpr("explode(array(movie_a, movie_b)) AS movie_id").distinct()
     entries, liked = (attach(rows, linked, "movie_id", "left_semi") for rows in (entries, liked))
     candidates = neighbor_candidates(entries, liked, similarities, both_ways=True)
-    reasons = top_per_group(candidates, PAIR, [F.desc("similarity"), "neighbor_id"], 1)
+    reasons = top_per_group(candidates, [*PAIR, "home"], [F.desc("similarity"), "neighbor_id"], 1)
     return attach(entries, reasons.selectExpr(*PAIR, "neighbor_id AS reason_id", "similarity"), PAIR)

@@ -112,3 +112,11 @@ def test_results_survive_the_loss_of_all_shuffle_output(spark, small_dir, query)
             wait([running], timeout=0.8)
             outputs.removeOutputsOnHost(spark.conf.get("spark.driver.host"))
         assert_same_table(running.result(), expected)
+
+
+def test_neighbor_candidates_cross_one_shuffle_and_the_ratings_are_read_once_more(spark, small_dir, plan_of):
+    with session_options(spark, NO_BROADCAST):
+        plan = plan_of(neighborhood.item_cf_predict(spark, small_dir))
+    ranking_to_pairing = plan[plan.index("Window [") : plan.index("SortMergeJoin [tile")]
+    assert ranking_to_pairing.count("Exchange") == 1
+    assert plan.count("ratings.parquet") == 1

@@ -68,7 +68,7 @@ class FactorModel:
         return best.selectExpr("query_id AS user_id", RECOMMENDATIONS)
 
     def recommend_from_shortlist(self, k: int = defaults.PAGE_LENGTH) -> DataFrame:
-        """Nearly the lists of :meth:`recommend`, scoring only the movies that win for a sample of the users."""
+        """Nearly the lists of :meth:`recommend`, scoring only a shortlist for each group of similar tastes."""
         best = shortlisted_matches(*self._search_tables("user_id", "movie_id"), k)
         return best.selectExpr("query_id AS user_id", RECOMMENDATIONS)
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise import defaults
-from reelwise.operators.ordering import top_per_group
 from reelwise.operators.ratings import PAIR, rating_cells
 from reelwise.operators.similarity import (
     CELL_SUMS,
+    MOMENT_TERMS,
     MOVIE_PAIR,
     ORDERED_PAIR,
     as_side,
@@ -23,102 +23,103 @@ from reelwise.operators.skew import attach, key_sizes, tiled_join
 from reelwise.session import shuffle_partitions
 from reelwise.sources.storage import materialize
 
-SKETCH_LENGTH = 256
-LINKED_RATERS = 48
-MIN_SHARE_OF_EXPECTED = 0.6
+# A cosine over n co-ratings has a standard error of this over √n if ratings are pure noise, and less otherwise.
+ERROR_OF_ONE_CO_RATING = 0.19
 
 
 def sampled_cosine_similarity(
-    ratings: DataFrame, min_pairs: int = 20, sample_size: int = 1000, seed: int = defaults.SEED
+    ratings: DataFrame, min_pairs: int = 20, tolerance: float = 0.02, seed: int = defaults.SEED
 ) -> DataFrame:
     """Estimates of ``similarity`` and ``n_pairs`` for the pairs with about ``min_pairs`` co-ratings or more.
 
-    Movies that cannot reach that support are dropped before any pairing. A pair of popular movies is then measured on
-    a sample of the rarer movie's raters, sized to hold about ``sample_size`` co-ratings, and weighted back up. So the
-    cost of a pair stops growing with the number of users, while pairs with a rarely rated movie stay exact. A thousand
-    co-ratings give the similarity a standard error of 0.006 when the ratings are pure noise, and less otherwise.
+    Three things save work. Movies that cannot reach the support are dropped before any pairing. The few longest
+    histories, which make most co-ratings but cannot give a pair the support alone, are not paired: they are only added
+    to the pairs that the other users make promising. And a pair of popular movies is measured on a sample of the rarer
+    movie's raters, just large enough for two standard errors to lie within ``tolerance``. No history is cut.
     """
     cells = materialize(rating_cells(ratings), "cells")
-    repeaters = cells.where("n > 1").groupBy("user_id").agg(F.max("n").alias("most_copies"))
-    # A cell adds at most this many co-ratings to any one pair.
-    weighted = attach(cells, repeaters, "user_id", "left").withColumn("weight", F.expr("n * nvl(most_copies, 1D)"))
-    movies = weighted.groupBy("movie_id").agg(F.count("*").alias("raters"), F.sum("weight").alias("most_pairs"))
+    users = cells.groupBy("user_id").agg(F.count("*").alias("length"), F.max("n").alias("most_copies"))
+    longest = [row.user_id for row in users.orderBy(F.desc("length"), "user_id").take(min_pairs // 2)]
+    is_longest = F.col("user_id").isin(longest)
+
+    # A cell adds at most its weight in co-ratings to any one pair.
+    weighted = attach(cells, users.where("most_copies > 1").drop("length"), "user_id", "left")
+    weighted = weighted.withColumn("weight", F.expr("n * nvl(most_copies, 1D)"))
     # Two movies with unrelated audiences share about raters_a * raters_b / n_users raters.
+    sample_size = (2 * ERROR_OF_ONE_CO_RATING / tolerance) ** 2
     rate = sample_size * cells.selectExpr("approx_count_distinct(user_id)").scalar() / F.pow("raters", 2)
-    movies = materialize(movies.where(f"most_pairs >= {min_pairs}").withColumn("rate", rate), "rates")
-    drawn = (
-        attach(weighted, movies, "movie_id")
-        .selectExpr(*PAIR, *CELL_SUMS, "raters", "least(rate * weight, 1) AS chance")
-        .where(f"shiftrightunsigned(xxhash64(user_id, movie_id, {seed}), 11) / pow(2, 53) < chance")
+    held_back = F.map_from_entries(F.collect_list(F.when(is_longest, F.struct("user_id", F.struct(*CELL_SUMS)))))
+    movies = weighted.groupBy("movie_id").agg(
+        F.count("*").alias("raters"),
+        F.sum("weight").alias("most_pairs"),
+        F.sqrt(F.sum(F.when(is_longest, F.pow("n", 2)).otherwise(0))).alias("reserve"),
+        held_back.alias("held_back"),
     )
-    partners = attach(cells, movies.select("movie_id", "raters"), "movie_id")
-    sizes = key_sizes(cells, cells, "user_id")
-    estimates = (
-        tiled_join(as_side(drawn, "a"), as_side(partners, "b"), "user_id", *MOVIE_PAIR, sizes)
+    movies = materialize(movies.where(f"most_pairs >= {min_pairs}").withColumn("rate", rate), "movies")
+
+    paired = attach(weighted.where(~is_longest), movies.select("movie_id", "raters", "rate", "reserve"), "movie_id")
+    paired = paired.selectExpr(*PAIR, *CELL_SUMS, "raters", "reserve", "least(rate * weight, 1) AS chance")
+    drawn = paired.where(f"shiftrightunsigned(xxhash64(user_id, movie_id, {seed}), 11) / pow(2, 53) < chance")
+    sizes = users.selectExpr("user_id", "length AS n_left", "length AS n_right")
+    # By the Cauchy-Schwarz inequality, the longest histories add at most the product of the two reserves.
+    promising = (
+        tiled_join(as_side(drawn, "a"), as_side(paired, "b"), "user_id", *MOVIE_PAIR, sizes)
         .where("raters_a < raters_b OR raters_a = raters_b AND movie_a < movie_b")
         .groupBy(*MOVIE_PAIR)
-        .agg(*moment_sums(weight="1 / chance_a"))
-        .where(f"n_pairs >= {min_pairs} / 2")
+        .agg(*moment_sums(weight="1 / chance_a"), F.expr("max(reserve_a * reserve_b) AS reserve"))
+        .where(f"n_pairs + reserve > {min_pairs} - 1")
     )
-    return with_cosine(estimates).selectExpr(*ORDERED_PAIR, "similarity", "bigint(rint(n_pairs)) AS n_pairs")
+    estimates = with_cosine(_add_held_back(promising, movies, longest).where(f"n_pairs >= {min_pairs} / 2"))
+    return estimates.selectExpr(*ORDERED_PAIR, "similarity", "bigint(rint(n_pairs)) AS n_pairs")
+
+
+def _add_held_back(pairs: DataFrame, movies: DataFrame, users: list[int]) -> DataFrame:
+    cells = [f"held_back[{user}L] AS cell_{number}" for number, user in enumerate(users)]
+    for side in "ab":
+        pairs = attach(pairs, as_side(movies.selectExpr("movie_id", *cells), side), f"movie_{side}")
+    added = {
+        name: " + ".join([name, *(f"nvl(cell_{n}_a.{x} * cell_{n}_b.{y}, 0)" for n in range(len(users)))])
+        for name, (x, y) in MOMENT_TERMS.items()
+    }
+    return pairs.selectExpr(*MOVIE_PAIR, *(f"{total} AS {name}" for name, total in added.items()))
 
 
 def overlapping_audiences(
-    ratings: DataFrame, min_jaccard: float = 0.3, min_audience: int = defaults.MIN_SUPPORT, seed: int = defaults.SEED
+    ratings: DataFrame,
+    min_jaccard: float = 0.3,
+    min_audience: int = defaults.MIN_SUPPORT,
+    miss_probability: float = 0.005,
+    seed: int = defaults.SEED,
 ) -> DataFrame:
     """Pairs whose sets of raters have a Jaccard index of at least ``min_jaccard``, with its exact value.
 
-    Each audience is reduced to a MinHash sketch: its raters with the lowest hashes. The sketches propose candidates and
-    settle those that they hold whole. Only promising pairs of larger audiences are counted from the ratings. No wrong
-    pair appears, and a pair is missed only if its sketches are a very unlucky sample.
+    Two movies are candidates if both MinHash values of some band agree, which in each band has the chance jaccard².
+    There are so many bands that a pair right at ``min_jaccard`` is missed with at most ``miss_probability``, whatever
+    the size of its audiences, and closer pairs less often. Every candidate is then counted from the ratings, so no
+    wrong pair appears.
     """
+    n_bands = 1 if min_jaccard >= 1 else math.ceil(math.log(miss_probability) / math.log(1 - min_jaccard**2))
     audiences = materialize(ratings.select(*PAIR).distinct(), "audiences")
-    hashed = audiences.selectExpr("movie_id", f"xxhash64({seed}, user_id) AS rater")
-    lowest = top_per_group(hashed, "movie_id", ["rater"], SKETCH_LENGTH).groupBy("movie_id")
-    sizes = audiences.groupBy("movie_id").agg(F.count("*").alias("size"))
-    sketches = lowest.agg(F.expr("sort_array(collect_list(rater)) AS sketch")).join(sizes, "movie_id")
-    sketches = materialize(sketches.where(f"size >= {min_audience}"), "sketches")
-
-    pairs = _linked_pairs(sketches, min_jaccard, min_audience)
-    for side in "ab":
-        own = sketches.selectExpr(f"movie_id AS movie_{side}", f"sketch AS sketch_{side}")
-        pairs = attach(pairs, own, f"movie_{side}")
-    needed = f"{min_jaccard / (1 + min_jaccard)}D * (size_a + size_b)"
-    promising = materialize(
-        pairs.selectExpr(*MOVIE_PAIR, "size_a", "size_b", "size(array_intersect(sketch_a, sketch_b)) AS shared").where(
-            f"shared >= {MIN_SHARE_OF_EXPECTED} * {needed} * least({SKETCH_LENGTH} / size_b, 1)"
-        ),
-        "candidates",
-    )
-    unit_cells = audiences.withColumns(dict.fromkeys(CELL_SUMS, F.lit(1)))
-    counted = moments_of_pairs(unit_cells, promising.where(f"size_b > {SKETCH_LENGTH}"))
-    return (
-        promising.join(counted, MOVIE_PAIR, "left")
-        .withColumn("n_common", F.coalesce("n_pairs", "shared"))
-        .selectExpr(*ORDERED_PAIR, "n_common", "n_common / (size_a + size_b - n_common) AS jaccard")
-        .where(F.col("jaccard") >= min_jaccard)
+    lowest = (F.expr(f"min(xxhash64(user_id, band, {seed + number}))") for number in range(2))
+    signatures = (
+        audiences.withColumn("band", F.expr(f"explode(sequence(1, {n_bands}))"))
+        .groupBy("movie_id", "band")
+        .agg(F.count("*").alias("size"), F.xxhash64(*lowest).alias("signature"))
     )
+    signatures = materialize(signatures.where(f"size >= {min_audience}").drop("band"), "signatures")
 
-
-def _linked_pairs(sketches: DataFrame, min_jaccard: float, min_audience: int) -> DataFrame:
-    """Pairs of comparable size, the smaller first, whose sketches hold the same two raters close together.
-
-    Sharing one rater means little, since a heavy user links most movies. But a qualifying pair shares so many that two
-    of them must lie within ``reach`` places of each other in both sketches. A reach of 0 links by single raters.
-    """
-    fewest_common = math.ceil(round(2 * min_audience * min_jaccard / (1 + min_jaccard), 9))
-    reach = math.ceil((fewest_common / min_jaccard - 1) / (fewest_common - 1)) if fewest_common > 1 else 0
-    links = (
-        sketches.selectExpr("*", f"posexplode(slice(sketch, 1, {LINKED_RATERS})) AS (place, rater)")
-        .selectExpr("*", f"explode(slice(sketch, place + {2 if reach else 1}, {max(reach, 1)})) AS next_rater")
-        .selectExpr("movie_id", "size", "xxhash64(rater, next_rater) AS link")
-    )
-    left, right = (links.toDF(f"movie_{side}", f"size_{side}", "link") for side in "ab")
-    return (
-        tiled_join(left, right, "link", *MOVIE_PAIR, key_sizes(links, links, "link"))
+    left, right = (signatures.toDF(f"movie_{side}", f"size_{side}", "signature") for side in "ab")
+    candidates = (
+        tiled_join(left, right, "signature", *MOVIE_PAIR, key_sizes(signatures, signatures, "signature"))
         .where("size_a < size_b OR size_a = size_b AND movie_a < movie_b")
         .where(F.expr("size_a / size_b") >= min_jaccard)
-        .drop("link")
-        .repartition(shuffle_partitions(sketches.sparkSession), *MOVIE_PAIR)
-        .distinct()
+        .drop("signature")
+        .repartition(shuffle_partitions(ratings.sparkSession), *MOVIE_PAIR)
+    )
+    candidates = materialize(candidates.distinct(), "candidates")
+    counted = moments_of_pairs(audiences.withColumns(dict.fromkeys(CELL_SUMS, F.lit(1))), candidates)
+    return (
+        candidates.join(counted, MOVIE_PAIR)
+        .selectExpr(*ORDERED_PAIR, "n_pairs AS n_common", "n_pairs / (size_a + size_b - n_pairs) AS jaccard")
+        .where(F.col("jaccard") >= min_jaccard)
     )

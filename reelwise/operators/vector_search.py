@@ -64,24 +64,26 @@ def shortlisted_matches(
     queries: DataFrame,
     items: DataFrame,
     k: int,
-    max_miss_rate: float = 0.02,
-    probes: int = 512,
-    seed: int = defaults.SEED,
+    candidates_per_match: int = 20,
+    leading: int = 2,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Each query's ``k`` best items among those that are best for a random sample of the queries.
+    """Each query's ``k`` best items among a shortlist that it shares with the queries of a similar direction.
 
-    A few items win for nearly everyone. The share of the sample's matches whose item matched only once estimates the
-    share that other queries will miss (the Good-Turing estimate), and the sample grows until that is small enough.
+    Queries are grouped by which of their components are the ``leading`` largest, so even the rarest taste has a group.
+    Only each group's mean direction is scored against all items, and gives ``candidates_per_match * k`` of them. No
+    query is left out of the shortlists, and the method is the same at every size.
     """
-    n_queries = queries.count()
-    while probes < n_queries:
-        sample = queries.where(f"pmod(xxhash64(query_id, {seed}), {n_queries}) < {probes}")
-        wins = materialize(flatten_matches(top_matches(sample, items, k)).groupBy("item_id").count(), "shortlist")
-        miss_rate = wins.selectExpr("count_if(count = 1) / sum(count)").first()[0]
-        if miss_rate is not None and miss_rate <= max_miss_rate:
-            return top_matches(queries, items.join(wins, "item_id", "left_semi"), k)
-        probes *= 4
-    return top_matches(queries, items, k)
+    by_size = "sort_array(transform(features, (x, place) -> struct(-x AS size, place))).place"
+    grouped = queries.select("*", F.expr(f"xxhash64(slice({by_size}, 1, {leading})) AS region"))
+    components = grouped.select("region", norm("features").alias("length"), "features")
+    sums = components.selectExpr("*", "posexplode(features)").groupBy("region", "pos")
+    directions = sums.agg(F.expr("nvl(sum(try_divide(col, length)), 0) AS total")).groupBy("region")
+    directions = directions.agg(F.expr("CAST(sort_array(collect_list(struct(pos, total))).total AS array<float>)"))
+    directions = materialize(_as_queries(directions), "directions")
+    best = flatten_matches(top_matches(directions, items, candidates_per_match * k, block_rows=block_rows))
+    shortlists = materialize(attach(best.selectExpr("query_id AS region", "item_id"), items, "item_id"), "shortlists")
+    return _best_within_regions(grouped, shortlists, k, max(block_rows, candidates_per_match * k))
 
 
 def nearest_by_cosine(vectors: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
@@ -114,10 +116,7 @@ def probed_nearest_by_cosine(
         .join(members.join(pivots, "id", "left_anti"), "id", "left_semi")
         .withColumnRenamed("id", "item_id")
     )
-    grids = strip_counts(key_sizes(queries, items, "region"), "region", block_rows)
-    rows = _tile_rows(*(attach(side, grids, "region", "left") for side in (queries, items)))
-    rows = rows.repartition(shuffle_partitions(rows.sparkSession), "region", "tile")
-    found = flatten_matches(_best_per_tile(rows, ["region", "tile"], k + 1, None)).union(flatten_matches(placed))
+    found = flatten_matches(_best_within_regions(queries, items, k + 1, block_rows)).union(flatten_matches(placed))
     return top_per_group(found.where("query_id <> item_id"), "query_id", [F.desc("score"), "item_id"], k)
 
 
@@ -147,6 +146,14 @@ def _tile_rows(queries: DataFrame, items: DataFrame) -> DataFrame:
     return queries.unionByName(items).withColumn("excluded", F.expr("CAST(array() AS array<bigint>)"))
 
 
+def _best_within_regions(queries: DataFrame, items: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """Each query's best items of the same ``region``, once for every block of that region's items."""
+    grids = strip_counts(key_sizes(queries, items, "region"), "region", block_rows)
+    rows = _tile_rows(*(attach(side, grids, "region", "left") for side in (queries, items)))
+    rows = rows.repartition(shuffle_partitions(rows.sparkSession), "region", "tile")
+    return _best_per_tile(rows, ["region", "tile"], k, None)
+
+
 def _best_per_tile(rows: DataFrame, tile: list[str], k: int, decimals: int | None) -> DataFrame:
     return rows.groupBy(*tile).applyInArrow(lambda table: best_in_tile(k, decimals, table), from_arrow_schema(BEST))
 

@@ -6,7 +6,7 @@ import pytest
 
 from reelwise.operators.similarity import cosine_similarity
 from reelwise.operators.similarity_estimates import overlapping_audiences, sampled_cosine_similarity
-from reelwise.operators.vector_search import flatten_matches, probed_nearest_by_cosine, top_matches
+from reelwise.operators.vector_search import flatten_matches, probed_nearest_by_cosine, shortlisted_matches, top_matches
 from reelwise.queries import (
     evaluation,
     evaluation_sql,
@@ -82,7 +82,7 @@ def test_audience_overlaps_are_exact_and_nearly_complete(spark, data_dir):
     assert len(found) == len(set(found)) >= 0.97 * len(exact) > 0
 
 
-def test_overlaps_of_audiences_larger_than_a_sketch_are_counted_exactly(spark):
+def test_overlaps_of_large_audiences_near_the_threshold_are_counted_exactly(spark):
     audiences = {1: range(6500), 2: range(3500, 10_000), 3: range(6600, 13_000), 4: range(1950), 5: range(1900)}
     records = [(user, movie, 3.0) for movie, users in audiences.items() for user in users]
     ratings = small_table(spark, records + records[:99], "user_id bigint, movie_id bigint, rating double")
@@ -121,6 +121,18 @@ def test_shortlisted_recommendations(spark, data_dir):
     assert hit_rate(scoring.model_top_n_approx(spark, data_dir).toPandas(), scores) >= 0.95
 
 
+def test_a_rare_taste_gets_its_own_shortlist(spark):
+    rng = np.random.default_rng(3)
+    users = np.vstack([rng.integers(1, 64, (5000, 4)) * [1, 1, 0, 0], [[0, 0, 9, 40], [1, 0, 50, 3]]]) / 64
+    movies = np.vstack([rng.integers(1, 64, (600, 4)) * taste for taste in ([1, 1, 0, 0], [0, 0, 1, 1])]) / 64
+    queries, items = (
+        small_table(spark, enumerate(vectors.tolist()), f"{name}_id bigint, features array<float>")
+        for name, vectors in (("query", users), ("item", movies))
+    )
+    rare = flatten_matches(shortlisted_matches(queries, items, 10)).where("query_id >= 5000").toPandas()
+    assert hit_rate(rare, pd.DataFrame(users[5000:] @ movies.T, index=[5000, 5001])) == 1
+
+
 def test_similar_users(spark, data_dir):
     cosines = cosines_to_others(as_frame(vectors_of(inputs.stored_model(spark, data_dir).users)))
     assert hit_rate(scoring.similar_users_approx(spark, data_dir).toPandas(), cosines) >= 0.9

@@ -156,13 +156,16 @@ def list_diversity(lists: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def list_churn(before: DataFrame, after: DataFrame) -> DataFrame:
-    """For two tables with one list per user: the ``n_users`` whose new list drops ``n_replaced`` of the old movies."""
+    """For two tables with one list per user: the ``n_users`` whose new list drops ``n_replaced`` of the old movies.
+
+    Every user with an old list counts. One without a new list loses all its movies.
+    """
     old, new = (
         lists.selectExpr("user_id", f"recommendations.movie_id AS {name}")
         for name, lists in (("old", before), ("new", after))
     )
-    replaced = F.size(F.array_except("old", "new")).alias("n_replaced")
-    return old.join(new, "user_id").groupBy(replaced).agg(F.count("*").alias("n_users"))
+    replaced = F.size(F.array_except("old", F.coalesce("new", F.array()))).alias("n_replaced")
+    return old.join(new, "user_id", "left").groupBy(replaced).agg(F.count("*").alias("n_users"))
 
 
 def hit_rates(entries: Mapping[str, DataFrame], held_out: DataFrame) -> DataFrame:

@@ -48,8 +48,9 @@ def test_next_movie_hit_rates_come_from_lists_that_never_saw_that_movie(spark, o
     assert n_users == len(wanted) and 0 < hit_rate / 10 <= reciprocal_rank <= hit_rate
 
 
-def test_churn_counts_the_movies_that_a_refresh_replaces(spark, odd_dir):
-    old = top_ten(inputs.stored_model(spark, odd_dir))
-    new = top_ten(FactorModel.from_factors(training.als_warm_start(spark, odd_dir)))
-    expected = Counter(len(old[user] - new[user]) for user in old.keys() & new.keys())
-    assert dict(rows(training.als_refresh_churn(spark, odd_dir))) == expected
+def test_churn_counts_the_movies_that_a_refresh_replaces(spark, small_dir):
+    old = top_ten(inputs.stored_model(spark, small_dir))
+    new = top_ten(FactorModel.from_factors(training.als_warm_start(spark, small_dir)))
+    expected = Counter(len(old[user] - new.get(user, set())) for user in old)
+    assert old.keys() - new.keys()
+    assert dict(rows(training.als_refresh_churn(spark, small_dir))) == expected

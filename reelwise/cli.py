@@ -14,16 +14,20 @@ from reelwise import defaults
 from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.factorization import Setting
 from reelwise.operators.ranking import list_entries
+from reelwise.operators.ratings import usable_ratings
 from reelwise.plans.all_jobs import STAGES, run_all_jobs
 from reelwise.plans.als_job import run_als_job
 from reelwise.plans.hybrid_job import run_hybrid_job
 from reelwise.plans.loads import LEDGER_COUNTS, RatingFileLoad, load_catalog
+from reelwise.plans.release_job import Releases
 from reelwise.plans.similarity_job import run_similarity_job
+from reelwise.sources.catalog import read_catalog
 from reelwise.sources.dataset import SCHEMAS
 from reelwise.sources.rating_files import read_ratings
 from reelwise.sources.storage import scratch_scope
 from reelwise.sources.tables import publish
 from reelwise.streaming.ingest import CurrentRatings
+from reelwise.streaming.job import batched_reader
 from reelwise.streaming.model_refresh import ModelRefresh
 from reelwise.streaming.monitors import AudienceSizes, DailyModelError, TrendingMovies
 from reelwise.streaming.similarity import LiveSimilarities
@@ -38,6 +42,7 @@ FEED_JOBS_WITH_MODEL = {"errors": DailyModelError, "factors": ModelRefresh}
 
 PATH_HELP = {
     "ratings": "a rating CSV file, or a folder of them",
+    "history": "the Parquet table of ratings",
     "similarities": "a text folder written by the similarity command",
     "catalog": "the catalogue file",
     "feed": "the folder in which Parquet files of rating events arrive",
@@ -75,6 +80,15 @@ def recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return publish(list_entries(lists), args.output).selectExpr("count(*) AS n_recommendations")
 
 
+def release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Retrain on the history and the feed, and publish the better of the new and the given model with its lists."""
+    history = usable_ratings(spark.read.schema(SCHEMAS["ratings"]).parquet(args.history))
+    feed = spark.read.schema(SCHEMAS["rating_events"]).parquet(args.feed)
+    releases = Releases(spark, args.output)
+    releases.release(history, feed, FactorModel.load(spark, args.model), read_catalog(spark, args.catalog))
+    return spark.read.parquet(f"{releases.live_folder()}/decision").withColumn("folder", F.lit(releases.live_folder()))
+
+
 def load_ratings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the new files of a folder into a typed table, and report the totals of all files loaded so far."""
     ledger = RatingFileLoad(spark, args.output).load(args.ratings)
@@ -94,7 +108,7 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         job = FEED_JOBS_WITH_MODEL[args.job](spark, args.output, FactorModel.load(spark, args.model))
     else:
         raise SystemExit(f"The job '{args.job}' needs --model.")
-    feed = spark.readStream.schema(SCHEMAS["rating_events"]).parquet(args.feed)
+    feed = batched_reader(spark).schema(SCHEMAS["rating_events"]).parquet(args.feed)
     if args.every:
         job.start(feed, processingTime=args.every).awaitTermination()
     else:
@@ -126,6 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_grid(all_command, *([value] for value in Setting()))
     all_command.add_argument("--last-stage", choices=STAGES, default=STAGES[-1])
     add(recommend, "model", "ratings", "output").add_argument("--length", type=int, default=defaults.PAGE_LENGTH)
+    add(release, "history", "feed", "model", "catalog", "output")
     add(load_ratings, "ratings", "output")
     add(load_movies, "catalog", "output").add_argument("--separator", default="|")
     feed_command = add(follow, "feed", "output")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators.profiles import movie_summary, quality_report, user_profiles
 from reelwise.operators.ratings import latest_ratings, project_ratings
+from reelwise.operators.screening import dense_core, rating_bursts
 from reelwise.operators.splits import cold_start_status, leave_last_out
 from reelwise.plans.steps import write_split
 from reelwise.plans.stores import IdIndex, RatingStore
@@ -39,6 +40,16 @@ def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(read_table(spark, data_dir, "ratings"))
 
 
+def ratings_k_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dense core of the history, in which every user has five movies or more and every movie five users."""
+    return dense_core(inputs.history(spark, data_dir))
+
+
+def rating_burst_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a movie drew over five times its usual raters, and how many of them rated nothing else."""
+    return rating_bursts(inputs.history(spark, data_dir))
+
+
 def ratings_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rating of each user and movie in the history, with its number of versions."""
     return latest_ratings(inputs.history(spark, data_dir))

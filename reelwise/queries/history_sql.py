@@ -83,3 +83,28 @@ WITH sightings AS (
 SELECT side, id, (row_number() OVER (PARTITION BY side ORDER BY is_new, id) - 1)::INTEGER AS idx, is_new
 FROM (SELECT side, id, bool_and(in_feed) AS is_new FROM sightings WHERE id IS NOT NULL GROUP BY 1, 2)
 """
+
+DENSE_CORE = f"""
+WITH RECURSIVE {HISTORY},
+passes(user_id, movie_id, earlier_size, is_settled) AS (
+    SELECT DISTINCT user_id, movie_id, -1::BIGINT, false FROM history
+    UNION ALL
+    SELECT user_id, movie_id, count(*) OVER (), count(*) OVER () = earlier_size FROM passes WHERE NOT is_settled
+    QUALIFY count(*) OVER (PARTITION BY user_id) >= 5 AND count(*) OVER (PARTITION BY movie_id) >= 5
+)
+SELECT * FROM history SEMI JOIN (FROM passes WHERE is_settled) USING (user_id, movie_id)
+"""
+
+RATING_BURSTS = f"""
+WITH {HISTORY},
+marked AS (SELECT *, count(DISTINCT movie_id) OVER (PARTITION BY user_id) = 1 AS is_single FROM history),
+days AS (
+    SELECT movie_id, rated_at::DATE AS rated_on, count(DISTINCT user_id) AS n_users, count(*) AS n,
+           count(DISTINCT user_id) FILTER (WHERE is_single) AS n_single, avg(rating) AS mean_rating
+    FROM marked WHERE rated_at IS NOT NULL GROUP BY ALL
+)
+SELECT d.movie_id, d.rated_on, d.n_users, d.n_single, coalesce(sum(b.n_users), 0)::BIGINT AS n_before, d.mean_rating,
+       sum(b.n * b.mean_rating) / sum(b.n) AS mean_before
+FROM days d LEFT JOIN days b ON b.movie_id = d.movie_id AND d.rated_on - b.rated_on BETWEEN 1 AND 28
+WHERE d.n_users >= 5 GROUP BY 1, 2, 3, 4, 6 HAVING 28 * d.n_users > 5 * n_before
+"""

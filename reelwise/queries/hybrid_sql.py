@@ -57,3 +57,16 @@ SELECT user_id, {position_in("user_id", "round(score, 6) DESC, movie_id")}, movi
 FROM (SELECT *, coalesce({BLEND}, als_prediction) AS score FROM shortlist LEFT JOIN cf USING (user_id, movie_id))
 QUALIFY position <= 10
 """
+
+# A row that train's neighbours score has a user and a movie in train, so the factor model scores it too.
+MEAN_AND_NEIGHBOR_ERRORS = f"""
+WITH {HELD_OUT},
+common AS (
+    FROM test JOIN {predictions_of(ranked_neighbors_of("test", "train", edges_of("train_pairs", both_ways=False)))}
+    USING (user_id, movie_id)
+)
+SELECT model, count(*) AS n_common, {ERRORS}
+FROM (SELECT 'cf' AS model, cf_prediction - rating AS error FROM common
+      UNION ALL SELECT 'mean', (SELECT avg(rating) FROM train) - rating FROM common)
+GROUP BY model
+"""

@@ -85,3 +85,19 @@ SELECT user_id, {position_in("user_id", "place")}, movie_id, n_fans
 FROM (SELECT user_id, count(*) AS n FROM history GROUP BY 1) JOIN chart ON place <= n + 10
 ANTI JOIN history USING (user_id, movie_id) QUALIFY position <= 10
 """
+
+LIKED_MOVIE_RULES = f"""
+WITH RECURSIVE {HISTORY},
+fans AS (SELECT movie_id, list(DISTINCT user_id) AS users FROM history WHERE rating > 2 GROUP BY movie_id),
+everyone AS (SELECT count(DISTINCT user_id) AS n, greatest(5, n / 200) AS needed FROM history WHERE rating > 2),
+frequent AS (SELECT * FROM fans, everyone WHERE len(users) >= needed),
+sets(movies, users) AS (
+    SELECT [movie_id], users FROM frequent
+    UNION ALL
+    SELECT list_append(movies, movie_id), list_intersect(s.users, f.users) AS common
+    FROM sets s JOIN frequent f ON movie_id > movies[-1] WHERE len(common) >= needed
+)
+SELECT array_to_string(movies, ',') AS liked_ids, movie_id, len(list_intersect(s.users, f.users)) AS n_users,
+       n_users / len(s.users) AS confidence, confidence * n / len(f.users) AS lift
+FROM sets s JOIN frequent f ON NOT list_contains(movies, movie_id) WHERE n_users >= needed AND confidence >= 0.5
+"""

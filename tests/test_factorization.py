@@ -1,21 +1,26 @@
+import json
 import random
+import re
 from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
-from reelwise.kernels.als_blocks import Fit
+from reelwise.operators.blocked_ratings import SIDES, BlockedRatings, BlockSizes, Fit
 from reelwise.operators.factor_model import FactorModel
-from reelwise.operators.factorization import BlockSizes, Setting, fit_model, train_factors
+from reelwise.operators.factorization import Setting, fit_model, train_factors
 from reelwise.operators.fold_in import solve_vectors
+from reelwise.operators.implicit import fit_implicit_model
 from reelwise.operators.ratings import distinct_rate_events
 from reelwise.operators.tuning import FULL_GRID, backtest, tune_model
-from reelwise.queries import history, hybrid, inputs, training
-from reelwise.session import small_table
+from reelwise.queries import history, hybrid, hybrid_sql, inputs, training
+from reelwise.session import ADAPTIVE_EXECUTION, session_options, small_table
+from reelwise.sources.storage import materialize
 from tests.brute_force import alternate, best_vector, errors, loss, rms, solve_side, vectors_of
-from tests.comparison import rows
+from tests.comparison import rows, run_sql
 
 RATING = ("user_id", "movie_id", "rating")
 TINY_BLOCKS = BlockSizes(min_values=500, max_values=2_000)
@@ -70,11 +75,11 @@ def test_a_paused_fit_resumes_from_its_last_complete_checkpoint(spark, odd_dir,
 
     users(ratings, folder=str(tmp_path), stop_after=2)
     users(ratings, folder=str(tmp_path), stop_after=3)
-    (torn,) = tmp_path.glob("*/rounds/*.3.*/_SUCCESS")
+    (torn,) = tmp_path.glob("*/_log/0*1.json")
     torn.unlink()
     resumed = users(ratings, folder=str(tmp_path), sizes=TINY_BLOCKS)
 
-    assert sorted(marker.parent.name.split(".")[2] for marker in tmp_path.glob("*/rounds/*/_SUCCESS")) == ["2", "4"]
+    assert sorted(json.loads(entry.read_text())["label"] for entry in tmp_path.glob("*/_log/*.json")) == ["2", "4"]
     assert_same_vectors(resumed, vectors_of(users(ratings)), tolerance=1e-6)
     assert users(ratings.where("user_id = 3"), folder=str(tmp_path)).count() == 1
 
@@ -93,6 +98,9 @@ def test_fit_reaches_the_loss_that_mllib_reaches(spark, small_dir):
     assert all(len(vector) == 10 and vector.min() >= 0 for vector in [*users.values(), *movies.values()])
     assert loss(triples, users, movies, 0.1) < 1.01 * other_loss
     assert rms(errors(triples, users, movies)) < 0.6 * np.std([rating for *_, rating in triples])
+    further = fit_model(train, Setting(max_iter=1), start=model.movies)
+    further_loss = loss(triples, vectors_of(further.users), vectors_of(further.movies), 0.1)
+    assert further_loss > 0.99 * loss(triples, users, movies, 0.1)
 
 
 def test_predictions_cover_the_warm_rows_and_beat_the_mean(spark, medium_dir):
@@ -105,14 +113,22 @@ def test_predictions_cover_the_warm_rows_and_beat_the_mean(spark, medium_dir):
     assert rms(prediction - rating) < 0.8 * rms(train.selectExpr("avg(rating)").first()[0] - rating)
 
 
-def test_recommended_movies_are_rated_higher_when_held_out(spark, medium_dir):
+def test_recommended_movies_are_rated_higher_when_held_out(spark, medium_dir, tmp_path, monkeypatch):
     train, test = inputs.held_out(spark, medium_dir)
+    monkeypatch.setattr(training, "scratch_path", lambda _spark, purpose: f"{tmp_path}/{purpose}")
     listed = training.als_recommend_top_n(spark, medium_dir)
     mean = F.avg("rating")
 
     assert listed.select("user_id", "movie_id").distinct().count() == 100 * train.select("user_id").distinct().count()
     assert test.join(listed, ["user_id", "movie_id"]).agg(mean).first()[0] > test.agg(mean).first()[0] + 0.5
 
+    saved = FactorModel.load(spark, f"{tmp_path}/model")
+    users, movies = vectors_of(saved.users), vectors_of(saved.movies)
+    catalog = np.array(list(movies.values()))
+    for user, own in listed.toPandas().sort_values("position").groupby("user_id"):
+        assert np.allclose(own.score, [users[user] @ movies[movie] for movie in own.movie_id], atol=1e-4)
+        assert np.allclose(own.score, np.sort(catalog @ users[user])[:-101:-1], atol=1e-4)
+
 
 def test_the_full_grid_changes_rank_fastest_and_rounds_slowest():
     assert len(FULL_GRID) == 27
@@ -211,3 +227,58 @@ def test_models_are_compared_on_common_rows(spark, medium_dir):
     assert {row.n_common for row in report.values()} == {blended.n_covered}
     assert blended.rmse <= 0.7 * als.rmse + 0.3 * cf.rmse
     assert max(als.rmse, blended.rmse) < 0.8 * mean.rmse
+    for exact in run_sql(hybrid_sql.MEAN_AND_NEIGHBOR_ERRORS, medium_dir).to_pylist():
+        assert {name: report[exact["model"]][name] for name in exact} == pytest.approx(exact, abs=1e-6)
+
+
+def test_the_rounds_shuffle_vectors_and_no_ratings(spark, odd_dir):
+    ratings = inputs.history(spark, odd_dir).dropDuplicates(["user_id", "movie_id"])
+    cells = materialize(ratings.selectExpr(*RATING, "0 AS part", "1L AS n", "1L AS weight"), "cells")
+    with BlockedRatings(cells, [Fit(3, 0.1)], TINY_BLOCKS) as blocked:
+        vectors = materialize(blocked.random_start(1), "start")
+        for side in SIDES * 2:
+            vectors = blocked.solve(side, vectors)
+        with session_options(spark, {ADAPTIVE_EXECUTION: "false"}):
+            pending, shuffled = [vectors._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(number) for number in range(node.children().size())]
+        shuffled += [node.schema().simpleString()] if node.nodeName() == "Exchange" else []
+
+    assert len(shuffled) == 4 + 2 * len(blocked.hot_sides)
+    assert all("features" in columns and not re.search(r"cells|\brating\b", columns) for columns in shuffled)
+
+
+def test_a_vector_of_the_wrong_length_is_an_error(spark):
+    users, movies = (small_table(spark, [(1, [1.0] * 3)], f"{side}_id bigint, features array<float>") for side in SIDES)
+    pair = small_table(spark, [(1, 1)], "user_id bigint, movie_id bigint")
+    with pytest.raises(PySparkException, match="wrong length"):
+        FactorModel(users, movies, rank=2).score(pair).collect()
+
+
+def test_implicit_movie_vectors_minimise_the_loss_over_all_combinations(spark):
+    rng = random.Random(8)
+    triples = [(rng.randrange(40), rng.randrange(25), rng.randrange(1, 11) / 2) for _ in range(300)]
+    triples += [(2**40 + user, 0, 4.0) for user in range(150)]
+    ratings = small_table(spark, triples, "user_id bigint, movie_id bigint, rating double")
+    model = fit_implicit_model(ratings, Setting(2, 0.1, 3), sizes=TINY_BLOCKS)
+
+    liked = {(user, movie): rating for user, movie, rating in sorted(triples) if rating > 2}
+    users, expected = vectors_of(model.users), {}
+    matrix = np.array(list(users.values()))
+    for movie in {movie for _, movie in liked}:
+        best = np.array([liked.get((user, movie), 0) for user in users])
+        system = matrix.T * (1 + best) @ matrix + 0.1 * np.count_nonzero(best) * np.eye(3)
+        expected[movie] = np.linalg.solve(system, matrix.T @ ((1 + best) * (best > 0)))
+    assert users.keys() == {user for user, _ in liked}
+    assert_same_vectors(model.movies, expected)
+
+
+def test_implicit_lists_are_unseen_varied_and_find_liked_movies(spark, medium_dir):
+    train, test = (set(rows(side, *RATING)) for side in inputs.held_out(spark, medium_dir))
+    listed = set(rows(training.implicit_feedback_recommend(spark, medium_dir), "user_id", "movie_id"))
+    liked = {(user, movie) for user, movie, rating in test if rating > 2}
+
+    assert len(listed) == 10 * len({user for user, _, rating in train if rating > 2})
+    assert not listed & {(user, movie) for user, movie, _ in train}
+    assert len(listed & liked) >= 0.11 * len(liked) and len({movie for _, movie in listed}) >= 80

@@ -9,8 +9,10 @@ import pytest
 
 from reelwise.cli import main
 from reelwise.operators.factor_model import FactorModel
+from reelwise.operators.factorization import Setting
+from reelwise.plans import release_job
 from reelwise.plans.steps import read_split
-from reelwise.queries import inputs, jobs, jobs_sql, streams_sql
+from reelwise.queries import history_sql, inputs, jobs, jobs_sql, streams_sql
 from reelwise.sources.similarity_text import read_similarity_text
 from tests.brute_force import errors, rms, vectors_of
 from tests.comparison import rows, run_sql
@@ -103,7 +105,7 @@ def test_hybrid_job_counts_every_repeated_similarity(spark, run, ratings_path, s
 def test_a_restart_skips_finished_stages_and_ignores_unfinished_output(run, ratings_path, tmp_path):
     (lost,) = run("run-all", ratings_path, tmp_path, *ONE_SETTING, "--last-stage", "similarity")
     # As if the run had died while it wrote: the stage is not recorded, and its folder holds a made-up cut line.
-    next(tmp_path.glob("stages/*/_SUCCESS")).unlink()
+    next(tmp_path.glob("stages/_log/*.json")).unlink()
     Path(lost["output"], "part-99999.txt").write_text("((1, 2), (0.")
 
     (first,) = run("run-all", ratings_path, tmp_path, *ONE_SETTING, "--last-stage", "similarity")
@@ -143,3 +145,40 @@ def test_follow_command_catches_up_with_a_feed(run, odd_dir, tmp_path):
     assert run(*command, "--model", odd_dir) == [{"n_rows": len(run_sql(streams_sql.DAILY_ERRORS, odd_dir))}]
     with pytest.raises(SystemExit, match="--model"):
         run(*command)
+
+
+def test_a_blank_first_line_is_the_header(run, tmp_path):
+    (tmp_path / "ratings.csv").write_text("\n1,10,4.0\n1,20,3.0\n1,30,5.0\n")
+    assert run("similarity", tmp_path / "ratings.csv", tmp_path / "out") == [{"n_pairs": 3}]
+
+
+def test_a_release_holds_the_better_model_and_its_lists(spark, run, small_dir, tmp_path):
+    paths = [f"{small_dir}/{table}.parquet" for table in ("ratings", "rating_events")]
+    (decision,) = run("release", *paths, small_dir, inputs.catalog_folder(spark, small_dir), tmp_path)
+    users, movies = load_vectors(spark, f"{decision['folder']}/model")
+    merged = run_sql(history_sql.MERGED_RATINGS, small_dir).to_pandas()
+    titles = dict(rows(inputs.catalog(spark, small_dir)))
+
+    expected, fans = [], merged[merged.rating > 2].movie_id.value_counts().to_dict()
+    for user, own in merged.groupby("user_id"):
+        merit = {movie: users[user] @ vector for movie, vector in movies.items()} if user in users else fans
+        best = sorted(merit.keys() & titles.keys() - set(own.movie_id), key=lambda movie: (-merit[movie], movie))
+        source = "candidate" if user in users else "popular"
+        expected += [(user, place, movie, titles[movie], source) for place, movie in enumerate(best[:10], start=1)]
+    published = rows(release_job.Releases(spark, str(tmp_path)).live_lists())
+    assert decision["live"] == "candidate" and decision["candidate_rmse"] < decision["stored_rmse"]
+    assert [row[:5] for row in published] == expected
+    assert {row[6:] for row in published} == {(decision["candidate_rmse"], decision["stored_rmse"])}
+
+
+def test_a_worse_candidate_stays_out_and_a_failed_run_changes_nothing(spark, small_dir, tmp_path, monkeypatch):
+    tables = [read(spark, small_dir) for read in (inputs.history, inputs.feed, inputs.stored_model, inputs.catalog)]
+    releases, hopeless = release_job.Releases(spark, str(tmp_path)), Setting(1, 1000.0, 1)
+    releases.release(*tables, hopeless)
+    live = releases.live_folder()
+    assert rows(releases.live_lists().select("source").distinct()) == [("popular",), ("stored",)]
+
+    monkeypatch.delattr(release_job, "_titled_lists")
+    with pytest.raises(NameError):
+        releases.release(*tables, hopeless)
+    assert releases.live_folder() == live

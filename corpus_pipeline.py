@@ -7,17 +7,20 @@ text pass every filter and are packed as one end token, and no rows give no rows
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm.corpus import read_corpus_table
 from reelwise.llm.decontamination import drop_contaminated
 from reelwise.llm.jaccard_join import drop_near_duplicates
-from reelwise.llm.packing import pack_documents
+from reelwise.llm.packing import assemble_sequences, pack_documents
 from reelwise.llm.queries import corpus_toxicity_model, with_checksums
 from reelwise.llm.substring_dedup import remove_repeated_passages
 from reelwise.llm.toxicity import drop_toxic
-from reelwise.sources.storage import scratch_path, scratch_scope, write_parquet
+from reelwise.sources.storage import require_unused, scratch_path, scratch_scope, write_parquet
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +69,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = write_parquet(stage(spark, docs, sf_dir), path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a corpus into a folder of training sequences of 1,024 token ids."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("reelwise-corpus").getOrCreate()
+    require_unused(spark, args.output)
+    with scratch_scope(spark):
+        write_parquet(assemble_sequences(run(spark, args.corpus)), args.output)
+
+
+if __name__ == "__main__":
+    main()

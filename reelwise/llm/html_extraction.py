@@ -24,5 +24,5 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str =
     length and depth, and of two subtrees with equal sums the earlier leads. No other column is read, repeated rows are
     treated alike, and no rows give no rows.
     """
-    extract = block_function(pages.sparkSession, lambda block: [main_text(html) for html in block.to_pylist()], "string")
+    extract = block_function(pages.sparkSession, lambda block: list(map(main_text, block.to_pylist())), "string")
     return pages.withColumn(text_col, extract(F.make_valid_utf8(html_col)))

@@ -30,7 +30,9 @@ IMPLIED_ENDS = {
 }
 # Tags, roles, and words in classes and ids, with which a page declares that a part is not its article.
 FURNITURE_TAGS = frozenset("aside button dialog footer header menu nav".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
+)
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "header masthead menu modal nav navbar navigation newsletter notice popup promo related replies share sidebar "
@@ -177,7 +179,8 @@ def _is_furniture(node: Node, body: Node) -> bool:
     if not attributes:
         return False
     names = NAME_PART.findall(f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
-    return not FURNITURE_NAMES.isdisjoint(map(str.lower, names)) or bool(HIDING_STYLE.search(attributes.get("style") or ""))
+    is_hidden = HIDING_STYLE.search(attributes.get("style") or "") is not None
+    return is_hidden or not FURNITURE_NAMES.isdisjoint(map(str.lower, names))
 
 
 def _container(node: Node) -> Node:

@@ -63,7 +63,8 @@ class Reading:
         self.first_windows = np.cumsum(n_windows) - n_windows
         text, step = spread(n_windows)
         positions = (words.bounds[text] + step * STRIDE_WORDS)[:, None] + np.arange(WINDOW_WORDS)
-        self.windows = np.append(self.numbers, np.int32(-1))[np.where(positions < words.bounds[text + 1, None], positions, -1)]
+        positions[positions >= words.bounds[text + 1, None]] = -1
+        self.windows = np.append(self.numbers, np.int32(-1))[positions]
 
     def grams_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram features of some words, each with the place of its word among them."""
@@ -120,7 +121,8 @@ def fit_classifier(texts: Sequence[bytes | None], labels: Sequence[int], seed: i
     """
     random, (texts, labels) = np.random.default_rng(seed), _without_copies(texts, labels)
     embeddings = np.zeros((1 << FEATURE_BITS, EMBEDDING_SIZE), np.float32)
-    model = Classifier(initial_weights(N_INPUTS, HIDDEN_SIZE, random), embeddings, np.zeros(len(embeddings), np.float32))
+    no_evidence = np.zeros(len(embeddings), np.float32)
+    model = Classifier(initial_weights(N_INPUTS, HIDDEN_SIZE, random), embeddings, no_evidence)
     class_sizes = np.bincount(labels, minlength=2)
     if not class_sizes.all():
         model.network["output"][:], model.network["output_bias"][:] = 0, 5 if class_sizes[1] else -5
@@ -151,7 +153,7 @@ def fit_classifier(texts: Sequence[bytes | None], labels: Sequence[int], seed: i
 
 
 def _without_copies(texts: Sequence[bytes | None], labels: Sequence[int]) -> tuple[list[bytes | None], np.ndarray]:
-    """One text per label and lowest shingle hash. Otherwise all words of a much copied text would look like evidence."""
+    """One text per label and lowest shingle hash. Else all words of a much copied text would look like evidence."""
     kept = {(label, *shingle_sets([text], COPY_SHINGLE_WORDS)[0][:1]): text for text, label in zip(texts, labels)}
     return list(kept.values()), np.array([label for label, *_ in kept], np.int64)
 

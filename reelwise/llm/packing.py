@@ -1,7 +1,7 @@
 """Packing documents into training sequences in which every source has its target share of the tokens.
 
 Each source is a queue of its documents, shuffled by a hash. Deficit round-robin serves all queues once per sequence.
-Texts are tokenized once and their ids are shuffled once, in stretches of a queue, so a hot source spreads over all tasks.
+Texts are tokenized once. Their ids are shuffled once, in stretches of a queue, so a hot source spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ def assemble_sequences(pieces: DataFrame, window: int = SEQUENCE_TOKENS, pad_id:
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     padded = F.rpad(joined, 4 * window, F.lit(pad_id.to_bytes(4, "little")))
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), ordered)
-    return sequences.select("sequence_id", "n_tokens", padded.alias("ids"), F.col("pieces.offset").alias("piece_offsets"))
+    return sequences.withColumns({"ids": padded, "piece_offsets": F.col("pieces.offset")}).drop("pieces")
 
 
 def _queues(

@@ -1,4 +1,4 @@
-"""DuckDB statements of the results that SQL can express, by the plainest method. The tests compare the queries with them."""
+"""What the reports in :mod:`reelwise.llm.queries` return, stated by the plainest method where SQL can express it."""
 
 WORDS_KEPT_AFTER_DEDUP = r"""
 WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
@@ -29,7 +29,8 @@ WITH RECURSIVE texts AS (
 placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS size FROM texts),
 shingles AS (
     SELECT DISTINCT doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+            AS shingle
     FROM placed QUALIFY place = 1 OR place + 4 <= size
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
@@ -52,12 +53,16 @@ WITH texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ),
 widths AS (SELECT DISTINCT least(len(words), 13) AS width FROM texts WHERE is_item AND len(words) > 0),
-placed AS (SELECT is_item, id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS size FROM texts),
+placed AS (
+    SELECT is_item, id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS size FROM texts
+),
 ahead AS (
-    SELECT *, list(word) OVER (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS next
+    SELECT *, list(word) OVER (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+        AS next
     FROM placed
 ),
 windows AS (
@@ -70,6 +75,7 @@ hits AS (
 ),
 totals AS (SELECT id, count(DISTINCT place) AS n, list_sort(list(DISTINCT item)) AS items FROM hits GROUP BY id)
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
-    sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+    sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM texts LEFT JOIN totals USING (id) WHERE NOT is_item
 """

@@ -2,7 +2,6 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -77,12 +76,13 @@ def test_odd_rows_survive_a_round_trip_in_any_partitioning(spark):
 def test_a_given_mixture_holds_until_a_source_runs_dry(spark):
     corpus = [(number, prose(number, 40), "ab"[number % 2]) for number in range(60)]
     pieces = pack_documents(sourced(spark, corpus), {"a": 3, "b": 1}, window=32)
-    mixtures = [tokens_by_source(sequence) for sequence in sequences_of(pieces.collect(), 32)]
+    sequences = sequences_of(pieces.collect(), 32)
+    mixtures = [tokens_by_source(sequence) for sequence in sequences]
     with_both = sum(mixture["a"] for mixture in mixtures) // 24
     assert mixtures[:with_both] == [{"a": 24, "b": 8}] * with_both
     assert all(set(mixture) == {"b"} for mixture in mixtures[with_both + 1 :])
 
-    for (_, size, joined, offsets), own in zip(rows(assemble_sequences(pieces, 32)), sequences_of(pieces.collect(), 32)):
+    for (_, size, joined, offsets), own in zip(rows(assemble_sequences(pieces, 32)), sequences):
         assert joined == b"".join(piece.ids for piece in own) + bytes(4 * (32 - size))
         assert offsets == [piece.offset for piece in own]
 

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -56,9 +57,13 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, planted_di
     assert rows(first_pieces, "doc_id") == rows(docs, "doc_id")
 
 
-def test_the_whole_run_packs_most_of_the_corpus(spark, small_dir):
-    packed = corpus_pipeline.run(spark, small_dir).select("doc_id").distinct().count()
-    assert 0.6 < packed / read_corpus_table(spark, small_dir, "documents").count() < 0.95
+def test_the_command_packs_most_of_the_corpus_into_full_sequences(spark, small_dir, tmp_path):
+    corpus_pipeline.main([small_dir, f"{tmp_path}/sequences"])
+    sequences = rows(spark.read.parquet(f"{tmp_path}/sequences"), "sequence_id", "n_tokens", "ids")
+    ids = np.concatenate([np.frombuffer(padded, "<u4")[:size] for _, size, padded in sequences])
+
+    assert {len(padded) for *_, padded in sequences} == {4 * 1024} and len(ids) > 1024 * (len(sequences) - 1)
+    assert 0.6 < np.count_nonzero(ids == 0) / read_corpus_table(spark, small_dir, "documents").count() < 0.95
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

@@ -72,7 +72,8 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_the_report_on_the_corpus(spark, small_dir):
     texts = rows(read_corpus_table(spark, small_dir, "documents"), "doc_id", "text")
     report = token_counts(spark, small_dir)
-    assert rows(report) == [(doc_id, len(text.encode()), len(ids(text)), len(ids(text)) > 1024) for doc_id, text in texts]
+    sizes = [(doc_id, len(text.encode()), len(ids(text))) for doc_id, text in texts]
+    assert rows(report) == [(*row, row[2] > 1024) for row in sizes]
     assert "Exchange" not in physical_plan(report)
 
 

@@ -12,12 +12,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.columns import computed_once
 from reelwise.llm.expressions import ALPHANUMERIC_WORD, bind, fold_ascii, gram_hashes, words_of
+from reelwise.operators.skew import attach
 from reelwise.sources.storage import materialize
 
 WINDOW_WORDS = 13
 MIN_PERCENT = 5
 MAX_BROADCAST_BYTES = 32 << 20
+KEYS = ["fingerprint", "span"]
 
 
 def find_contamination(
@@ -39,9 +42,17 @@ def find_contamination(
     repeated. Items that share an id are listed once, and an item without one hits words but is not listed. Other
     columns are ignored. No documents give no rows, and no items give no hits.
     """
-    judged = _judged(docs.select(id_col, text_col), benchmark, window, min_percent, id_col, text_col)
-    item_ids = F.sort_array(F.array_distinct(F.array_compact("spans.item_id"))).alias("item_ids")
-    return judged.select(F.col("row")[id_col].alias("doc_id"), "n_words", "n_hit", item_ids, "spans", "contaminated")
+    n_words = F.size(words_of(F.col(text_col), ALPHANUMERIC_WORD)).cast("bigint").alias("n_words")
+    rows = docs.select(_row_key(id_col, text_col), F.col(id_col).alias("doc_id"), n_words)
+    matched = _matched_rows(docs, benchmark, window, min_percent, id_col, text_col)
+    return attach(rows, matched, "row_key", "left").selectExpr(
+        "doc_id",
+        "n_words",
+        "nvl(n_hit, 0) AS n_hit",
+        "nvl(sort_array(array_distinct(array_compact(spans.item_id))), array()) AS item_ids",
+        "nvl(spans, array()) AS spans",
+        "nvl(contaminated, false) AS contaminated",
+    )
 
 
 def drop_contaminated(
@@ -53,7 +64,10 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows, with all their columns, that :func:`find_contamination` does not call contaminated."""
-    return _judged(docs, benchmark, window, min_percent, id_col, text_col).where("NOT contaminated").select("row.*")
+    matched = _matched_rows(docs, benchmark, window, min_percent, id_col, text_col)
+    leaks = materialize(matched.where("contaminated").select("row_key"), "leaks")
+    rows = docs.select(_row_key(id_col, text_col), F.struct("*").alias("row"))
+    return rows.join(leaks, "row_key", "left_anti").select("row.*")
 
 
 def winnow(texts: DataFrame, span: int) -> DataFrame:
@@ -72,69 +86,85 @@ def winnow(texts: DataFrame, span: int) -> DataFrame:
     return spans.where(is_new).withColumn("position", F.col("first") + last_lowest).drop("grams", "first")
 
 
-def _judged(docs: DataFrame, benchmark: DataFrame, window: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """Each input ``row`` as a struct, with its ``spans``, ``n_words``, ``n_hit`` and ``contaminated``."""
+def _matched_rows(
+    docs: DataFrame, benchmark: DataFrame, window: int, min_percent: int, id_col: str, text_col: str
+) -> DataFrame:
+    """``row_key, spans, n_hit, contaminated`` for the rows with a verified match."""
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    rows = docs.select(F.xxhash64(id_col, text_col).alias("row_key"), F.struct("*").alias("row"))
-    text = F.col("row")[text_col]
-    hits = materialize(_hits(rows.select("row_key", _words(text).alias("words")), benchmark, window), "hits")
-    spans = F.when(F.col("hits").isNotNull(), bind(_words(text), lambda words: _verified_spans(words, window)))
-    judged = rows.join(hits, "row_key", "left").select("row", F.coalesce(spans, F.array()).alias("spans"))
-    counted = judged.select(
-        "*",
-        F.size(words_of(text, ALPHANUMERIC_WORD)).cast("bigint").alias("n_words"),
-        F.expr("bigint(size(array_distinct(flatten(transform(spans, s -> sequence(s.start, s.end - 1)))))) AS n_hit"),
-    )
-    return counted.withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {percent} * n_words"))
+    texts = docs.select(_row_key(id_col, text_col), F.col(text_col).alias("text"))
+    spans = F.sort_array(F.collect_set(F.struct("item_id", "start", "end"))).alias("spans")
+    matched = _extend(_hits(texts, benchmark, window), window).groupBy("row_key", "text_length").agg(spans)
+    covered = "array_distinct(flatten(transform(spans, span -> sequence(span.start, span.end - 1))))"
+    counted = matched.withColumn("n_hit", F.expr(f"bigint(size({covered}))"))
+    return counted.withColumn("contaminated", F.expr(f"100 * n_hit >= {min_percent} * text_length")).drop("text_length")
 
 
 def _hits(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """``row_key, hits`` for the texts that share a fingerprint with an item.
+    """The rows of the index whose fingerprint a text has, with its ``row_key``, ``position`` and the words there.
 
     The texts are winnowed once for each span that some item needs, which is only ``window`` unless items are shorter.
+    An index of a checked size is broadcast, and then no text is shuffled. A larger one is joined with the bare
+    fingerprints, and the hits are brought back to their texts.
     """
-    index = materialize(_benchmark_index(benchmark, window), "benchmark-index")
-    row_bytes = F.octet_length(F.concat_ws("", "context")) + 16 * F.size("context")
+    index = materialize(_benchmark_index(benchmark, window).drop("position"), "benchmark-index")
+    row_bytes = F.octet_length(F.concat_ws("", "item_before", "item_onward")) + 32 * window
     sizes = dict(index.groupBy("span").agg(F.sum(row_bytes)).collect())
+    words = _words(F.col("text")).alias("words")
+    split = texts.select("row_key", words)
+    winnowed = [winnow(split.withColumn("span", F.lit(span)), span) for span in sizes or [window]]
     if sum(sizes.values()) <= MAX_BROADCAST_BYTES:
-        index = F.broadcast(index)
-    winnowed = [winnow(texts, span).drop("words").withColumn("span", F.lit(span)) for span in sizes or [window]]
-    joined = reduce(DataFrame.union, winnowed).join(index, ["fingerprint", "span"])
-    hit = F.struct("position", "item_id", "needed", "context")
-    return joined.groupBy("row_key").agg(F.collect_set(hit).alias("hits"))
+        joined = (rows.join(F.broadcast(index), KEYS) for rows in winnowed)
+        return reduce(DataFrame.union, (_cut_to_surroundings(rows, "text", window) for rows in joined))
+    joined = attach(reduce(DataFrame.union, (rows.drop("words") for rows in winnowed)), index, KEYS)
+    listed = joined.groupBy("row_key").agg(F.collect_set(F.struct("position", *index.columns)).alias("hits"))
+    hits = attach(texts, listed, "row_key").select("*", words).select("row_key", "words", F.inline("hits"))
+    return _cut_to_surroundings(hits, "text", window)
 
 
 def _benchmark_index(benchmark: DataFrame, window: int) -> DataFrame:
-    """The items' fingerprints, each with the number of words ``needed`` for a match and the ``context`` to extend it.
+    """The items' fingerprints, each with the ``span`` that selected it and the words around it.
 
     An item that is shorter than the window is winnowed with the longest power of two that fits it.
     """
     spans = [window, *(1 << bit for bit in reversed(range((window - 1).bit_length())))]
     items = benchmark.select("item_id", _words(F.col("text")).alias("words"))
     items = items.withColumn("span", F.coalesce(*(F.when(F.size("words") >= span, span) for span in spans)))
-    winnowed = reduce(DataFrame.union, (winnow(items.where(F.col("span") == span), span) for span in spans))
-    context = f"transform(sequence({1 - window}, {window - 1}), step -> get(words, position + step)) AS context"
-    return winnowed.selectExpr("fingerprint", "span", "item_id", f"least(size(words), {window}) AS needed", context)
+    winnowed = (winnow(items.where(F.col("span") == span), span) for span in spans)
+    return reduce(DataFrame.union, (_cut_to_surroundings(rows, "item", window) for rows in winnowed))
 
 
-def _verified_spans(words: Column, window: int) -> Column:
-    """Extend each hit both ways while the words agree, and keep those that get long enough.
+def _extend(hits: DataFrame, window: int) -> DataFrame:
+    """Follow each hit both ways while the words agree, and keep those whose ``start`` and ``end`` are far enough apart.
 
     Every matching window holds a hit of its own, so no hit has to be followed further than one window.
     """
 
-    def extend(hit: Column) -> Column:
-        def agreeing(steps: range) -> Column:
-            same = (F.get(words, hit.position + step) == hit.context[window - 1 + step] for step in steps)
-            stops = (F.when(~agrees.eqNullSafe(True), count) for count, agrees in enumerate(same))
-            return F.coalesce(*stops, F.lit(len(steps)))
+    def agreeing(way: str) -> str:
+        same = f"zip_with(text_{way}, item_{way}, (own, other) -> own <=> other)"
+        return f"int(array_position(array_append({same}, false), false) - 1)"
+
+    ends = F.expr(f"position - {agreeing('before')} AS start"), F.expr(f"position + {agreeing('onward')} AS end")
+    return hits.select("*", computed_once(*ends)).where(f"end - start >= least(item_length, {window})")
+
+
+def _cut_to_surroundings(rows: DataFrame, owner: str, window: int) -> DataFrame:
+    """Replace ``words`` by ``<owner>_length``, and by those ``_before`` the position, nearest first, and ``_onward``.
+
+    This must directly follow the step that makes many rows of one text, so that they never carry copies of its words.
+    """
+    n_before = f"least(position, {window - 1})"
+    surroundings = computed_once(
+        F.expr(f"size(words) AS {owner}_length"),
+        F.expr(f"reverse(slice(words, position + 1 - {n_before}, {n_before})) AS {owner}_before"),
+        F.expr(f"slice(words, position + 1, {window}) AS {owner}_onward"),
+    )
+    return rows.select("*", surroundings).drop("words")
 
-        start, end = hit.position - agreeing(range(-1, -window, -1)), hit.position + agreeing(range(window))
-        match = F.struct(hit.item_id.alias("item_id"), start.alias("start"), end.alias("end"))
-        return bind(match, lambda found: F.when(found.end - found.start >= hit.needed, found))
 
-    return F.array_compact(F.transform("hits", extend))
+def _row_key(id_col: str, text_col: str) -> Column:
+    """A key that tells rows apart even if their ids are null or repeated."""
+    return F.xxhash64(id_col, text_col).alias("row_key")
 
 
 def _words(text: Column) -> Column:

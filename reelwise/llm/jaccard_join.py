@@ -1,8 +1,8 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with equal sets are represented by their lowest id.
-2. Similar sets share one of their rarest shingles. All holders of such a shingle join the group of its lowest holder,
-   so that near copies meet in a few groups and not once per shingle.
+2. Similar sets share several of their rarest shingles, so a set that shares too few is done with. The other holders of
+   such a shingle join the group of its lowest holder, so that near copies meet in a few groups, not once per shingle.
 3. Each group is cut into bands of set sizes, and each band into tiles with a bounded number of rows and shingles.
 4. Within a tile, the bit counts of hashed bitmaps bound every overlap from above. Only the rows that may still have a
    partner fetch their text, and are then compared by exact intersection of sorted arrays.
@@ -148,8 +148,13 @@ class _TiledJoin:
         groups = attach(postings, holders.where("n_holders > 1").drop("n_holders"), "shingle")
         representatives = self.sets.where("doc_id = representative").select("doc_id")
         signatures = profiles.join(representatives, "doc_id", "left_semi").select("doc_id", "n_shingles", "bitmap")
-        members = groups.select("doc_id", "leader").distinct().join(signatures.distinct(), "doc_id")
+        listed = groups.groupBy("doc_id").agg(F.count("*").alias("n_shared"), F.collect_set("leader").alias("leaders"))
         smallest = f"greatest(1, n_shingles * {self.threshold.numerator} div {self.threshold.denominator})"
+        members = (
+            listed.join(signatures.distinct(), "doc_id")
+            .where(f"n_shared > {smallest} div {shingle_sets.SHINGLES_PER_WITNESS}")
+            .selectExpr("doc_id", "n_shingles", "bitmap", "explode(leaders) AS leader")
+        )
         lowest, home = (f"int(log2({size}) * {BANDS_PER_DOUBLING})" for size in (smallest, "n_shingles"))
         banded = members.selectExpr("*", f"explode(sequence({lowest}, {home})) AS band")
         return banded.withColumn("is_home", F.expr(f"band = {home}"))

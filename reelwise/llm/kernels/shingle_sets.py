@@ -14,6 +14,7 @@ from reelwise.llm.kernels.words import CASE_FOLDED, SpanNames, Words, spread
 
 COMMONNESS_SLOTS = 1 << 20
 BITS_PER_SHINGLE = 2
+SHINGLES_PER_WITNESS = 50
 
 
 def shingle_sets(texts: Sequence[bytes | None], width: int) -> list[np.ndarray]:
@@ -38,7 +39,11 @@ def repeated_shingles(block: pa.RecordBatch, width: int) -> dict[str, np.ndarray
 
 
 def profiles(block: pa.RecordBatch, width: int, threshold: Fraction, commonness: np.ndarray) -> dict[str, Sequence]:
-    """Each set's size, digest, bitmap and prefix: so many of its rarest shingles that similar sets share one."""
+    """Each set's size, digest, bitmap and prefix: its rarest shingles.
+
+    The prefix is long enough to hold the first shingle that the set shares with any similar one, and a further shared
+    one for every ``SHINGLES_PER_WITNESS`` of its size.
+    """
     sets = shingle_sets(block["text"].to_pylist(), width)
     rarest_first = (own[np.argsort(commonness[own & (COMMONNESS_SLOTS - 1)], kind="stable")] for own in sets)
     return {
@@ -46,7 +51,7 @@ def profiles(block: pa.RecordBatch, width: int, threshold: Fraction, commonness:
         "n_shingles": [len(own) for own in sets],
         "digest": [hashlib.blake2b(own, digest_size=16).digest() for own in sets],
         "bitmap": [bitmap(own) for own in sets],
-        "prefix": [own[: len(own) - math.ceil(threshold * len(own)) + 1] for own in rarest_first],
+        "prefix": [own[: _prefix_length(len(own), threshold)] for own in rarest_first],
     }
 
 
@@ -110,6 +115,10 @@ def spanning_links(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     return pa.table({"high": ids, "low": lowest}).filter(ids != lowest)
 
 
+def _prefix_length(size: int, threshold: Fraction) -> int:
+    return size - math.ceil(threshold * size) + 1 + size // SHINGLES_PER_WITNESS
+
+
 def _overlap(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
     """The exact size of the intersection of two sorted arrays, and the sum of their sizes."""
     return np.count_nonzero(right.take(right.searchsorted(left), mode="clip") == left), len(left) + len(right)

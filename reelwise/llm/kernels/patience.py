@@ -83,11 +83,8 @@ class Scanner:
     def __init__(self, templates: Sequence[tuple[str, str]], min_coverage: float):
         words = Words([text.encode() for _, text in templates], ALPHANUMERIC)
         self.vocabulary, numbers = np.unique(words.hashes(), return_inverse=True)
-        self.templates = [
-            (name, own.tolist(), np.bincount(own, minlength=len(self.vocabulary)))
-            for (name, _), own in zip(templates, np.split(numbers, words.bounds[1:-1]))
-            if len(own)
-        ]
+        numbered = zip(templates, np.split(numbers, words.bounds[1:-1]))
+        self.templates = [(name, own) for (name, _), own in numbered if len(own)]
         self.min_coverage = min_coverage
         self.may_be_known = np.zeros(FILTER_SLOTS, bool)
         self.may_be_known[self.vocabulary % FILTER_SLOTS] = True
@@ -102,30 +99,37 @@ class Scanner:
         known, numbers = known[is_known], numbers[is_known]
         rows = np.searchsorted(words.bounds, known, "right") - 1
         found: list[list[Match]] = [[] for _ in texts]
-        for name, template, counts in self.templates:
-            own = np.flatnonzero((counts > 0)[numbers])
-            for row, aligned in self._alignments(known[own], numbers[own], rows[own], template, counts):
+        occurrences = np.bincount(numbers, minlength=len(self.vocabulary))
+        for name, template in self.templates:
+            for row, aligned in self._alignments(known, numbers, rows, template, occurrences):
                 start, end = (words.starts[aligned[0]], words.ends[aligned[-1]]) - words.origins[row]
                 found[row].append(Match(name, len(aligned) / len(template), len(aligned), int(start), int(end)))
         return [_without_overlaps(matches) for matches in found]
 
     def _alignments(
-        self, positions: np.ndarray, numbers: np.ndarray, rows: np.ndarray, template: list[int], counts: np.ndarray
+        self, places: np.ndarray, numbers: np.ndarray, rows: np.ndarray, template: np.ndarray, occurrences: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """The row and aligned positions of each passage, out of the positions that hold one of the template's words."""
+        """The row and aligned places of each passage, from the places and numbers of the words that templates use.
+
+        A passage can lack only so many words, so it must hold one of the template's rarest.
+        """
         needed = max(1, math.ceil(self.min_coverage * len(template) - 1e-9))
-        reach, last = math.ceil(MAX_STRETCH * len(template)), np.arange(needed - 1, len(positions))
-        is_dense = (positions[last] - positions[: len(last)] < reach) & (rows[last] == rows[: len(last)])
+        rarest = template[np.argsort(occurrences[template])[: len(template) - needed + 1]]
+        if not occurrences[rarest].any():
+            return
+        counts = np.bincount(template, minlength=len(occurrences))
+        places, numbers, rows = (values[counts[numbers] > 0] for values in (places, numbers, rows))
+        within_reach = places.searchsorted(places + math.ceil(MAX_STRETCH * len(template)))
+        firsts, stops = np.arange(len(places)), np.minimum(within_reach, rows.searchsorted(rows, "right"))
+        rare_before = np.append(0, np.isin(numbers, rarest).cumsum())
         settled = 0
-        for first in np.flatnonzero(is_dense):
-            if first < settled:
-                continue
-            stop = min(positions.searchsorted(positions[first] + reach), rows.searchsorted(rows[first], "right"))
-            if np.minimum(np.bincount(numbers[first:stop], minlength=len(counts)), counts).sum() < needed:
+        for first in firsts[(stops - firsts >= needed) & (rare_before[stops] > rare_before[firsts])]:
+            passage = numbers[first : stops[first]]
+            if first < settled or np.minimum(np.bincount(passage, minlength=len(counts)), counts).sum() < needed:
                 continue
-            aligned = [first + at for at, _ in align(numbers[first:stop].tolist(), template)]
+            aligned = [first + at for at, _ in align(passage.tolist(), template.tolist())]
             if len(aligned) >= needed:
-                yield rows[first], positions[aligned]
+                yield rows[first], places[aligned]
             if len(aligned) == len(template):
                 settled = aligned[-1] + 1
 

@@ -62,6 +62,10 @@ def test_words_out_of_order_far_apart_or_in_different_texts_are_no_notice():
     assert SCANNER.scan([b"all rights", b"reserved"]) == [[], []]
 
 
+def test_a_flood_of_one_template_word_does_not_hide_a_notice():
+    assert [match.license for match in scan("the " * 300_000 + "Released under the MIT License")] == ["MIT"]
+
+
 def test_each_of_several_notices_is_found():
     found = scan("All rights reserved. All rights reserved.\nReleased under the MIT License. Licensed under CC BY 4.0")
     assert sorted(match.license for match in found) == ["CC-BY-4.0", RESERVED, RESERVED, "MIT"]

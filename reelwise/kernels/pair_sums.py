@@ -1,0 +1,47 @@
+"""The weighted co-rating sums of all movie pairs whose first movie belongs to one task."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Mapping
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+PAIRS_PER_PASS = 1 << 20
+KEY = ["movie_a", "movie_b"]
+
+Terms = Mapping[str, tuple[str, str]]
+
+
+def supported_pairs(batches: Iterable[pa.RecordBatch], terms: Terms, min_pairs: float) -> Iterator[pa.RecordBatch]:
+    """The sums of the pairs with ``min_pairs`` co-ratings or more, from rows of a ``strip`` and one user's ``cells``.
+
+    Each cell that was drawn for this strip is paired with all cells after it, and counts for the inverse of its chance.
+    """
+    tables = []
+    for table in (table for batch in batches for table in _co_ratings(batch, terms)):
+        tables.append(table)
+        if sum(map(len, tables)) > 2 * max(len(tables[0]), PAIRS_PER_PASS):
+            tables = [_add_up(tables, terms)]
+    if tables:
+        totals = _add_up(tables, terms)
+        yield from totals.filter(pc.greater_equal(totals["n_pairs"], min_pairs)).to_batches()
+
+
+def _co_ratings(batch: pa.RecordBatch, terms: Terms) -> Iterator[pa.Table]:
+    flat, lengths = batch["cells"].flatten(), batch["cells"].value_lengths().to_numpy()
+    cell = {field.name: values.to_numpy() for field, values in zip(flat.type, flat.flatten())}
+    drawn = np.flatnonzero(cell["strip"] == np.repeat(batch["strip"].to_numpy(), lengths))
+    n_later = np.repeat(np.cumsum(lengths), lengths)[drawn] - drawn - 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(n_later) // PAIRS_PER_PASS)) + 1
+    for firsts, counts in zip(np.split(drawn, cuts), np.split(n_later, cuts)):
+        a = np.repeat(firsts, counts)
+        b = np.arange(len(a)) + np.repeat(firsts + 1 + counts - np.cumsum(counts), counts)
+        sums = {name: (cell[x] / cell["chance"])[a] * cell[y][b] for name, (x, y) in terms.items()}
+        yield pa.table({"movie_a": cell["movie_id"][a], "movie_b": cell["movie_id"][b], **sums})
+
+
+def _add_up(tables: list[pa.Table], terms: Terms) -> pa.Table:
+    sums = pa.concat_tables(tables).group_by(KEY, use_threads=False).aggregate([(name, "sum") for name in terms])
+    return sums.rename_columns([*KEY, *terms])

@@ -3,28 +3,30 @@
 from __future__ import annotations
 
 import math
+from functools import partial
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise import defaults
+from reelwise.kernels.pair_sums import supported_pairs
 from reelwise.operators.ratings import PAIR, rating_cells
 from reelwise.operators.similarity import (
     CELL_SUMS,
     MOMENT_TERMS,
     MOVIE_PAIR,
     ORDERED_PAIR,
-    as_side,
-    moment_sums,
     moments_of_pairs,
     with_cosine,
 )
-from reelwise.operators.skew import attach, key_sizes, tiled_join
+from reelwise.operators.skew import attach, key_sizes, strip_of, tiled_join
 from reelwise.session import shuffle_partitions
 from reelwise.sources.storage import materialize
 
 # A cosine over n co-ratings has a standard error of this over √n if ratings are pure noise, and less otherwise.
 ERROR_OF_ONE_CO_RATING = 0.19
+WEIGHTED_MOMENTS = "movie_a bigint, movie_b bigint, sum_xx double, sum_yy double, sum_xy double, n_pairs double"
 
 
 def sampled_cosine_similarity(
@@ -32,56 +34,34 @@ def sampled_cosine_similarity(
 ) -> DataFrame:
     """Estimates of ``similarity`` and ``n_pairs`` for the pairs with about ``min_pairs`` co-ratings or more.
 
-    Three things save work. Movies that cannot reach the support are dropped before any pairing. The few longest
-    histories, which make most co-ratings but cannot give a pair the support alone, are not paired: they are only added
-    to the pairs that the other users make promising. And a pair of popular movies is measured on a sample of the rarer
-    movie's raters, just large enough for two standard errors to lie within ``tolerance``. No history is cut.
-    """
-    cells = materialize(rating_cells(ratings), "cells")
-    users = cells.groupBy("user_id").agg(F.count("*").alias("length"), F.max("n").alias("most_copies"))
-    longest = [row.user_id for row in users.orderBy(F.desc("length"), "user_id").take(min_pairs // 2)]
-    is_longest = F.col("user_id").isin(longest)
+    A pair of popular movies is measured on a sample of the rarer movie's raters and weighted back up. The sample is
+    just large enough for 99% of such estimates to lie within ``tolerance``, so the cost of a pair stops growing with
+    the number of users, while pairs with a rarely rated movie stay exact. No history is cut.
 
-    # A cell adds at most its weight in co-ratings to any one pair.
-    weighted = attach(cells, users.where("most_copies > 1").drop("length"), "user_id", "left")
-    weighted = weighted.withColumn("weight", F.expr("n * nvl(most_copies, 1D)"))
+    A user's cells, at most one per movie, go to the tasks of the movies that were drawn from them. That spreads a heavy
+    user over all tasks and finishes each pair in one, so the many pairs without support are never shuffled.
+    """
+    width = shuffle_partitions(ratings.sparkSession)
+    sample_size = (NormalDist().inv_cdf(0.995) * ERROR_OF_ONE_CO_RATING / tolerance) ** 2
     # Two movies with unrelated audiences share about raters_a * raters_b / n_users raters.
-    sample_size = (2 * ERROR_OF_ONE_CO_RATING / tolerance) ** 2
-    rate = sample_size * cells.selectExpr("approx_count_distinct(user_id)").scalar() / F.pow("raters", 2)
-    held_back = F.map_from_entries(F.collect_list(F.when(is_longest, F.struct("user_id", F.struct(*CELL_SUMS)))))
-    movies = weighted.groupBy("movie_id").agg(
-        F.count("*").alias("raters"),
-        F.sum("weight").alias("most_pairs"),
-        F.sqrt(F.sum(F.when(is_longest, F.pow("n", 2)).otherwise(0))).alias("reserve"),
-        held_back.alias("held_back"),
-    )
-    movies = materialize(movies.where(f"most_pairs >= {min_pairs}").withColumn("rate", rate), "movies")
-
-    paired = attach(weighted.where(~is_longest), movies.select("movie_id", "raters", "rate", "reserve"), "movie_id")
-    paired = paired.selectExpr(*PAIR, *CELL_SUMS, "raters", "reserve", "least(rate * weight, 1) AS chance")
-    drawn = paired.where(f"shiftrightunsigned(xxhash64(user_id, movie_id, {seed}), 11) / pow(2, 53) < chance")
-    sizes = users.selectExpr("user_id", "length AS n_left", "length AS n_right")
-    # By the Cauchy-Schwarz inequality, the longest histories add at most the product of the two reserves.
-    promising = (
-        tiled_join(as_side(drawn, "a"), as_side(paired, "b"), "user_id", *MOVIE_PAIR, sizes)
-        .where("raters_a < raters_b OR raters_a = raters_b AND movie_a < movie_b")
-        .groupBy(*MOVIE_PAIR)
-        .agg(*moment_sums(weight="1 / chance_a"), F.expr("max(reserve_a * reserve_b) AS reserve"))
-        .where(f"n_pairs + reserve > {min_pairs} - 1")
+    rate = sample_size * ratings.selectExpr("approx_count_distinct(user_id)").scalar() / F.pow("raters", 2)
+    movies = ratings.groupBy("movie_id").agg(F.approx_count_distinct("user_id", 0.1).alias("raters"))
+    popular = materialize(movies.select("movie_id", rate.alias("rate")).where("rate < 1"), "rates")
+
+    # Repeated rows multiply what a cell adds to its pairs, so it is that much likelier to be drawn.
+    is_drawn = f"shiftrightunsigned(xxhash64(user_id, movie_id, {seed}), 11) / pow(2, 53) < chance"
+    cells = (
+        attach(rating_cells(ratings), popular, "movie_id", "left")
+        .withColumn("chance", F.expr("least(rate * n * max(n) OVER (PARTITION BY user_id), 1)"))
+        .withColumn("popularity", F.expr("-nvl(rate, 1)"))
+        .selectExpr("*", f"IF({is_drawn}, int({strip_of('movie_id', width)}), -1) AS strip")
     )
-    estimates = with_cosine(_add_held_back(promising, movies, longest).where(f"n_pairs >= {min_pairs} / 2"))
-    return estimates.selectExpr(*ORDERED_PAIR, "similarity", "bigint(rint(n_pairs)) AS n_pairs")
-
-
-def _add_held_back(pairs: DataFrame, movies: DataFrame, users: list[int]) -> DataFrame:
-    cells = [f"held_back[{user}L] AS cell_{number}" for number, user in enumerate(users)]
-    for side in "ab":
-        pairs = attach(pairs, as_side(movies.selectExpr("movie_id", *cells), side), f"movie_{side}")
-    added = {
-        name: " + ".join([name, *(f"nvl(cell_{n}_a.{x} * cell_{n}_b.{y}, 0)" for n in range(len(users)))])
-        for name, (x, y) in MOMENT_TERMS.items()
-    }
-    return pairs.selectExpr(*MOVIE_PAIR, *(f"{total} AS {name}" for name, total in added.items()))
+    rarest_first = F.sort_array(F.collect_list(F.struct("popularity", "movie_id", "strip", "chance", *CELL_SUMS)))
+    histories = cells.groupBy("user_id").agg(rarest_first.alias("cells"))
+    strips = "explode(array_except(slice(cells.strip, 1, size(cells) - 1), array(-1))) AS strip"
+    dealt = histories.selectExpr(strips, "cells").repartitionById(width, "strip")
+    sums = dealt.mapInArrow(partial(supported_pairs, terms=MOMENT_TERMS, min_pairs=min_pairs / 2), WEIGHTED_MOMENTS)
+    return with_cosine(sums).selectExpr(*ORDERED_PAIR, "similarity", "bigint(rint(n_pairs)) AS n_pairs")
 
 
 def overlapping_audiences(

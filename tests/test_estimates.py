@@ -75,6 +75,13 @@ def test_popular_pairs_are_estimated_from_a_sample(spark):
     assert (estimates.n_pairs != 10_000).any()
 
 
+def test_a_looser_tolerance_samples_the_popular_pairs_of_the_supplied_ratings(spark, medium_dir):
+    exact = run_sql(similarity_sql.COSINE_SIMILARITIES, medium_dir).to_pandas()
+    estimates = sampled_cosine_similarity(inputs.history(spark, medium_dir), tolerance=0.1).toPandas()
+    sampled = exact.merge(estimates, on=MOVIE_PAIR).query("n_pairs_x != n_pairs_y")
+    assert len(sampled) > 0 and (sampled.similarity_x - sampled.similarity_y).abs().max() < 0.1
+
+
 def test_audience_overlaps_are_exact_and_nearly_complete(spark, data_dir):
     exact = {tuple(row.values()) for row in run_sql(similarity_sql.ALL_AUDIENCE_OVERLAPS, data_dir).to_pylist()}
     found = rows(similarity.audience_overlap_approx(spark, data_dir))

@@ -21,6 +21,7 @@ def solve_block(rated: pa.Table, vectors: pa.Table, schema: pa.Schema, backgroun
     A list that is only a piece of an id's ratings gives its normal ``equations`` instead. The ids' earlier vectors
     merely tell the solver which components to expect at zero. See :func:`solve_summed` for ``background``.
     """
+    rated, vectors = _unnested(rated), _unnested(vectors)
     fixed, earlier = vectors.filter(vectors["is_fixed"]), vectors.filter(pc.invert(vectors["is_fixed"]))
     unchanged = fixed.filter(pc.equal(fixed["home"], fixed["block"]))
     if not len(rated):
@@ -80,6 +81,11 @@ def gram_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"place": np.arange(len(values), dtype=np.int32), "value": values})
 
 
+def _unnested(table: pa.Table) -> pa.Table:
+    flat = table.flatten()
+    return flat.rename_columns([name.rpartition(".")[2] for name in flat.column_names])
+
+
 def _conform(table: pa.Table, schema: pa.Schema) -> pa.Table:
     columns = [table[f.name] if f.name in table.column_names else pa.nulls(len(table), f.type) for f in schema]
     return pa.table(columns, schema=schema)

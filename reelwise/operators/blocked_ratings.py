@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from reelwise.kernels.half_round import solve_block, solve_pieces
 from reelwise.operators.skew import attach
-from reelwise.session import cores, small_table
+from reelwise.session import cores, shuffle_partitions, small_table
 
 USER, MOVIE = "user", "movie"
 SIDES = (USER, MOVIE)
@@ -42,7 +42,7 @@ class Fit(NamedTuple):
 class BlockSizes(NamedTuple):
     """How much a task takes on. A rating costs a fit its rank plus ``VALUES_PER_RATING``."""
 
-    min_values: int = 1_000_000
+    min_values: int = 400_000
     max_values: int = 40_000_000
 
 
@@ -62,7 +62,8 @@ class BlockedRatings:
         # An id is hot if it has more ratings than an average block.
         hot_above = n_cells / max(counts)
         self.hot_sides = {side for side, _, most in degrees if most > hot_above}
-        self.n_blocks, self.schema = sum(counts), StructType.fromDDL(PLACED_VECTORS)
+        self.width = min(sum(counts), max(2, cores(spark), shuffle_partitions(spark)))
+        self.schema = StructType.fromDDL(PLACED_VECTORS)
         rows = [(number, *fit, sum(counts[:number]), counts[number]) for number, fit in enumerate(fits)]
         schema = "fit int, rank int, reg_param double, parts array<int>, first_block int, n_blocks int"
         self.fits = F.broadcast(small_table(spark, rows, schema))
@@ -115,20 +116,19 @@ class BlockedRatings:
         """
         delivered = vectors.selectExpr(
             f"explode(IF(side = '{side}', array(home), needed_by)) AS block",
-            f"side != '{side}' AS is_fixed",
-            *("fit", "side", "id", "home", "n_ratings", "features"),
-        ).repartitionById(self.n_blocks, "block")
+            f"struct(side != '{side}' AS is_fixed, fit, side, id, home, n_ratings, features) AS vector",
+        ).repartitionById(self.width, "block")
+        # The vectors derive from the lists, which therefore need fresh column names to count as another table.
+        blocks = self.lists[side].toDF("block", "list").groupBy("block").cogroup(delivered.groupBy("block"))
         columns = to_arrow_schema(self.schema)
-        # The vectors derive from the lists, so both need fresh column names to count as different tables.
-        rated, known = (rows.toDF(*rows.columns).groupBy("block") for rows in (self.lists[side], delivered))
-        solved = rated.cogroup(known).applyInArrow(lambda a, b: solve_block(a, b, columns, background), self.schema)
+        solved = blocks.applyInArrow(lambda rated, known: solve_block(rated, known, columns, background), self.schema)
         if side not in self.hot_sides:
             return solved
-        gathered = solved.repartitionById(self.n_blocks, "home")
+        gathered = solved.repartitionById(self.width, "home")
         return gathered.mapInArrow(partial(solve_pieces, background=background), self.schema)
 
     def _movies(self) -> DataFrame:
-        movies = self.lists[MOVIE].select("fit", "side", "id", "home", "needed_by", "n_ratings")
+        movies = self.lists[MOVIE].select("list.*").drop("cells")
         return movies.dropDuplicates(["fit", "id"]) if MOVIE in self.hot_sides else movies
 
     def _rating_lists(self, placed: DataFrame, side: str, other: str) -> DataFrame:
@@ -141,7 +141,7 @@ class BlockedRatings:
             *("fit", "n", "reg_param", "first_block", "n_blocks"),
         )
         lists = (
-            rows.repartitionById(self.n_blocks, "block")
+            rows.repartitionById(self.width, "block")
             .groupBy("block", "id", "is_piece", "fit", "first_block", "n_blocks")
             .agg(
                 F.expr("sum(n) AS n_ratings"),
@@ -154,7 +154,8 @@ class BlockedRatings:
         every_block = "sequence(first_block, first_block + n_blocks - 1)"
         needed_by = f"IF(is_piece, {every_block}, array_union(needed_by, array(home)))"
         labelled = lists.withColumns({"side": F.lit(side), "needed_by": F.expr(needed_by)})
-        return labelled.drop("first_block", "n_blocks").sortWithinPartitions("block")
+        packed = labelled.selectExpr("block", "struct(* EXCEPT (block, first_block, n_blocks)) AS list")
+        return packed.sortWithinPartitions("block")
 
 
 def _block(id_column: str, piece: str = "0") -> str:
@@ -162,7 +163,10 @@ def _block(id_column: str, piece: str = "0") -> str:
 
 
 def _block_counts(fits: Sequence[Fit], n_cells: int, n_cores: int, sizes: BlockSizes) -> list[int]:
-    """Every further block means more copies of each vector, so there are only as many as cores or memory call for."""
+    """Every further block means more copies of each vector, so there are only as many as cores or memory call for.
+
+    There are at least two, because Spark would shuffle a table of a single partition again.
+    """
     values = [n_cells * (fit.rank + VALUES_PER_RATING) for fit in fits]
     per_block = min(max(sum(values) / n_cores, sizes.min_values), sizes.max_values)
-    return [math.ceil(own / per_block) for own in values]
+    return [max(math.ceil(own / per_block), 2) for own in values]

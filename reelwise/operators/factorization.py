@@ -22,12 +22,15 @@ from reelwise import defaults
 from reelwise.operators.blocked_ratings import SIDES, BlockedRatings, BlockSizes, Fit
 from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.ratings import PAIR
-from reelwise.session import DROP_FINISHED_SHUFFLES, session_options
+from reelwise.session import ADAPTIVE_EXECUTION, DROP_FINISHED_SHUFFLES, session_options
 from reelwise.sources.storage import materialize, scratch_path, scratch_scope
 from reelwise.sources.tables import Table
 
 FACTOR_SCHEMA = "fit int, round_no int, side string, id bigint, n_ratings bigint, features array<float>"
 ROUNDS_PER_CHECKPOINT = 10
+# The shuffles of the rounds must match the cached partitions, so there is nothing to replan between their stages. Their
+# files are of no use once a checkpoint is written.
+ROUND_OPTIONS = {ADAPTIVE_EXECUTION: "false", DROP_FINISHED_SHUFFLES: "true"}
 
 
 class Setting(NamedTuple):
@@ -86,7 +89,7 @@ def train_factors(
                         vectors = blocked.random_start(seed) if start is None else blocked.given_start(start)
                     for side in SIDES * (stop - done):
                         vectors = blocked.solve(side, vectors)
-                    with session_options(spark, {DROP_FINISHED_SHUFFLES: "true"}):
+                    with session_options(spark, ROUND_OPTIONS):
                         checkpoints.append(vectors.withColumn("round_no", F.lit(stop)), str(stop))
                     done = stop
     return reduce(DataFrame.union, (checkpoints.written_by(str(round_no)) for round_no in kept_rounds))

@@ -141,23 +141,32 @@ class _TiledJoin:
         profile = shingle_sets.profiles
         return map_blocks(self.texts, lambda block: profile(block, width, threshold, shared.value), PROFILES)
 
+    def _groups(self, profiles: DataFrame, representatives: DataFrame) -> DataFrame:
+        """``doc_id, leader`` such that any two similar representatives have a leader in common.
+
+        Each group is finally named after its lowest remaining member. That unites the groups in which the same near
+        copies meet only because some unrelated document holds one of their shingles.
+        """
+        postings = profiles.where("doc_id IS NOT NULL").select("doc_id", F.explode("prefix").alias("shingle"))
+        holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("holder"), F.count("*").alias("n_holders"))
+        shared = attach(postings, holders.where("n_holders > 1").drop("n_holders"), "shingle")
+        listed = shared.groupBy("doc_id").agg(F.count("*").alias("n_shared"), F.collect_set("holder").alias("holders"))
+        enough = f"n_shared > smallest_partner div {shingle_sets.SHINGLES_PER_WITNESS}"
+        remaining = listed.join(representatives, "doc_id").where(enough)
+        members = materialize(remaining.selectExpr("doc_id", "explode(holders) AS holder"), "groups")
+        leaders = members.groupBy("holder").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n_members"))
+        return attach(members, leaders.where("n_members > 1"), "holder").select("doc_id", "leader").distinct()
+
     def _band_members(self, profiles: DataFrame) -> DataFrame:
         """A set is at home in the band of its size, and visits the lower bands that may hold a similar set."""
-        postings = profiles.where("doc_id IS NOT NULL").select("doc_id", F.explode("prefix").alias("shingle"))
-        holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n_holders"))
-        groups = attach(postings, holders.where("n_holders > 1").drop("n_holders"), "shingle")
-        representatives = self.sets.where("doc_id = representative").select("doc_id")
-        signatures = profiles.join(representatives, "doc_id", "left_semi").select("doc_id", "n_shingles", "bitmap")
-        listed = groups.groupBy("doc_id").agg(F.count("*").alias("n_shared"), F.collect_set("leader").alias("leaders"))
         smallest = f"greatest(1, n_shingles * {self.threshold.numerator} div {self.threshold.denominator})"
-        members = (
-            listed.join(signatures.distinct(), "doc_id")
-            .where(f"n_shared > {smallest} div {shingle_sets.SHINGLES_PER_WITNESS}")
-            .selectExpr("doc_id", "n_shingles", "bitmap", "explode(leaders) AS leader")
-        )
-        lowest, home = (f"int(log2({size}) * {BANDS_PER_DOUBLING})" for size in (smallest, "n_shingles"))
+        chosen = profiles.join(self.sets.where("doc_id = representative"), "doc_id", "left_semi")
+        representatives = chosen.selectExpr("doc_id", "n_shingles", "bitmap", f"{smallest} AS smallest_partner")
+        groups = self._groups(profiles, representatives.select("doc_id", "smallest_partner").distinct())
+        members = groups.join(representatives.distinct(), "doc_id")
+        lowest, home = (f"int(log2({size}) * {BANDS_PER_DOUBLING})" for size in ("smallest_partner", "n_shingles"))
         banded = members.selectExpr("*", f"explode(sequence({lowest}, {home})) AS band")
-        return banded.withColumn("is_home", F.expr(f"band = {home}"))
+        return banded.withColumn("is_home", F.expr(f"band = {home}")).drop("smallest_partner")
 
     def strips_per_band(self, members: DataFrame, which: str, name: str) -> DataFrame:
         """How many strips the rows that meet the condition ``which`` fill, in each band that can hold a pair."""

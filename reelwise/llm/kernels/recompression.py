@@ -82,7 +82,8 @@ def window_anchors(words: np.ndarray, names: SpanNames, window: int) -> np.ndarr
     symbols = symbols.at(np.flatnonzero(symbols.high - symbols.low <= window))
     served = window + 1 - (symbols.high - symbols.low)
     merit = np.minimum(symbols.end - symbols.start, TELLING_LENGTH) * (window + 1) + served
-    rank = (merit << 8 | symbols.name >> 56 & 255) << 32 | np.arange(len(merit))
+    # One integer orders the symbols by merit, then by a byte of their name, then by their place, which it gives back.
+    rank = (merit << 40) | ((symbols.name >> 56 & 255) << 32) | np.arange(len(merit))
     best = _highest_cover(symbols.high, served, rank, len(words) + window + 2)
     return symbols.name[best[window:] & 0xFFFFFFFF]
 
@@ -94,7 +95,7 @@ def _highest_cover(starts: np.ndarray, lengths: np.ndarray, values: np.ndarray,
     for offset in (0, lengths - (1 << power)):
         np.maximum.at(table.ravel(), power * size + starts + offset, values)
     for row in range(len(table) - 1, 0, -1):
-        half, halves = 1 << row - 1, table[row - 1]
+        half, halves = 1 << (row - 1), table[row - 1]
         np.maximum(halves, table[row], out=halves)
         np.maximum(halves[half:], table[row, :-half], out=halves[half:])
     return table[0]

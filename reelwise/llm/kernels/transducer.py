@@ -18,7 +18,10 @@ CHUNK_BYTES = 128
 LEAD_IN_BYTES = 24
 MAX_STATES = 400_000
 COUNT_BITS = 8
-NO_TOKENS = 1 << COUNT_BITS - 1
+# A transition holds its target above its count. The count is stored from this offset, so 0 means "not compiled yet".
+NO_TOKENS = 1 << (COUNT_BITS - 1)
+# A symbol is split into a high and a low half, and a state has a row of transitions only for the high halves it meets.
+N_HIGH, N_LOW = 17, 16
 
 # The endings that the byte-level split rule takes as pieces of their own.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
@@ -164,8 +167,8 @@ class Transducer:
         self.numbers = {self.states[START]: START}
         self.splits: dict[tuple, tuple] = {}
         self.merges.marks.clear()
-        self.rows, self.n_rows = np.zeros(17 << 10, np.int32), 1
-        self.transitions = np.zeros(16 << 10, np.int32)
+        self.rows, self.n_rows = np.zeros(N_HIGH, np.int32), 1
+        self.transitions = np.zeros(N_LOW, np.int32)
 
     def count_tokens(self, texts: Sequence[bytes | None]) -> np.ndarray:
         """The number of tokens of each text. All chunks of all texts run side by side, however long a text is."""
@@ -193,7 +196,7 @@ class Transducer:
         while len(chunk):
             exit_state, count = self._run(chunks[chunk], entry)
             entries = np.append(entries, chunk << 32 | entry)
-            exits.append(np.where(ends_text[chunk], -1, chunk + 1 << 32 | exit_state))
+            exits.append(np.where(ends_text[chunk], -1, (chunk + 1) << 32 | exit_state))
             counts.append(count)
             chunk, entry = np.divmod(np.setdiff1d(exits[-1], np.append(entries, -1)), 1 << 32)
         exits, order = np.concatenate(exits), np.argsort(entries)
@@ -210,11 +213,11 @@ class Transducer:
                     self._compile(state, symbol)
                 found[missing] = self._look_up(states[missing], symbols[missing])
             states = found >> COUNT_BITS
-            counts += found & (1 << COUNT_BITS) - 1
+            counts += found & ((1 << COUNT_BITS) - 1)
         return states, counts
 
     def _look_up(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        return self.transitions.take(self.rows.take(states * 17 + (symbols >> 4)) + (symbols & 15))
+        return self.transitions.take(self.rows.take(states * N_HIGH + (symbols >> 4)) + (symbols & 15))
 
     def _compile(self, number: int, symbol: int) -> None:
         split, piece, count = self.states[number][0], self.states[number][1:], 0
@@ -231,12 +234,12 @@ class Transducer:
         target = self.numbers.setdefault(state := (split, *piece), len(self.states))
         if target == len(self.states):
             self.states.append(state)
-            self.rows = _with_room(self.rows, 17 * len(self.states))
-        half = number * 17 + (symbol >> 4)
+            self.rows = _with_room(self.rows, N_HIGH * len(self.states))
+        half = number * N_HIGH + (symbol >> 4)
         if not self.rows[half]:
-            self.rows[half], self.n_rows = 16 * self.n_rows, self.n_rows + 1
-            self.transitions = _with_room(self.transitions, 16 * self.n_rows)
-        self.transitions[self.rows[half] + (symbol & 15)] = target << COUNT_BITS | NO_TOKENS + count
+            self.rows[half], self.n_rows = N_LOW * self.n_rows, self.n_rows + 1
+            self.transitions = _with_room(self.transitions, N_LOW * self.n_rows)
+        self.transitions[self.rows[half] + (symbol & 15)] = target << COUNT_BITS | (NO_TOKENS + count)
 
 
 def compose_maps(successors: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -252,4 +255,4 @@ def compose_maps(successors: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _with_room(table: np.ndarray, size: int) -> np.ndarray:
-    return table if size <= len(table) else np.pad(table, (0, size // 4))
+    return table if size <= len(table) else np.pad(table, (0, size + size // 4 - len(table)))

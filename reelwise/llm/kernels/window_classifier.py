@@ -189,4 +189,4 @@ def _window_evidence(reading: Reading, model: Classifier) -> np.ndarray:
 
 
 def _feature(values: np.ndarray) -> np.ndarray:
-    return (values * np.uint64(GOLDEN) >> 64 - FEATURE_BITS).astype(np.int32)
+    return ((values * np.uint64(GOLDEN)) >> (64 - FEATURE_BITS)).astype(np.int32)

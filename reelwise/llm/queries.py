@@ -67,7 +67,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity score and verdict, and whether its label was held out from the model."""
+    """Each document's toxicity score and prediction, and whether its label was held out from the model."""
     scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), corpus_toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)

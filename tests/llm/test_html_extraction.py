@@ -67,7 +67,7 @@ def test_text_rules(markup, text):
     assert main_text(markup) == text
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(st.lists(st.sampled_from([*"<>/&;#![-\"'= x1", "<p>", "</p>", "<a href", "<li>", "<td>", "<script>", "<!--"])))
 def test_broken_markup_never_fails(fragments):
     assert isinstance(main_text("".join(fragments)), str)

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from reelwise.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
@@ -76,7 +76,6 @@ def may_link(left, right):
     return bool(list(possible_partners(tile, Fraction(4, 5))))
 
 
-@settings(deadline=None)
 @given(st.integers(1, 600), st.integers(0, 80), st.integers(0, 80))
 def test_the_bitmap_bound_never_rules_out_a_link(common, only_left, only_right):
     if 5 * common >= 4 * (common + only_left + only_right):

@@ -1,7 +1,7 @@
 from itertools import combinations
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from reelwise.llm.corpus import read_corpus_table
@@ -21,7 +21,6 @@ def scan(text):
     return SCANNER.scan([text.encode()])[0]
 
 
-@settings(deadline=None)
 @given(st.permutations(range(8)))
 def test_patience_sorting_finds_a_longest_rising_run(values):
     found = [value for _, value in longest_increasing(list(enumerate(values)))]

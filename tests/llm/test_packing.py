@@ -101,7 +101,7 @@ def test_the_closed_form_equals_carrying_the_deficits_round_by_round():
             sent[queue] += whole
 
 
-@settings(max_examples=150, deadline=None)
+@settings(max_examples=150)
 @given(st.lists(st.tuples(st.integers(1, 300), st.floats(0.001, 10)), min_size=1, max_size=6), st.integers(1, 40))
 def test_every_token_gets_a_place_of_its_own(queues, window):
     totals, weights = zip(*queues)

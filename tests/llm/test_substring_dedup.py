@@ -60,7 +60,7 @@ def test_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
 
-@settings(max_examples=150, deadline=None)
+@settings(max_examples=150)
 @given(*(st.lists(st.integers(0, 2), min_size=least, max_size=60) for least in (1, 0, 0)))
 def test_a_window_has_one_anchor_whatever_surrounds_it(inside, before, after):
     def anchor(words, at):

@@ -24,13 +24,13 @@ def ids(text):
     return LIBRARY.encode(text or "", add_special_tokens=False).ids
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(TRICKY_TEXTS)
 def test_the_transducer_counts_as_the_library_does(texts):
     assert TRANSDUCER.count_tokens([text.encode() for text in texts]).tolist() == [len(ids(text)) for text in texts]
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(TRICKY_TEXTS)
 def test_the_remembering_encoder_gives_the_ids_of_the_library(texts):
     found = ENCODER.encode([text.encode() for text in texts], end_id=0)

@@ -57,12 +57,12 @@ def test_the_windows_overlap_and_cover_every_word(n_words):
 
 
 def test_held_out_texts_and_unseen_word_forms(model):
-    def verdicts(texts):
+    def flagged(texts):
         return score_texts(model, [text.encode() for text in texts]) >= 0.5
 
-    assert not verdicts([prose(seed, 200) for seed in range(1000, 1100)]).any()
-    assert verdicts([insulting(seed, 200) for seed in range(1000, 1100)]).all()
-    assert verdicts([insulting(seed, 200, endings=["ous", "y"]) for seed in range(1000, 1100)]).mean() > 0.9
+    assert not flagged([prose(seed, 200) for seed in range(1000, 1100)]).any()
+    assert flagged([insulting(seed, 200) for seed in range(1000, 1100)]).all()
+    assert flagged([insulting(seed, 200, endings=["ous", "y"]) for seed in range(1000, 1100)]).mean() > 0.9
 
 
 def test_odd_rows_and_the_end_of_a_very_long_text(spark, model):
@@ -76,7 +76,7 @@ def test_odd_rows_and_the_end_of_a_very_long_text(spark, model):
 
 
 @pytest.mark.parametrize(("labels", "is_toxic"), [([], False), ([(1, 0)], False), ([(1, 1)], True)])
-def test_without_both_classes_every_text_gets_the_same_verdict(spark, labels, is_toxic):
+def test_without_both_classes_every_text_gets_the_same_label(spark, labels, is_toxic):
     fitted = fit_toxicity_model(documents(spark, [(1, "some words")]), labelled(spark, labels))
     assert (score_texts(fitted, [b"some words", b"others"]) >= 0.5).tolist() == [is_toxic] * 2
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from reelwise.kernels.half_round import solve_block, solve_pieces
 from reelwise.operators.skew import attach
-from reelwise.session import cores, shuffle_partitions, small_table
+from reelwise.session import cores, small_table
 
 USER, MOVIE = "user", "movie"
 SIDES = (USER, MOVIE)
@@ -62,7 +62,7 @@ class BlockedRatings:
         # An id is hot if it has more ratings than an average block.
         hot_above = n_cells / max(counts)
         self.hot_sides = {side for side, _, most in degrees if most > hot_above}
-        self.width = min(sum(counts), max(2, cores(spark), shuffle_partitions(spark)))
+        self.width = min(sum(counts), max(cores(spark), *counts))
         self.schema = StructType.fromDDL(PLACED_VECTORS)
         rows = [(number, *fit, sum(counts[:number]), counts[number]) for number, fit in enumerate(fits)]
         schema = "fit int, rank int, reg_param double, parts array<int>, first_block int, n_blocks int"
@@ -76,7 +76,7 @@ class BlockedRatings:
                 placed = attach(placed, hot, f"{side}_id", "left")
                 pieces = F.expr(f"nvl(ceil(count / {n_cells} * n_blocks), 1)")
             placed = placed.withColumn(f"{side}_pieces", pieces).drop("count")
-        self.lists = {side: self._rating_lists(placed, side, other) for side, other in (SIDES, SIDES[::-1])}
+        self.lists = {USER: self._rating_lists(placed, USER, MOVIE), MOVIE: self._rating_lists(placed, MOVIE, USER)}
 
     def __enter__(self) -> BlockedRatings:
         for lists in self.lists.values():
@@ -165,8 +165,9 @@ def _block(id_column: str, piece: str = "0") -> str:
 def _block_counts(fits: Sequence[Fit], n_cells: int, n_cores: int, sizes: BlockSizes) -> list[int]:
     """Every further block means more copies of each vector, so there are only as many as cores or memory call for.
 
-    There are at least two, because Spark would shuffle a table of a single partition again.
+    There are at least two in all, because Spark would shuffle a table of a single partition again.
     """
     values = [n_cells * (fit.rank + VALUES_PER_RATING) for fit in fits]
     per_block = min(max(sum(values) / n_cores, sizes.min_values), sizes.max_values)
-    return [max(math.ceil(own / per_block), 2) for own in values]
+    counts = [math.ceil(own / per_block) for own in values]
+    return counts if sum(counts) > 1 else [2]

@@ -7,7 +7,7 @@ learn from few labels which window of a long text matters.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,8 @@ NETWORK_RATE, EMBEDDING_RATE = 0.02, 0.05
 # The chance that a text is labelled positive although no window shows it. Such texts are then not learned by heart.
 UNEXPLAINED_SHARE = 0.05
 
+WEIGHT_ROWS = "name string, shape array<bigint>, values binary"
+
 
 class Classifier(NamedTuple):
     network: Weights
@@ -113,6 +115,23 @@ def score_texts(model: Classifier, texts: Sequence[bytes | None]) -> np.ndarray:
     return np.where(reading.counts > 0, sigmoid(highest.astype(np.float64)), 0.0)
 
 
+def fit_sample(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """Fit on rows of ``text, label`` in the order of their ``place``, and give one row per array of weights."""
+    if batches := list(batches):
+        sample = pa.Table.from_batches(batches).sort_by("place")
+        network, embeddings, evidence = fit_classifier(sample["text"].to_pylist(), sample["label"].to_pylist(), seed)
+        for name, values in (network | {"embeddings": embeddings, "evidence": evidence}).items():
+            yield pa.record_batch({"name": [name], "shape": [values.shape], "values": [values.tobytes()]})
+
+
+def classifier_from_rows(rows: Sequence[tuple[str, list[int], bytes]], seed: int) -> Classifier:
+    """The result of :func:`fit_sample`. An empty sample gives no rows, and a classifier that finds nothing."""
+    if not rows:
+        return fit_classifier([], [], seed)
+    arrays = {name: np.frombuffer(values, np.float32).reshape(shape) for name, shape, values in rows}
+    return Classifier(embeddings=arrays.pop("embeddings"), evidence=arrays.pop("evidence"), network=arrays)
+
+
 def fit_classifier(texts: Sequence[bytes | None], labels: Sequence[int], seed: int) -> Classifier:
     """Fit on texts labelled 0 or 1, which weigh the same as classes. With only one class, all texts get its label.
 

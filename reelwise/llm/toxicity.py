@@ -1,15 +1,23 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling, written in NumPy.
 
-The network is fitted on a bounded sample of the labelled rows. Its weights have a fixed size of about 10 MB and are
+One task fits the network on a bounded sample of the labelled rows. Its weights have a fixed size of about 10 MB and are
 broadcast. Tasks then score all overlapping windows of all texts, without a shuffle.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.llm.kernels.window_classifier import Classifier, fit_classifier, score_texts
+from reelwise.llm.kernels.window_classifier import (
+    WEIGHT_ROWS,
+    Classifier,
+    classifier_from_rows,
+    fit_sample,
+    score_texts,
+)
 from reelwise.llm.tasks import block_function, utf8
 from reelwise.session import small_table
 from reelwise.sources.storage import materialize, scratch_scope
@@ -47,13 +55,14 @@ def fit_toxicity_model(
     with scratch_scope(docs.sparkSession):
         sample = materialize(texts.join(ids, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text")), "sample")
         sizes = dict(sample.select("doc_id", F.length("text")).collect())
-        room, taken = [max_bytes_per_class] * 2, {}
+        room, taken = [max_bytes_per_class] * 2, []
         for doc_id, label in drawn:
             if doc_id in sizes and sizes[doc_id] <= room[label]:
-                room[label], taken[doc_id] = room[label] - sizes[doc_id], label
-        wanted = F.broadcast(small_table(docs.sparkSession, zip(taken), "doc_id bigint"))
-        found = dict(sample.join(wanted, "doc_id").collect())
-    return fit_classifier([bytes(found[doc_id]) for doc_id in taken], list(taken.values()), seed)
+                room[label] -= sizes[doc_id]
+                taken.append((doc_id, label, len(taken)))
+        wanted = F.broadcast(small_table(docs.sparkSession, taken, "doc_id bigint, label int, place int"))
+        fitted = sample.join(wanted, "doc_id").repartition(1).mapInArrow(partial(fit_sample, seed=seed), WEIGHT_ROWS)
+        return classifier_from_rows(fitted.collect(), seed)
 
 
 def score_toxicity(docs: DataFrame, model: Classifier, text_col: str = "text") -> DataFrame:

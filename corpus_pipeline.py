@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelwise.llm.corpus import read_corpus_table
 from reelwise.llm.decontamination import drop_contaminated
 from reelwise.llm.jaccard_join import drop_near_duplicates
+from reelwise.llm.memory import after_releasing_memory
 from reelwise.llm.packing import assemble_sequences, pack_documents
 from reelwise.llm.queries import corpus_toxicity_model, with_checksums
 from reelwise.llm.substring_dedup import remove_repeated_passages
@@ -23,16 +24,19 @@ from reelwise.llm.toxicity import drop_toxic
 from reelwise.sources.storage import require_unused, scratch_path, scratch_scope, write_parquet
 
 
+@after_releasing_memory
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the model fitted on the corpus's labels rejects."""
     return drop_toxic(docs, corpus_toxicity_model(spark, sf_dir))
 
 
+@after_releasing_memory
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of copies and near copies."""
     return drop_near_duplicates(docs)
 
 
+@after_releasing_memory
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has, and correct ``n_chars``. A document that loses all words goes."""
     others = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text")).alias("others")
@@ -42,11 +46,13 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return cut.select(*(changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns))
 
 
+@after_releasing_memory
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more lies in passages of the benchmark."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
+@after_releasing_memory
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of the training sequences, with their token ids."""
     return with_checksums(pack_documents(docs))

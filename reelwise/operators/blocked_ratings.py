@@ -118,10 +118,11 @@ class BlockedRatings:
             f"explode(IF(side = '{side}', array(home), needed_by)) AS block",
             f"struct(side != '{side}' AS is_fixed, fit, side, id, home, n_ratings, features) AS vector",
         ).repartitionById(self.width, "block")
-        # The vectors derive from the lists, which therefore need fresh column names to count as another table.
-        blocks = self.lists[side].toDF("block", "list").groupBy("block").cogroup(delivered.groupBy("block"))
+        # The vectors derive from the lists, which therefore need fresh column names to count as another table. Spark
+        # analyses the right side of such a pair anew, so the long plan of the earlier rounds stands on the left.
+        blocks = delivered.groupBy("block").cogroup(self.lists[side].toDF("block", "list").groupBy("block"))
         columns = to_arrow_schema(self.schema)
-        solved = blocks.applyInArrow(lambda rated, known: solve_block(rated, known, columns, background), self.schema)
+        solved = blocks.applyInArrow(lambda known, rated: solve_block(rated, known, columns, background), self.schema)
         if side not in self.hot_sides:
             return solved
         gathered = solved.repartitionById(self.width, "home")

@@ -22,15 +22,15 @@ from reelwise import defaults
 from reelwise.operators.blocked_ratings import SIDES, BlockedRatings, BlockSizes, Fit
 from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.ratings import PAIR
-from reelwise.session import ADAPTIVE_EXECUTION, DROP_FINISHED_SHUFFLES, session_options
+from reelwise.session import ADAPTIVE_EXECUTION, DROP_FINISHED_SHUFFLES, NUMBER_GENERATED_CLASSES, session_options
 from reelwise.sources.storage import materialize, scratch_path, scratch_scope
 from reelwise.sources.tables import Table
 
 FACTOR_SCHEMA = "fit int, round_no int, side string, id bigint, n_ratings bigint, features array<float>"
 ROUNDS_PER_CHECKPOINT = 10
 # The shuffles of the rounds must match the cached partitions, so there is nothing to replan between their stages. Their
-# files are of no use once a checkpoint is written.
-ROUND_OPTIONS = {ADAPTIVE_EXECUTION: "false", DROP_FINISHED_SHUFFLES: "true"}
+# files are of no use once a checkpoint is written. Without stage numbers, all rounds share the same compiled code.
+ROUND_OPTIONS = {ADAPTIVE_EXECUTION: "false", DROP_FINISHED_SHUFFLES: "true", NUMBER_GENERATED_CLASSES: "false"}
 
 
 class Setting(NamedTuple):

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
 DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+NUMBER_GENERATED_CLASSES = "spark.sql.codegen.useIdInClassName"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 

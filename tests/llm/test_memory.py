@@ -7,7 +7,7 @@ def test_a_jvm_without_the_command_is_left_as_it_is(spark, monkeypatch):
 
 
 def test_a_command_that_every_jvm_has_reaches_it(spark, monkeypatch):
-    monkeypatch.setattr(memory, "TRIM_COMMAND", "vmUptime")
+    monkeypatch.setattr(memory, "TRIM_COMMAND", "vmVersion")
     assert memory.release_freed_memory(spark)
 
 

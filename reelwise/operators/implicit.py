@@ -11,8 +11,10 @@ from reelwise.functions.predicates import is_liked
 from reelwise.kernels.half_round import GRAM_ENTRIES, gram_entries
 from reelwise.operators.blocked_ratings import SIDES, BlockedRatings, BlockSizes, Fit
 from reelwise.operators.factor_model import FactorModel
-from reelwise.operators.factorization import Setting
+from reelwise.operators.factorization import ROUND_OPTIONS, Setting
 from reelwise.operators.ratings import PAIR
+from reelwise.operators.user_histories import UserHistories
+from reelwise.session import session_options
 from reelwise.sources.storage import materialize, scratch_path, scratch_scope
 
 
@@ -35,14 +37,33 @@ def fit_implicit_model(
     with scratch_scope(ratings.sparkSession):
         # Beyond the (u.v)² that all pairs have, a liked pair costs r * ((1 + r) / r - u.v)² and a constant.
         cells = materialize(liked.selectExpr("*", "1 + 1 / weight AS rating", "1L AS n", "0 AS part"), "cells")
-        with BlockedRatings(cells, [Fit(setting.rank, setting.reg_param)], sizes) as blocked:
-            vectors = blocked.random_start(seed)
-            for side in SIDES * setting.max_iter:
-                background = _gram_matrix(vectors.where(F.col("side") != side), setting.rank)
-                vectors = materialize(blocked.solve(side, vectors, background), "vectors")
+        fits = [Fit(setting.rank, setting.reg_param)]
+        if (histories := UserHistories(cells, fits, sizes, implicit=True)).is_small:
+            with histories:
+                vectors = _train_by_user(histories, setting, seed)
+        else:
+            with BlockedRatings(cells, fits, sizes) as blocked:
+                vectors = _train_in_blocks(blocked, setting, seed)
         return FactorModel.from_factors(vectors.select("side", "id", "features"), setting.rank).save(path)
 
 
+def _train_by_user(histories: UserHistories, setting: Setting, seed: int) -> DataFrame:
+    movies = histories.start(seed)
+    with session_options(histories.spark, ROUND_OPTIONS):
+        for _ in range(setting.max_iter - 1):
+            movies = histories.next_movies(movies).toArrow()
+        last = histories.movie_factors(histories.next_movies(movies).toArrow())
+        return materialize(histories.user_factors(movies).union(last), "vectors")
+
+
+def _train_in_blocks(blocked: BlockedRatings, setting: Setting, seed: int) -> DataFrame:
+    vectors = blocked.random_start(seed)
+    for side in SIDES * setting.max_iter:
+        background = _gram_matrix(vectors.where(F.col("side") != side), setting.rank)
+        vectors = materialize(blocked.solve(side, vectors, background), "vectors")
+    return vectors
+
+
 def _gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
     entries = vectors.select("features").mapInArrow(gram_entries, GRAM_ENTRIES).groupBy("place").sum("value")
     totals = dict(entries.collect())

@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise import defaults
+from reelwise.kernels.fan_bitmaps import BITMAPS, SUPPORTS, count_supports, fan_bitmaps
 from reelwise.operators.ratings import liked_pairs
-from reelwise.operators.skew import attach
-from reelwise.session import shuffle_partitions, small_table
+from reelwise.operators.skew import attach, strip_of
+from reelwise.session import cores
 from reelwise.sources.storage import materialize
 
+LIKES_PER_BLOCK = 2_000_000
+BITS_PER_BLOCK = 1 << 27
+SETS_PER_TASK = 250_000
+
 
 def liked_movie_rules(
     ratings: DataFrame,
@@ -30,7 +35,8 @@ def liked_movie_rules(
     """
     likes = materialize(liked_pairs(ratings, liked_above), "likes")
     n_users = likes.select("user_id").distinct().count()
-    sets = materialize(_frequent_sets(likes, max(min_users, math.ceil(min_share * n_users))), "frequent-sets")
+    min_support = max(min_users, math.ceil(min_share * n_users))
+    sets = materialize(_frequent_sets(likes, n_users, min_support), "frequent-sets")
     rules = sets.where("size(movies) > 1").selectExpr("movies", "support AS n_users", "explode(movies) AS movie_id")
     rules = rules.withColumn("liked_ids", F.expr("array_remove(movies, movie_id)"))
     rules = attach(rules, sets.toDF("liked_ids", "n_premise"), "liked_ids")
@@ -43,18 +49,47 @@ def liked_movie_rules(
     )
 
 
-def _frequent_sets(likes: DataFrame, min_support: int) -> DataFrame:
-    """``movies, support`` by parallel FP-growth, which counts equal beginnings of baskets before it shuffles them.
+def _frequent_sets(likes: DataFrame, n_users: int, min_support: int) -> DataFrame:
+    """``movies, support``, found size by size (Agrawal and Srikant, "Fast Algorithms for Mining Association Rules").
 
-    Only frequent movies enter a basket. With a support that is a share of all users, their number follows from the
-    mean number of likes, so even the heaviest user's basket is bounded.
+    The likes are read once, into a bitmap per block of users and frequent movie. A candidate then costs one bit per
+    user and movie, however many movies the heaviest users like.
     """
-    frequent = likes.groupBy("movie_id").count().where(F.col("count") >= min_support).select("movie_id")
-    baskets = attach(likes, frequent, "movie_id").groupBy("user_id").agg(F.collect_list("movie_id").alias("items"))
-    baskets = materialize(baskets.select("items"), "baskets")
-    n_baskets = baskets.count()
-    if not n_baskets:
-        return small_table(likes.sparkSession, [], "movies array<bigint>, support bigint")
-    # The share is rounded up to a count again, so half a user less makes it safe from rounding error.
-    miner = FPGrowth(minSupport=(min_support - 0.5) / n_baskets, numPartitions=shuffle_partitions(likes.sparkSession))
-    return miner.fit(baskets).freqItemsets.selectExpr("sort_array(items) AS movies", "freq AS support")
+    likes = likes.selectExpr("user_id", "bigint(movie_id) AS movie_id")
+    is_frequent = F.col("support") >= min_support
+    movies = materialize(likes.groupBy("movie_id").agg(F.count("*").alias("support")).where(is_frequent), "movies")
+    n_movies, n_likes = movies.selectExpr("count(*)", "nvl(sum(support), 1)").first()
+    blocks = math.ceil(max(n_likes / LIKES_PER_BLOCK, n_movies * n_users / BITS_PER_BLOCK))
+    fans = attach(likes, movies, "movie_id", "left_semi").selectExpr("*", f"int(pmod(hash(user_id), {blocks})) block")
+    bitmaps = fans.repartitionById(blocks, "block").groupBy("block").applyInArrow(fan_bitmaps, BITMAPS)
+    bitmaps = materialize(bitmaps, "bitmaps")
+
+    levels = [movies.selectExpr("array(movie_id) AS movies", "support")]
+    while n_candidates := (candidates := materialize(_larger_sets(levels[-1]), "candidates")).count():
+        strips = math.ceil(max(n_candidates / SETS_PER_TASK, cores(likes.sparkSession) / blocks))
+        levels.append(materialize(_supports(candidates, bitmaps, strips, blocks).where(is_frequent), "sets"))
+    return reduce(DataFrame.union, levels)
+
+
+def _larger_sets(sets: DataFrame) -> DataFrame:
+    """The ascending lists of one movie more whose subsets are all among these equally long ``movies``."""
+    left, right = (
+        sets.selectExpr("slice(movies, 1, size(movies) - 1) AS stem", f"element_at(movies, -1) AS {name}")
+        for name in ("low", "high")
+    )
+    joined = left.join(right, "stem").where("low < high").selectExpr("concat(stem, array(low, high)) AS larger")
+    subsets = joined.selectExpr("larger", "explode(transform(larger, movie -> array_remove(larger, movie))) AS movies")
+    known = attach(subsets, sets.select("movies"), "movies", "left_semi").groupBy("larger").count()
+    return known.where("count = size(larger)").selectExpr("larger AS movies")
+
+
+def _supports(candidates: DataFrame, bitmaps: DataFrame, strips: int, blocks: int) -> DataFrame:
+    """Each strip of the candidates meets each block of users in a task, and the blocks' counts are added up."""
+    first_tile = f"int({strip_of('xxhash64(movies)', strips)})"
+    sides = (
+        candidates.selectExpr("*", f"explode(sequence({first_tile}, {blocks * strips - 1}, {strips})) AS tile"),
+        bitmaps.selectExpr("*", f"explode(sequence(block * {strips}, (block + 1) * {strips} - 1)) AS tile"),
+    )
+    left, right = (side.repartitionById(blocks * strips, "tile").groupBy("tile") for side in sides)
+    counted = left.cogroup(right).applyInArrow(count_supports, SUPPORTS)
+    return counted.groupBy("movies").agg(F.sum("support").alias("support"))

@@ -3,30 +3,29 @@
 from __future__ import annotations
 
 import math
-from functools import partial
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise import defaults
-from reelwise.kernels.pair_sums import supported_pairs
 from reelwise.operators.ratings import PAIR, rating_cells
 from reelwise.operators.similarity import (
     CELL_SUMS,
-    MOMENT_TERMS,
     MOVIE_PAIR,
     ORDERED_PAIR,
+    co_rated_cells,
+    moment_sums,
     moments_of_pairs,
+    per_pair,
     with_cosine,
 )
-from reelwise.operators.skew import attach, key_sizes, strip_of, tiled_join
+from reelwise.operators.skew import attach, key_sizes, tiled_join
 from reelwise.session import shuffle_partitions
 from reelwise.sources.storage import materialize
 
 # A cosine over n co-ratings has a standard error of this over √n if ratings are pure noise, and less otherwise.
 ERROR_OF_ONE_CO_RATING = 0.19
-WEIGHTED_MOMENTS = "movie_a bigint, movie_b bigint, sum_xx double, sum_yy double, sum_xy double, n_pairs double"
 
 
 def sampled_cosine_similarity(
@@ -38,10 +37,9 @@ def sampled_cosine_similarity(
     just large enough for 99% of such estimates to lie within ``tolerance``, so the cost of a pair stops growing with
     the number of users, while pairs with a rarely rated movie stay exact. No history is cut.
 
-    A user's cells, at most one per movie, go to the tasks of the movies that were drawn from them. That spreads a heavy
-    user over all tasks and finishes each pair in one, so the many pairs without support are never shuffled.
+    Two cells of which neither was drawn are never paired. Each pair of movies is finished in one task, so the many
+    pairs without support are never shuffled.
     """
-    width = shuffle_partitions(ratings.sparkSession)
     sample_size = (NormalDist().inv_cdf(0.995) * ERROR_OF_ONE_CO_RATING / tolerance) ** 2
     # Two movies with unrelated audiences share about raters_a * raters_b / n_users raters.
     rate = sample_size * ratings.selectExpr("approx_count_distinct(user_id)").scalar() / F.pow("raters", 2)
@@ -54,14 +52,12 @@ def sampled_cosine_similarity(
         attach(rating_cells(ratings), popular, "movie_id", "left")
         .withColumn("chance", F.expr("least(rate * n * max(n) OVER (PARTITION BY user_id), 1)"))
         .withColumn("popularity", F.expr("-nvl(rate, 1)"))
-        .selectExpr("*", f"IF({is_drawn}, int({strip_of('movie_id', width)}), -1) AS strip")
+        .selectExpr(*PAIR, *CELL_SUMS, "popularity", f"IF({is_drawn}, 1 / chance, 0) AS weight")
     )
-    rarest_first = F.sort_array(F.collect_list(F.struct("popularity", "movie_id", "strip", "chance", *CELL_SUMS)))
-    histories = cells.groupBy("user_id").agg(rarest_first.alias("cells"))
-    strips = "explode(array_except(slice(cells.strip, 1, size(cells) - 1), array(-1))) AS strip"
-    dealt = histories.selectExpr(strips, "cells").repartitionById(width, "strip")
-    sums = dealt.mapInArrow(partial(supported_pairs, terms=MOMENT_TERMS, min_pairs=min_pairs / 2), WEIGHTED_MOMENTS)
-    return with_cosine(sums).selectExpr(*ORDERED_PAIR, "similarity", "bigint(rint(n_pairs)) AS n_pairs")
+    rarer_weight = F.expr("IF(popularity_a <= popularity_b, weight_a, weight_b)")
+    drawn = co_rated_cells(cells, ratings, needs_one="weight > 0").withColumn("weight", rarer_weight)
+    sums = per_pair(drawn.where("weight > 0"), moment_sums("weight")).where(F.col("n_pairs") >= min_pairs / 2)
+    return with_cosine(sums).selectExpr(*MOVIE_PAIR, "similarity", "bigint(rint(n_pairs)) AS n_pairs")
 
 
 def overlapping_audiences(

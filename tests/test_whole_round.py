@@ -37,3 +37,7 @@ def test_a_round_is_exact_without_arranging_the_cells_again(cells, is_used, monk
     _, expected = alternate(triples, dict(enumerate(START.astype(float))), 0.1, 1)
     assert sum(solved["n_ratings"]) == len(triples)
     assert np.array(solved["features"]) == pytest.approx(np.array([expected[movie] for movie in CATALOG]), abs=1e-4)
+
+
+def test_symmetric_sums_leave_a_task_only_once(cells):
+    assert {len(values) for values in movie_sums(pack(cells), (True, True))["equations"]} == {3 + 2 + 1 + 3}

@@ -14,7 +14,8 @@ def cells():
     rng = np.random.default_rng(4)
     n = rng.choice([1, 1, 1, 3], 150)
     ids = {"user_id": 2**40 + rng.integers(0, 40, 150), "movie_id": np.arange(150) % 12}
-    return pa.table(ids | {"part": rng.integers(0, 2, 150), "rating": rng.integers(0, 11, 150) / 2, "n": n, "weight": n})
+    values = {"part": rng.integers(0, 2, 150), "rating": rng.integers(0, 11, 150) / 2, "n": n, "weight": n}
+    return pa.table(ids | values)
 
 
 def pack(cells):

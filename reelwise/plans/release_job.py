@@ -12,6 +12,7 @@ from reelwise.functions.metrics import rmse
 from reelwise.operators.charts import recommend_popular
 from reelwise.operators.factor_model import FactorModel
 from reelwise.operators.factorization import Setting, fit_model
+from reelwise.operators.lookups import stored_lookup
 from reelwise.operators.ranking import list_entries
 from reelwise.operators.ratings import PAIR
 from reelwise.operators.skew import attach
@@ -91,6 +92,7 @@ def _decide(candidate: FactorModel, stored: FactorModel, test: DataFrame) -> Row
 
 def _titled_lists(model: FactorModel, source: str, ratings: DataFrame, catalog: DataFrame, length: int) -> DataFrame:
     """Unrated catalogue movies for every rater: by the model if it knows the user, or else the most liked."""
+    catalog = stored_lookup(catalog, "catalog")
     listed = FactorModel(model.users, model.movies.join(catalog, "movie_id", "left_semi"), model.rank)
     personal = list_entries(listed.for_users(ratings).recommend(length, seen=ratings))
     popular = recommend_popular(ratings, length, catalog=catalog, except_users=model.users).drop("n_fans")

@@ -22,6 +22,7 @@ from reelwise.sources.bucketed import KeyedTable, TotalsTable, VersionedTable
 from reelwise.sources.storage import materialize
 from reelwise.sources.tables import Table
 
+MAX_PICKED_PAIRS = 1_000_000
 MOMENT_SCHEMA = (
     "movie_a bigint, movie_b bigint, sum_xx double, sum_yy double, sum_xy double, n_pairs bigint, similarity double"
 )
@@ -100,7 +101,9 @@ class MomentStore:
             added = self.cells.written_by(label)
             histories = materialize(changed_histories(self.cells.read(label, among=added), added), "histories")
             changes = materialize(moment_changes(histories), "changes")
-            self.table.upsert(add_moments(self.read(among=changes), changes), label)
+            # Many changes touch every bucket, and picking out their pairs first would shuffle both sides twice.
+            stored = self.read(among=changes if changes.count() <= MAX_PICKED_PAIRS else None)
+            self.table.upsert(add_moments(stored, changes), label)
         return self.table.written_by(label)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:

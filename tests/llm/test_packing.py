@@ -2,12 +2,15 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from reelwise.llm.corpus import read_corpus_table, read_tokenizer
 from reelwise.llm.kernels.round_robin import RoundRobin
+from reelwise.llm.kernels.token_ids import PLAIN_WORD, Encoder
 from reelwise.llm.packing import assemble_sequences, pack_documents
 from reelwise.llm.queries import packing
 from reelwise.session import SHUFFLE_PARTITIONS, session_options, small_table
@@ -15,6 +18,8 @@ from tests.comparison import rows
 from tests.llm.samples import ODD_TEXTS, prose, with_clashes
 
 LIBRARY = Tokenizer.from_str(read_tokenizer())
+ENCODER = Encoder(read_tokenizer(), np.dtype("<u2"))
+FRAGMENTS = [*"  \n\n\t\r\xa0\x85\u3000.,'!|<_7sTéÿ×я漢\u0301", "the", "ll", "<|endoftext|>"]
 
 
 def ids(text):
@@ -112,3 +117,25 @@ def test_every_token_gets_a_place_of_its_own(queues, window):
             assert first % window + length <= window
             places += range(first, first + length)
     assert sorted(places) == list(range(sum(totals)))
+
+
+def test_plain_words_are_merged_without_being_split_again(monkeypatch):
+    encoder, split = Encoder(read_tokenizer(), np.dtype("<u2")), []
+    split_and_merge = encoder._split_and_merge
+    monkeypatch.setattr(encoder, "_split_and_merge", lambda own: split.extend(own.tolist()) or split_and_merge(own))
+    text = "Unheard élan größer!!\nIn Москва 42"
+    assert np.frombuffer(encoder.encode([text.encode()], 0)[0], "<u2").tolist() == ids(text)
+    assert split == ["!!", "\n", " 42"]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=6))
+def test_cutting_texts_into_words_changes_no_id(texts):
+    encoded = ENCODER.encode([text.encode() for text in texts], 0)
+    assert [np.frombuffer(own, "<u2").tolist() for own in encoded] == [ids(text) for text in texts]
+
+
+def test_the_tokenizer_takes_every_plain_letter_for_a_letter():
+    characters = pa.array(map(chr, range(33, 0xD800)))
+    letters = "".join(characters.filter(pc.match_substring_regex(characters, PLAIN_WORD)).to_pylist())
+    assert len(LIBRARY.pre_tokenizer.pre_tokenize_str(letters)) == 1

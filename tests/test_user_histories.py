@@ -30,3 +30,10 @@ def test_the_trace_shuffles_no_vector_along_with_a_rating(spark):
     with_ratings = [columns for columns in shuffled_columns(trace) if "rating" in columns]
     assert with_ratings and not any(name.endswith(("_vector", "_rounds")) for name in set.union(*with_ratings))
     assert np.diff([loss for _, loss in rows(trace, "round_no", "loss")]) < 0
+
+
+def test_the_start_vectors_need_no_further_pass_over_the_cells(spark):
+    cells = random_ratings(spark).selectExpr("*", "0 AS part", "1 AS n", "1 AS weight")
+    histories = user_histories.UserHistories(cells, [Fit(2, 0.1)])
+    del histories.cells
+    assert sorted(histories.start(seed=1)["id"].to_pylist()) == list(range(30))

@@ -11,7 +11,7 @@ from reelwise.functions.predicates import is_liked
 from reelwise.kernels.half_round import GRAM_ENTRIES, gram_entries
 from reelwise.operators.blocked_ratings import SIDES, BlockedRatings, BlockSizes, Fit
 from reelwise.operators.factor_model import FactorModel
-from reelwise.operators.factorization import ROUND_OPTIONS, Setting
+from reelwise.operators.factorization import HISTORY_OPTIONS, Setting
 from reelwise.operators.ratings import PAIR
 from reelwise.operators.user_histories import UserHistories
 from reelwise.session import session_options
@@ -49,7 +49,7 @@ def fit_implicit_model(
 
 def _train_by_user(histories: UserHistories, setting: Setting, seed: int) -> DataFrame:
     movies = histories.start(seed)
-    with session_options(histories.spark, ROUND_OPTIONS):
+    with session_options(histories.spark, HISTORY_OPTIONS):
         for _ in range(setting.max_iter - 1):
             movies = histories.next_movies(movies).toArrow()
         last = histories.movie_factors(histories.next_movies(movies).toArrow())

@@ -2,9 +2,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise.kernels import whole_round
 from reelwise.operators import tuning, user_histories
 from reelwise.operators.blocked_ratings import BlockedRatings, BlockSizes, Fit
-from reelwise.operators.factorization import Setting, train_factors
+from reelwise.operators.factorization import Setting, fit_model, train_factors
 from tests.comparison import rows
 from tests.plans import shuffled_columns
 from tests.random_ratings import random_ratings
@@ -37,3 +38,23 @@ def test_the_start_vectors_need_no_further_pass_over_the_cells(spark):
     histories = user_histories.UserHistories(cells, [Fit(2, 0.1)])
     del histories.cells
     assert sorted(histories.start(seed=1)["id"].to_pylist()) == list(range(30))
+
+
+@pytest.fixture
+def watched_ratings(spark, monkeypatch):
+    """Ratings that make two blocks for one task. A round fails if both reach Python in the same batch."""
+    movie_sums = whole_round.movie_sums
+
+    def watched(batches, **arguments):
+        batches = list(batches)
+        if any(len(batch) > 1 for batch in batches):
+            raise MemoryError("Several blocks arrived at once.")
+        return movie_sums(batches, **arguments)
+
+    monkeypatch.setattr(whole_round, "movie_sums", watched)
+    monkeypatch.setattr(user_histories, "cores", lambda _: 1)
+    return spark.range(300_000).selectExpr("id DIV 30 AS user_id", "id % 30 AS movie_id", "id % 7 / 2D AS rating")
+
+
+def test_a_worker_holds_one_block_of_histories_at_a_time(watched_ratings):
+    assert fit_model(watched_ratings, Setting(1, 0.1, 2)).users.count() == 10_000

@@ -58,3 +58,8 @@ def watched_ratings(spark, monkeypatch):
 
 def test_a_worker_holds_one_block_of_histories_at_a_time(watched_ratings):
     assert fit_model(watched_ratings, Setting(1, 0.1, 2)).users.count() == 10_000
+
+
+def test_a_refresh_holds_one_block_of_histories_at_a_time(spark, watched_ratings):
+    start = spark.range(30).selectExpr("id AS movie_id", "array(1F, float(id / 30)) AS features")
+    assert fit_model(watched_ratings, Setting(2, 0.1, 2), start).users.count() == 10_000

@@ -68,7 +68,8 @@ def adjusted_cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similarity_capped_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine similarity from each user's 100 latest ratings, which limits the say of very heavy users."""
-    return cosine_similarity(similarity.recent_history(inputs.history(spark, data_dir), 100))
+    history = inputs.history(spark, data_dir)
+    return cosine_similarity(similarity.recent_history(history, 100), cut_from=history)
 
 
 def similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,3 +120,8 @@ def test_neighbor_candidates_cross_one_shuffle_and_the_ratings_are_read_once_mor
     ranking_to_pairing = plan[plan.index("Window [") : plan.index("SortMergeJoin [tile")]
     assert ranking_to_pairing.count("Exchange") == 1
     assert plan.count("ratings.parquet") == 1
+
+
+def test_the_tasks_that_cut_histories_build_no_hash_table(spark, odd_dir, plan_of):
+    plan = plan_of(similarity.similarity_capped_history(spark, odd_dir))
+    assert not re.search(r"\bHashAggregate\(keys=\[user_id", plan)

@@ -89,7 +89,7 @@ class MomentStore:
     def rebuild(self, ratings: DataFrame, label: str | None = None) -> None:
         """Replace the store with the sums of these ratings. Repeat a rebuild that was cut off before adding to it."""
         self.cells.replace(rating_cells(ratings), label)
-        self.table.replace(with_cosine(cell_moments(self.cells.read())), label)
+        self.table.replace_unshuffled(with_cosine(cell_moments(self.cells.read())), label)
 
     def add_ratings(self, new: DataFrame, label: str) -> DataFrame:
         """Add ratings to the sums.

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -55,3 +57,20 @@ def test_a_solve_that_does_not_settle_is_an_error(monkeypatch):
     monkeypatch.setattr(nnls, "SIGN_TOLERANCE", -10.0)
     with pytest.raises(ArithmeticError, match="did not settle"):
         solve_equations(np.array([[[1.0, 0.0, 1.0], [0.0, 1.0, -1.0]]]), np.array([0.1]))
+
+
+def test_single_precision_vectors_are_solved_as_doubles_without_widening_them_all():
+    vectors = np.random.default_rng(3).random((20_000, 20), np.float32)
+    place = np.arange(55)
+    cells = np.rec.fromarrays([place // 50, place * 300, place % 5 + 1, place % 2 + 1], CELL)
+    ridge, guess = np.array([0.5, 0.05]), np.ones((2, 20), bool)
+    expected = solve_ratings(cells, vectors.astype(np.float64), ridge, guess)
+
+    tracemalloc.start()
+    try:
+        solved = solve_ratings(cells, vectors, ridge, guess)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(solved, expected)
+    assert peak < 1.5 * vectors.nbytes

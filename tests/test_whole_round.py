@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -42,3 +44,24 @@ def test_a_round_is_exact_without_arranging_the_cells_again(cells, is_used, monk
 
 def test_symmetric_sums_leave_a_task_only_once(cells):
     assert {len(values) for values in movie_sums(pack(cells), (True, True))["equations"]} == {3 + 2 + 1 + 3}
+
+
+def test_users_are_solved_without_the_layout_by_movie(cells):
+    (block,), models = pack(cells), [(0.1, np.ones(2, bool), START)]
+    expected = list(whole_round.user_vectors([block], models, False))
+    own = block.select([name for name in block.schema.names if name.startswith("user_")])
+    assert list(whole_round.user_vectors([own], models, False)) == expected
+
+
+def test_a_round_over_many_blocks_copies_none_of_them():
+    place, ones = np.arange(600_000), np.ones(600_000)
+    values = {"part": place % 2, "rating": place % 7 / 2, "n": ones, "weight": ones}
+    (block,) = pack(pa.table({"user_id": place // 12, "movie_id": place % 12} | values))
+    tracemalloc.start()
+    try:
+        sums = movie_sums([block] * 4, (True, True))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(sums["n_ratings"].to_pylist()) == 4 * len(place)
+    assert peak < 1.5 * block.nbytes

@@ -1,3 +1,4 @@
+from reelwise.operators import skew
 from reelwise.operators.ratings import rating_cells
 from reelwise.operators.similarity import (
     MOMENT_TERMS,
@@ -25,3 +26,16 @@ def test_changes_add_up_to_the_new_sums_without_shuffling_pairs(spark):
     updated = co_rating_moments(old).union(changes).groupBy("movie_a", "movie_b").sum(*MOMENT_TERMS)
     assert rows(updated) == rows(co_rating_moments(ratings))
     assert not any({"movie_a", "movie_b"} <= names for names in shuffled_columns(changes))
+
+
+def test_one_shuffle_forms_both_cells_and_histories(spark):
+    for measure in (co_rating_moments, cosine_similarity, pearson_similarity, adjusted_cosine_similarity):
+        assert sum("user_id" in names for names in shuffled_columns(measure(random_ratings(spark)))) == 1
+
+
+def test_the_repeats_of_a_user_too_heavy_for_a_task_are_condensed_before_they_move(spark, monkeypatch):
+    expected = rows(cosine_similarity(random_ratings(spark)))
+    monkeypatch.setattr(skew, "RATINGS_PER_TASK", 20)
+    condensed = cosine_similarity(random_ratings(spark))
+    assert not any("rating" in names for names in shuffled_columns(condensed))
+    assert rows(condensed) == expected
